@@ -81,7 +81,13 @@ def append_surrogate_keys(existing: DataFrame, new_rows: DataFrame, key: str, na
     added again, so appending the same batch twice adds nothing.  Returns
     only the newly keyed rows.
     """
-    fresh = new_rows.join(existing.select(*natural_key), natural_key, "left_anti")
+    known = existing.select(*[F.col(c).alias(f"__known_{c}") for c in natural_key])
+    # Null-safe: an entry lacking a year or a length is the same member again.
+    cond = None
+    for c in natural_key:
+        term = new_rows[c].eqNullSafe(known[f"__known_{c}"])
+        cond = term if cond is None else cond & term
+    fresh = new_rows.join(known, cond, "left_anti")
     return assign_surrogate_keys(fresh, key, order_by or natural_key, start=next_key(existing, key))
 
 
