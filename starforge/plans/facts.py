@@ -53,6 +53,7 @@ class Dimensions:
     dim_customer: DataFrame | None = None
     dim_store: DataFrame | None = None
     dim_staff: DataFrame | None = None
+    film_bridge: DataFrame | None = None
     counts: dict | None = None
 
     def rows(self, name: str) -> int | None:
@@ -61,7 +62,7 @@ class Dimensions:
 
 def paid_rentals(src: Sources) -> DataFrame:
     """Latest rental versions joined to their distinct payments (one row per rental)."""
-    rentals = latest_rentals(src.rental).select(
+    rentals = latest_rentals(src.rental, ["rental_date", "inventory_id", "customer_id", "staff_id"]).select(
         "rental_id", "rental_date", "inventory_id", "customer_id", "staff_id")
     return rentals.join(payments_per_rental(src.payment), "rental_id", "inner")
 
@@ -76,8 +77,9 @@ def film_bridge(src: Sources, dims: Dimensions) -> DataFrame:
     """
     categories = bounded_broadcast(
         src.category.select("category_id", F.col("name").alias("category_name"))
-        .join(dims.dim_category.select("category_name", "category_key"), "category_name", "inner")
-        .select("category_id", "category_key"))
+        .join(bounded_broadcast(dims.dim_category.select("category_name", "category_key"),
+                                known_rows=dims.rows("dim_category")), "category_name", "inner")
+        .select("category_id", "category_key"), count=True)
     film_categories = (src.film_category.select("film_id", "category_id")
                        .join(categories, "category_id", "inner")
                        .select("film_id", "category_key"))
@@ -96,7 +98,7 @@ def fact_combinations(src: Sources, dims: Dimensions, grain: str = "store") -> D
     """
     keys = GRAINS[grain]
     rows = paid_rentals(src).withColumn("date_key", date_key(F.to_date("rental_date")))
-    copies = bounded_broadcast(src.inventory.select("inventory_id", "film_id"))
+    copies = bounded_broadcast(src.inventory.select("inventory_id", "film_id"), count=True)
     rows = rows.join(copies, "inventory_id", "inner")
     if "customer_key" in keys:
         customers = bounded_broadcast(dims.dim_customer.select("customer_id", "customer_key"),
@@ -107,13 +109,17 @@ def fact_combinations(src: Sources, dims: Dimensions, grain: str = "store") -> D
                                    known_rows=dims.rows("dim_store"))
         staff_store = bounded_broadcast(src.staff.select("staff_id", "store_id")
                                         .join(stores, "store_id", "inner")
-                                        .select("staff_id", "store_key"))
+                                        .select("staff_id", "store_key"), count=True)
         rows = rows.join(staff_store, "staff_id", "inner")
     if "staff_key" in keys:
         staff = bounded_broadcast(dims.dim_staff.select("staff_id", "staff_key"),
                                   known_rows=dims.rows("dim_staff"))
         rows = rows.join(staff, "staff_id", "inner")
-    bridge = bounded_broadcast(film_bridge(src, dims))
+    if dims.film_bridge is not None:
+        bridge = bounded_broadcast(dims.film_bridge.select("film_id", "category_key", "film_key"),
+                                   known_rows=dims.rows("film_bridge"))
+    else:
+        bridge = bounded_broadcast(film_bridge(src, dims), count=True)
     rows = rows.join(bridge, "film_id", "inner")
     return rows.select(*keys, "n_payments", "amount")
 

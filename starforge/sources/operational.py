@@ -85,20 +85,26 @@ def read_sources(spark: SparkSession, location: str) -> Sources:
 def latest_version(df: DataFrame, key: list[str] | str, version: str) -> DataFrame:
     """Keep, per key, the row with the greatest ``version`` value.
 
-    Written as one aggregate of ``max(struct(version, ...))``: Spark combines
-    versions map-side before the shuffle on the key, and the choice is
-    deterministic because the struct orders ties by the remaining columns.
+    Written as one aggregate of ``max_by(column, version)`` per column: it
+    hash-aggregates and combines versions map-side before the shuffle on the
+    key.  A null in the latest version stays null.  Rows sharing a key and a
+    version must be identical (copies), so no tie is left to chance.
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys and c != version]
-    best = F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("_best")
-    return (df.groupBy(*keys).agg(best)
-            .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c not in keys])
-            .select(*df.columns))
+    aggs = [F.max_by(F.col(c), F.col(version)).alias(c) for c in others] + [F.max(version).alias(version)]
+    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
 
 
-def latest_rentals(rental: DataFrame) -> DataFrame:
-    """One row per ``rental_id``: its latest version by ``last_update``."""
+def latest_rentals(rental: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``rental_id``: its latest version by ``last_update``.
+
+    ``columns`` limits the columns carried (``rental_id`` and
+    ``last_update`` are always kept), so unused ones are never read.
+    """
+    if columns is not None:
+        keep = ["rental_id"] + [c for c in columns if c not in ("rental_id", "last_update")] + ["last_update"]
+        rental = rental.select(*keep)
     return latest_version(rental, "rental_id", "last_update")
 
 

@@ -28,7 +28,7 @@ from starforge.operators.keys import append_surrogate_keys, next_key
 from starforge.plans import dimensions as D
 from starforge.plans.facts import GRAINS, MEASURES, aggregate_fact, fact_combinations
 from starforge.sources.operational import Sources, latest_rentals
-from starforge.warehouse.load import stage_star
+from starforge.warehouse.load import stage_star, write_bridge
 from starforge.warehouse.store import Star, TableVersion, Warehouse
 
 RENTAL_STATE = "rental_state"
@@ -138,6 +138,7 @@ def refresh_fact(wh: Warehouse, src: Sources, new_rentals: DataFrame, new_paymen
         versions[name] = version
     calendar, _ = append_calendar_dates(wh, new_rentals, "rental_date")
     versions["dim_time"] = calendar
+    versions["film_bridge"] = write_bridge(wh, src, {**live, **versions})
     dims = wh.star_of({**live, **versions}).dims()
 
     # 6. Recompute the touched dates from state and replace their fact rows.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starforge.plans import dimensions as D
 from starforge.plans.audit import blocking_findings
-from starforge.plans.facts import Dimensions, build_fact
+from starforge.plans.facts import Dimensions, build_fact, film_bridge
 from starforge.sources.operational import Sources
 from starforge.warehouse.store import STAR_TABLES, Star, TableVersion, Warehouse
 
@@ -46,9 +46,25 @@ def write_dimensions(wh: Warehouse, src: Sources, names=tuple(DIMENSION_BUILDS))
         return {name: futures[name].result() for name in names}
 
 
+def write_bridge(wh: Warehouse, src: Sources, dims: dict[str, TableVersion]) -> TableVersion:
+    """Store the film bridge (film_id -> category_key, film_key) built from stored dimensions.
+
+    The bridge is sized by the catalogue; storing it records its row count,
+    which lets the fact load broadcast it with a proven bound instead of
+    shuffling the rentals on ``film_id``.
+    """
+    return wh.write_table("film_bridge", film_bridge(src, wh.star_of(dims).dims()))
+
+
 def write_fact(wh: Warehouse, src: Sources, dims: dict[str, TableVersion], grain: str = "store",
                name: str = "fact_revenue") -> TableVersion:
-    """Build the fact against stored dimension versions and write it as a new version."""
+    """Build the fact against stored dimension versions and write it as a new version.
+
+    A stored ``film_bridge`` is written first when ``dims`` lacks one (and
+    added to ``dims``).
+    """
+    if "film_bridge" not in dims:
+        dims["film_bridge"] = write_bridge(wh, src, dims)
     star = wh.star_of(dims)
     return wh.write_table(name, build_fact(src, star.dims(), grain))
 

@@ -70,7 +70,7 @@ class Star:
         return Dimensions(dim_time=t.get("dim_time"), dim_category=t.get("dim_category"),
                           dim_film=t.get("dim_film"), dim_customer=t.get("dim_customer"),
                           dim_store=t.get("dim_store"), dim_staff=t.get("dim_staff"),
-                          counts=dict(self.counts))
+                          film_bridge=t.get("film_bridge"), counts=dict(self.counts))
 
 
 def _token() -> str:

@@ -27,7 +27,7 @@ def test_interrupted_publication_leaves_old_star_live(spark, scratch):
     live = {r["table_name"]: r for r in rows if r["state"] == "live"}
     assert set(live) == set(STAR_TABLES)
     assert all(r["readable"] and r["live_seq"] == 1 for r in live.values())
-    assert {r["path"] for r in live.values()} == {",".join(v.paths) for v in first.values()}
+    assert {r["path"] for r in live.values()} == {",".join(first[n].paths) for n in STAR_TABLES}
     assert {r["table_name"] for r in rows if r["state"] == "unpublished"} == set(STAR_TABLES)
 
 
@@ -120,7 +120,7 @@ def test_validation_finds_planted_problems(spark, tmp_path):
     assert got[("payment", None, "repeat")] == 1
     assert got[("rental", "inventory_id", "orphan")] == 1
     assert got[("renter", "store_id", "orphan")] == 1
-    assert got[("payment", "payment_id", "versions")] if ("payment", "payment_id", "versions") in got else True
+    assert ("payment", "payment_id", "versions") not in got  # identical copies are not versions
     assert clean.payment.count() == 7 and clean.rental.filter(F.col("rental_id") == 77).count() == 0
     quarantined = spark.read.parquet(str(tmp_path / "quarantine" / "rental")).collect()
     assert [(r["rental_id"], r["_rule"]) for r in quarantined] == [(77, "orphan")]
@@ -130,16 +130,16 @@ def test_streams_count_resent_rows_once_and_resume(spark, scratch, tmp_path):
     src = edge_sources(spark)
     folder = tmp_path / "rental_stream"
     # The change stream arrives in two files; the second re-sends a row and a late version.
-    src.rental.filter(F.col("rental_id") <= 3).write.parquet(str(folder / "part1"))
+    src.rental.filter(F.col("rental_id") <= 3).write.parquet(str(folder))
     batch2 = src.rental.filter(F.col("rental_id") >= 3).unionByName(
         src.rental.filter(F.col("rental_id") == 1).withColumn("last_update", F.current_timestamp()))
     staff = src.staff
-    out = run_daily_stream(spark, "rental", str(folder / "part1"), staff, scratch + "/wh", scratch + "/cp")
+    out = run_daily_stream(spark, "rental", str(folder), staff, scratch + "/wh", scratch + "/cp")
     assert sum(r["rentals"] for r in out.collect()) == 3
-    batch2.write.parquet(str(folder / "part1" / "late"))
+    batch2.write.mode("append").parquet(str(folder))
     expected = {(str(r["rental_day"]), r["store_id"]): r["rentals"]
                 for r in rental_daily_counts(src.rental, staff).collect()}
-    out = run_daily_stream(spark, "rental", str(folder / "part1"), staff, scratch + "/wh", scratch + "/cp")
+    out = run_daily_stream(spark, "rental", str(folder), staff, scratch + "/wh", scratch + "/cp")
     got = {(str(r["rental_day"]), r["store_id"]): r["rentals"] for r in out.collect()}
     assert got == expected
 
@@ -158,3 +158,23 @@ def test_sources_conform_to_declared_schema(spark):
     src = edge_sources(spark)
     assert isinstance(src, Sources)
     assert src.rental.schema["rental_date"].dataType.typeName() == "timestamp_ntz"
+
+
+def test_create_append_and_refresh_keep_declared_types(spark, scratch):
+    from starforge.warehouse.model import STAR_SCHEMAS, append_rows, create_star, full_refresh
+
+    wh = Warehouse(spark, scratch)
+    create_star(wh)
+    star = wh.star()
+    assert all(star.tables[n].count() == 0 for n in STAR_SCHEMAS)
+    assert star.tables["fact_revenue"].schema == STAR_SCHEMAS["fact_revenue"]
+    rows = spark.createDataFrame([(1, 20050101, 3, 2, 5)], "fact_id int, date_key string, film_key int, "
+                                                           "category_key int, total_rental int")
+    append_rows(wh, "fact_revenue", rows)
+    append_rows(wh, "fact_revenue", rows.withColumn("fact_id", F.lit(2)))
+    fact = wh.star().tables["fact_revenue"]
+    assert fact.schema == STAR_SCHEMAS["fact_revenue"]
+    got = sorted(tuple(r) for r in fact.collect())
+    assert got == [(1, 20050101, 2, 3, None, None, 5, None), (2, 20050101, 2, 3, None, None, 5, None)]
+    full_refresh(wh, "fact_revenue", rows.withColumn("fact_id", F.lit(9)))
+    assert [r["fact_id"] for r in wh.star().tables["fact_revenue"].collect()] == [9]
