@@ -22,7 +22,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.integrity import check_not_null
 from starforge.operators.joins import bounded_broadcast
 from starforge.sources.operational import Sources
 from starforge.sources.schemas import PRIMARY_KEYS, REFERENCES, REQUIRED_COLUMNS, SOURCE_SCHEMAS
@@ -51,25 +50,40 @@ def _missing_references(src: Sources, table: str, column: str, target: str, targ
 
 
 def validation_findings(src: Sources) -> DataFrame:
-    """Rule counts above zero: ``table_name, column_name, rule, n_rows``."""
+    """Rule counts above zero: ``table_name, column_name, rule, n_rows``.
+
+    Each table is shuffled once, into its distinct rows with a copy count;
+    every rule is then an aggregate over that reduced form (the planner
+    reuses the one exchange for all of them), weighted by the copy count so
+    that counts stay over raw rows.
+    """
     parts = []
-    for table, columns in REQUIRED_COLUMNS.items():
-        parts.append(check_not_null(src.table(table), columns)
-                     .select(F.lit(table).alias("table_name"), "column_name", F.lit("null").alias("rule"),
-                             "n_rows"))
     for table in SOURCE_SCHEMAS:
-        extra = _copies(src.table(table)).agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("n_rows"))
-        parts.append(_finding(extra, table, None, "repeat"))
-    for table in VERSIONED:
-        key = PRIMARY_KEYS[table]
-        distinct_rows = src.table(table).distinct()
-        multi = (distinct_rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
-                 .filter(F.col("_rows") > 1).agg(F.count(F.lit(1)).alias("n_rows")))
-        parts.append(_finding(multi, table, key[0], "versions"))
-    for table, column, target, target_key in REFERENCES:
-        missing = _missing_references(src, table, column, target, target_key).agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).alias("n_rows"))
-        parts.append(_finding(missing, table, column, "orphan"))
+        copies = _copies(src.table(table))
+        required = REQUIRED_COLUMNS.get(table, [])
+        counts = copies.agg(
+            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("_repeat"),
+            *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_copies"))), F.lit(0)).alias(f"_null_{c}")
+              for c in required])
+        stacked = counts.select(F.explode(F.array(
+            F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("repeat").alias("rule"),
+                     F.col("_repeat").cast("long").alias("n_rows")),
+            *[F.struct(F.lit(c).alias("column_name"), F.lit("null").alias("rule"),
+                       F.col(f"_null_{c}").cast("long").alias("n_rows")) for c in required])).alias("s"))
+        parts.append(stacked.select(F.lit(table).alias("table_name"), "s.column_name", "s.rule", "s.n_rows"))
+        if table in VERSIONED:
+            key = PRIMARY_KEYS[table]
+            multi = (copies.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+                     .filter(F.col("_rows") > 1).agg(F.count(F.lit(1)).alias("n_rows")))
+            parts.append(_finding(multi, table, key[0], "versions"))
+        for ref_table, column, target, target_key in REFERENCES:
+            if ref_table != table:
+                continue
+            values = (copies.select(F.col(column).alias("_v"), "_copies").filter(F.col("_v").isNotNull())
+                      .groupBy("_v").agg(F.sum("_copies").alias("_n")))
+            keys = src.table(target).select(F.col(target_key).alias("_v"))
+            missing = values.join(keys, "_v", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_rows"))
+            parts.append(_finding(missing, table, column, "orphan"))
     return reduce(DataFrame.unionByName, parts).filter(F.col("n_rows") > 0)
 
 
@@ -114,12 +128,20 @@ def clean_table(src: Sources, table: str) -> DataFrame:
 def validate_sources(src: Sources, quarantine_folder: str | None = None) -> tuple[DataFrame, Sources]:
     """Count rule breaks, write broken rows to a quarantine folder, return clean sources.
 
-    The quarantine holds one Parquet table per source (``{folder}/{table}``)
-    with the source's columns plus ``_rule`` and ``_column``.
+    The quarantine holds one Parquet table per source with set-aside rows
+    (``{folder}/{table}``), with the source's columns plus ``_rule`` and
+    ``_column``.
     """
+    # The rule counts are a few dozen rows at most (one per table, column and
+    # rule); they are computed once, and only tables with a finding that sets
+    # rows aside get a quarantine table.
+    counted = validation_findings(src).collect()
+    findings = src.rental.sparkSession.createDataFrame(counted, FINDINGS_SCHEMA)
     if quarantine_folder:
+        flagged = {r["table_name"] for r in counted if r["rule"] != "versions"}
         for table in SOURCE_SCHEMAS:
-            quarantine_rows(src, table).write.mode("errorifexists").parquet(
-                f"{quarantine_folder.rstrip('/')}/{table}")
+            if table in flagged:
+                quarantine_rows(src, table).write.mode("errorifexists").parquet(
+                    f"{quarantine_folder.rstrip('/')}/{table}")
     clean = Sources(**{table: clean_table(src, table) for table in SOURCE_SCHEMAS})
-    return validation_findings(src), clean
+    return findings, clean
