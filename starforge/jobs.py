@@ -534,3 +534,20 @@ def approx_rental_duration_percentiles(spark: SparkSession, source_dir: str) ->
     src = read_sources(spark, source_dir)
     return A.approx_rental_duration_percentiles(src.rental, src.staff)
 
+
+
+# -- further reports ---------------------------------------------------------------
+
+def customer_lifetime_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals, revenue and first/last rental date per customer, most revenue first."""
+    return R.customer_lifetime_revenue(loaded_star(spark, source_dir))
+
+
+def store_inventory_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals per physical copy per store and month."""
+    return Q.store_inventory_turnover(read_sources(spark, source_dir))
+
+
+def late_return_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned and late-returned rentals per store and month."""
+    return Q.late_return_report(read_sources(spark, source_dir))

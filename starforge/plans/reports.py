@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.calendar import day_type, weekday_position
+from starforge.functions.calendar import date_of_key, day_type, weekday_position
 from starforge.functions.text import fold_case_accents
 from starforge.operators.joins import bounded_broadcast
 
@@ -340,3 +340,22 @@ def revenue_rollup_consistency(star) -> DataFrame:
     return (with_total.filter(F.col("report_name").isNotNull())
             .select("report_name", "report_total", "fact_total",
                     F.col("report_total").eqNullSafe(F.col("fact_total")).alias("matches")))
+
+
+def customer_lifetime_revenue(star) -> DataFrame:
+    """Per customer of the fact: rentals, revenue, first and last rental date; most revenue first.
+
+    The fact is reduced to one row per customer key (with the date range as
+    min/max of ``date_key``) before the customer dimension is joined.
+    """
+    per_customer = (_fact(star, "customer_key", "date_key", "total_rental", "total_revenue")
+                    .groupBy("customer_key")
+                    .agg(F.sum("total_rental").cast("long").alias("total_rentals"),
+                         F.sum("total_revenue").cast(REVENUE).alias("total_revenue"),
+                         F.min("date_key").alias("_first"), F.max("date_key").alias("_last")))
+    customers = star.tables["dim_customer"].select("customer_key", "customer_id", "customer_name")
+    return (per_customer.join(customers, "customer_key")
+            .select("customer_id", "customer_name", "total_rentals", "total_revenue",
+                    date_of_key(F.col("_first")).alias("first_rental_date"),
+                    date_of_key(F.col("_last")).alias("last_rental_date"))
+            .orderBy(F.col("total_revenue").desc(), F.col("customer_id")))

@@ -145,3 +145,48 @@ def payment_fact_reconciliation(src: Sources, fact: DataFrame) -> DataFrame:
     )
     # Two single-row aggregates merged column by column: no join needed.
     return money.unionByName(in_fact).agg(*[F.max(c).alias(c) for c in money.columns])
+
+
+def store_inventory_turnover(src: Sources) -> DataFrame:
+    """Rentals per physical copy, per store owning the copies and calendar month.
+
+    ``copies`` counts the store's inventory rows, ``rentals`` the distinct
+    rentals (latest versions) of those copies in the month, and
+    ``rentals_per_copy`` their ratio.  Months without rentals are absent.
+    """
+    copies = src.inventory.select("inventory_id", "store_id")
+    stock = copies.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
+    rentals = latest_rentals(src.rental, ["rental_date", "inventory_id"])
+    monthly = (rentals.join(copies, "inventory_id", "inner")
+               .groupBy("store_id", F.year("rental_date").cast("int").alias("year"),
+                        F.month("rental_date").cast("int").alias("month_number"))
+               .agg(F.count(F.lit(1)).alias("rentals")))
+    return (monthly.join(bounded_broadcast(stock, count=True), "store_id")
+            .select("store_id", "year", "month_number", "copies", "rentals",
+                    (F.col("rentals") / F.col("copies")).cast("double").alias("rentals_per_copy"))
+            .orderBy("store_id", "year", "month_number"))
+
+
+def late_return_report(src: Sources) -> DataFrame:
+    """Returned rentals and those returned after the film's rental duration, per store and month.
+
+    A rental (latest version) is late when ``return_date`` falls after
+    ``rental_date`` plus ``rental_duration`` days of its copy's film.  The
+    store is that of the staff member who made the rental; the month is the
+    rental's.  Rentals with a broken copy, film or staff chain drop.
+    """
+    rentals = (latest_rentals(src.rental, ["rental_date", "inventory_id", "staff_id", "return_date"])
+               .filter(F.col("return_date").isNotNull()))
+    films = (src.inventory.select("inventory_id", "film_id")
+             .join(src.film.select("film_id", "rental_duration"), "film_id", "inner")
+             .select("inventory_id", "rental_duration"))
+    staff = bounded_broadcast(src.staff.select("staff_id", "store_id"), count=True)
+    due = F.col("rental_date") + F.make_interval(days=F.col("rental_duration"))
+    late = F.col("return_date") > due
+    return (rentals.join(films, "inventory_id", "inner").join(staff, "staff_id", "inner")
+            .groupBy("store_id", F.year("rental_date").cast("int").alias("year"),
+                     F.month("rental_date").cast("int").alias("month_number"))
+            .agg(F.count(F.lit(1)).alias("returned"), F.count_if(late).alias("late"))
+            .select("store_id", "year", "month_number", "returned", "late",
+                    (F.col("late") / F.col("returned")).cast("double").alias("late_share"))
+            .orderBy("store_id", "year", "month_number"))
