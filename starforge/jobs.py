@@ -40,6 +40,9 @@ from starforge.warehouse.store import Star, TableVersion, Warehouse
 #: of the rental history.
 DEFAULT_HOLIDAYS = [("2005-06-14", "2005-06-20"), ("2006-06-14", "2006-06-20")]
 
+#: Session setting that stores the shared star's fact in one folder per date.
+PARTITION_FACT_CONF = "starforge.fact.partitionByDate"
+
 #: Parameters of the parameterised reports.
 QUARTER_YEAR = 2005
 ACTIVITY_CUSTOMER_NAME = "Schools Circuit Account"
@@ -60,7 +63,8 @@ class LoadedStar:
         self.spark = spark
         self.src = read_sources(spark, source_dir)
         self.wh = Warehouse(spark, scratch_folder(spark, "star"))
-        self.star, _ = full_load(spark, self.src, self.wh.root)
+        partitioned = spark.conf.get(PARTITION_FACT_CONF, "false").lower() == "true"
+        self.star, _ = full_load(spark, self.src, self.wh.root, partition_by_date=partitioned)
         self.extra: dict[str, TableVersion] = {}
         self.lock = threading.RLock()
 

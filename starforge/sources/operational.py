@@ -116,16 +116,16 @@ def unique_payments(payment: DataFrame) -> DataFrame:
 def payments_per_rental(payment: DataFrame) -> DataFrame:
     """Per ``rental_id``: the number of distinct payments and their summed amount.
 
-    Payments without a rental are dropped before the shuffle.  The rows are
-    hash-partitioned on ``rental_id`` once; de-duplication on
-    ``(rental_id, payment_id)`` and the per-rental sum then run without a
-    further exchange, and the result stays partitioned on ``rental_id`` so a
-    join with the rental versions needs no new shuffle of this side.
+    Payments without a rental are dropped before any shuffle.  Two partial
+    aggregates keep every hot spot small: copies of a payment collapse
+    map-side on ``(rental_id, payment_id)``, and the per-rental count and sum
+    combine map-side again before the shuffle on ``rental_id``, so neither a
+    payment sent many times nor a rental with many payments lands whole in
+    one task.  The result is hash-partitioned on ``rental_id``, so a join
+    with the rental versions adds no exchange on this side.
     """
     linked = payment.select("rental_id", "payment_id", "amount").filter(F.col("rental_id").isNotNull())
-    per_payment = (linked.repartition("rental_id")
-                   .groupBy("rental_id", "payment_id")
-                   .agg(F.max("amount").alias("amount")))
+    per_payment = linked.groupBy("rental_id", "payment_id").agg(F.max("amount").alias("amount"))
     return per_payment.groupBy("rental_id").agg(
         F.count(F.lit(1)).alias("n_payments"),
         F.sum("amount").alias("amount"),

@@ -13,11 +13,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge.plans import dimensions as D
 from starforge.plans.audit import blocking_findings
-from starforge.plans.facts import Dimensions, build_fact, film_bridge
+from starforge.plans.facts import build_fact, film_bridge
 from starforge.sources.operational import Sources
 from starforge.warehouse.store import STAR_TABLES, Star, TableVersion, Warehouse
 
@@ -57,35 +56,40 @@ def write_bridge(wh: Warehouse, src: Sources, dims: dict[str, TableVersion]) ->
 
 
 def write_fact(wh: Warehouse, src: Sources, dims: dict[str, TableVersion], grain: str = "store",
-               name: str = "fact_revenue") -> TableVersion:
+               name: str = "fact_revenue", partition_by_date: bool = False) -> TableVersion:
     """Build the fact against stored dimension versions and write it as a new version.
 
     A stored ``film_bridge`` is written first when ``dims`` lacks one (and
-    added to ``dims``).
+    added to ``dims``).  With ``partition_by_date`` the fact is stored in one
+    folder per ``date_key``, so date filters prune whole folders; this costs
+    one more shuffle of the fact at load time.
     """
     if "film_bridge" not in dims:
         dims["film_bridge"] = write_bridge(wh, src, dims)
     star = wh.star_of(dims)
-    return wh.write_table(name, build_fact(src, star.dims(), grain))
+    return wh.write_table(name, build_fact(src, star.dims(), grain),
+                          partition_by=["date_key"] if partition_by_date else None)
 
 
-def stage_star(wh: Warehouse, src: Sources, grain: str = "store", record: bool = True) -> dict[str, TableVersion]:
+def stage_star(wh: Warehouse, src: Sources, grain: str = "store", record: bool = True,
+               partition_by_date: bool = False) -> dict[str, TableVersion]:
     """Write all six star tables as new versions (recorded as staged unless ``record`` is false)."""
     versions = write_dimensions(wh, src)
-    versions["fact_revenue"] = write_fact(wh, src, versions, grain)
+    versions["fact_revenue"] = write_fact(wh, src, versions, grain, partition_by_date=partition_by_date)
     if record:
         wh.record_staging(versions)
     return versions
 
 
-def full_load(spark: SparkSession, src: Sources, root: str) -> tuple[Star, DataFrame]:
+def full_load(spark: SparkSession, src: Sources, root: str,
+              partition_by_date: bool = False) -> tuple[Star, DataFrame]:
     """Reload the whole star, replacing earlier contents; returns the star and row counts.
 
     Every table is rebuilt from the sources and published in one commit, so
     running the load twice yields the same tables and counts.
     """
     wh = Warehouse(spark, root)
-    versions = stage_star(wh, src, record=False)
+    versions = stage_star(wh, src, record=False, partition_by_date=partition_by_date)
     wh.commit(versions)
     star = wh.star()
     counts = spark.createDataFrame([(name, int(star.counts[name])) for name in STAR_TABLES],
@@ -175,12 +179,3 @@ def replace_table(wh: Warehouse, name: str, df: DataFrame) -> TableVersion:
     version = wh.write_table(name, df)
     wh.commit({name: version})
     return version
-
-
-def count_rows(star: Star) -> DataFrame:
-    return star.tables["fact_revenue"].sparkSession.createDataFrame(
-        [(n, int(star.counts[n])) for n in STAR_TABLES if n in star.counts], "table_name string, n_rows bigint")
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.filter(F.lit(False))

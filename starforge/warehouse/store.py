@@ -40,6 +40,7 @@ class TableVersion:
     name: str
     paths: tuple[str, ...]
     part_rows: tuple[int, ...]
+    columns: tuple[str, ...] = ()
 
     @property
     def n_rows(self) -> int:
@@ -89,21 +90,35 @@ class Warehouse:
     def table_folder(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
-    def write_table(self, name: str, df: DataFrame) -> TableVersion:
-        """Write ``df`` as a new version of table ``name`` and count it back."""
+    def write_table(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> TableVersion:
+        """Write ``df`` as a new version of table ``name`` and count it back.
+
+        With ``partition_by`` the rows are rebalanced on those columns first
+        (adaptive execution splits a hot value over several tasks and packs
+        small ones together), so each partition folder gets a few large files
+        rather than one small file per task.
+        """
         path = f"{self.table_folder(name)}/{_token()}"
-        df.write.mode("errorifexists").parquet(path)
+        if partition_by:
+            df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         fs.remember_created(path)
         n_rows = self.spark.read.parquet(path).count()
-        return TableVersion(name, (path,), (n_rows,))
+        return TableVersion(name, (path,), (n_rows,), tuple(df.columns))
 
     def append_table(self, base: TableVersion, df: DataFrame) -> TableVersion:
         """Write ``df`` as a new folder of ``base``'s table, keeping its existing folders."""
         added = self.write_table(base.name, df)
-        return TableVersion(base.name, base.paths + added.paths, base.part_rows + added.part_rows)
+        return TableVersion(base.name, base.paths + added.paths, base.part_rows + added.part_rows,
+                            base.columns or added.columns)
 
     def read(self, version: TableVersion) -> DataFrame:
-        return self.spark.read.parquet(*version.paths)
+        """The table's rows, columns in their written order (partition columns included)."""
+        df = self.spark.read.parquet(*version.paths)
+        if version.columns and list(df.columns) != list(version.columns):
+            df = df.select(*version.columns)
+        return df
 
     def read_path(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
@@ -128,9 +143,11 @@ class Warehouse:
             return None, {}
         seq = max(r["seq"] for r in rows)
         parts: dict[str, list] = {}
+        columns: dict[str, tuple] = {}
         for r in sorted((r for r in rows if r["seq"] == seq), key=lambda r: r["path"]):
             parts.setdefault(r["table_name"], []).append((r["path"], int(r["part_rows"])))
-        return seq, {name: TableVersion(name, tuple(p for p, _ in ps), tuple(n for _, n in ps))
+            columns[r["table_name"]] = tuple(r.get("columns") or ())
+        return seq, {name: TableVersion(name, tuple(p for p, _ in ps), tuple(n for _, n in ps), columns[name])
                      for name, ps in parts.items()}
 
     def _write_manifest(self, kind: str, versions: dict[str, TableVersion]) -> int:
@@ -138,7 +155,7 @@ class Warehouse:
         seq = (seq or 0) + 1
         now = _dt.datetime.now(_dt.timezone.utc).isoformat()
         lines = [json.dumps({"seq": seq, "table_name": v.name, "path": path, "part_rows": int(n),
-                             "written_at": now})
+                             "columns": list(v.columns), "written_at": now})
                  for v in versions.values() for path, n in zip(v.paths, v.part_rows)]
         fs.write_text_atomically(self.spark, f"{self._manifest_dir(kind)}/v{seq:012d}.json",
                                  "\n".join(lines) + "\n")

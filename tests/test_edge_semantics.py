@@ -134,3 +134,16 @@ def test_fact_at_film_grain_written_against_stored_dims(edge, spark, scratch):
     dims = write_dimensions(wh, src, ("dim_time", "dim_category", "dim_film"))
     version = write_fact(wh, src, dims, "film")
     assert version.n_rows == 6
+
+
+def test_date_partitioned_fact_reads_back_in_declared_order(spark, edge):
+    from starforge.session import scratch_folder
+
+    src, star, _ = edge
+    parted, _ = full_load(spark, src, scratch_folder(spark, "edge-parted"), partition_by_date=True)
+    fact = parted.tables["fact_revenue"]
+    assert fact.columns == star.tables["fact_revenue"].columns
+    assert sorted(tuple(r)[1:] for r in fact.collect()) == sorted(
+        tuple(r)[1:] for r in star.tables["fact_revenue"].collect())
+    assert [tuple(r) for r in R.revenue_by_quarter_in_year(parted, 2005).collect()] == [
+        tuple(r) for r in R.revenue_by_quarter_in_year(star, 2005).collect()]

@@ -69,7 +69,8 @@ def test_unique_not_null_foreign_key_and_domains(spark):
 
 
 def test_decomposed_accents_count_as_two_characters(spark):
-    df = spark.createDataFrame([("é" * 26,)], "name string")  # 52 code points, 26 letters
+    decomposed = "e\u0301" * 26  # 26 letters written as 52 code points
+    df = spark.createDataFrame([(decomposed,), ("\u00e9" * 50,)], "name string")
     assert check_domains(df, [("name", "too_long", 50)]).collect()[0]["n_rows"] == 1
 
 
@@ -88,7 +89,8 @@ def test_clean_star_publishes_and_reports_no_findings(spark, edge_src, scratch):
     assert result.published
     assert all(r["published"] and r["n_findings"] == 0 for r in rows.collect())
     seq, live = _live(spark, scratch)
-    assert seq == 1 and set(live) == {r["table_name"] for r in rows.collect()}
+    # The film bridge is published with the star as the fact load's lookup table.
+    assert seq == 1 and set(live) == {r["table_name"] for r in rows.collect()} | {"film_bridge"}
     star = Warehouse(spark, scratch).star()
     findings = audit.integrity_audit(star).filter(F.col("n_rows") > 0).collect()
     # Shared titles are reported but never block publication.
