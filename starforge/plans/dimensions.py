@@ -53,7 +53,8 @@ def calendar_dates(events: DataFrame, ts_column: str) -> DataFrame:
     Dates are de-duplicated before any formatting, so the shuffle carries at
     most one row per date per task.
     """
-    return events.select(F.to_date(F.col(ts_column)).alias("full_date")).distinct()
+    return (events.select(F.to_date(F.col(ts_column)).alias("full_date"))
+            .filter(F.col("full_date").isNotNull()).distinct())
 
 
 def dim_time(events: DataFrame, ts_column: str = "rental_date") -> DataFrame:

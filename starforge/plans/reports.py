@@ -10,7 +10,7 @@ shapes recur:
   one row per surrogate key (a partial aggregate that collapses even a bulk
   customer to one row per task), and only then joined to the dimension.
 
-Month names sort alphabetically by default, as the original reports did;
+Month names sort alphabetically by default, the long-standing order of these reports;
 the ``*_chronological`` variants sort by month number.  Top-k reports break
 ties explicitly so their output is deterministic.
 """

@@ -24,7 +24,7 @@ dim_time AS (
            dayname(d) AS day_of_week,
            isodow(d) IN (6, 7) AS is_weekend,
            FALSE AS is_holiday
-    FROM (SELECT DISTINCT CAST(rental_date AS DATE) AS d FROM rental)
+    FROM (SELECT DISTINCT CAST(rental_date AS DATE) AS d FROM rental WHERE rental_date IS NOT NULL)
 ),
 dim_category AS (
     SELECT CAST(row_number() OVER (ORDER BY name) AS BIGINT) AS category_key, name AS category_name

@@ -18,6 +18,7 @@ from starforge.plans import dimensions as D
 from starforge.plans.audit import blocking_findings
 from starforge.plans.facts import build_fact, film_bridge
 from starforge.sources.operational import Sources
+from starforge.warehouse import fs
 from starforge.warehouse.store import STAR_TABLES, Star, TableVersion, Warehouse
 
 DIMENSION_BUILDS = {
@@ -146,30 +147,47 @@ def staged_publish(spark: SparkSession, src: Sources, root: str,
     return result, rows
 
 
-def recover(spark: SparkSession, root: str) -> DataFrame:
+def recover(spark: SparkSession, root: str, roll_forward: bool = False) -> DataFrame:
     """Bring a warehouse back to a consistent live star after an interrupted publication.
 
     The live star is always the newest committed manifest, so a publication
     that stopped before its commit left the old star wholly live, and one
     that stopped after it left the new star wholly live.  Recovery verifies
     that every table of the live manifest reads back with its recorded row
-    count and reports the staged versions that were never published.
+    count.  With ``roll_forward`` an unpublished staged star that is newer,
+    reads back completely and has no blocking finding is published, so the
+    interrupted publication finishes (wholly new); otherwise it is listed
+    and the old star stays (wholly old).  Table folders that no manifest
+    names (left by earlier runs) are listed as ``superseded``.
+
     Returns ``table_name, live_seq, path, n_rows, readable, state``.
     """
     wh = Warehouse(spark, root)
-    seq, live = wh.live_versions()
     staged_seq, staged = wh.staged_versions()
+    if roll_forward and staged and all(t in staged for t in STAR_TABLES):
+        _, live_now = wh.live_versions()
+        pending = any(staged[t].paths != live_now.get(t, staged[t]).paths or t not in live_now
+                      for t in STAR_TABLES)
+        complete = all(wh.read(staged[t]).count() == staged[t].n_rows for t in STAR_TABLES)
+        if pending and complete:
+            publish_staged(wh, staged)
+    seq, live = wh.live_versions()
     rows = []
+    named = {p for v in list(live.values()) + list(staged.values()) for p in v.paths}
     for name in STAR_TABLES:
         version = live.get(name)
         if version is None:
             rows.append((name, seq, None, None, False, "missing"))
-            continue
-        n = wh.read(version).count()
-        rows.append((name, seq, ",".join(version.paths), n, n == version.n_rows, "live"))
+        else:
+            n = wh.read(version).count()
+            rows.append((name, seq, ",".join(version.paths), n, n == version.n_rows, "live"))
         pending = staged.get(name)
-        if pending is not None and pending.paths != version.paths:
+        if pending is not None and (version is None or pending.paths != version.paths):
             rows.append((name, staged_seq, ",".join(pending.paths), pending.n_rows, True, "unpublished"))
+        for child in fs.list_children(spark, wh.table_folder(name)):
+            path = f"{wh.table_folder(name)}/{child}"
+            if path not in named and not child.startswith(("_", ".")):
+                rows.append((name, None, path, None, False, "superseded"))
     return spark.createDataFrame(
         rows, "table_name string, live_seq bigint, path string, n_rows bigint, readable boolean, state string")
 

@@ -65,3 +65,9 @@ def scratch(spark) -> str:
     from starforge.session import scratch_folder
 
     return scratch_folder(spark, "test")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    return data_dir("odd")

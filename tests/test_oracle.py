@@ -37,3 +37,23 @@ def test_exported_fact_resolves_to_final_fact(spark, sf001, con):
     _, expected = rows_of_duck(con, reference_sql("fact_table_export_resolved"))
     problems = diff(rows_of_spark(resolved), expected)
     assert not problems, problems
+
+
+ODD_JOBS = ["dim_film_build", "dim_customer_build", "fact_by_store", "fact_by_film", "revenue_by_category_month",
+            "top_customers", "unpaid_rentals", "orphan_payments", "payment_fact_reconciliation",
+            "customer_rental_detail", "rental_latest_versions", "manager_category_revenue",
+            "rental_stream_daily_counts", "payment_stream_daily_revenue", "domain_violations"]
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", ODD_JOBS)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+    result = getattr(jobs, name)(spark, odd_dir)
+    columns, expected = rows_of_duck(odd_con, reference_sql(name))
+    assert result.columns == columns
+    problems = diff(rows_of_spark(result), expected)
+    assert not problems, problems

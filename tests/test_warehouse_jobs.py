@@ -178,3 +178,15 @@ def test_create_append_and_refresh_keep_declared_types(spark, scratch):
     assert got == [(1, 20050101, 2, 3, None, None, 5, None), (2, 20050101, 2, 3, None, None, 5, None)]
     full_refresh(wh, "fact_revenue", rows.withColumn("fact_id", F.lit(9)))
     assert [r["fact_id"] for r in wh.star().tables["fact_revenue"].collect()] == [9]
+
+
+def test_recovery_can_finish_an_interrupted_publication(spark, scratch):
+    src = edge_sources(spark)
+    wh = Warehouse(spark, scratch)
+    wh.commit(stage_star(wh, src))
+    second = stage_star(wh, src)  # stops before its commit
+    rows = recover(spark, scratch, roll_forward=True).collect()
+    live = {r["table_name"]: r for r in rows if r["state"] == "live"}
+    assert all(r["live_seq"] == 2 and r["readable"] for r in live.values())
+    assert {r["path"] for r in live.values()} == {",".join(second[n].paths) for n in STAR_TABLES}
+    assert not [r for r in rows if r["state"] == "unpublished"]
