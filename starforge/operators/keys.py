@@ -45,13 +45,15 @@ def assign_surrogate_keys(df: DataFrame, key: str, order_by: list[str], start: i
     the result can be used several times without renumbering.
     """
     spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _sort_columns(order_by)
     folder = scratch_folder(spark, "keys")
+    # Without an explicit count, adaptive execution may merge adjacent ranges
+    # (order is kept), so small inputs do not become many tiny files.
+    ranged = (df.repartitionByRange(num_partitions, *cols) if num_partitions
+              else df.repartitionByRange(*cols))
     # monotonically_increasing_id is (partition index << 33) + row position,
     # taken after the sort, so it records both in sorted order.
-    (df.repartitionByRange(num_partitions, *cols).sortWithinPartitions(*cols)
+    (ranged.sortWithinPartitions(*cols)
      .withColumn(_POS, F.monotonically_increasing_id())
      .write.parquet(folder))
     stored = spark.read.parquet(folder)

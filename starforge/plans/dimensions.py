@@ -1,9 +1,11 @@
 """Dimension builds: calendar, category, film, customer, store and staff.
 
 Each build is a declarative plan over the operational sources.  Lookup
-tables of bounded size (countries, cities, stores, staff) are broadcast after
-a row-count check; the tables that grow with the business (renters,
-addresses, films) are joined by key and left to the planner.  Dimensions with
+tables of bounded size (countries, cities, stores, staff) are broadcast:
+single small scans by the planner's own size check, and joined lookups (whose
+size the planner overestimates) after a row count within the bound.  The
+tables that grow with the business (renters, addresses, films) are joined by
+key and left to the planner.  Dimensions with
 a generated key end with :func:`assign_surrogate_keys`, numbering rows in
 natural-key order.
 """
@@ -150,13 +152,14 @@ def dim_film(src: Sources) -> DataFrame:
 def located_addresses(src: Sources) -> DataFrame:
     """Addresses with their city and country names; broken chains drop.
 
-    Cities and countries are reference lists of bounded size, so they are
-    broadcast (after a count) and the address table is never shuffled here.
+    Cities and countries are reference lists of bounded size; the joined
+    city list is broadcast after a row count, so the address table is never
+    shuffled here.
     """
     countries = bounded_broadcast(src.country.select("country_id", "country"))
     cities = bounded_broadcast(
         src.city.select("city_id", "city", "country_id").join(countries, "country_id", "inner")
-        .select("city_id", "city", "country"))
+        .select("city_id", "city", "country"), count=True)
     return (src.address.select("address_id", "address", "city_id")
             .join(cities, "city_id", "inner")
             .select("address_id", "address", "city", "country"))

@@ -46,7 +46,7 @@ def film_title_key_lookup(src: Sources, film_dim: DataFrame | None = None) -> Da
     rentals = latest_rentals(src.rental).select("rental_id", "inventory_id")
     copies = src.inventory.select("inventory_id", "film_id")
     return (rentals.join(bounded_broadcast(copies), "inventory_id", "inner")
-            .join(bounded_broadcast(films), "film_id", "inner")
+            .join(bounded_broadcast(films, count=True), "film_id", "inner")
             .select("rental_id", "film_title", "release_year", "rental_rate", "length"))
 
 

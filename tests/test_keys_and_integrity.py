@@ -142,3 +142,11 @@ def test_full_load_twice_gives_same_tables(spark, edge_src, scratch):
     star_b = Warehouse(spark, scratch).star()
     assert sorted(first.collect()) == sorted(second.collect())
     assert sorted(tuple(r) for r in star_b.tables["fact_revenue"].collect()) == fact_a
+
+
+def test_dense_keys_with_adaptive_ranges_on_larger_input(spark):
+    df = spark.range(0, 20000, numPartitions=13).selectExpr("(id * 7919) % 20000 AS id", "id % 3 AS g")
+    keyed = assign_surrogate_keys(df, "k", ["id"])
+    rows = keyed.collect()
+    assert sorted(r["k"] for r in rows) == list(range(1, 20001))
+    assert all(r["k"] == r["id"] + 1 for r in rows)
