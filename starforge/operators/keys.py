@@ -94,18 +94,19 @@ def append_surrogate_keys(existing: DataFrame, new_rows: DataFrame, key: str, na
 
 
 def lookup_keys(rows: DataFrame, dim: DataFrame, on: dict[str, str], keys: list[str],
-                max_broadcast_rows: int | None = None, known_rows: int | None = None) -> DataFrame:
+                max_broadcast_rows: int | None = None, known_rows: int | None = None,
+                count: bool = False) -> DataFrame:
     """Attach the surrogate ``keys`` of the dimension rows whose columns match.
 
     ``on`` maps a column of ``rows`` to a column of ``dim``.  The join is
     inner: unmatched rows drop and a natural value held by several dimension
     rows multiplies the row, which is the lookup semantics of the star's
     loads.  The dimension side is broadcast only when its row count is known
-    (or counted) to be within the bound.
+    (or, with ``count``, counted) to be within the bound.
     """
     renamed = {right: f"__lk_{i}" for i, right in enumerate(on.values())}
     side = dim.select(*[F.col(r).alias(a) for r, a in renamed.items()], *keys)
-    side = bounded_broadcast(side, max_broadcast_rows, known_rows)
+    side = bounded_broadcast(side, max_broadcast_rows, known_rows, count=count)
     cond = None
     for left, right in on.items():
         term = rows[left] == side[renamed[right]]

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.calendar import date_key
 from starforge.operators.joins import bounded_broadcast
+from starforge.operators.keys import lookup_keys
 from starforge.sources.operational import Sources, latest_rentals, payments_per_rental
 
 #: Dimension keys of each grain, in stored order.
@@ -101,20 +102,15 @@ def fact_combinations(src: Sources, dims: Dimensions, grain: str = "store") -> D
     copies = bounded_broadcast(src.inventory.select("inventory_id", "film_id"), count=True)
     rows = rows.join(copies, "inventory_id", "inner")
     if "customer_key" in keys:
-        customers = bounded_broadcast(dims.dim_customer.select("customer_id", "customer_key"),
-                                      known_rows=dims.rows("dim_customer"))
-        rows = rows.join(customers, "customer_id", "inner")
+        rows = lookup_keys(rows, dims.dim_customer, {"customer_id": "customer_id"}, ["customer_key"],
+                           known_rows=dims.rows("dim_customer"))
     if "store_key" in keys:
-        stores = bounded_broadcast(dims.dim_store.select("store_id", "store_key"),
-                                   known_rows=dims.rows("dim_store"))
-        staff_store = bounded_broadcast(src.staff.select("staff_id", "store_id")
-                                        .join(stores, "store_id", "inner")
-                                        .select("staff_id", "store_key"), count=True)
-        rows = rows.join(staff_store, "staff_id", "inner")
+        staff_store = lookup_keys(src.staff.select("staff_id", "store_id"), dims.dim_store,
+                                  {"store_id": "store_id"}, ["store_key"], known_rows=dims.rows("dim_store"))
+        rows = lookup_keys(rows, staff_store, {"staff_id": "staff_id"}, ["store_key"], count=True)
     if "staff_key" in keys:
-        staff = bounded_broadcast(dims.dim_staff.select("staff_id", "staff_key"),
-                                  known_rows=dims.rows("dim_staff"))
-        rows = rows.join(staff, "staff_id", "inner")
+        rows = lookup_keys(rows, dims.dim_staff, {"staff_id": "staff_id"}, ["staff_key"],
+                           known_rows=dims.rows("dim_staff"))
     if dims.film_bridge is not None:
         bridge = bounded_broadcast(dims.film_bridge.select("film_id", "category_key", "film_key"),
                                    known_rows=dims.rows("film_bridge"))
