@@ -51,9 +51,14 @@ MANAGER_STAFF_ID = 1
 #: Split used by the incremental jobs: renters created from this date are
 #: the appended batch; rental changes from this instant and payments from
 #: this wall-clock time are the refresh batch.
-APPEND_FROM = _dt.datetime(2006, 1, 1)
+APPEND_FROM = "2006-01-01 00:00:00"
 REFRESH_FROM_INSTANT = _dt.datetime(2006, 7, 1, tzinfo=_dt.timezone.utc)
-REFRESH_FROM_WALL = _dt.datetime(2006, 7, 1)
+REFRESH_FROM_WALL = "2006-07-01 00:00:00"
+
+
+def _wall_clock(text: str):
+    """A ``timestamp_ntz`` literal: compared with wall-clock columns, no time zone applies."""
+    return F.lit(text).cast("timestamp_ntz")
 
 
 class LoadedStar:
@@ -483,7 +488,7 @@ def dimension_incremental_append(spark: SparkSession, source_dir: str) -> DataFr
     """Store customers created before 2006, append later ones with continuing keys."""
     src = read_sources(spark, source_dir)
     wh = _own_warehouse(spark, "append")
-    early = src.replace(renter=src.renter.filter(F.col("create_date") < F.lit(APPEND_FROM)))
+    early = src.replace(renter=src.renter.filter(F.col("create_date") < _wall_clock(APPEND_FROM)))
     wh.commit(write_dimensions(wh, early, ("dim_customer",)))
     _, before = wh.live_versions()
     old_ids = wh.read(before["dim_customer"]).select("customer_id").withColumn("_old", F.lit(True))
@@ -500,9 +505,9 @@ def fact_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     src = read_sources(spark, source_dir)
     first = src.replace(
         rental=src.rental.filter(F.col("last_update") < F.lit(REFRESH_FROM_INSTANT)),
-        payment=src.payment.filter(F.col("payment_date") < F.lit(REFRESH_FROM_WALL)))
+        payment=src.payment.filter(F.col("payment_date") < _wall_clock(REFRESH_FROM_WALL)))
     new_rentals = src.rental.filter(F.col("last_update") >= F.lit(REFRESH_FROM_INSTANT))
-    new_payments = src.payment.filter(F.col("payment_date") >= F.lit(REFRESH_FROM_WALL))
+    new_payments = src.payment.filter(F.col("payment_date") >= _wall_clock(REFRESH_FROM_WALL))
     wh = _own_warehouse(spark, "refresh")
     incremental.initial_load(wh, first)
     star = incremental.refresh_fact(wh, src, new_rentals, new_payments)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -86,12 +85,13 @@ def _fact_rows(star):
 
 def test_incremental_refresh_equals_full_rebuild(spark, scratch):
     src = edge_sources(spark)
-    cutoff = dt.datetime(2005, 4, 1)
+    cutoff = F.lit("2005-04-01 00:00:00").cast("timestamp_ntz")
+    paid_by = F.lit("2005-01-03 00:00:00").cast("timestamp_ntz")
     # Rentals 3..6 and their payments arrive later; a late payment for rental 2 too.
-    first = src.replace(rental=src.rental.filter(F.col("rental_date") < F.lit(cutoff)),
-                        payment=src.payment.filter(F.col("payment_date") < F.lit(dt.datetime(2005, 1, 3))))
-    new_rentals = src.rental.filter(F.col("rental_date") >= F.lit(cutoff))
-    new_payments = src.payment.filter(F.col("payment_date") >= F.lit(dt.datetime(2005, 1, 3)))
+    first = src.replace(rental=src.rental.filter(F.col("rental_date") < cutoff),
+                        payment=src.payment.filter(F.col("payment_date") < paid_by))
+    new_rentals = src.rental.filter(F.col("rental_date") >= cutoff)
+    new_payments = src.payment.filter(F.col("payment_date") >= paid_by)
     wh = Warehouse(spark, scratch)
     incremental.initial_load(wh, first)
     untouched_before = wh.star().tables["fact_revenue"].count()
