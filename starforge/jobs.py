@@ -560,3 +560,9 @@ def store_inventory_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_return_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returned and late-returned rentals per store and month."""
     return Q.late_return_report(read_sources(spark, source_dir))
+
+
+def film_category_bridge_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films by number of categories, with the revenue the bridge and title lookups multiply."""
+    ls = loaded(spark, source_dir)
+    return Q.film_category_bridge_audit(ls.src, ls.star.tables["dim_film"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.joins import bounded_broadcast
 from starforge.plans.dimensions import customer_rows, film_entries, store_rows
-from starforge.sources.operational import Sources, latest_rentals, unique_payments
+from starforge.sources.operational import Sources, latest_rentals, payments_per_rental, unique_payments
 
 REVENUE = "decimal(18,2)"
 
@@ -190,3 +190,40 @@ def late_return_report(src: Sources) -> DataFrame:
             .select("store_id", "year", "month_number", "returned", "late",
                     (F.col("late") / F.col("returned")).cast("double").alias("late_share"))
             .orderBy("store_id", "year", "month_number"))
+
+
+def film_category_bridge_audit(src: Sources, film_dim: DataFrame | None = None) -> DataFrame:
+    """How the film-to-category bridge and title lookups multiply revenue, per film shape.
+
+    Each film is classed by its number of existing categories ('no_category',
+    'one_category', 'several_categories').  Per class: ``n_films``,
+    ``shared_title_films`` (films whose title is held by several film
+    entries), ``paid_revenue`` (distinct payments of the films' latest
+    rentals) and ``fact_revenue`` (what those payments become at the
+    date x category x film grain: each amount once per category and per
+    entry sharing the title; films without a category contribute nothing).
+    """
+    entries = film_dim if film_dim is not None else film_entries(src.film)
+    per_title = entries.groupBy("film_title").agg(F.count(F.lit(1)).alias("n_entries"))
+    categories = (src.film_category.join(src.category.select("category_id"), "category_id", "left_semi")
+                  .groupBy("film_id").agg(F.count(F.lit(1)).alias("n_categories")))
+    rentals = latest_rentals(src.rental, ["inventory_id"]).select("rental_id", "inventory_id")
+    paid = (rentals.join(payments_per_rental(src.payment), "rental_id", "inner")
+            .join(src.inventory.select("inventory_id", "film_id"), "inventory_id", "inner")
+            .groupBy("film_id").agg(F.sum("amount").alias("paid")))
+    films = (src.film.select("film_id", F.col("title").alias("film_title"))
+             .join(per_title, "film_title", "left")
+             .join(categories, "film_id", "left")
+             .join(paid, "film_id", "left")
+             .select("film_id", F.coalesce("n_entries", F.lit(0)).alias("n_entries"),
+                     F.coalesce("n_categories", F.lit(0)).alias("n_categories"), "paid"))
+    shape = (F.when(F.col("n_categories") == 0, F.lit("no_category"))
+             .when(F.col("n_categories") == 1, F.lit("one_category"))
+             .otherwise(F.lit("several_categories")))
+    multiplied = F.col("paid") * F.col("n_categories") * F.col("n_entries")
+    return (films.groupBy(shape.alias("category_shape"))
+            .agg(F.count(F.lit(1)).alias("n_films"),
+                 F.count_if(F.col("n_entries") > 1).alias("shared_title_films"),
+                 F.coalesce(F.sum("paid"), F.lit(0)).cast(REVENUE).alias("paid_revenue"),
+                 F.coalesce(F.sum(multiplied), F.lit(0)).cast(REVENUE).alias("fact_revenue"))
+            .orderBy("category_shape"))

@@ -57,3 +57,11 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name):
     assert result.columns == columns
     problems = diff(rows_of_spark(result), expected)
     assert not problems, problems
+
+
+def test_bridge_audit_accounts_for_the_film_grain_fact(spark, sf001):
+    from pyspark.sql import functions as F
+
+    audit_total = jobs.film_category_bridge_audit(spark, sf001).agg(F.sum("fact_revenue")).collect()[0][0]
+    fact_total = jobs.fact_by_film(spark, sf001).agg(F.sum("total_revenue")).collect()[0][0]
+    assert audit_total == fact_total
