@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.calendar import date_key
 from starforge.operators.joins import bounded_broadcast
-from starforge.operators.keys import lookup_keys
+from starforge.operators.keys import assign_surrogate_keys, lookup_keys
 from starforge.sources.operational import Sources, latest_rentals, payments_per_rental
 
 #: Dimension keys of each grain, in stored order.
@@ -140,10 +140,18 @@ def with_fact_ids(fact: DataFrame, keys: list[str]) -> DataFrame:
     return ordered.select((F.monotonically_increasing_id() + 1).alias("fact_id"), *keys, *MEASURES)
 
 
-def build_fact(src: Sources, dims: Dimensions, grain: str = "store") -> DataFrame:
-    """The revenue fact at ``grain`` ('film', 'customer', 'store' or 'staff')."""
+def build_fact(src: Sources, dims: Dimensions, grain: str = "store", dense_ids: bool = False) -> DataFrame:
+    """The revenue fact at ``grain`` ('film', 'customer', 'store' or 'staff').
+
+    ``fact_id`` is distinct; with ``dense_ids`` it is instead 1..n in the
+    order of the grain keys, at the price of one range shuffle and one
+    scratch write of the fact (see :func:`assign_surrogate_keys`).
+    """
     keys = GRAINS[grain]
-    return with_fact_ids(aggregate_fact(fact_combinations(src, dims, grain), keys), keys)
+    fact = aggregate_fact(fact_combinations(src, dims, grain), keys)
+    if dense_ids:
+        return assign_surrogate_keys(fact, "fact_id", keys).select("fact_id", *keys, *MEASURES)
+    return with_fact_ids(fact, keys)
 
 
 def resolve_fact(fact: DataFrame, dims: Dimensions) -> DataFrame:

@@ -147,3 +147,13 @@ def test_date_partitioned_fact_reads_back_in_declared_order(spark, edge):
         tuple(r)[1:] for r in star.tables["fact_revenue"].collect())
     assert [tuple(r) for r in R.revenue_by_quarter_in_year(parted, 2005).collect()] == [
         tuple(r) for r in R.revenue_by_quarter_in_year(star, 2005).collect()]
+
+
+def test_dense_fact_ids_follow_the_grain_keys(edge):
+    src, star, _ = edge
+    dense = build_fact(src, star.dims(), "store", dense_ids=True).collect()
+    ordered = sorted(dense, key=lambda r: (r["date_key"], r["category_key"], r["film_key"], r["customer_key"],
+                                           r["store_key"]))
+    assert [r["fact_id"] for r in ordered] == list(range(1, len(dense) + 1))
+    assert sorted(tuple(r)[1:] for r in dense) == sorted(
+        tuple(r)[1:] for r in star.tables["fact_revenue"].collect())
