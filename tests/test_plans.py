@@ -63,3 +63,27 @@ def test_previous_month_window_is_partitioned_by_store(spark, sf001):
 def test_rental_versions_reduce_by_hash_aggregate(spark, sf001):
     text = plan_text(jobs.unpaid_rentals(spark, sf001))
     assert "SortAggregate" not in text and "max_by" in text
+
+
+def test_fact_load_shuffles_only_on_rental_id_and_the_grain(spark, sf001):
+    from starforge.plans.facts import build_fact
+
+    ls = jobs.loaded(spark, sf001)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(build_fact(ls.src, ls.star.dims(), "store"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    exchanges = [line.split("Exchange ")[1].split(",")[0] for line in text.splitlines()
+                 if "Exchange hashpartitioning" in line]
+    # Rental versions, payment copies, payments per rental, and the final grain.
+    assert len(exchanges) == 4
+    assert sum("rental_id" in e for e in exchanges) == 3
+    assert "SortAggregate" not in text and "SortMergeJoin" not in text
+
+
+def test_command_line_lists_every_registered_job():
+    from starforge.__main__ import job_names
+
+    names = job_names()
+    assert "revenue_by_category_month" in names and "loaded_star" not in names
