@@ -509,7 +509,8 @@ def fact_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     new_rentals = src.rental.filter(F.col("last_update") >= F.lit(REFRESH_FROM_INSTANT))
     new_payments = src.payment.filter(F.col("payment_date") >= _wall_clock(REFRESH_FROM_WALL))
     wh = _own_warehouse(spark, "refresh")
-    incremental.initial_load(wh, first)
+    # One folder per date: the refresh then writes only the touched dates.
+    incremental.initial_load(wh, first, partition_by_date=True)
     star = incremental.refresh_fact(wh, src, new_rentals, new_payments)
     return resolve_fact(star.tables["fact_revenue"], star.dims())
 

@@ -80,9 +80,13 @@ def append_calendar_dates(wh: Warehouse, events: DataFrame, ts_column: str) -> t
 
 # -- fact refresh ----------------------------------------------------------------
 
-def initial_load(wh: Warehouse, src: Sources) -> Star:
-    """Load the star and the rental/payment state that later refreshes merge into."""
-    versions = stage_star(wh, src)
+def initial_load(wh: Warehouse, src: Sources, partition_by_date: bool = False) -> Star:
+    """Load the star and the rental/payment state that later refreshes merge into.
+
+    With ``partition_by_date`` the fact is stored one folder per date, and
+    refreshes then write only the folders of touched dates.
+    """
+    versions = stage_star(wh, src, partition_by_date=partition_by_date)
     versions[RENTAL_STATE] = wh.write_table(RENTAL_STATE, latest_rentals(src.rental))
     versions[PAYMENT_STATE] = wh.write_table(
         PAYMENT_STATE, src.payment.dropDuplicates(["payment_id"]))
@@ -149,11 +153,30 @@ def refresh_fact(wh: Warehouse, src: Sources, new_rentals: DataFrame, new_paymen
     keys = GRAINS["store"]
     rebuilt = aggregate_fact(
         fact_combinations(src.replace(rental=day_rentals, payment=day_payments), dims, "store"), keys)
-    current_fact = wh.read(live["fact_revenue"])
-    kept = current_fact.join(touched_b, "date_key", "left_anti")
+    current = live["fact_revenue"]
+    current_fact = wh.read(current)
     start = next_key(current_fact, "fact_id")
     rebuilt = (rebuilt.sortWithinPartitions(*keys)
                .select((F.monotonically_increasing_id() + F.lit(start)).alias("fact_id"), *keys, *MEASURES))
-    versions["fact_revenue"] = wh.write_table("fact_revenue", kept.unionByName(rebuilt))
+    folders = wh.partition_folders(current, "date_key")
+    if folders:
+        versions["fact_revenue"] = _replace_date_folders(wh, current, folders, touched, rebuilt)
+    else:
+        kept = current_fact.join(touched_b, "date_key", "left_anti")
+        versions["fact_revenue"] = wh.write_table("fact_revenue", kept.unionByName(rebuilt))
     wh.commit(versions)
     return wh.star()
+
+
+def _replace_date_folders(wh: Warehouse, current: TableVersion, folders: dict[str, str], touched: DataFrame,
+                          rebuilt: DataFrame) -> TableVersion:
+    """New version of a date-partitioned fact: untouched date folders kept as they are,
+    the touched dates written anew.  Only the touched dates' rows are written."""
+    touched_keys = {str(r["date_key"]) for r in touched.collect()}
+    per_date = {str(r["date_key"]): int(r["count"])
+                for r in wh.read(current).groupBy("date_key").count().collect()}
+    kept = sorted((value, path) for value, path in folders.items() if value not in touched_keys)
+    written = wh.write_table("fact_revenue", rebuilt.select(*current.columns), partition_by=["date_key"])
+    return TableVersion("fact_revenue", tuple(p for _, p in kept) + written.paths,
+                        tuple(per_date.get(v, 0) for v, _ in kept) + written.part_rows,
+                        current.columns)

@@ -19,7 +19,7 @@ from starforge.plans.audit import blocking_findings
 from starforge.plans.facts import build_fact, film_bridge
 from starforge.sources.operational import Sources
 from starforge.warehouse import fs
-from starforge.warehouse.store import STAR_TABLES, Star, TableVersion, Warehouse
+from starforge.warehouse.store import STAR_TABLES, Star, TableVersion, Warehouse, in_use
 
 DIMENSION_BUILDS = {
     "dim_time": lambda src: D.dim_time(src.rental, "rental_date"),
@@ -186,7 +186,7 @@ def recover(spark: SparkSession, root: str, roll_forward: bool = False) -> DataF
             rows.append((name, staged_seq, ",".join(pending.paths), pending.n_rows, True, "unpublished"))
         for child in fs.list_children(spark, wh.table_folder(name)):
             path = f"{wh.table_folder(name)}/{child}"
-            if path not in named and not child.startswith(("_", ".")):
+            if not in_use(path, named) and not child.startswith(("_", ".")):
                 rows.append((name, None, path, None, False, "superseded"))
     return spark.createDataFrame(
         rows, "table_name string, live_seq bigint, path string, n_rows bigint, readable boolean, state string")

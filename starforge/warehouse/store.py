@@ -74,6 +74,20 @@ class Star:
                           film_bridge=t.get("film_bridge"), counts=dict(self.counts))
 
 
+def in_use(path: str, live_paths) -> bool:
+    """Whether ``path`` is a live path, holds one (a kept partition folder), or lies in one."""
+    path = path.rstrip("/")
+    for live in live_paths:
+        live = live.rstrip("/")
+        if live == path or live.startswith(path + "/") or path.startswith(live + "/"):
+            return True
+    return False
+
+
+def _is_partition_folder(path: str) -> bool:
+    return "=" in path.rstrip("/").rsplit("/", 1)[-1]
+
+
 def _token() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:10]
 
@@ -114,12 +128,45 @@ class Warehouse:
                             base.columns or added.columns)
 
     def read(self, version: TableVersion) -> DataFrame:
-        """The table's rows, columns in their written order (partition columns included)."""
-        df = self.spark.read.parquet(*version.paths)
+        """The table's rows, columns in their written order (partition columns included).
+
+        A version may list single partition folders (``.../date_key=...``)
+        from several written folders; each written folder is read with its
+        own base path and the parts are unioned.
+        """
+        if not any(_is_partition_folder(p) for p in version.paths):
+            df = self.spark.read.parquet(*version.paths)
+        else:
+            groups: dict[str, list[str]] = {}
+            for path in version.paths:
+                root = path.rsplit("/", 1)[0] if _is_partition_folder(path) else path
+                groups.setdefault(root, []).append(path)
+            parts = []
+            for root, paths in groups.items():
+                if paths == [root]:
+                    parts.append(self.spark.read.parquet(root))
+                else:
+                    parts.append(self.spark.read.option("basePath", root).parquet(*paths))
+            df = parts[0]
+            for part in parts[1:]:
+                df = df.unionByName(part)
         if version.columns and list(df.columns) != list(version.columns):
             df = df.select(*version.columns)
         return df
 
+    def partition_folders(self, version: TableVersion, column: str) -> dict[str, str]:
+        """Partition value -> folder, for a table written partitioned by ``column``."""
+        folders = {}
+        prefix = f"{column}="
+        for path in version.paths:
+            if _is_partition_folder(path):
+                folders[path.rsplit("/", 1)[1][len(prefix):]] = path
+                continue
+            for child in fs.list_children(self.spark, path):
+                if child.startswith(prefix):
+                    folders[child[len(prefix):]] = f"{path}/{child}"
+        return folders
+
     def read_path(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
@@ -191,7 +238,9 @@ class Warehouse:
         dropped = []
         for version in old.values():
             for path in version.paths:
-                if path not in keep and fs.drop_created(self.spark, path):
+                if in_use(path, keep):
+                    continue
+                if fs.drop_created(self.spark, path):
                     dropped.append(path)
         return dropped
 

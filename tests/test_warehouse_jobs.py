@@ -190,3 +190,31 @@ def test_recovery_can_finish_an_interrupted_publication(spark, scratch):
     assert all(r["live_seq"] == 2 and r["readable"] for r in live.values())
     assert {r["path"] for r in live.values()} == {",".join(second[n].paths) for n in STAR_TABLES}
     assert not [r for r in rows if r["state"] == "unpublished"]
+
+
+def test_refresh_of_date_partitioned_fact_rewrites_only_touched_dates(spark, scratch):
+    src = edge_sources(spark)
+    cutoff = F.lit("2005-06-01 00:00:00").cast("timestamp_ntz")
+    # Rentals from June 2005 on arrive later, with their payments.
+    first = src.replace(rental=src.rental.filter(F.col("rental_date") < cutoff),
+                        payment=src.payment.filter(F.col("rental_id") <= 3))
+    new_rentals = src.rental.filter(F.col("rental_date") >= cutoff)
+    new_payments = src.payment.filter((F.col("rental_id") > 3) | F.col("rental_id").isNull())
+    wh = Warehouse(spark, scratch)
+    incremental.initial_load(wh, first, partition_by_date=True)
+    before = wh.partition_folders(wh.live_versions()[1]["fact_revenue"], "date_key")
+    refreshed = incremental.refresh_fact(wh, src, new_rentals, new_payments)
+    after = wh.partition_folders(wh.live_versions()[1]["fact_revenue"], "date_key")
+    full_star, _ = full_load(spark, src, scratch + "-full")
+    assert _fact_rows(refreshed) == _fact_rows(full_star)
+    # Untouched dates keep their folders; the touched date is written anew.
+    assert before["20050101"] == after["20050101"] and before["20050404"] == after["20050404"]
+    assert "20050614" in after and "20050614" not in before
+    assert all(fs_exists(spark, path) for path in after.values())
+    assert refreshed.tables["fact_revenue"].count() == refreshed.counts["fact_revenue"]
+
+
+def fs_exists(spark, path):
+    from starforge.warehouse import fs
+
+    return fs.exists(spark, path)
