@@ -13,11 +13,13 @@ Plan shape (the large inputs are the rental and payment extracts):
   payments are shuffled once on ``rental_id`` and reduced to one row per
   rental (count and sum of distinct payments), so the two sides meet
   co-partitioned, without another exchange;
-* copy, customer and staff lookups are joins against bounded, broadcast
-  tables when their counts allow, else shuffled joins that adaptive
-  execution splits when a key (a bulk customer) is skewed;
-* filtering joins run before the film bridge, the only join that multiplies
-  rows, and the final ``groupBy`` combines map-side before its shuffle.
+* customer and staff lookups are joins against bounded, broadcast tables
+  when their counts allow, else shuffled joins that adaptive execution
+  splits when a key (a bulk customer) is skewed;
+* copy, film, category and title entry are resolved together through the
+  stored copy bridge, the only join that multiplies rows, which runs after
+  the filtering joins; the final ``groupBy`` combines map-side before its
+  shuffle.
 """
 
 from __future__ import annotations
@@ -54,7 +56,7 @@ class Dimensions:
     dim_customer: DataFrame | None = None
     dim_store: DataFrame | None = None
     dim_staff: DataFrame | None = None
-    film_bridge: DataFrame | None = None
+    copy_bridge: DataFrame | None = None
     counts: dict | None = None
 
     def rows(self, name: str) -> int | None:
@@ -91,6 +93,21 @@ def film_bridge(src: Sources, dims: Dimensions) -> DataFrame:
     return films.join(film_categories, "film_id", "inner")
 
 
+def copy_bridge(src: Sources, dims: Dimensions) -> DataFrame:
+    """inventory_id -> (category_key, film_key): the film bridge attached to each copy.
+
+    Sized by the catalogue (copies x categories x title entries), never by
+    the rentals.  Resolving a rental's copy, film, categories and title
+    entries through this one table costs a single join of the rental stream
+    (one shuffle on ``inventory_id`` when it is too large to broadcast)
+    instead of one join for the copy and another for the film.
+    """
+    bridge = bounded_broadcast(film_bridge(src, dims), count=True)
+    return (src.inventory.select("inventory_id", "film_id")
+            .join(bridge, "film_id", "inner")
+            .select("inventory_id", "category_key", "film_key"))
+
+
 def fact_combinations(src: Sources, dims: Dimensions, grain: str = "store") -> DataFrame:
     """The per-rental rows of a fact before its final aggregation.
 
@@ -99,8 +116,6 @@ def fact_combinations(src: Sources, dims: Dimensions, grain: str = "store") -> D
     """
     keys = GRAINS[grain]
     rows = paid_rentals(src).withColumn("date_key", date_key(F.to_date("rental_date")))
-    copies = bounded_broadcast(src.inventory.select("inventory_id", "film_id"), count=True)
-    rows = rows.join(copies, "inventory_id", "inner")
     if "customer_key" in keys:
         rows = lookup_keys(rows, dims.dim_customer, {"customer_id": "customer_id"}, ["customer_key"],
                            known_rows=dims.rows("dim_customer"))
@@ -111,12 +126,12 @@ def fact_combinations(src: Sources, dims: Dimensions, grain: str = "store") -> D
     if "staff_key" in keys:
         rows = lookup_keys(rows, dims.dim_staff, {"staff_id": "staff_id"}, ["staff_key"],
                            known_rows=dims.rows("dim_staff"))
-    if dims.film_bridge is not None:
-        bridge = bounded_broadcast(dims.film_bridge.select("film_id", "category_key", "film_key"),
-                                   known_rows=dims.rows("film_bridge"))
+    if dims.copy_bridge is not None:
+        bridge = bounded_broadcast(dims.copy_bridge.select("inventory_id", "category_key", "film_key"),
+                                   known_rows=dims.rows("copy_bridge"))
     else:
-        bridge = bounded_broadcast(film_bridge(src, dims), count=True)
-    rows = rows.join(bridge, "film_id", "inner")
+        bridge = bounded_broadcast(copy_bridge(src, dims), count=True)
+    rows = rows.join(bridge, "inventory_id", "inner")
     return rows.select(*keys, "n_payments", "amount")
 
 

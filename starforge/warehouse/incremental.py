@@ -142,7 +142,7 @@ def refresh_fact(wh: Warehouse, src: Sources, new_rentals: DataFrame, new_paymen
         versions[name] = version
     calendar, _ = append_calendar_dates(wh, new_rentals, "rental_date")
     versions["dim_time"] = calendar
-    versions["film_bridge"] = write_bridge(wh, src, {**live, **versions})
+    versions["copy_bridge"] = write_bridge(wh, src, {**live, **versions})
     dims = wh.star_of({**live, **versions}).dims()
 
     # 6. Recompute the touched dates from state and replace their fact rows.

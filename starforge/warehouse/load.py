@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans import dimensions as D
 from starforge.plans.audit import blocking_findings
-from starforge.plans.facts import build_fact, film_bridge
+from starforge.plans.facts import build_fact, copy_bridge
 from starforge.sources.operational import Sources
 from starforge.warehouse import fs
 from starforge.warehouse.store import STAR_TABLES, Star, TableVersion, Warehouse, in_use
@@ -47,26 +47,26 @@ def write_dimensions(wh: Warehouse, src: Sources, names=tuple(DIMENSION_BUILDS))
 
 
 def write_bridge(wh: Warehouse, src: Sources, dims: dict[str, TableVersion]) -> TableVersion:
-    """Store the film bridge (film_id -> category_key, film_key) built from stored dimensions.
+    """Store the copy bridge (inventory_id -> category_key, film_key) built from stored dimensions.
 
     The bridge is sized by the catalogue; storing it records its row count,
-    which lets the fact load broadcast it with a proven bound instead of
-    shuffling the rentals on ``film_id``.
+    which lets the fact load broadcast it with a proven bound, and otherwise
+    resolve copy, film, categories and title entries in one join.
     """
-    return wh.write_table("film_bridge", film_bridge(src, wh.star_of(dims).dims()))
+    return wh.write_table("copy_bridge", copy_bridge(src, wh.star_of(dims).dims()))
 
 
 def write_fact(wh: Warehouse, src: Sources, dims: dict[str, TableVersion], grain: str = "store",
                name: str = "fact_revenue", partition_by_date: bool = False) -> TableVersion:
     """Build the fact against stored dimension versions and write it as a new version.
 
-    A stored ``film_bridge`` is written first when ``dims`` lacks one (and
+    A stored ``copy_bridge`` is written first when ``dims`` lacks one (and
     added to ``dims``).  With ``partition_by_date`` the fact is stored in one
     folder per ``date_key``, so date filters prune whole folders; this costs
     one more shuffle of the fact at load time.
     """
-    if "film_bridge" not in dims:
-        dims["film_bridge"] = write_bridge(wh, src, dims)
+    if "copy_bridge" not in dims:
+        dims["copy_bridge"] = write_bridge(wh, src, dims)
     star = wh.star_of(dims)
     return wh.write_table(name, build_fact(src, star.dims(), grain),
                           partition_by=["date_key"] if partition_by_date else None)

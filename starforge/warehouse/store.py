@@ -71,7 +71,7 @@ class Star:
         return Dimensions(dim_time=t.get("dim_time"), dim_category=t.get("dim_category"),
                           dim_film=t.get("dim_film"), dim_customer=t.get("dim_customer"),
                           dim_store=t.get("dim_store"), dim_staff=t.get("dim_staff"),
-                          film_bridge=t.get("film_bridge"), counts=dict(self.counts))
+                          copy_bridge=t.get("copy_bridge"), counts=dict(self.counts))
 
 
 def in_use(path: str, live_paths) -> bool:

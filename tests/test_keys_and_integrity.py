@@ -89,8 +89,8 @@ def test_clean_star_publishes_and_reports_no_findings(spark, edge_src, scratch):
     assert result.published
     assert all(r["published"] and r["n_findings"] == 0 for r in rows.collect())
     seq, live = _live(spark, scratch)
-    # The film bridge is published with the star as the fact load's lookup table.
-    assert seq == 1 and set(live) == {r["table_name"] for r in rows.collect()} | {"film_bridge"}
+    # The copy bridge is published with the star as the fact load's lookup table.
+    assert seq == 1 and set(live) == {r["table_name"] for r in rows.collect()} | {"copy_bridge"}
     star = Warehouse(spark, scratch).star()
     findings = audit.integrity_audit(star).filter(F.col("n_rows") > 0).collect()
     # Shared titles are reported but never block publication.
