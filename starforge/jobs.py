@@ -98,6 +98,7 @@ def loaded(spark: SparkSession, source_dir: str) -> LoadedStar:
 
 
 def loaded_star(spark: SparkSession, source_dir: str) -> Star:
+    """The shared star loaded from ``source_dir`` (see :func:`loaded`)."""
     return loaded(spark, source_dir).star
 
 
