@@ -568,3 +568,8 @@ def film_category_bridge_audit(spark: SparkSession, source_dir: str) -> DataFram
     """Films by number of categories, with the revenue the bridge and title lookups multiply."""
     ls = loaded(spark, source_dir)
     return Q.film_category_bridge_audit(ls.src, ls.star.tables["dim_film"])
+
+
+def payment_timing_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from rental to payment per store and month, early payments included."""
+    return Q.payment_timing_report(read_sources(spark, source_dir))

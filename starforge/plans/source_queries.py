@@ -227,3 +227,30 @@ def film_category_bridge_audit(src: Sources, film_dim: DataFrame | None = None)
                  F.coalesce(F.sum("paid"), F.lit(0)).cast(REVENUE).alias("paid_revenue"),
                  F.coalesce(F.sum(multiplied), F.lit(0)).cast(REVENUE).alias("fact_revenue"))
             .orderBy("category_shape"))
+
+
+def payment_timing_report(src: Sources) -> DataFrame:
+    """Days from rental to payment, per store of the rental's staff member and rental month.
+
+    Over distinct payments whose rental exists (latest version): the lag is
+    ``payment_date`` minus ``rental_date`` in calendar days, negative when
+    the payment precedes its rental.  Per (store_id, year, month_number):
+    ``n_payments``, ``early_payments`` (lag below zero), ``same_day_payments``,
+    ``avg_lag_days`` and ``max_lag_days``.  Rentals whose staff member is
+    unknown drop.
+    """
+    rentals = latest_rentals(src.rental, ["rental_date", "staff_id"]).select("rental_id", "rental_date", "staff_id")
+    payments = (unique_payments(src.payment).filter(F.col("rental_id").isNotNull())
+                .select("rental_id", "payment_date"))
+    staff = bounded_broadcast(src.staff.select("staff_id", "store_id"), count=True)
+    lag = F.datediff(F.to_date("payment_date"), F.to_date("rental_date"))
+    return (payments.join(rentals, "rental_id", "inner").join(staff, "staff_id", "inner")
+            .withColumn("lag", lag)
+            .groupBy("store_id", F.year("rental_date").cast("int").alias("year"),
+                     F.month("rental_date").cast("int").alias("month_number"))
+            .agg(F.count(F.lit(1)).alias("n_payments"),
+                 F.count_if(F.col("lag") < 0).alias("early_payments"),
+                 F.count_if(F.col("lag") == 0).alias("same_day_payments"),
+                 F.avg("lag").cast("double").alias("avg_lag_days"),
+                 F.max("lag").cast("int").alias("max_lag_days"))
+            .orderBy("store_id", "year", "month_number"))
