@@ -57,8 +57,12 @@ _KINDS = {
 }
 
 
-def read_stream(spark: SparkSession, path: str, kind: str, files_per_trigger: int = 1) -> DataFrame:
-    """An append-only file stream of ``kind`` ('rental' or 'payment') rows, oldest files first."""
+def read_stream(spark: SparkSession, path: str, kind: str, files_per_trigger: int = 64) -> DataFrame:
+    """An append-only file stream of ``kind`` ('rental' or 'payment') rows, oldest files first.
+
+    ``files_per_trigger`` bounds each micro-batch, so a backlog of many files
+    is worked off in batches of bounded size rather than all at once.
+    """
     schema = _KINDS[kind][0]
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_trigger)
