@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.integrity import check_domains, check_foreign_key, check_not_null, check_unique
+from starforge.operators.integrity import check_domains, check_not_null, check_unique
 
 #: Columns that must hold distinct values: (table, column, blocks publication).
 #: A film title shared by several entries is reported but allowed.
@@ -87,12 +87,28 @@ def not_null_violations(star) -> DataFrame:
 
 
 def fact_orphan_keys(star) -> DataFrame:
-    """Fact keys naming no dimension row: ``column_name, dimension, n_rows`` (zeros included)."""
+    """Fact keys naming no dimension row: ``column_name, dimension, n_rows`` (zeros included).
+
+    One pass over the fact: its key columns are stacked into
+    ``(column_name, key)`` rows and counted per distinct pair map-side, so the
+    single anti-join against the stacked dimension keys sees one row per
+    distinct key, however skewed the fact is (the same plan as
+    :func:`check_foreign_key`, for all keys at once).
+    """
     fact = star.tables["fact_revenue"]
-    parts = [check_foreign_key(fact, star.tables[dim], key)
-             .select(F.lit(key).alias("column_name"), F.lit(dim).alias("dimension"), "n_rows")
-             for key, dim in FOREIGN_KEYS]
-    return reduce(DataFrame.unionByName, parts)
+    stacked = fact.select(F.explode(F.array(*[
+        F.struct(F.lit(key).alias("column_name"), F.col(key).cast("long").alias("key"))
+        for key, _ in FOREIGN_KEYS])).alias("s")).select("s.column_name", "s.key")
+    per_key = (stacked.filter(F.col("key").isNotNull())
+               .groupBy("column_name", "key").agg(F.count(F.lit(1)).alias("n")))
+    dim_keys = reduce(DataFrame.unionByName, [
+        star.tables[dim].select(F.lit(key).alias("column_name"), F.col(key).cast("long").alias("key"))
+        for key, dim in FOREIGN_KEYS])
+    orphans = (per_key.join(dim_keys, ["column_name", "key"], "left_anti")
+               .groupBy("column_name").agg(F.sum("n").alias("n")))
+    checked = fact.sparkSession.createDataFrame(FOREIGN_KEYS, "column_name string, dimension string")
+    return (checked.join(orphans, "column_name", "left")
+            .select("column_name", "dimension", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_rows")))
 
 
 def domain_violations(star) -> DataFrame:
