@@ -87,3 +87,13 @@ def test_command_line_lists_every_registered_job():
 
     names = job_names()
     assert "revenue_by_category_month" in names and "loaded_star" not in names
+
+
+def test_command_line_runs_a_job_to_parquet(spark, sf0001, tmp_path):
+    from starforge.__main__ import main
+
+    out = str(tmp_path / "customers_by_country")
+    assert main(["run", "customers_by_country", "--source", sf0001, "--output", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["country", "total_customers"] and written.count() > 0
+    assert main(["run", "no_such_job", "--source", sf0001]) == 2
