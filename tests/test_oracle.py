@@ -39,10 +39,11 @@ def test_exported_fact_resolves_to_final_fact(spark, sf001, con):
     assert not problems, problems
 
 
-ODD_JOBS = ["dim_film_build", "dim_customer_build", "fact_by_store", "fact_by_film", "revenue_by_category_month",
-            "top_customers", "unpaid_rentals", "orphan_payments", "payment_fact_reconciliation",
-            "customer_rental_detail", "rental_latest_versions", "manager_category_revenue",
-            "rental_stream_daily_counts", "payment_stream_daily_revenue", "domain_violations"]
+#: Maintenance jobs that rebuild whole stars of their own; to keep the suite
+#: short they are compared at sf0.01 only.
+SLOW_ON_ODD = {"source_extract_validation", "fact_incremental_refresh", "star_staged_publish",
+               "dimension_incremental_append", "star_full_load", "fact_grain_evolution"}
+ODD_JOBS = [n for n in available() if n not in RESOLVED_VIEWS and n not in SLOW_ON_ODD]
 
 
 @pytest.fixture(scope="module")
