@@ -76,17 +76,34 @@ def validation_findings(src: Sources) -> DataFrame:
             multi = (copies.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
                      .filter(F.col("_rows") > 1).agg(F.count(F.lit(1)).alias("n_rows")))
             parts.append(_finding(multi, table, key[0], "versions"))
-        for ref_table, column, target, target_key in REFERENCES:
-            if ref_table != table:
-                continue
-            values = (copies.select(F.col(column).alias("_v"), "_copies").filter(F.col("_v").isNotNull())
-                      .groupBy("_v").agg(F.sum("_copies").alias("_n")))
-            keys = src.table(target).select(F.col(target_key).alias("_v"))
-            missing = values.join(keys, "_v", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_rows"))
-            parts.append(_finding(missing, table, column, "orphan"))
+        references = [(column, target, key) for ref, column, target, key in REFERENCES if ref == table]
+        if references:
+            parts.append(_orphan_counts(src, table, copies, references))
     return reduce(DataFrame.unionByName, parts).filter(F.col("n_rows") > 0)
 
 
+def _orphan_counts(src: Sources, table: str, copies: DataFrame, references: list[tuple[str, str, str]]) -> DataFrame:
+    """Rows of ``table`` whose non-null reference finds no target row, per reference column.
+
+    All reference columns of the table are checked in one pass: they are
+    stacked into ``(column, value)`` rows, summed per distinct pair, and
+    anti-joined once with the stacked target keys.
+    """
+    stacked = copies.select("_copies", F.explode(F.array(*[
+        F.struct(F.lit(column).alias("_c"), F.col(column).cast("long").alias("_v"))
+        for column, _, _ in references])).alias("s")).select("s._c", "s._v", "_copies")
+    values = (stacked.filter(F.col("_v").isNotNull())
+              .groupBy("_c", "_v").agg(F.sum("_copies").alias("_n")))
+    keys = reduce(DataFrame.unionByName, [
+        src.table(target).select(F.lit(column).alias("_c"), F.col(key).cast("long").alias("_v"))
+        for column, target, key in references])
+    missing = values.join(keys, ["_c", "_v"], "left_anti").groupBy("_c").agg(F.sum("_n").alias("_n"))
+    checked = src.table(table).sparkSession.createDataFrame([(c,) for c, _, _ in references], "_c string")
+    return (checked.join(missing, "_c", "left")
+            .select(F.lit(table).alias("table_name"), F.col("_c").alias("column_name"),
+                    F.lit("orphan").alias("rule"), F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n_rows")))
+
+
 def quarantine_rows(src: Sources, table: str) -> DataFrame:
     """Rows of ``table`` breaking a rule, one row per (row, rule, column), tagged.
 
