@@ -63,7 +63,7 @@ def _frequent_pairs(keys: np.ndarray, slots: np.ndarray, least: int, most: int)
     return np.array(chosen, np.uint64)
 
 
-def compress(ids: np.ndarray, first_rule: int, rounds: int = 8, per_round: int = 2000,
+def compress(ids: np.ndarray, first_rule: int, rounds: int = 6, per_round: int = 4000,
              least: int = 16) -> Grammar:
     """Build the grammar of ``ids``, all below ``first_rule`` (at most 65,536).
 

@@ -74,8 +74,8 @@ def token_counts(docs: DataFrame, tokenizer_path: str, text: str | Column = "tex
             n_tokens = [0] * len(texts)
             pieces = [(row, piece) for row, t in enumerate(texts) for piece in safe_pieces(t)]
             for call in balanced_calls(pieces):
-                for (row, _), n in zip(call, encoder.counts([piece for _, piece in call])):
-                    n_tokens[row] += n
+                for (row, _), ids in zip(call, encoder.ids([piece for _, piece in call])):
+                    n_tokens[row] += len(ids)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(n_tokens, pa.int64())],
                 names=["doc_id", "n_bytes", "n_tokens"])

@@ -37,10 +37,10 @@ from starforge.llm.encoding import load_encoder
 from starforge.llm.repair import Decoder, Grammar, compress
 
 #: Tokens of one shard (about); a longer document is a shard of its own.
-SHARD_TOKENS = 1 << 21
+SHARD_TOKENS = 1 << 20
 
 #: Texts encoded in one call.
-_CALL = 256
+_CALL = 128
 
 
 def _shard(part: int, number: int, start: int, keys: list, ids: list[np.ndarray], first_rule: int,
