@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import line_quality, packing, secret_scan, simhash, token_counts, token_files
+from starforge.llm import (chat, line_quality, merge_dropout, packing, page_text, secret_scan, simhash, spot_signatures,
+                           token_counts, token_files)
 from starforge.llm.encoding import tokenizer_file
 from starforge.session import scratch_folder
 
@@ -62,3 +63,24 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """SimHash fingerprint (three-word shingles) of each document and its group within three bits."""
     return simhash.near_duplicates(documents(spark, source_dir))
+
+
+def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of each page, by the layout its host's pages agree on."""
+    return page_text.main_text(spark.read.parquet(f"{source_dir}/pages.parquet"))
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SpotSigs fingerprint of each document and its likeness to an edited text and to its neighbour."""
+    return spot_signatures.compare_with_edits(documents(spark, source_dir))
+
+
+def conversation_perspectives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each conversation as seen by each of its speakers, with the mask of what is learnt."""
+    return chat.perspectives(spark.read.parquet(f"{source_dir}/conversations.parquet"))
+
+
+def document_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment all documents with merge-dropout: size and checksum, and whether they decode to the text."""
+    found = merge_dropout.segment(documents(spark, source_dir), tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), "lossless")
