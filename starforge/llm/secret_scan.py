@@ -153,9 +153,12 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    found = [F.transform(F.when(_verify(r), spans(F.col("text"), r)).otherwise(none), lambda s, rank=rank: F.struct(
-        s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
-        for rank, r in enumerate(rules)]
+
+    def ranked(rank: int, rule: Rule) -> Column:
+        return F.transform(F.when(_verify(rule), spans(F.col("text"), rule)).otherwise(none), lambda s: F.struct(
+            s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
+
+    found = [ranked(rank, rule) for rank, rule in enumerate(rules)]
     return _with_candidates(rows, rules).select("doc_id", F.sort_array(F.concat(*found)).alias("spans"))
 
 

@@ -117,7 +117,8 @@ def links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))],
                                              names=["a", "b"])
 
-    return _groups(distinct, max_bits).repartition("mask", "bits").mapInArrow(search, "a long, b long")
+    dealt = _groups(distinct, max_bits).select("fingerprint", "mask", "bits")
+    return dealt.repartition("mask", "bits").mapInArrow(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
