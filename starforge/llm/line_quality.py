@@ -113,11 +113,12 @@ def clean(docs: DataFrame, **limits: float) -> DataFrame:
     columns stay as they are, but ``n_chars`` follows the text if it exists.
     """
     rows = docs.select("doc_id", "text", F.struct(F.lit(0), *(_quoted(c) for c in docs.columns if c != "text")).alias("row"))
-    judged = judge(rows, extra=("row",), **limits).filter("kept")
+    judged = judge(rows, extra=("row",), **limits)
     text = F.when(F.col("kept_share") < 1, F.col("clean_text")).otherwise(F.col("text"))
     changed = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
-    return judged.select(*(changed[c].alias(c) if c in changed else F.col("row").getField(c).alias(c)
-                           for c in docs.columns))
+    values = [changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns]
+    # A filter on "kept" would be pushed down and measure every text twice.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array(F.struct(*values)))).alias("row")).select("row.*")
 
 
 def _quoted(name: str) -> Column:

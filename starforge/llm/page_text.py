@@ -44,6 +44,9 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 #: Share of a page's text that its best container holds.
 MOST = 0.6
 
+#: Places over which the pages of each host are spread.
+SALTS = 16
+
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -205,6 +208,9 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"),
                                               pa.array(found, pa.string())], names=["page_id", "url", "text"])
 
-    return (rows.join(host_paths(rows), "host", "left").select("page_id", "url", "html", "path")
+    # One host can have a large share of the pages: its pages meet a copy of its path in several places.
+    salt = F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int").alias("salt")
+    paths = host_paths(rows).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return (rows.select("*", salt).join(paths, ["host", "salt"], "left").select("page_id", "url", "html", "path")
             .mapInArrow(texts, f"page_id {key_type}, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))
