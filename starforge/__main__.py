@@ -6,10 +6,11 @@ Examples::
     python -m starforge run revenue_by_category_month --source /data/rental --show 20
     python -m starforge run top_customers --source /data/rental --output /out/top_customers
     python -m starforge publish --source /data/rental --warehouse /warehouse/rental_star
+    python -m starforge report top_customers --warehouse /warehouse/rental_star --year 2005 -n 5
 
 ``run`` prints the first rows (``--show``) or writes the whole result as
 Parquet (``--output``); ``publish`` stages, checks and swaps in a star and
-prints the per-table summary.  The Spark master and settings come from the
+prints the per-table summary; ``report`` reads a published star.  The Spark master and settings come from the
 usual ``spark-submit`` options or ``--master``.
 """
 
@@ -19,7 +20,12 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from starforge import jobs
+from starforge.plans import reports
+from starforge.plans.dimensions import mark_holidays
+from starforge.warehouse.store import Warehouse
 
 
 def job_names() -> list[str]:
@@ -34,6 +40,36 @@ def job_names() -> list[str]:
     return sorted(names)
 
 
+def report_functions() -> dict:
+    """Reports by name: functions of ``plans.reports`` over a star."""
+    return {name: fn for name, fn in inspect.getmembers(reports, inspect.isfunction)
+            if fn.__module__ == reports.__name__ and not name.startswith("_") and name != "in_year"
+            and next(iter(inspect.signature(fn).parameters)) == "star"}
+
+
+def stored_report(spark, args) -> DataFrame:
+    """A report over the live star of a warehouse, with the options that it takes."""
+    fn, star = report_functions()[args.report], Warehouse(spark, args.warehouse).star()
+    takes = inspect.signature(fn).parameters
+    given = {"year": args.year, "customer_name": args.name, "n": args.n}
+    if args.holidays is not None:
+        given["calendar"] = mark_holidays(star.tables["dim_time"], [tuple(r.split(":")) for r in args.holidays])
+    if args.year and "year" not in takes:
+        star = reports.in_year(star, given.pop("year"))
+    given = {k: v for k, v in given.items() if v is not None}
+    if not given.keys() <= takes.keys():
+        raise SystemExit(f"{args.report} does not take {', '.join(sorted(given.keys() - takes.keys()))}")
+    return fn(star, **given)
+
+
+def deliver(result: DataFrame, args) -> int:
+    if args.output:
+        result.write.mode("errorifexists").parquet(args.output)
+    else:
+        result.show(args.show, truncate=False)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="starforge", description=__doc__.split("\n")[0])
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
@@ -44,6 +80,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--source", required=True, help="folder holding the operational tables")
     run.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
     run.add_argument("--output", default=None, help="write the whole result here as Parquet")
+    report = sub.add_parser("report", help="run one report on a published star")
+    report.add_argument("report", choices=sorted(report_functions()))
+    report.add_argument("--warehouse", required=True, help="folder that 'publish' wrote")
+    report.add_argument("--year", type=int, help="only this year's fact rows")
+    report.add_argument("--name", help="only the customers of this name, where the report has customers")
+    report.add_argument("-n", type=int, help="length of a top list")
+    report.add_argument("--holidays", nargs="*", metavar="START:END", help="date ranges to count as holidays")
+    report.add_argument("--show", type=int, default=20)
+    report.add_argument("--output", default=None)
     publish = sub.add_parser("publish", help="stage, check and publish a star")
     publish.add_argument("--source", required=True)
     publish.add_argument("--warehouse", required=True)
@@ -63,19 +108,15 @@ def main(argv: list[str] | None = None) -> int:
         if args.job not in job_names():
             print(f"unknown job {args.job!r}; see 'python -m starforge list'", file=sys.stderr)
             return 2
-        result = getattr(jobs, args.job)(spark, args.source)
-        if args.output:
-            result.write.mode("errorifexists").parquet(args.output)
-        else:
-            result.show(args.show, truncate=False)
-        return 0
+        return deliver(getattr(jobs, args.job)(spark, args.source), args)
+    if args.command == "report":
+        return deliver(stored_report(spark, args), args)
 
     from starforge.sources.operational import read_sources
     from starforge.warehouse.load import staged_publish
 
-    if args.partition_by_date:
-        spark.conf.set(jobs.PARTITION_FACT_CONF, "true")
-    result, summary = staged_publish(spark, read_sources(spark, args.source), args.warehouse)
+    result, summary = staged_publish(spark, read_sources(spark, args.source), args.warehouse,
+                                     partition_by_date=args.partition_by_date)
     summary.show(truncate=False)
     return 0 if result.published else 1
 

@@ -16,10 +16,10 @@ called and return a summary or the resulting table.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import threading
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans import approx as A
@@ -30,11 +30,13 @@ from starforge.plans import source_queries as Q
 from starforge.plans.facts import Dimensions, resolve_fact
 from starforge.session import scratch_folder
 from starforge.sources.operational import read_sources
+from starforge.sources.schemas import SOURCE_SCHEMAS
 from starforge.sources.validation import validate_sources
 from starforge.streaming.daily import run_daily_stream
-from starforge.warehouse import evolve, incremental
+from starforge.warehouse import evolve, fs, incremental
 from starforge.warehouse.load import full_load, recover, stage_star, staged_publish, write_dimensions, write_fact
-from starforge.warehouse.store import Star, TableVersion, Warehouse
+from starforge.warehouse.model import append_rows, create_star, full_refresh
+from starforge.warehouse.store import STAR_TABLES, Star, TableVersion, Warehouse
 
 #: Holiday ranges used by the holiday reports: one June week in each year
 #: of the rental history.
@@ -48,6 +50,14 @@ QUARTER_YEAR = 2005
 ACTIVITY_CUSTOMER_NAME = "Schools Circuit Account"
 MANAGER_STAFF_ID = 1
 
+#: Reports of a year's summary, besides one customer's days.
+YEAR_REPORTS = ("revenue_by_category_month", "film_rentals_by_year", "revenue_by_quarter", "revenue_by_day_type",
+                "revenue_by_store", "top_customers", "monthly_rental_trend", "category_performance",
+                "rentals_by_weekday", "top_films_by_rentals", "store_monthly_revenue")
+
+#: Tables appended in two parts by ``star_create_append_reload``, and the first date of the second.
+DATED_TABLES, SECOND_APPEND_FROM = ("dim_time", "fact_revenue"), 20060101
+
 #: Split used by the incremental jobs: renters created from this date are
 #: the appended batch; rental changes from this instant and payments from
 #: this wall-clock time are the refresh batch.
@@ -62,16 +72,24 @@ def _wall_clock(text: str):
 
 
 class LoadedStar:
-    """A fully loaded star with its warehouse and sources, plus extra table versions."""
+    """The star of one source folder, loaded when first asked for, and single tables beside it."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.src = read_sources(spark, source_dir)
         self.wh = Warehouse(spark, scratch_folder(spark, "star"))
-        partitioned = spark.conf.get(PARTITION_FACT_CONF, "false").lower() == "true"
-        self.star, _ = full_load(spark, self.src, self.wh.root, partition_by_date=partitioned)
         self.extra: dict[str, TableVersion] = {}
         self.lock = threading.RLock()
+        self._star: Star | None = None
+
+    @property
+    def star(self) -> Star:
+        with self.lock:
+            if self._star is None:
+                partitioned = self.spark.conf.get(PARTITION_FACT_CONF, "false").lower() == "true"
+                self._star, _ = full_load(self.spark, self.src, self.wh.root, partition_by_date=partitioned,
+                                          keep_state=False)
+            return self._star
 
     def table_version(self, name: str, build) -> TableVersion:
         """A table written next to the live star (not published), built once."""
@@ -80,17 +98,32 @@ class LoadedStar:
                 self.extra[name] = build()
             return self.extra[name]
 
+    def part(self, *names: str) -> Star:
+        """A star of the named dimensions alone; only their own sources are read."""
+        versions = {}
+        for name in names:
+            if self._star is not None and name in self._star.versions:
+                versions[name] = self._star.versions[name]
+            elif name == "dim_staff":
+                versions[name] = _staff_version(self)
+            else:
+                versions[name] = self.table_version(
+                    name, lambda name=name: write_dimensions(self.wh, self.src, (name,))[name])
+        return self.wh.star_of(versions)
+
     def dims(self) -> Dimensions:
         return self.star.dims()
 
 
-_LOADED: dict[tuple[str, str], LoadedStar] = {}
+_LOADED: dict[tuple, LoadedStar] = {}
 _LOCK = threading.RLock()
 
 
 def loaded(spark: SparkSession, source_dir: str) -> LoadedStar:
-    """The star fully loaded from ``source_dir`` in this application (built once)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    """The star of ``source_dir`` in this application, loaded anew when the source files change."""
+    folder = source_dir.rstrip("/")
+    files = tuple(fs.state_of(spark, f"{folder}/{name}.parquet") for name in SOURCE_SCHEMAS)
+    key = (spark.sparkContext.applicationId, folder, files)
     with _LOCK:
         if key not in _LOADED:
             _LOADED[key] = LoadedStar(spark, source_dir)
@@ -114,27 +147,27 @@ def _holiday_calendar(star: Star) -> DataFrame:
 
 def dim_time_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar dimension: one row per date with a rental, with calendar attributes."""
-    return loaded_star(spark, source_dir).tables["dim_time"]
+    return loaded(spark, source_dir).part("dim_time").tables["dim_time"]
 
 
 def dim_category_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category dimension: one keyed row per distinct category name."""
-    return loaded_star(spark, source_dir).tables["dim_category"]
+    return loaded(spark, source_dir).part("dim_category").tables["dim_category"]
 
 
 def dim_film_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Film dimension: distinct (title, year, rate, length) entries with keys."""
-    return loaded_star(spark, source_dir).tables["dim_film"]
+    return loaded(spark, source_dir).part("dim_film").tables["dim_film"]
 
 
 def dim_customer_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension: renters flattened with address, city and country."""
-    return loaded_star(spark, source_dir).tables["dim_customer"]
+    return loaded(spark, source_dir).part("dim_customer").tables["dim_customer"]
 
 
 def dim_store_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store dimension: stores with address, city, country and manager name."""
-    return loaded_star(spark, source_dir).tables["dim_store"]
+    return loaded(spark, source_dir).part("dim_store").tables["dim_store"]
 
 
 def _staff_version(ls: LoadedStar) -> TableVersion:
@@ -155,30 +188,25 @@ def surrogate_key_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- facts -----------------------------------------------------------------------
 
-def _fact_version(ls: LoadedStar, grain: str) -> TableVersion:
-    name = f"fact_by_{grain}"
+#: Dimensions that each fact below the final one resolves to.
+GRAIN_DIMENSIONS = {
+    "film": ("dim_time", "dim_category", "dim_film"),
+    "customer": ("dim_time", "dim_category", "dim_film", "dim_customer"),
+    "staff": ("dim_time", "dim_category", "dim_film", "dim_customer", "dim_store", "dim_staff"),
+}
 
-    def build() -> TableVersion:
-        dims = ls.star.versions.copy()
-        if grain == "staff":
-            dims["dim_staff"] = _staff_version(ls)
-        return write_fact(ls.wh, ls.src, dims, grain, name=name)
 
-    return ls.table_version(name, build)
+def _fact_version(ls: LoadedStar, grain: str) -> TableVersion:
+    name = f"fact_by_{grain}"
+    return ls.table_version(name, lambda: write_fact(
+        ls.wh, ls.src, dict(ls.part(*GRAIN_DIMENSIONS[grain]).versions), grain, name=name))
 
 
 def _resolved_fact(spark: SparkSession, source_dir: str, grain: str) -> DataFrame:
     ls = loaded(spark, source_dir)
     if grain == "store":
-        fact = ls.star.tables["fact_revenue"]
-        dims = ls.dims()
-    else:
-        fact = ls.wh.read(_fact_version(ls, grain))
-        versions = dict(ls.star.versions)
-        if grain == "staff":
-            versions["dim_staff"] = _staff_version(ls)
-        dims = ls.wh.star_of(versions).dims()
-    return resolve_fact(fact, dims)
+        return resolve_fact(ls.star.tables["fact_revenue"], ls.dims())
+    return resolve_fact(ls.wh.read(_fact_version(ls, grain)), ls.part(*GRAIN_DIMENSIONS[grain]).dims())
 
 
 def fact_by_film(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -320,7 +348,7 @@ def top_films_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers per country in the customer dimension."""
-    return R.customers_by_country(loaded_star(spark, source_dir))
+    return R.customers_by_country(loaded(spark, source_dir).part("dim_customer"))
 
 
 def store_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -385,7 +413,7 @@ def star_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_rental_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each rental with its customer's details and the rented film id."""
     ls = loaded(spark, source_dir)
-    return Q.customer_rental_detail(ls.src, ls.star.tables["dim_customer"])
+    return Q.customer_rental_detail(ls.src, ls.part("dim_customer").tables["dim_customer"])
 
 
 def store_directory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -396,7 +424,7 @@ def store_directory(spark: SparkSession, source_dir: str) -> DataFrame:
 def film_title_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals resolved to every film entry holding their film's title."""
     ls = loaded(spark, source_dir)
-    return Q.film_title_key_lookup(ls.src, ls.star.tables["dim_film"])
+    return Q.film_title_key_lookup(ls.src, ls.part("dim_film").tables["dim_film"])
 
 
 def manager_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -510,18 +538,70 @@ def fact_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     new_rentals = src.rental.filter(F.col("last_update") >= F.lit(REFRESH_FROM_INSTANT))
     new_payments = src.payment.filter(F.col("payment_date") >= _wall_clock(REFRESH_FROM_WALL))
     wh = _own_warehouse(spark, "refresh")
-    # One folder per date: the refresh then writes only the touched dates.
-    incremental.initial_load(wh, first, partition_by_date=True)
+    # One folder per month: the refresh then writes only the touched months.
+    full_load(spark, first, wh.root, partition_by_date=True)
     star = incremental.refresh_fact(wh, src, new_rentals, new_payments)
     return resolve_fact(star.tables["fact_revenue"], star.dims())
 
 
+def star_create_append_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the star's tables empty, append to them twice, then empty and reload them.
+
+    Lists each table's rows and stored columns after every stage.
+    """
+    loaded_tables = loaded_star(spark, source_dir).tables
+    wh, rows = _own_warehouse(spark, "tables"), []
+
+    def note(stage: str) -> None:
+        star = wh.star()
+        for name in STAR_TABLES:
+            columns = ", ".join(f"{c} {kind}" for c, kind in star.tables[name].dtypes)
+            rows.append((stage, name, star.counts[name], columns))
+
+    create_star(wh)
+    note("created")
+    for name in STAR_TABLES:
+        table = loaded_tables[name]
+        append_rows(wh, name, table.filter(F.col("date_key") < SECOND_APPEND_FROM) if name in DATED_TABLES else table)
+    note("first append")
+    for name in DATED_TABLES:
+        append_rows(wh, name, loaded_tables[name].filter(F.col("date_key") >= SECOND_APPEND_FROM))
+    note("second append")
+    for name in STAR_TABLES:
+        full_refresh(wh, name, loaded_tables[name])
+    note("reloaded")
+    return spark.createDataFrame(rows, "stage string, table_name string, n_rows long, stored_columns string")
+
+
+def stored_star_year_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the star, then write a year's reports from the stored tables and sum them up."""
+    root = scratch_folder(spark, "stored-star")
+    full_load(spark, read_sources(spark, source_dir), root, keep_state=False)
+    star = R.in_year(Warehouse(spark, root).star(), QUARTER_YEAR)
+    reports = {name: getattr(R, name)(star) for name in YEAR_REPORTS}
+    reports["customer_daily_activity_by_name"] = R.customer_daily_activity(star, ACTIVITY_CUSTOMER_NAME)
+    summaries = []
+    for name, report in reports.items():
+        report.write.parquet(f"{root}/reports/{name}")
+        stored = spark.read.parquet(f"{root}/reports/{name}")
+
+        def total(columns: tuple[str, ...], kind: str, stored: DataFrame = stored) -> Column:
+            found = [c for c in columns if c in stored.columns]
+            return (F.coalesce(F.sum(found[0]), F.lit(0)) if found else F.lit(None)).cast(kind)
+
+        summaries.append(stored.agg(
+            F.lit(name).alias("report_name"), F.count("*").alias("n_rows"),
+            total(("total_rentals", "total_rental"), "long").alias("total_rentals"),
+            total(("total_revenue", "revenue_per_quarter"), "decimal(18,2)").alias("total_revenue")))
+    return reduce(DataFrame.unionByName, summaries)
+
+
 # -- streams and approximations --------------------------------------------------
 
 def _stream(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     src = read_sources(spark, source_dir)
     folder = scratch_folder(spark, f"{kind}-stream")
-    return run_daily_stream(spark, kind, f"{source_dir.rstrip('/')}/{kind}*.parquet", src.staff,
+    return run_daily_stream(spark, kind, f"{source_dir.rstrip('/')}/{kind}[.]parquet", src.staff,
                             f"{folder}/warehouse", f"{folder}/checkpoint")
 
 
@@ -573,3 +653,8 @@ def film_category_bridge_audit(spark: SparkSession, source_dir: str) -> DataFram
 def payment_timing_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days from rental to payment per store and month, early payments included."""
     return Q.payment_timing_report(read_sources(spark, source_dir))
+
+
+def customer_churn_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers lost per month and store: no rental in the 90 days after their last one."""
+    return R.customer_churn_by_month(loaded_star(spark, source_dir))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import bounded_broadcast
 from starforge.sources.operational import latest_rentals
 
 #: HyperLogLog++ relative standard deviation; 1% keeps estimates well inside 5%.
@@ -40,7 +39,7 @@ def rental_hours(rental: DataFrame) -> DataFrame:
 def approx_rental_duration_percentiles(rental: DataFrame, staff: DataFrame,
                                        accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Approximate median and 90th percentile of rental hours per store of the rental's staff."""
-    stores = bounded_broadcast(staff.select("staff_id", "store_id").dropDuplicates(["staff_id"]))
+    stores = staff.select("staff_id", "store_id").dropDuplicates(["staff_id"])
     durations = rental_hours(rental).join(stores, "staff_id", "inner")
     return (durations.groupBy("store_id")
             .agg(F.count(F.lit(1)).alias("n_returned"),

@@ -69,14 +69,6 @@ def dim_time(events: DataFrame, ts_column: str = "rental_date") -> DataFrame:
     return dates.select(*calendar_columns(F.col("full_date")))
 
 
-def _ranges_as_dates(spark, ranges: Iterable[tuple]) -> DataFrame:
-    rows = [(_as_date(s), _as_date(e)) for s, e in ranges]
-    frame = spark.createDataFrame(rows, "start date, end date")
-    return (frame.filter(F.col("start") <= F.col("end"))
-            .select(F.explode(F.sequence("start", "end")).alias("full_date"))
-            .distinct())
-
-
 def _as_date(value) -> _dt.date:
     if isinstance(value, _dt.datetime):
         return value.date()
@@ -85,35 +77,17 @@ def _as_date(value) -> _dt.date:
     return _dt.date.fromisoformat(str(value))
 
 
-#: Up to this many ranges are tested inline as ``BETWEEN`` predicates; more
-#: ranges are expanded to dates and joined.
-INLINE_RANGES = 64
-
-
 def mark_holidays(calendar: DataFrame, ranges: Iterable[tuple]) -> DataFrame:
     """Set ``is_holiday`` on dates inside any inclusive (start, end) range.
 
     Earlier marks are kept, dates the calendar lacks are not added, and
     overlapping or repeated ranges act as one, so marking twice changes
-    nothing.  A handful of ranges becomes one predicate evaluated in place
-    (no join, no shuffle); a long list is expanded to distinct dates and
-    joined, broadcast when within the row bound.
+    nothing.  The ranges become one predicate, without a join.
     """
-    ranges = [(_as_date(s), _as_date(e)) for s, e in ranges]
-    columns = calendar.columns
-    if not ranges:
-        return calendar.withColumn("is_holiday", F.coalesce(F.col("is_holiday"), F.lit(False)))
-    if len(ranges) <= INLINE_RANGES:
-        hit = None
-        for start, end in ranges:
-            term = F.col("full_date").between(F.lit(start), F.lit(end))
-            hit = term if hit is None else hit | term
-        marked = F.coalesce(F.col("is_holiday"), F.lit(False)) | F.coalesce(hit, F.lit(False))
-        return calendar.withColumn("is_holiday", marked).select(*columns)
-    holidays = _ranges_as_dates(calendar.sparkSession, ranges).withColumn("_hit", F.lit(True))
-    joined = calendar.join(bounded_broadcast(holidays), "full_date", "left")
-    marked = F.coalesce(F.col("is_holiday"), F.lit(False)) | F.coalesce(F.col("_hit"), F.lit(False))
-    return joined.withColumn("is_holiday", marked).select(*columns)
+    marked = F.coalesce(F.col("is_holiday"), F.lit(False))
+    for start, end in sorted({(_as_date(s), _as_date(e)) for s, e in ranges}):
+        marked = marked | F.coalesce(F.col("full_date").between(F.lit(start), F.lit(end)), F.lit(False))
+    return calendar.withColumn("is_holiday", marked)
 
 
 # ---------------------------------------------------------------------------
@@ -156,7 +130,7 @@ def located_addresses(src: Sources) -> DataFrame:
     city list is broadcast after a row count, so the address table is never
     shuffled here.
     """
-    countries = bounded_broadcast(src.country.select("country_id", "country"))
+    countries = src.country.select("country_id", "country")
     cities = bounded_broadcast(
         src.city.select("city_id", "city", "country_id").join(countries, "country_id", "inner")
         .select("city_id", "city", "country"), count=True)
@@ -170,7 +144,7 @@ def customer_rows(src: Sources) -> DataFrame:
 
     The store test is a semi-join: it filters and can never multiply a renter.
     """
-    stores = bounded_broadcast(src.store.select("store_id"))
+    stores = src.store.select("store_id")
     renters = src.renter.join(stores, "store_id", "left_semi")
     return (renters.join(located_addresses(src), "address_id", "inner")
             .select(
@@ -190,10 +164,10 @@ def dim_customer(src: Sources) -> DataFrame:
 
 def store_rows(src: Sources) -> DataFrame:
     """Stores with address, city, country and manager name; broken chains drop."""
-    managers = bounded_broadcast(src.staff.select(
+    managers = src.staff.select(
         F.col("staff_id").alias("manager_staff_id"),
-        full_name("first_name", "last_name").alias("manager_name")))
-    stores = bounded_broadcast(src.store.select("store_id", "manager_staff_id", "address_id"))
+        full_name("first_name", "last_name").alias("manager_name"))
+    stores = src.store.select("store_id", "manager_staff_id", "address_id")
     return (stores.join(located_addresses(src), "address_id", "inner")
             .join(managers, "manager_staff_id", "inner")
             .select(

@@ -17,6 +17,7 @@ ties explicitly so their output is deterministic.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -110,23 +111,29 @@ def revenue_by_day_type(star) -> DataFrame:
             .agg(_revenue_sum()))
 
 
+def _holidays(star, calendar: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The fact's revenue on holidays and the holidays' calendar rows.
+
+    Holidays are few (a calendar has one row per date), so their keys go into
+    the filter of the fact's scan, which then skips all other files and row groups.
+    """
+    calendar = calendar if calendar is not None else star.tables["dim_time"]
+    holidays = calendar.filter(F.col("is_holiday")).select("date_key", "full_date")
+    keys = [r["date_key"] for r in holidays.select("date_key").collect()]
+    return _fact(star, "date_key", "total_revenue").filter(F.col("date_key").isin(keys)), holidays
+
+
 def holiday_revenue_total(star, calendar: DataFrame | None = None) -> DataFrame:
     """Total revenue on holiday dates: always one row, null when there is none."""
-    calendar = calendar if calendar is not None else star.tables["dim_time"]
-    holidays = bounded_broadcast(calendar.filter(F.col("is_holiday")).select("date_key"),
-                                 known_rows=star.counts.get("dim_time"))
-    return (_fact(star, "date_key", "total_revenue").join(holidays, "date_key")
-            .agg(_revenue_sum()))
+    fact, _ = _holidays(star, calendar)
+    return fact.agg(_revenue_sum())
 
 
 def holiday_revenue_by_date(star, calendar: DataFrame | None = None) -> DataFrame:
     """Revenue on each holiday date with fact rows, by date."""
-    calendar = calendar if calendar is not None else star.tables["dim_time"]
-    holidays = bounded_broadcast(calendar.filter(F.col("is_holiday")).select("date_key", "full_date"),
-                                 known_rows=star.counts.get("dim_time"))
-    return (_fact(star, "date_key", "total_revenue").join(holidays, "date_key")
-            .groupBy("full_date").agg(_revenue_sum())
-            .orderBy("full_date"))
+    fact, holidays = _holidays(star, calendar)
+    return (fact.groupBy("date_key").agg(_revenue_sum()).join(holidays, "date_key")
+            .select("full_date", "total_revenue").orderBy("full_date"))
 
 
 def monthly_rental_trend(star, chronological: bool = False) -> DataFrame:
@@ -241,7 +248,7 @@ def customer_daily_activity(star, customer_name: str | None = None) -> DataFrame
     """
     customers = star.tables["dim_customer"].select("customer_key", "customer_id", "customer_name")
     if customer_name is not None:
-        customers = bounded_broadcast(customers.filter(F.col("customer_name") == F.lit(customer_name)))
+        customers = customers.filter(F.col("customer_name") == F.lit(customer_name))
         fact = _fact(star, "customer_key", "date_key").join(customers.select("customer_key"), "customer_key",
                                                             "left_semi")
     else:
@@ -250,7 +257,8 @@ def customer_daily_activity(star, customer_name: str | None = None) -> DataFrame
     return (per_day.join(customers, "customer_key")
             .join(_dim(star, "dim_time", "date_key", "full_date"), "date_key")
             .select("customer_key", "customer_id", "customer_name", "full_date", "total_rental")
-            .orderBy(F.col("total_rental").desc()))
+            # Most days hold one row: further sort keys spread them over tasks.
+            .orderBy(F.col("total_rental").desc(), "customer_id", "full_date"))
 
 
 def _rentals_per_customer(star) -> DataFrame:
@@ -359,3 +367,26 @@ def customer_lifetime_revenue(star) -> DataFrame:
                     date_of_key(F.col("_first")).alias("first_rental_date"),
                     date_of_key(F.col("_last")).alias("last_rental_date"))
             .orderBy(F.col("total_revenue").desc(), F.col("customer_id")))
+
+
+def customer_churn_by_month(star, days: int = 90) -> DataFrame:
+    """Customers lost per month and store: no rental in the ``days`` after their last one.
+
+    Customers whose ``days`` run past the end of the fact are still open and
+    left out.  A last day at several stores counts at each.
+    """
+    dates = _dim(star, "dim_time", "date_key", "full_date", "year", "month_number")
+    visits = _fact(star, "customer_key", "date_key", "store_key").distinct()
+    last = visits.groupBy("customer_key").agg(F.max("date_key").alias("date_key"))
+    end = _fact(star, "date_key").agg(F.max("date_key")).first()[0]
+    covered = F.date_add("full_date", days) <= F.to_date(F.lit(str(end) if end else None), "yyyyMMdd")
+    lost = last.join(dates, "date_key").filter(covered)
+    return (lost.join(visits, ["customer_key", "date_key"])
+            .join(_dim(star, "dim_store", "store_key", "store_id"), "store_key")
+            .groupBy("year", "month_number", "store_id").agg(F.count("*").alias("lost_customers")))
+
+
+def in_year(star, year: int):
+    """The star with only the fact rows of one year; dimensions stay whole."""
+    dated = F.col("date_key").between(year * 10000 + 101, year * 10000 + 1231)
+    return replace(star, tables={**star.tables, "fact_revenue": star.tables["fact_revenue"].filter(dated)})

@@ -22,7 +22,7 @@ def customer_rental_detail(src: Sources, customers: DataFrame | None = None) ->
     customers = customers if customers is not None else customer_rows(src)
     customers = customers.select("customer_id", "customer_name", "email", "address", "city", "country")
     rentals = latest_rentals(src.rental).select("rental_id", "inventory_id", "customer_id")
-    copies = bounded_broadcast(src.inventory.select("inventory_id", "film_id"))
+    copies = src.inventory.select("inventory_id", "film_id")
     return (rentals.join(copies, "inventory_id", "inner")
             .join(customers, "customer_id", "inner")
             .select("customer_name", "email", "address", "city", "country", "rental_id", "film_id"))
@@ -45,7 +45,7 @@ def film_title_key_lookup(src: Sources, film_dim: DataFrame | None = None) -> Da
              .join(entries, "film_title", "inner"))
     rentals = latest_rentals(src.rental).select("rental_id", "inventory_id")
     copies = src.inventory.select("inventory_id", "film_id")
-    return (rentals.join(bounded_broadcast(copies), "inventory_id", "inner")
+    return (rentals.join(copies, "inventory_id", "inner")
             .join(bounded_broadcast(films, count=True), "film_id", "inner")
             .select("rental_id", "film_title", "release_year", "rental_rate", "length"))
 
@@ -62,7 +62,7 @@ def manager_category_revenue(src: Sources, staff_id: int = 1) -> DataFrame:
     """
     is_manager = src.store.filter(F.col("manager_staff_id") == staff_id).select("manager_staff_id").distinct()
     rentals = (latest_rentals(src.rental).filter(F.col("staff_id") == staff_id)
-               .join(bounded_broadcast(is_manager), F.col("staff_id") == F.col("manager_staff_id"), "left_semi")
+               .join(is_manager, F.col("staff_id") == F.col("manager_staff_id"), "left_semi")
                .select("rental_id", "inventory_id"))
     film_categories = (src.inventory.select("inventory_id", "film_id")
                        .join(src.film.select("film_id"), "film_id", "inner")

@@ -8,38 +8,37 @@ first reduces these to one row per business key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.sources.schemas import SOURCE_SCHEMAS
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The twelve operational tables as DataFrames (lazy scans)."""
-
-    country: DataFrame
-    city: DataFrame
-    category: DataFrame
-    address: DataFrame
-    store: DataFrame
-    staff: DataFrame
-    renter: DataFrame
-    film: DataFrame
-    film_category: DataFrame
-    inventory: DataFrame
-    rental: DataFrame
-    payment: DataFrame
+    """The twelve operational tables as DataFrames, each opened when it is first used.
+
+    A job thus reads, and needs, only the tables it names.
+    """
+
+    def __init__(self, **frames: DataFrame | Callable[[], DataFrame]):
+        self._frames = frames
+
+    def __getattr__(self, name: str) -> DataFrame:
+        frames = self.__dict__.get("_frames", {})
+        if name not in frames:
+            raise AttributeError(name)
+        if not isinstance(frames[name], DataFrame):
+            frames[name] = frames[name]()
+        return frames[name]
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def replace(self, **frames: DataFrame) -> "Sources":
-        current = {f.name: getattr(self, f.name) for f in fields(self)}
-        current.update(frames)
-        return Sources(**current)
+        return Sources(**{**self._frames, **frames})
 
     @staticmethod
     def from_frames(frames: dict[str, DataFrame]) -> "Sources":
@@ -75,7 +74,7 @@ def read_sources(spark: SparkSession, location: str) -> Sources:
     Nothing is scanned here: each table is a lazy Parquet scan whose column
     pruning and filter pushdown are decided by the jobs that use it.
     """
-    return Sources(**{name: read_source(spark, location, name) for name in SOURCE_SCHEMAS})
+    return Sources(**{name: partial(read_source, spark, location, name) for name in SOURCE_SCHEMAS})
 
 
 # ---------------------------------------------------------------------------
@@ -131,7 +130,3 @@ def payments_per_rental(payment: DataFrame) -> DataFrame:
         F.sum("amount").alias("amount"),
     )
 
-
-def wall_date(ts: Column | str) -> Column:
-    """Calendar date of a wall-clock timestamp (never shifted by a time zone)."""
-    return F.to_date(F.col(ts) if isinstance(ts, str) else ts)

@@ -22,7 +22,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import bounded_broadcast
 from starforge.sources.operational import Sources
 from starforge.sources.schemas import PRIMARY_KEYS, REFERENCES, REQUIRED_COLUMNS, SOURCE_SCHEMAS
 
@@ -122,7 +121,7 @@ def quarantine_rows(src: Sources, table: str) -> DataFrame:
     for ref_table, column, target, target_key in REFERENCES:
         if ref_table != table:
             continue
-        missing = bounded_broadcast(_missing_references(src, table, column, target, target_key).select("_v"))
+        missing = _missing_references(src, table, column, target, target_key).select("_v")
         parts.append(df.join(missing, df[column] == missing["_v"], "left_semi")
                      .withColumn("_rule", F.lit("orphan")).withColumn("_column", F.lit(column)))
     return reduce(DataFrame.unionByName, parts)
@@ -137,7 +136,7 @@ def clean_table(src: Sources, table: str) -> DataFrame:
     for ref_table, column, target, target_key in REFERENCES:
         if ref_table != table:
             continue
-        missing = bounded_broadcast(_missing_references(src, table, column, target, target_key).select("_v"))
+        missing = _missing_references(src, table, column, target, target_key).select("_v")
         df = df.join(missing, df[column] == missing["_v"], "left_anti")
     return df
 

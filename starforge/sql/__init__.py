@@ -17,8 +17,13 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "star")
 
 
+def statement(name: str) -> str:
+    """The SELECT of job ``name`` over the star, without comments."""
+    body = (_HERE / f"{name}.sql").read_text()
+    return "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
+
+
 def reference_sql(name: str) -> str:
     """The complete reference query of job ``name`` (the star CTEs plus its SELECT)."""
-    body = (_HERE / f"{name}.sql").read_text()
-    body = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
+    body = statement(name)
     return (_HERE / "star.sql").read_text() + "\nSELECT * FROM (\n" + body + "\n) AS result\n"

@@ -19,13 +19,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import bounded_broadcast
 from starforge.sources.schemas import PAYMENT, RENTAL
 from starforge.warehouse.store import Warehouse
 
 
 def _staff_stores(staff: DataFrame) -> DataFrame:
-    return bounded_broadcast(staff.select("staff_id", "store_id").dropDuplicates(["staff_id"]))
+    return staff.select("staff_id", "store_id").dropDuplicates(["staff_id"])
 
 
 def rental_daily_counts(rentals: DataFrame, staff: DataFrame) -> DataFrame:

@@ -15,23 +15,25 @@ from pyspark.sql import functions as F
 
 from starforge.operators.integrity import check_not_null, check_unique
 from starforge.plans.dimensions import mark_holidays
+from starforge.warehouse.load import FACT_MONTH, month_of
 from starforge.warehouse.store import TableVersion, Warehouse
 
 
 def add_key_columns(fact: DataFrame, columns: list[str], after: str) -> DataFrame:
     """Insert nullable ``bigint`` key columns right after ``after``; existing values unchanged.
 
-    Columns already present are left as they are, so applying the change
-    twice gives the same table.
+    Columns already present keep their values and take their place in the
+    given order, so keys can be added one by one or together.
     """
-    missing = [c for c in columns if c not in fact.columns]
-    if not missing:
-        return fact
+    if after not in fact.columns or after in columns:
+        raise ValueError(f"no column {after!r} to place {columns} after")
+    added = [(F.col(c) if c in fact.columns else F.lit(None).cast("long")).alias(c) for c in columns]
     ordered = []
     for name in fact.columns:
-        ordered.append(F.col(name))
+        if name not in columns:
+            ordered.append(F.col(name))
         if name == after:
-            ordered += [F.lit(None).cast("long").alias(c) for c in missing]
+            ordered += added
     return fact.select(*ordered)
 
 
@@ -52,9 +54,14 @@ def evolve_fact_grain(wh: Warehouse, columns: list[str], after: str = "film_key"
     _, live = wh.live_versions()
     current = live[table]
     df = wh.read(current)
-    if all(c in df.columns for c in columns):
+    grown = add_key_columns(df, columns, after)
+    if grown.columns == df.columns:
         return current
-    staged = wh.write_table(table, add_key_columns(df, columns, after))
+    if wh.partition_folders(current, FACT_MONTH):
+        staged = wh.write_table(table, grown.withColumn(FACT_MONTH, month_of(F.col("date_key"))), FACT_MONTH,
+                                tuple(grown.columns))
+    else:
+        staged = wh.write_table(table, grown)
     wh.record_staging({table: staged})
     if not _fact_checks_pass(wh, staged, current.n_rows):
         raise RuntimeError(f"rewritten {table} failed its checks; the live table is unchanged")

@@ -49,6 +49,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(p))
 
 
+def state_of(spark: SparkSession, path: str) -> tuple:
+    """Size and change time of a file, or of all files directly in a folder; empty if it is missing."""
+    fs, p = _fs_and_path(spark, path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime())
+                        for f in fs.listStatus(p))) if fs.exists(p) else ()
+
+
 def drop_created(spark: SparkSession, path: str) -> bool:
     """Delete ``path`` recursively if this run created it; return whether it did."""
     if not created_in_this_run(path):

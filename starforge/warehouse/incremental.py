@@ -6,11 +6,11 @@ change.
 *Dimension append* writes only the new members, as an extra folder of the
 stored dimension, with keys continuing above the highest existing key.
 
-*Fact refresh* keeps two small pieces of state next to the star: the
-current version of every rental (``rental_state``) and every distinct
-payment (``payment_state``).  New change rows are merged into that state,
-the dates they touch are found, and only the fact rows of those dates are
-recomputed and replaced.  Everything (state, new dimension members, fact)
+*Fact refresh* merges new rows into state stored with the star by a full
+load: the latest version of every rental (``rental_state``) and every distinct
+payment of a rental (``payment_state``).  Both lie in folders by a hash of the
+rental, and the fact can lie in folders by month, so a refresh writes only the
+folders that its rows touch.  Everything (state, new dimension members, fact)
 is published in one manifest commit, so a refresh that stops midway leaves
 the previous star live, and re-running it with the same rows cannot count
 anything twice: rental versions merge by ``last_update`` and payments by
@@ -27,12 +27,10 @@ from starforge.operators.joins import bounded_broadcast
 from starforge.operators.keys import append_surrogate_keys, next_key
 from starforge.plans import dimensions as D
 from starforge.plans.facts import GRAINS, MEASURES, aggregate_fact, fact_combinations
-from starforge.sources.operational import Sources, latest_rentals
-from starforge.warehouse.load import stage_star, write_bridge
-from starforge.warehouse.store import Star, TableVersion, Warehouse
-
-RENTAL_STATE = "rental_state"
-PAYMENT_STATE = "payment_state"
+from starforge.sources.operational import Sources, latest_rentals, unique_payments
+from starforge.warehouse.load import FACT_MONTH, STATE_BUCKET, month_of, state_bucket, write_bridge
+from starforge.warehouse.model import declared
+from starforge.warehouse.store import STATE_TABLES, Star, TableVersion, Warehouse
 
 #: Dimension -> (natural key, build of its unkeyed rows) for member appends.
 APPENDABLE = {
@@ -61,7 +59,7 @@ def append_dimension_members(wh: Warehouse, name: str, candidates: DataFrame,
     added = fresh.count()
     if added == 0:
         return current, 0
-    return wh.append_table(current, fresh), added
+    return wh.append_table(current, declared(name, fresh)), added
 
 
 def append_calendar_dates(wh: Warehouse, events: DataFrame, ts_column: str) -> tuple[TableVersion, int]:
@@ -80,103 +78,72 @@ def append_calendar_dates(wh: Warehouse, events: DataFrame, ts_column: str) -> t
 
 # -- fact refresh ----------------------------------------------------------------
 
-def initial_load(wh: Warehouse, src: Sources, partition_by_date: bool = False) -> Star:
-    """Load the star and the rental/payment state that later refreshes merge into.
+def _merge_state(wh: Warehouse, current: TableVersion, new: DataFrame, merge) -> TableVersion:
+    """Merge new rows into a state table; only the folders of their rentals are written."""
+    new = new.select(*current.columns).filter(F.col("rental_id").isNotNull()).withColumn(STATE_BUCKET, state_bucket())
+    buckets = {r[0] for r in new.select(STATE_BUCKET).distinct().collect()}
+    if not buckets:
+        return current
+    stored = wh.read_partitions(current, STATE_BUCKET, buckets)
+    merged = merge(stored.unionByName(new).select(*current.columns)).withColumn(STATE_BUCKET, state_bucket())
+    return wh.replace_partitions(current, STATE_BUCKET, buckets, merged)
 
-    With ``partition_by_date`` the fact is stored one folder per date, and
-    refreshes then write only the folders of touched dates.
-    """
-    versions = stage_star(wh, src, partition_by_date=partition_by_date)
-    versions[RENTAL_STATE] = wh.write_table(RENTAL_STATE, latest_rentals(src.rental))
-    versions[PAYMENT_STATE] = wh.write_table(
-        PAYMENT_STATE, src.payment.dropDuplicates(["payment_id"]))
-    wh.commit(versions)
-    return wh.star()
+
+def _months(rentals: DataFrame, affected: DataFrame) -> set[int]:
+    dates = rentals.select("rental_id", "rental_date").join(affected, "rental_id", "left_semi")
+    month = month_of(date_key(F.to_date("rental_date")))
+    return {r[0] for r in dates.select(month).distinct().collect() if r[0] is not None}
 
 
 def refresh_fact(wh: Warehouse, src: Sources, new_rentals: DataFrame, new_payments: DataFrame) -> Star:
     """Merge new rental and payment rows into the stored star.
 
-    ``src`` supplies the other (reference) tables as they are now.  Only
-    fact rows on dates touched by the new rows are replaced; dimension
-    members the new rows need are appended.
+    ``src`` supplies the other (reference) tables as they are now.  Payments
+    whose rental has not arrived wait in the state and count once it does.
+    Fact rows are recomputed for the months of the rentals that the new rows
+    name; dimension members they need are appended.  The star must have been
+    loaded with its state (``keep_state``).
     """
-    _, live = wh.live_versions()
-    rental_state = wh.read(live[RENTAL_STATE])
-    payment_state = wh.read(live[PAYMENT_STATE])
-
-    # 1. New payments (one row per payment id not seen before).
-    fresh_payments = (new_payments.dropDuplicates(["payment_id"])
-                      .join(payment_state.select("payment_id"), "payment_id", "left_anti"))
-
-    # 2. Rentals whose state can change: new versions, or new payments.
-    affected = (new_rentals.select("rental_id")
-                .unionByName(fresh_payments.select("rental_id").filter(F.col("rental_id").isNotNull()))
-                .distinct())
-    old_affected = rental_state.join(affected, "rental_id", "left_semi")
-    merged = latest_rentals(old_affected.unionByName(new_rentals.select(*rental_state.columns)))
-    merged = merged.checkpoint(eager=True)
-
-    # 3. Dates whose fact rows change: old and new dates of affected rentals.
-    touched = (old_affected.select(F.to_date("rental_date").alias("full_date"))
-               .unionByName(merged.select(F.to_date("rental_date").alias("full_date")))
-               .distinct()
-               .select(date_key(F.col("full_date")).alias("date_key")))
-    touched = touched.checkpoint(eager=True)
-    n_touched = touched.count()
-    if n_touched == 0:
+    seq, live = wh.live_versions()
+    if not all(name in live for name in STATE_TABLES):
+        raise ValueError(f"{wh.root} holds no refresh state for its fact; load the star with keep_state")
+    versions = {
+        "rental_state": _merge_state(wh, live["rental_state"], new_rentals, latest_rentals),
+        "payment_state": _merge_state(wh, live["payment_state"], new_payments, unique_payments),
+    }
+    if all(versions[name] == live[name] for name in STATE_TABLES):
         return wh.star()
-
-    # 4. New state tables.
-    new_rental_state = (rental_state.join(affected, "rental_id", "left_anti")
-                        .unionByName(merged.select(*rental_state.columns)))
-    versions: dict[str, TableVersion] = {}
-    versions[RENTAL_STATE] = wh.write_table(RENTAL_STATE, new_rental_state)
-    versions[PAYMENT_STATE] = wh.append_table(live[PAYMENT_STATE], fresh_payments.select(*payment_state.columns))
-    rental_state = wh.read(versions[RENTAL_STATE])
-    payment_state = wh.read(versions[PAYMENT_STATE])
-
-    # 5. Dimension members the new rows need.
-    for name, (natural_key, rows) in APPENDABLE.items():
-        version, _ = append_dimension_members(wh, name, rows(src), natural_key, D.KEY_COLUMNS[name])
-        versions[name] = version
-    calendar, _ = append_calendar_dates(wh, new_rentals, "rental_date")
-    versions["dim_time"] = calendar
-    versions["copy_bridge"] = write_bridge(wh, src, {**live, **versions})
-    dims = wh.star_of({**live, **versions}).dims()
-
-    # 6. Recompute the touched dates from state and replace their fact rows.
-    touched_b = bounded_broadcast(touched, known_rows=n_touched)
-    day_rentals = (rental_state.withColumn("date_key", date_key(F.to_date("rental_date")))
-                   .join(touched_b, "date_key", "left_semi").drop("date_key"))
-    day_payments = payment_state.join(day_rentals.select("rental_id"), "rental_id", "left_semi")
-    keys = GRAINS["store"]
-    rebuilt = aggregate_fact(
-        fact_combinations(src.replace(rental=day_rentals, payment=day_payments), dims, "store"), keys)
-    current = live["fact_revenue"]
-    current_fact = wh.read(current)
-    start = next_key(current_fact, "fact_id")
-    rebuilt = (rebuilt.sortWithinPartitions(*keys)
-               .select((F.monotonically_increasing_id() + F.lit(start)).alias("fact_id"), *keys, *MEASURES))
-    folders = wh.partition_folders(current, "date_key")
-    if folders:
-        versions["fact_revenue"] = _replace_date_folders(wh, current, folders, touched, rebuilt)
-    else:
-        kept = current_fact.join(touched_b, "date_key", "left_anti")
-        versions["fact_revenue"] = wh.write_table("fact_revenue", kept.unionByName(rebuilt))
+    affected = new_rentals.select("rental_id").union(new_payments.select("rental_id")).distinct()
+    rentals, payments = (wh.read(versions[name]) for name in STATE_TABLES)
+    # A rental can have moved from one month to another.
+    months = _months(wh.read(live["rental_state"]), affected) | _months(rentals, affected)
+    if months:
+        versions |= _new_members(wh, src, live, new_rentals)
+        dims = wh.star_of({**live, **versions}).dims()
+        in_months = month_of(date_key(F.to_date("rental_date"))).isin(sorted(months))
+        changed = src.replace(rental=rentals.filter(in_months), payment=payments)
+        versions["fact_revenue"] = _replace_months(wh, live["fact_revenue"], months, changed, dims)
     wh.commit(versions)
     return wh.star()
 
 
-def _replace_date_folders(wh: Warehouse, current: TableVersion, folders: dict[str, str], touched: DataFrame,
-                          rebuilt: DataFrame) -> TableVersion:
-    """New version of a date-partitioned fact: untouched date folders kept as they are,
-    the touched dates written anew.  Only the touched dates' rows are written."""
-    touched_keys = {str(r["date_key"]) for r in touched.collect()}
-    per_date = {str(r["date_key"]): int(r["count"])
-                for r in wh.read(current).groupBy("date_key").count().collect()}
-    kept = sorted((value, path) for value, path in folders.items() if value not in touched_keys)
-    written = wh.write_table("fact_revenue", rebuilt.select(*current.columns), partition_by=["date_key"])
-    return TableVersion("fact_revenue", tuple(p for _, p in kept) + written.paths,
-                        tuple(per_date.get(v, 0) for v, _ in kept) + written.part_rows,
-                        current.columns)
+def _new_members(wh: Warehouse, src: Sources, live: dict[str, TableVersion],
+                 new_rentals: DataFrame) -> dict[str, TableVersion]:
+    """Dimensions with the members that new rows can name, and the copy bridge over them."""
+    versions = {name: append_dimension_members(wh, name, rows(src), natural_key, D.KEY_COLUMNS[name])[0]
+                for name, (natural_key, rows) in APPENDABLE.items()}
+    versions["dim_time"], _ = append_calendar_dates(wh, new_rentals, "rental_date")
+    versions["copy_bridge"] = write_bridge(wh, src, {**live, **versions})
+    return versions
+
+
+def _replace_months(wh: Warehouse, current: TableVersion, months: set[int], src: Sources, dims) -> TableVersion:
+    """The fact with the rows of ``months`` built anew from the rentals and payments of ``src``."""
+    keys, stored = GRAINS["store"], wh.read(current)
+    start = next_key(stored, "fact_id")
+    rebuilt = (aggregate_fact(fact_combinations(src, dims, "store"), keys).sortWithinPartitions(*keys)
+               .select((F.monotonically_increasing_id() + F.lit(start)).alias("fact_id"), *keys, *MEASURES))
+    month = month_of(F.col("date_key"))
+    if wh.partition_folders(current, FACT_MONTH):
+        return wh.replace_partitions(current, FACT_MONTH, months, rebuilt.withColumn(FACT_MONTH, month))
+    return wh.write_table(current.name, stored.filter(~month.isin(sorted(months))).unionByName(rebuilt))

@@ -12,14 +12,21 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.plans import dimensions as D
 from starforge.plans.audit import blocking_findings
 from starforge.plans.facts import build_fact, copy_bridge
-from starforge.sources.operational import Sources
+from starforge.sources.operational import Sources, latest_rentals, unique_payments
 from starforge.warehouse import fs
-from starforge.warehouse.store import STAR_TABLES, Star, TableVersion, Warehouse, in_use
+from starforge.warehouse.model import declared
+from starforge.warehouse.store import STAR_TABLES, STATE_TABLES, Star, TableVersion, Warehouse, in_use
+
+#: Partition columns of the stored fact and of the refresh state; neither is a column of its table.
+FACT_MONTH, STATE_BUCKET = "fact_month", "state_bucket"
+
+STATE_BUCKETS = 32
 
 DIMENSION_BUILDS = {
     "dim_time": lambda src: D.dim_time(src.rental, "rental_date"),
@@ -39,9 +46,9 @@ def write_dimensions(wh: Warehouse, src: Sources, names=tuple(DIMENSION_BUILDS))
     """
     names = list(names)
     if len(names) <= 1:
-        return {name: wh.write_table(name, DIMENSION_BUILDS[name](src)) for name in names}
+        return {name: wh.write_table(name, declared(name, DIMENSION_BUILDS[name](src))) for name in names}
     with ThreadPoolExecutor(max_workers=min(len(names), 5)) as pool:
-        futures = {name: pool.submit(lambda n: wh.write_table(n, DIMENSION_BUILDS[n](src)), name)
+        futures = {name: pool.submit(lambda n: wh.write_table(n, declared(n, DIMENSION_BUILDS[n](src))), name)
                    for name in names}
         return {name: futures[name].result() for name in names}
 
@@ -62,36 +69,68 @@ def write_fact(wh: Warehouse, src: Sources, dims: dict[str, TableVersion], grain
 
     A stored ``copy_bridge`` is written first when ``dims`` lacks one (and
     added to ``dims``).  With ``partition_by_date`` the fact is stored in one
-    folder per ``date_key``, so date filters prune whole folders; this costs
-    one more shuffle of the fact at load time.
+    folder per month of its dates, so a refresh replaces only the months it
+    touches; this costs one more shuffle of the fact at load time.
     """
     if "copy_bridge" not in dims:
         dims["copy_bridge"] = write_bridge(wh, src, dims)
     star = wh.star_of(dims)
-    return wh.write_table(name, build_fact(src, star.dims(), grain),
-                          partition_by=["date_key"] if partition_by_date else None)
+    fact = build_fact(src, star.dims(), grain)
+    if grain == "store":
+        fact = declared("fact_revenue", fact)
+    if partition_by_date:
+        return wh.write_table(name, fact.withColumn(FACT_MONTH, month_of(F.col("date_key"))), FACT_MONTH,
+                              tuple(fact.columns))
+    return wh.write_table(name, fact)
+
+
+def month_of(date_key: Column) -> Column:
+    """yyyymm of a yyyymmdd key."""
+    return F.floor(date_key / 100).cast("int")
+
+
+def write_state(wh: Warehouse, src: Sources) -> dict[str, TableVersion]:
+    """Store what a later refresh merges into: each rental's latest version and its payments.
+
+    Both are spread over folders by a hash of the rental, so a refresh
+    replaces only the folders of the rentals it brings.
+    """
+    payments = unique_payments(src.payment.filter(F.col("rental_id").isNotNull()))
+    rows = dict(zip(STATE_TABLES, (latest_rentals(src.rental), payments)))
+    return {name: wh.write_table(name, df.withColumn(STATE_BUCKET, state_bucket()), STATE_BUCKET, tuple(df.columns))
+            for name, df in rows.items()}
+
+
+def state_bucket() -> Column:
+    return F.pmod(F.xxhash64("rental_id"), F.lit(STATE_BUCKETS)).cast("int")
 
 
 def stage_star(wh: Warehouse, src: Sources, grain: str = "store", record: bool = True,
-               partition_by_date: bool = False) -> dict[str, TableVersion]:
-    """Write all six star tables as new versions (recorded as staged unless ``record`` is false)."""
+               partition_by_date: bool = False, keep_state: bool = False) -> dict[str, TableVersion]:
+    """Write all six star tables as new versions (recorded as staged unless ``record`` is false).
+
+    With ``keep_state`` the rows that refreshes merge into are stored with them.
+    """
     versions = write_dimensions(wh, src)
     versions["fact_revenue"] = write_fact(wh, src, versions, grain, partition_by_date=partition_by_date)
+    if keep_state:
+        versions |= write_state(wh, src)
     if record:
         wh.record_staging(versions)
     return versions
 
 
 def full_load(spark: SparkSession, src: Sources, root: str,
-              partition_by_date: bool = False) -> tuple[Star, DataFrame]:
+              partition_by_date: bool = False, keep_state: bool = True) -> tuple[Star, DataFrame]:
     """Reload the whole star, replacing earlier contents; returns the star and row counts.
 
     Every table is rebuilt from the sources and published in one commit, so
-    running the load twice yields the same tables and counts.
+    running the load twice yields the same tables and counts.  Without
+    ``keep_state`` the star can't be refreshed incrementally.
     """
     wh = Warehouse(spark, root)
-    versions = stage_star(wh, src, record=False, partition_by_date=partition_by_date)
-    wh.commit(versions)
+    versions = stage_star(wh, src, record=False, partition_by_date=partition_by_date, keep_state=keep_state)
+    wh.commit(versions, without=STATE_TABLES)
     star = wh.star()
     counts = spark.createDataFrame([(name, int(star.counts[name])) for name in STAR_TABLES],
                                    "table_name string, n_rows bigint")
@@ -121,12 +160,12 @@ def publish_staged(wh: Warehouse, staged: dict[str, TableVersion]) -> PublishRes
     star = wh.star_of(staged)
     findings = {r["table_name"]: int(r["n_findings"]) for r in blocking_findings(star).collect()}
     clean = all(v == 0 for v in findings.values())
-    seq = wh.commit(staged) if clean else None
+    seq = wh.commit(staged, without=STATE_TABLES) if clean else None
     return PublishResult(clean, seq, staged, findings)
 
 
 def staged_publish(spark: SparkSession, src: Sources, root: str,
-                   tamper=None) -> tuple[PublishResult, DataFrame]:
+                   tamper=None, partition_by_date: bool = False) -> tuple[PublishResult, DataFrame]:
     """Stage the star, check it and swap it in only when clean.
 
     ``tamper`` (optional) maps a table name to a function applied to its
@@ -140,7 +179,7 @@ def staged_publish(spark: SparkSession, src: Sources, root: str,
             versions[name] = wh.write_table(name, change(wh.read(versions[name])))
         wh.record_staging(versions)
     else:
-        versions = stage_star(wh, src)
+        versions = stage_star(wh, src, partition_by_date=partition_by_date, keep_state=True)
     result = publish_staged(wh, versions)
     rows = spark.createDataFrame(result.as_rows(),
                                  "table_name string, staged_rows bigint, n_findings bigint, published boolean")
@@ -191,9 +230,3 @@ def recover(spark: SparkSession, root: str, roll_forward: bool = False) -> DataF
     return spark.createDataFrame(
         rows, "table_name string, live_seq bigint, path string, n_rows bigint, readable boolean, state string")
 
-
-def replace_table(wh: Warehouse, name: str, df: DataFrame) -> TableVersion:
-    """Write a new version of one table and publish it alone (other tables keep theirs)."""
-    version = wh.write_table(name, df)
-    wh.commit({name: version})
-    return version

@@ -25,7 +25,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from starforge.warehouse.store import TableVersion, Warehouse
+from starforge.warehouse.store import STATE_TABLES, TableVersion, Warehouse
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -68,6 +68,21 @@ def conform_to(df: DataFrame, schema: StructType) -> DataFrame:
         for f in schema.fields])
 
 
+def declared(table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` if their columns are those declared for ``table``, in order and type.
+
+    Loads build typed rows, so a difference is a mistake in a build or a source
+    and is refused rather than cast.  Tables without a declaration pass.
+    """
+    if table in STAR_SCHEMAS:
+        found = [(f.name, f.dataType) for f in rows.schema]
+        expected = [(f.name, f.dataType) for f in STAR_SCHEMAS[table]]
+        if found != expected:
+            wrong = sorted({str(x) for x in set(found) ^ set(expected)})
+            raise TypeError(f"{table} differs from its declaration: {', '.join(wrong) or 'order of columns'}")
+    return rows
+
+
 def create_star(wh: Warehouse, tables: dict[str, StructType] | None = None) -> dict[str, TableVersion]:
     """Create empty, typed versions of the star's tables and publish them together."""
     tables = tables or STAR_SCHEMAS
@@ -84,6 +99,11 @@ def _live_table(wh: Warehouse, table: str) -> TableVersion:
     return live[table]
 
 
+def _stale(table: str) -> tuple[str, ...]:
+    """Refresh state describes the fact as loaded, so it leaves with that fact."""
+    return STATE_TABLES if table == "fact_revenue" else ()
+
+
 def append_rows(wh: Warehouse, table: str, rows: DataFrame) -> TableVersion:
     """Insert ``rows`` into ``table``: cast to its stored types, missing columns null.
 
@@ -93,7 +113,7 @@ def append_rows(wh: Warehouse, table: str, rows: DataFrame) -> TableVersion:
     current = _live_table(wh, table)
     schema = wh.read(current).schema
     version = wh.append_table(current, conform_to(rows, schema))
-    wh.commit({table: version})
+    wh.commit({table: version}, without=_stale(table))
     return version
 
 
@@ -102,5 +122,5 @@ def full_refresh(wh: Warehouse, table: str, rows: DataFrame) -> TableVersion:
     current = _live_table(wh, table)
     schema = wh.read(current).schema
     version = wh.write_table(table, conform_to(rows, schema))
-    wh.commit({table: version})
+    wh.commit({table: version}, without=_stale(table))
     return version

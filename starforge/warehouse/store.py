@@ -27,10 +27,17 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.plans.facts import Dimensions
 from starforge.warehouse import fs
 
+#: Rows kept beside the fact for incremental refreshes (see ``incremental``).
+STATE_TABLES = ("rental_state", "payment_state")
+
+#: Writes that may make up a partitioned table before it is written afresh.
+COMPACT_AFTER = 8
+
 STAR_TABLES = ("dim_time", "dim_category", "dim_film", "dim_customer", "dim_store", "fact_revenue")
 
 @dataclass(frozen=True)
@@ -104,22 +111,55 @@ class Warehouse:
     def table_folder(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
-    def write_table(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> TableVersion:
+    def write_table(self, name: str, df: DataFrame, partition_by: str | None = None,
+                    columns: tuple[str, ...] | None = None) -> TableVersion:
         """Write ``df`` as a new version of table ``name`` and count it back.
 
-        With ``partition_by`` the rows are rebalanced on those columns first
+        With ``partition_by`` each value of that column gets a folder, which the
+        version lists with its own row count, so later versions can keep or
+        replace single folders.  Rows are rebalanced on the column first
         (adaptive execution splits a hot value over several tasks and packs
-        small ones together), so each partition folder gets a few large files
-        rather than one small file per task.
+        small ones together), so a folder gets a few large files.  ``columns``
+        names the table's columns where the partition column is none of them.
         """
+        columns = tuple(columns or df.columns)
         path = f"{self.table_folder(name)}/{_token()}"
-        if partition_by:
-            df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-        else:
-            df.write.mode("errorifexists").parquet(path)
+        if partition_by is None:
+            df.select(*columns).write.mode("errorifexists").parquet(path)
+            fs.remember_created(path)
+            return TableVersion(name, (path,), (self.spark.read.parquet(path).count(),), columns)
+        df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
         fs.remember_created(path)
-        n_rows = self.spark.read.parquet(path).count()
-        return TableVersion(name, (path,), (n_rows,), tuple(df.columns))
+        folders = {c for c in fs.list_children(self.spark, path) if c.startswith(f"{partition_by}=")}
+        if not folders:  # no rows: only a plain file keeps the schema
+            return self.write_table(name, df, columns=columns)
+        counted = self.spark.read.parquet(path).groupBy(partition_by).count().collect()
+        rows = {f"{partition_by}={r[0]}": int(r["count"]) for r in counted}
+        listed = sorted(folders)
+        for folder in listed:
+            fs.remember_created(f"{path}/{folder}")
+        return TableVersion(name, tuple(f"{path}/{f}" for f in listed), tuple(rows.get(f, 0) for f in listed), columns)
+
+    def replace_partitions(self, current: TableVersion, column: str, values: set, df: DataFrame) -> TableVersion:
+        """A version of ``current`` with the folders of ``values`` replaced by the rows of ``df``.
+
+        ``df`` holds the table's columns and the partition column.  Other
+        folders are kept as they are, until they stem from more than
+        ``COMPACT_AFTER`` writes; then the whole table is written afresh.
+        """
+        gone = {f"{column}={v}" for v in values}
+        kept = [(p, n) for p, n in zip(current.paths, current.part_rows)
+                if n and p.rsplit("/", 1)[-1] not in gone]
+        if any(not _is_partition_folder(p) for p, _ in kept):
+            raise ValueError(f"{current.name} is not stored by {column}")
+        written = self.write_table(current.name, df, column, current.columns)
+        parts = kept + [(p, n) for p, n in zip(written.paths, written.part_rows) if n or not kept]
+        version = TableVersion(current.name, tuple(p for p, _ in parts), tuple(n for _, n in parts), current.columns)
+        if len({p.rsplit("/", 1)[0] for p in version.paths}) <= COMPACT_AFTER:
+            return version
+        whole = self.write_table(current.name, self._read_folders(version), column, current.columns)
+        self.drop_unreferenced({current.name: written}, {current.name: whole})
+        return whole
 
     def append_table(self, base: TableVersion, df: DataFrame) -> TableVersion:
         """Write ``df`` as a new folder of ``base``'s table, keeping its existing folders."""
@@ -128,47 +168,36 @@ class Warehouse:
                             base.columns or added.columns)
 
     def read(self, version: TableVersion) -> DataFrame:
-        """The table's rows, columns in their written order (partition columns included).
-
-        A version may list single partition folders (``.../date_key=...``)
-        from several written folders; each written folder is read with its
-        own base path and the parts are unioned.
-        """
-        if not any(_is_partition_folder(p) for p in version.paths):
-            df = self.spark.read.parquet(*version.paths)
-        else:
-            groups: dict[str, list[str]] = {}
-            for path in version.paths:
-                root = path.rsplit("/", 1)[0] if _is_partition_folder(path) else path
-                groups.setdefault(root, []).append(path)
-            parts = []
-            for root, paths in groups.items():
-                if paths == [root]:
-                    parts.append(self.spark.read.parquet(root))
-                else:
-                    parts.append(self.spark.read.option("basePath", root).parquet(*paths))
-            df = parts[0]
-            for part in parts[1:]:
-                df = df.unionByName(part)
+        """The table's rows, columns in their written order."""
+        df = self._read_folders(version)
         if version.columns and list(df.columns) != list(version.columns):
             df = df.select(*version.columns)
         return df
 
-    def partition_folders(self, version: TableVersion, column: str) -> dict[str, str]:
-        """Partition value -> folder, for a table written partitioned by ``column``."""
-        folders = {}
-        prefix = f"{column}="
+    def read_partitions(self, version: TableVersion, column: str, values: set) -> DataFrame:
+        """The rows in the folders of ``values`` only, partition column included."""
+        wanted = {f"{column}={v}" for v in values}
+        parts = [(p, n) for p, n in zip(version.paths, version.part_rows) if p.rsplit("/", 1)[-1] in wanted]
+        if not parts:
+            return self.read(version).limit(0).withColumn(column, F.lit(None).cast("int"))
+        return self._read_folders(TableVersion(version.name, tuple(p for p, _ in parts), tuple(n for _, n in parts)))
+
+    def _read_folders(self, version: TableVersion) -> DataFrame:
+        """All stored columns; single partition folders are read with their table's folder as base."""
+        groups: dict[str, list[str]] = {}
         for path in version.paths:
-            if _is_partition_folder(path):
-                folders[path.rsplit("/", 1)[1][len(prefix):]] = path
-                continue
-            for child in fs.list_children(self.spark, path):
-                if child.startswith(prefix):
-                    folders[child[len(prefix):]] = f"{path}/{child}"
-        return folders
+            groups.setdefault(path.rsplit("/", 1)[0] if _is_partition_folder(path) else "", []).append(path)
+        parts = [self.spark.read.option("basePath", root).parquet(*paths) if root else self.spark.read.parquet(*paths)
+                 for root, paths in groups.items()]
+        df = parts[0]
+        for part in parts[1:]:
+            df = df.unionByName(part, allowMissingColumns=True)
+        return df
 
-    def read_path(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+    def partition_folders(self, version: TableVersion, column: str) -> dict[str, str]:
+        """Partition value -> folder, for a table written partitioned by ``column``."""
+        named = ((p.rsplit("/", 1)[-1], p) for p in version.paths)
+        return {name.removeprefix(f"{column}="): p for name, p in named if name.startswith(f"{column}=")}
 
     # -- manifests ---------------------------------------------------------
 
@@ -219,15 +248,17 @@ class Warehouse:
         """Record a staged (unpublished) set of table versions for inspection."""
         return self._write_manifest("staging", versions)
 
-    def commit(self, versions: dict[str, TableVersion], drop_superseded: bool = True) -> int:
+    def commit(self, versions: dict[str, TableVersion], drop_superseded: bool = True,
+               without: tuple[str, ...] = ()) -> int:
         """Publish ``versions`` atomically; tables not named keep their live version.
 
+        Tables named in ``without`` leave the star unless ``versions`` holds them.
+
         After the commit, superseded versions that this run wrote are
         dropped; versions written by earlier runs are left in place.
         """
         _, live = self.live_versions()
-        merged = dict(live)
-        merged.update(versions)
+        merged = {name: v for name, v in live.items() if name not in without} | versions
         seq = self._write_manifest("manifests", merged)
         if drop_superseded:
             self.drop_unreferenced(live, merged)

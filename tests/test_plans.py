@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge import jobs
 
@@ -82,11 +83,42 @@ def test_fact_load_shuffles_only_on_rental_id_and_the_grain(spark, sf001):
     assert "SortAggregate" not in text and "SortMergeJoin" not in text
 
 
-def test_command_line_lists_every_registered_job():
+@pytest.mark.parametrize("name", ["holiday_revenue_total", "holiday_revenue_by_date"])
+def test_holidays_reach_the_fact_scan(spark, sf001, name):
+    scans = _fact_scans(plan_text(getattr(jobs, name)(spark, sf001)))
+    assert scans and all("In(date_key" in line or "GreaterThanOrEqual(date_" in line for line in scans)
+
+
+def test_daily_activity_sort_is_spread(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = jobs.customer_daily_activity(spark, sf001).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(r["count"] for r in sizes) < 0.5 * sum(r["count"] for r in sizes)
+
+
+def test_command_line_lists_every_job():
     from starforge.__main__ import job_names
+    from starforge.sql import available
+
+    assert set(available()) - {"fact_table_export_resolved"} <= set(job_names())
+    assert "loaded_star" not in job_names()
+
+
+def test_command_line_reports_on_a_published_star(spark, sf0001, tmp_path):
+    from starforge.__main__ import main
 
-    names = job_names()
-    assert "revenue_by_category_month" in names and "loaded_star" not in names
+    wh, out = str(tmp_path / "star"), str(tmp_path / "out")
+    assert main(["publish", "--source", sf0001, "--warehouse", wh, "--partition-by-date"]) == 0
+    assert any(p.name.startswith("fact_month=") for p in (tmp_path / "star").glob("tables/fact_revenue/*/*"))
+    assert main(["report", "top_customers", "--warehouse", wh, "--year", "2005", "-n", "3", "--output", f"{out}1"]) == 0
+    assert spark.read.parquet(f"{out}1").count() == 3
+    assert main(["report", "holiday_revenue_by_date", "--warehouse", wh, "--holidays", "2005-07-01:2005-07-31",
+                 "--output", f"{out}2"]) == 0
+    assert {r["full_date"].month for r in spark.read.parquet(f"{out}2").collect()} == {7}
+    with pytest.raises(SystemExit):
+        main(["report", "revenue_by_store", "--warehouse", wh, "-n", "3"])
 
 
 def test_command_line_runs_a_job_to_parquet(spark, sf0001, tmp_path):

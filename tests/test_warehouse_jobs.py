@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from edge_fixture import edge_sources
 from starforge.plans.facts import resolve_fact
-from starforge.sources.operational import Sources
+from starforge.sources.operational import Sources, conform
 from starforge.sources.validation import validate_sources
 from starforge.streaming.daily import payment_daily_revenue, rental_daily_counts, run_daily_stream
 from starforge.warehouse import evolve, incremental
-from starforge.warehouse.load import full_load, recover, stage_star, write_dimensions, write_fact
+from starforge.warehouse.load import full_load, recover, stage_star, staged_publish, write_dimensions, write_fact
 from starforge.warehouse.store import STAR_TABLES, Warehouse
 
 
@@ -93,7 +95,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, scratch):
     new_rentals = src.rental.filter(F.col("rental_date") >= cutoff)
     new_payments = src.payment.filter(F.col("payment_date") >= paid_by)
     wh = Warehouse(spark, scratch)
-    incremental.initial_load(wh, first)
+    full_load(spark, first, scratch)
     untouched_before = wh.star().tables["fact_revenue"].count()
     refreshed = incremental.refresh_fact(wh, src, new_rentals, new_payments)
     full_star, _ = full_load(spark, src, scratch + "-full")
@@ -192,7 +194,7 @@ def test_recovery_can_finish_an_interrupted_publication(spark, scratch):
     assert not [r for r in rows if r["state"] == "unpublished"]
 
 
-def test_refresh_of_date_partitioned_fact_rewrites_only_touched_dates(spark, scratch):
+def test_refresh_rewrites_only_touched_months(spark, scratch):
     src = edge_sources(spark)
     cutoff = F.lit("2005-06-01 00:00:00").cast("timestamp_ntz")
     # Rentals from June 2005 on arrive later, with their payments.
@@ -201,15 +203,15 @@ def test_refresh_of_date_partitioned_fact_rewrites_only_touched_dates(spark, scr
     new_rentals = src.rental.filter(F.col("rental_date") >= cutoff)
     new_payments = src.payment.filter((F.col("rental_id") > 3) | F.col("rental_id").isNull())
     wh = Warehouse(spark, scratch)
-    incremental.initial_load(wh, first, partition_by_date=True)
-    before = wh.partition_folders(wh.live_versions()[1]["fact_revenue"], "date_key")
+    full_load(spark, first, scratch, partition_by_date=True)
+    before = wh.partition_folders(wh.live_versions()[1]["fact_revenue"], "fact_month")
     refreshed = incremental.refresh_fact(wh, src, new_rentals, new_payments)
-    after = wh.partition_folders(wh.live_versions()[1]["fact_revenue"], "date_key")
+    after = wh.partition_folders(wh.live_versions()[1]["fact_revenue"], "fact_month")
     full_star, _ = full_load(spark, src, scratch + "-full")
     assert _fact_rows(refreshed) == _fact_rows(full_star)
-    # Untouched dates keep their folders; the touched date is written anew.
-    assert before["20050101"] == after["20050101"] and before["20050404"] == after["20050404"]
-    assert "20050614" in after and "20050614" not in before
+    # Untouched months keep their folders; the touched month is written anew.
+    assert before["200501"] == after["200501"] and before["200504"] == after["200504"]
+    assert "200506" in after and "200506" not in before
     assert all(fs_exists(spark, path) for path in after.values())
     assert refreshed.tables["fact_revenue"].count() == refreshed.counts["fact_revenue"]
 
@@ -218,3 +220,82 @@ def fs_exists(spark, path):
     from starforge.warehouse import fs
 
     return fs.exists(spark, path)
+
+
+def _payment(spark, rows):
+    paid = [(i, r, 1, 11, Decimal(a)) for i, r, a in rows]
+    frame = spark.createDataFrame(paid, "payment_id long, rental_id long, customer_id long, staff_id long, amount decimal(5,2)")
+    return conform(frame.withColumn("payment_date", F.lit("2006-03-01 10:00:00").cast("timestamp_ntz")), "payment")
+
+
+def test_payments_can_arrive_before_their_rental(spark, scratch):
+    src = edge_sources(spark)
+    early = src.rental.filter(F.col("rental_id") < 5)
+    full_load(spark, src.replace(rental=early), scratch)
+    wh, paid = Warehouse(spark, scratch), _payment(spark, [(90, 5, "10.00")])
+    none = src.rental.limit(0)
+    incremental.refresh_fact(wh, src, none, paid)
+    refreshed = incremental.refresh_fact(wh, src, src.rental.filter(F.col("rental_id") >= 5), paid.limit(0))
+    rebuilt, _ = full_load(spark, src.replace(payment=src.payment.unionByName(paid)), scratch + "-full")
+    assert _fact_rows(refreshed) == _fact_rows(rebuilt)
+
+
+def test_refresh_follows_any_load_of_the_same_warehouse(spark, scratch):
+    src = edge_sources(spark)
+    more, last = _payment(spark, [(91, 1, "4.00")]), _payment(spark, [(92, 2, "1.00")])
+    wh = Warehouse(spark, scratch)
+    staged_publish(spark, src, scratch)
+    incremental.refresh_fact(wh, src, src.rental.limit(0), more)
+    # A later full load knows nothing of that payment, and neither may the state.
+    full_load(spark, src, scratch)
+    refreshed = incremental.refresh_fact(wh, src, src.rental.limit(0), last)
+    rebuilt, _ = full_load(spark, src.replace(payment=src.payment.unionByName(last)), scratch + "-full")
+    assert _fact_rows(refreshed) == _fact_rows(rebuilt)
+    full_load(spark, src, scratch, keep_state=False)
+    with pytest.raises(ValueError, match="no refresh state"):
+        incremental.refresh_fact(wh, src, src.rental.limit(0), last)
+
+
+def test_refresh_writes_only_touched_state_and_compacts(spark, scratch, monkeypatch):
+    from starforge.warehouse import store
+
+    src = edge_sources(spark)
+    full_load(spark, src, scratch, partition_by_date=True)
+    wh = Warehouse(spark, scratch)
+    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    seen = []
+    for i, rental in enumerate((1, 1, 3)):
+        before = wh.live_versions()[1]
+        incremental.refresh_fact(wh, src, src.rental.limit(0), _payment(spark, [(95 + i, rental, "1.00")]))
+        after = wh.live_versions()[1]
+        changed = {name: len(set(after[name].paths) - set(before[name].paths)) for name in ("payment_state", "fact_revenue")}
+        seen.append(changed)
+        assert after["rental_state"] == before["rental_state"]
+        assert all(len({p.rsplit("/", 1)[0] for p in v.paths}) <= 2 for v in after.values())
+    assert seen[0] == seen[1] == {"payment_state": 1, "fact_revenue": 1}
+    assert seen[2]["payment_state"] > 1  # a third write: the table is written afresh
+    paid = _payment(spark, [(95, 1, "1.00"), (96, 1, "1.00"), (97, 3, "1.00")])
+    rebuilt, _ = full_load(spark, src.replace(payment=src.payment.unionByName(paid)), scratch + "-full")
+    assert _fact_rows(wh.star()) == _fact_rows(rebuilt)
+
+
+def test_keys_can_be_added_one_by_one_or_together(spark):
+    from starforge.warehouse.evolve import add_key_columns
+
+    fact = spark.createDataFrame([(1, 2, 3)], "fact_id long, film_key long, total long")
+    declared_order = ["fact_id", "film_key", "customer_key", "store_key", "total"]
+    both = ["customer_key", "store_key"]
+    one = add_key_columns(fact, ["customer_key"], "film_key")
+    assert add_key_columns(fact, both, "film_key").columns == declared_order
+    assert add_key_columns(one, both, "film_key").columns == declared_order
+    assert add_key_columns(one, ["store_key"], "customer_key").columns == declared_order
+    with pytest.raises(ValueError):
+        add_key_columns(fact, both, "no_such_column")
+
+
+def test_loads_refuse_rows_of_another_type(spark):
+    from starforge.warehouse.model import declared
+
+    rows = spark.createDataFrame([("1", "Action")], "category_key string, category_name string")
+    with pytest.raises(TypeError, match="category_key"):
+        declared("dim_category", rows)
