@@ -125,8 +125,10 @@ def payment_fact_reconciliation(src: Sources, fact: DataFrame) -> DataFrame:
     """
     known = src.rental.select("rental_id").distinct().withColumn("_linked", F.lit(True))
     payments = unique_payments(src.payment).select("payment_id", "rental_id", "amount")
-    marked = payments.join(known, "rental_id", "left").withColumn(
-        "_linked", F.coalesce(F.col("_linked"), F.lit(False)))
+    # Payments without a rental would all meet in one task of the join.
+    named = payments.filter(F.col("rental_id").isNotNull()).join(known, "rental_id", "left")
+    marked = named.unionByName(payments.filter(F.col("rental_id").isNull()).withColumn("_linked", F.lit(False)))
+    marked = marked.withColumn("_linked", F.coalesce(F.col("_linked"), F.lit(False)))
     money = marked.agg(
         F.sum("amount").cast(REVENUE).alias("payments_total"),
         F.sum(F.when(F.col("_linked"), F.col("amount"))).cast(REVENUE).alias("linked_total"),

@@ -8,11 +8,9 @@ Rules, each counted over the raw rows as read:
   (expected for the rental change extract; reported, not set aside);
 * ``orphan``   -- a non-null reference that finds no row in its target.
 
-Rows breaking ``null``, ``repeat`` or ``orphan`` are written to a quarantine
-table tagged with the rule; the clean sources are everything else,
-unchanged.  Reference checks first reduce the referencing column to one count
-per value (map-side), so a value held by a third of all rows (a bulk
-customer) is one row in the anti-join.
+Each table is reduced to its distinct rows, which are tagged once with all the
+rules they break.  The tagged rows go to a quarantine table, and the counts
+come from there; the clean sources are everything else, unchanged.
 """
 
 from __future__ import annotations
@@ -29,135 +27,74 @@ VERSIONED = ("rental", "payment")
 FINDINGS_SCHEMA = "table_name string, column_name string, rule string, n_rows bigint"
 
 
-def _finding(df: DataFrame, table: str, column, rule: str, count_col: str = "n_rows") -> DataFrame:
-    col = F.lit(column).cast("string") if column is not None else F.lit(None).cast("string")
-    return df.select(F.lit(table).alias("table_name"), col.alias("column_name"), F.lit(rule).alias("rule"),
-                     F.col(count_col).cast("long").alias("n_rows"))
-
-
 def _copies(df: DataFrame) -> DataFrame:
     """Per distinct row, how many times it occurs."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def _missing_references(src: Sources, table: str, column: str, target: str, target_key: str) -> DataFrame:
-    """Distinct non-null values of ``table.column`` with no ``target`` row, and their row counts."""
-    values = (src.table(table).select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
-              .groupBy("_v").agg(F.count(F.lit(1)).alias("_n")))
-    keys = src.table(target).select(F.col(target_key).alias("_v"))
-    return values.join(keys, "_v", "left_anti")
-
+def tagged_rows(src: Sources, table: str) -> DataFrame:
+    """The distinct rows of ``table`` with ``_copies`` and ``_broken``.
 
-def validation_findings(src: Sources) -> DataFrame:
-    """Rule counts above zero: ``table_name, column_name, rule, n_rows``.
-
-    Each table is shuffled once, into its distinct rows with a copy count;
-    every rule is then an aggregate over that reduced form (the planner
-    reuses the one exchange for all of them), weighted by the copy count so
-    that counts stay over raw rows.
-    """
-    parts = []
-    for table in SOURCE_SCHEMAS:
-        copies = _copies(src.table(table))
-        required = REQUIRED_COLUMNS.get(table, [])
-        counts = copies.agg(
-            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("_repeat"),
-            *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_copies"))), F.lit(0)).alias(f"_null_{c}")
-              for c in required])
-        stacked = counts.select(F.explode(F.array(
-            F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("repeat").alias("rule"),
-                     F.col("_repeat").cast("long").alias("n_rows")),
-            *[F.struct(F.lit(c).alias("column_name"), F.lit("null").alias("rule"),
-                       F.col(f"_null_{c}").cast("long").alias("n_rows")) for c in required])).alias("s"))
-        parts.append(stacked.select(F.lit(table).alias("table_name"), "s.column_name", "s.rule", "s.n_rows"))
-        if table in VERSIONED:
-            key = PRIMARY_KEYS[table]
-            multi = (copies.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
-                     .filter(F.col("_rows") > 1).agg(F.count(F.lit(1)).alias("n_rows")))
-            parts.append(_finding(multi, table, key[0], "versions"))
-        references = [(column, target, key) for ref, column, target, key in REFERENCES if ref == table]
-        if references:
-            parts.append(_orphan_counts(src, table, copies, references))
-    return reduce(DataFrame.unionByName, parts).filter(F.col("n_rows") > 0)
-
-
-def _orphan_counts(src: Sources, table: str, copies: DataFrame, references: list[tuple[str, str, str]]) -> DataFrame:
-    """Rows of ``table`` whose non-null reference finds no target row, per reference column.
-
-    All reference columns of the table are checked in one pass: they are
-    stacked into ``(column, value)`` rows, summed per distinct pair, and
-    anti-joined once with the stacked target keys.
+    ``_broken`` lists the rules that a row breaks, as (``_rule``, ``_column``, ``_n``)
+    with the number of raw rows concerned: the extra copies of a repeated row,
+    all copies otherwise.
     """
-    stacked = copies.select("_copies", F.explode(F.array(*[
-        F.struct(F.lit(column).alias("_c"), F.col(column).cast("long").alias("_v"))
-        for column, _, _ in references])).alias("s")).select("s._c", "s._v", "_copies")
-    values = (stacked.filter(F.col("_v").isNotNull())
-              .groupBy("_c", "_v").agg(F.sum("_copies").alias("_n")))
-    keys = reduce(DataFrame.unionByName, [
-        src.table(target).select(F.lit(column).alias("_c"), F.col(key).cast("long").alias("_v"))
-        for column, target, key in references])
-    missing = values.join(keys, ["_c", "_v"], "left_anti").groupBy("_c").agg(F.sum("_n").alias("_n"))
-    checked = src.table(table).sparkSession.createDataFrame([(c,) for c, _, _ in references], "_c string")
-    return (checked.join(missing, "_c", "left")
-            .select(F.lit(table).alias("table_name"), F.col("_c").alias("column_name"),
-                    F.lit("orphan").alias("rule"), F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n_rows")))
+    rows, copies = _copies(src.table(table)), F.col("_copies")
+    rules = [(copies > 1, "repeat", None, copies - 1)]
+    rules += [(F.col(c).isNull(), "null", c, copies) for c in REQUIRED_COLUMNS.get(table, [])]
+    references = [(column, target, key) for ref, column, target, key in REFERENCES if ref == table]
+    for i, (column, target, key) in enumerate(references):
+        found = f"_target{i}"
+        keys = src.table(target).select(F.col(key).alias(found)).distinct()
+        rows = rows.join(keys, F.col(column) == F.col(found), "left")
+        rules.append((F.col(column).isNotNull() & F.col(found).isNull(), "orphan", column, copies))
+    tags = [F.when(broken, F.struct(F.lit(rule).alias("_rule"), F.lit(column).cast("string").alias("_column"),
+                                    n.alias("_n"))) for broken, rule, column, n in rules]
+    return rows.select(*src.table(table).columns, "_copies",
+                       F.filter(F.array(*tags), lambda tag: tag.isNotNull()).alias("_broken"))
 
 
 def quarantine_rows(src: Sources, table: str) -> DataFrame:
-    """Rows of ``table`` breaking a rule, one row per (row, rule, column), tagged.
+    """Rows of ``table`` breaking a rule, one row per (raw row, rule, column), tagged.
 
     Repeats contribute their extra copies only; the first copy stays clean
     unless it breaks another rule.
     """
-    df = src.table(table)
-    parts = []
-    for column in REQUIRED_COLUMNS.get(table, []):
-        parts.append(df.filter(F.col(column).isNull())
-                     .withColumn("_rule", F.lit("null")).withColumn("_column", F.lit(column)))
-    copies = _copies(df).filter(F.col("_copies") > 1)
-    extra = copies.select(*df.columns, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy"))
-    parts.append(extra.drop("_copy").withColumn("_rule", F.lit("repeat"))
-                 .withColumn("_column", F.lit(None).cast("string")))
-    for ref_table, column, target, target_key in REFERENCES:
-        if ref_table != table:
-            continue
-        missing = _missing_references(src, table, column, target, target_key).select("_v")
-        parts.append(df.join(missing, df[column] == missing["_v"], "left_semi")
-                     .withColumn("_rule", F.lit("orphan")).withColumn("_column", F.lit(column)))
-    return reduce(DataFrame.unionByName, parts)
+    columns = src.table(table).columns
+    each = tagged_rows(src, table).select(*columns, F.explode("_broken").alias("_tag"))
+    return each.select(*columns, "_tag._rule", "_tag._column",
+                       F.explode(F.sequence(F.lit(1), F.col("_tag._n"))).alias("_copy")).drop("_copy")
 
 
 def clean_table(src: Sources, table: str) -> DataFrame:
     """``table`` without the rows set aside: one copy per row, required values present,
     every non-null reference resolving."""
-    df = src.table(table).dropDuplicates()
-    for column in REQUIRED_COLUMNS.get(table, []):
-        df = df.filter(F.col(column).isNotNull())
-    for ref_table, column, target, target_key in REFERENCES:
-        if ref_table != table:
-            continue
-        missing = _missing_references(src, table, column, target, target_key).select("_v")
-        df = df.join(missing, df[column] == missing["_v"], "left_anti")
-    return df
-
-
-def validate_sources(src: Sources, quarantine_folder: str | None = None) -> tuple[DataFrame, Sources]:
-    """Count rule breaks, write broken rows to a quarantine folder, return clean sources.
-
-    The quarantine holds one Parquet table per source with set-aside rows
-    (``{folder}/{table}``), with the source's columns plus ``_rule`` and
-    ``_column``.
+    return (tagged_rows(src, table).filter(~F.exists("_broken", lambda tag: tag["_rule"] != "repeat"))
+            .select(*src.table(table).columns))
+
+
+def _versions(src: Sources, table: str) -> DataFrame:
+    """How many keys of ``table`` more than one distinct row holds."""
+    keys = PRIMARY_KEYS[table]
+    several = src.table(table).distinct().groupBy(*keys).count().filter(F.col("count") > 1)
+    return several.agg(F.count("*").alias("n_rows")).select(
+        F.lit(table).alias("table_name"), F.lit(keys[0]).alias("column_name"), F.lit("versions").alias("rule"), "n_rows")
+
+
+def validate_sources(src: Sources, quarantine_folder: str) -> tuple[DataFrame, Sources]:
+    """Write broken rows to a quarantine folder; return the counts above zero and clean sources.
+
+    The quarantine holds one Parquet table per source (``{folder}/{table}``),
+    with the source's columns plus ``_rule`` and ``_column``.
     """
-    # The rule counts are a few dozen rows at most (one per table, column and
-    # rule); they are computed once, and only tables with a finding that sets
-    # rows aside get a quarantine table.
-    counted = validation_findings(src).collect()
-    findings = src.rental.sparkSession.createDataFrame(counted, FINDINGS_SCHEMA)
-    if quarantine_folder:
-        flagged = {r["table_name"] for r in counted if r["rule"] != "versions"}
-        for table in SOURCE_SCHEMAS:
-            if table in flagged:
-                quarantine_rows(src, table).write.mode("errorifexists").parquet(
-                    f"{quarantine_folder.rstrip('/')}/{table}")
+    folder, spark = quarantine_folder.rstrip("/"), src.rental.sparkSession
+    counts = [_versions(src, table) for table in VERSIONED]
+    for table in SOURCE_SCHEMAS:
+        quarantine_rows(src, table).write.mode("errorifexists").parquet(f"{folder}/{table}")
+        counts.append(spark.read.parquet(f"{folder}/{table}").groupBy("_column", "_rule").count().select(
+            F.lit(table).alias("table_name"), F.col("_column").alias("column_name"), F.col("_rule").alias("rule"),
+            F.col("count").alias("n_rows")))
+    # A few dozen rows at most: one per table, column and rule.
+    counted = reduce(DataFrame.unionByName, counts).filter("n_rows > 0").collect()
     clean = Sources(**{table: clean_table(src, table) for table in SOURCE_SCHEMAS})
-    return findings, clean
+    return spark.createDataFrame(counted, FINDINGS_SCHEMA), clean

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.session import RECOMMENDED_CONF
 from starforge.sources.schemas import PAYMENT, RENTAL
 from starforge.warehouse.store import Warehouse
 
@@ -50,6 +51,8 @@ def payment_daily_revenue(payments: DataFrame, staff: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("payments")))
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 _KINDS = {
     "rental": (RENTAL, rental_daily_counts, "rental_daily_counts"),
     "payment": (PAYMENT, payment_daily_revenue, "payment_daily_revenue"),
@@ -78,6 +81,8 @@ def run_daily_stream(spark: SparkSession, kind: str, stream_path: str, staff: Da
     """
     _, build, table = _KINDS[kind]
     wh = Warehouse(spark, warehouse_root)
+    # One key per rental or payment ever seen is kept: on disk, not on the executors' heaps.
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
     result = build(read_stream(spark, stream_path, kind), staff)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
