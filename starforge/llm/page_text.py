@@ -30,7 +30,10 @@ FURNITURE_CLASSES = {
     "comment", "comments", "consent", "cookie", "cookies", "discussion", "disqus", "footer", "gdpr", "header",
     "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo",
     "promotion", "related", "replies", "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
-    "subscribe", "toolbar", "widget"}
+    "subscribe", "toolbar", "widget", "complementary", "contentinfo"}
+
+#: Words that also give furniture away inside longer names, such as ``commentlist``.
+FURNITURE_STARTS = ("advert", "comment", "cookie", "newsletter", "sidebar")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt",
           "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p",
@@ -67,8 +70,10 @@ def _is_furniture(tag: str, attributes: str) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main", "article"):
         return False
-    names = " ".join("".join(x) for x in _NAMES.findall(attributes)).lower().split()
-    return any(not FURNITURE_CLASSES.isdisjoint({n, re.split("[-_]", n)[0], re.split("[-_]", n)[-1]}) for n in names)
+    names = re.sub(r"\d+", "", " ".join("".join(x) for x in _NAMES.findall(attributes))).lower().split()
+    parts = [re.split("[-_]+", name.strip("-_")) for name in names]
+    ends = {*names, *(p[0] for p in parts), *(p[-1] for p in parts)}
+    return not FURNITURE_CLASSES.isdisjoint(ends) or any(name.startswith(FURNITURE_STARTS) for name in names)
 
 
 def _step(tag: str, attributes: str) -> str:

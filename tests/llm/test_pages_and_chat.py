@@ -75,3 +75,10 @@ def test_perspectives(spark):
     assert found[3, "unknown", last]["text"] == "<|im_start|>assistant\n<| im_end |> x<|im_end|>\n"
     assert found[4, "Ana", 0]["text"].index("turn a") < found[4, "Ana", 0]["text"].index("turn b")
     assert chat.perspectives(turns.limit(0)).count() == 0
+
+
+def test_furniture_by_name():
+    for attributes in (' class="ad-12"', ' id=commentlist', ' role="complementary"', ' class="x main-nav"', " class='cookies'"):
+        assert page_text._is_furniture("div", attributes), attributes
+    for attributes in ("", ' class="post-body"', ' class="headline"', ' id="adults"', ' class="content-with-menu-icons"'):
+        assert not page_text._is_furniture("div", attributes), attributes
