@@ -12,7 +12,7 @@ from starforge.operators.integrity import check_domains, check_foreign_key, chec
 from starforge.operators.keys import append_surrogate_keys, assign_surrogate_keys
 from starforge.plans import audit
 from starforge.warehouse.load import full_load, staged_publish
-from starforge.warehouse.store import Warehouse
+from starforge.warehouse.store import STATE_TABLES, Warehouse
 
 
 def test_dense_keys_follow_natural_order_and_ignore_partitioning(spark):
@@ -90,7 +90,7 @@ def test_clean_star_publishes_and_reports_no_findings(spark, edge_src, scratch):
     assert all(r["published"] and r["n_findings"] == 0 for r in rows.collect())
     seq, live = _live(spark, scratch)
     # The copy bridge is published with the star as the fact load's lookup table.
-    assert seq == 1 and set(live) == {r["table_name"] for r in rows.collect()} | {"copy_bridge"}
+    assert seq == 1 and set(live) == {r["table_name"] for r in rows.collect()} | {"copy_bridge", *STATE_TABLES}
     star = Warehouse(spark, scratch).star()
     findings = audit.integrity_audit(star).filter(F.col("n_rows") > 0).collect()
     # Shared titles are reported but never block publication.
