@@ -23,19 +23,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans import approx as A
-from starforge.plans import audit
+from starforge.plans import audit, forecast
 from starforge.plans import dimensions as D
 from starforge.plans import reports as R
 from starforge.plans import source_queries as Q
 from starforge.plans.facts import Dimensions, resolve_fact
 from starforge.session import scratch_folder
-from starforge.sources.operational import read_sources
+from starforge.sources.operational import read_sources, unify_names
 from starforge.sources.schemas import SOURCE_SCHEMAS
 from starforge.sources.validation import validate_sources
 from starforge.streaming.daily import run_daily_stream
 from starforge.warehouse import evolve, fs, incremental
 from starforge.warehouse.load import full_load, recover, stage_star, staged_publish, write_dimensions, write_fact
 from starforge.warehouse.model import append_rows, create_star, full_refresh
+from starforge.warehouse.recurring import load_quarters
 from starforge.warehouse.store import STAR_TABLES, Star, TableVersion, Warehouse
 
 #: Holiday ranges used by the holiday reports: one June week in each year
@@ -49,6 +50,7 @@ PARTITION_FACT_CONF = "starforge.fact.partitionByDate"
 QUARTER_YEAR = 2005
 ACTIVITY_CUSTOMER_NAME = "Schools Circuit Account"
 MANAGER_STAFF_ID = 1
+FORECAST_DATES = ("2006-10-01", "2006-12-31")
 
 #: Reports of a year's summary, besides one customer's days.
 YEAR_REPORTS = ("revenue_by_category_month", "film_rentals_by_year", "revenue_by_quarter", "revenue_by_day_type",
@@ -224,6 +226,13 @@ def fact_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return _resolved_fact(spark, source_dir, "store")
 
 
+def fact_by_store_folded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The final revenue fact with categories and films looked up ignoring case and accents."""
+    star, _ = full_load(spark, unify_names(read_sources(spark, source_dir)), scratch_folder(spark, "folded-star"),
+                        keep_state=False)
+    return resolve_fact(star.tables["fact_revenue"], star.dims())
+
+
 def fact_by_staff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue fact with the staff member as a sixth key."""
     return _resolved_fact(spark, source_dir, "staff")
@@ -544,6 +553,11 @@ def fact_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return resolve_fact(star.tables["fact_revenue"], star.dims())
 
 
+def recurring_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load rentals and payments quarter by quarter as they arrived; what the star holds after each load."""
+    return load_quarters(_own_warehouse(spark, "recurring"), read_sources(spark, source_dir))
+
+
 def star_create_append_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the star's tables empty, append to them twice, then empty and reload them.
 
@@ -658,3 +672,13 @@ def payment_timing_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_churn_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers lost per month and store: no rental in the 90 days after their last one."""
     return R.customer_churn_by_month(loaded_star(spark, source_dir))
+
+
+def film_titles_rented_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten titles that most customers of each film title also rented."""
+    return R.film_titles_rented_together(loaded_star(spark, source_dir))
+
+
+def store_rental_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each store's expected and true rentals per day of the last quarter of 2006."""
+    return forecast.store_rental_forecast(loaded_star(spark, source_dir), *FORECAST_DATES)

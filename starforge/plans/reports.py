@@ -390,3 +390,29 @@ def in_year(star, year: int):
     """The star with only the fact rows of one year; dimensions stay whole."""
     dated = F.col("date_key").between(year * 10000 + 101, year * 10000 + 1231)
     return replace(star, tables={**star.tables, "fact_revenue": star.tables["fact_revenue"].filter(dated)})
+
+
+#: Parts over which each customer's titles are spread while they are paired.
+PAIR_PARTS = 16
+
+
+def film_titles_rented_together(star, n: int = 10) -> DataFrame:
+    """For each film title, the ``n`` other titles that most of its customers also rented.
+
+    Each customer counts once per title.  A customer who rented a great many
+    titles makes a great many pairs, so these are formed in several tasks and
+    counted there before they are shuffled.
+    """
+    titles = _dim(star, "dim_film", "film_key", "film_title")
+    rented = (_fact(star, "film_key", "customer_key").distinct().join(titles, "film_key")
+              .select("film_title", "customer_key").distinct())
+    customers = rented.groupBy("film_title").agg(F.count("*").alias("title_customers"))
+    one = rented.withColumn("part", F.pmod(F.xxhash64("film_title"), F.lit(PAIR_PARTS)).cast("int"))
+    other = rented.select("customer_key", F.col("film_title").alias("other_title"),
+                          F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1))).alias("part"))
+    shared = (one.join(other, ["customer_key", "part"]).filter(F.col("film_title") != F.col("other_title"))
+              .groupBy("film_title", "other_title").agg(F.count("*").alias("shared_customers")))
+    best = Window.partitionBy("film_title").orderBy(F.col("shared_customers").desc(), "other_title")
+    return (shared.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= n)
+            .join(customers, "film_title")
+            .select("film_title", "other_title", "place", "shared_customers", "title_customers"))

@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starforge.functions.text import fold_case_accents
 from starforge.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -130,3 +131,16 @@ def payments_per_rental(payment: DataFrame) -> DataFrame:
         F.sum("amount").alias("amount"),
     )
 
+
+
+def unify_names(src: Sources) -> Sources:
+    """``src`` with category names and film titles that differ only in case or accents made equal.
+
+    All of them take the spelling that comes first in code-point order, so a
+    star built from the result looks names up ignoring case and accents.
+    """
+    def unified(df: DataFrame, name: str) -> DataFrame:
+        alike = Window.partitionBy(fold_case_accents(name))
+        return df.withColumn(name, F.min(name).over(alike))
+
+    return src.replace(category=unified(src.category, "name"), film=unified(src.film, "title"))

@@ -144,6 +144,7 @@ def _replace_months(wh: Warehouse, current: TableVersion, months: set[int], src:
     rebuilt = (aggregate_fact(fact_combinations(src, dims, "store"), keys).sortWithinPartitions(*keys)
                .select((F.monotonically_increasing_id() + F.lit(start)).alias("fact_id"), *keys, *MEASURES))
     month = month_of(F.col("date_key"))
-    if wh.partition_folders(current, FACT_MONTH):
+    # An empty fact has no folders yet.
+    if not current.n_rows or wh.partition_folders(current, FACT_MONTH):
         return wh.replace_partitions(current, FACT_MONTH, months, rebuilt.withColumn(FACT_MONTH, month))
     return wh.write_table(current.name, stored.filter(~month.isin(sorted(months))).unionByName(rebuilt))
