@@ -19,6 +19,8 @@ anything twice: rental versions merge by ``last_update`` and payments by
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,37 +91,43 @@ def _merge_state(wh: Warehouse, current: TableVersion, new: DataFrame, merge) ->
     return wh.replace_partitions(current, STATE_BUCKET, buckets, merged)
 
 
-def _months(rentals: DataFrame, affected: DataFrame) -> set[int]:
-    dates = rentals.select("rental_id", "rental_date").join(affected, "rental_id", "left_semi")
+def _months(rentals: list[DataFrame], affected: DataFrame) -> set[int]:
+    before, after = (r.select("rental_id", "rental_date") for r in rentals)
+    dates = before.union(after).join(affected, "rental_id", "left_semi")
     month = month_of(date_key(F.to_date("rental_date")))
     return {r[0] for r in dates.select(month).distinct().collect() if r[0] is not None}
 
 
-def refresh_fact(wh: Warehouse, src: Sources, new_rentals: DataFrame, new_payments: DataFrame) -> Star:
+def refresh_fact(wh: Warehouse, src: Sources, new_rentals: DataFrame, new_payments: DataFrame,
+                 reference_changed: bool = True) -> Star:
     """Merge new rental and payment rows into the stored star.
 
     ``src`` supplies the other (reference) tables as they are now.  Payments
     whose rental has not arrived wait in the state and count once it does.
     Fact rows are recomputed for the months of the rentals that the new rows
     name; dimension members they need are appended.  The star must have been
-    loaded with its state (``keep_state``).
+    loaded with its state (``keep_state``).  ``reference_changed=False`` spares
+    the search for new members other than dates, where all are known to be stored.
     """
     seq, live = wh.live_versions()
     if not all(name in live for name in STATE_TABLES):
         raise ValueError(f"{wh.root} holds no refresh state for its fact; load the star with keep_state")
-    versions = {
-        "rental_state": _merge_state(wh, live["rental_state"], new_rentals, latest_rentals),
-        "payment_state": _merge_state(wh, live["payment_state"], new_payments, unique_payments),
-    }
+    with ThreadPoolExecutor(max_workers=len(STATE_TABLES)) as pool:
+        merged = pool.map(lambda name, new, merge: _merge_state(wh, live[name], new, merge),
+                          STATE_TABLES, (new_rentals, new_payments), (latest_rentals, unique_payments))
+        versions = dict(zip(STATE_TABLES, merged))
     if all(versions[name] == live[name] for name in STATE_TABLES):
         return wh.star()
     affected = new_rentals.select("rental_id").union(new_payments.select("rental_id")).distinct()
     rentals, payments = (wh.read(versions[name]) for name in STATE_TABLES)
     # A rental can have moved from one month to another.
-    months = _months(wh.read(live["rental_state"]), affected) | _months(rentals, affected)
+    months = _months([wh.read(live["rental_state"]), rentals], affected)
     if months:
-        versions |= _new_members(wh, src, live, new_rentals)
-        dims = wh.star_of({**live, **versions}).dims()
+        versions["dim_time"], _ = append_calendar_dates(wh, new_rentals, "rental_date")
+        if reference_changed:
+            versions |= new_members(wh, src, live)
+        dims = wh.star_of({name: v for name, v in {**live, **versions}.items()
+                           if name.startswith("dim_") or name == "copy_bridge"}).dims()
         in_months = month_of(date_key(F.to_date("rental_date"))).isin(sorted(months))
         changed = src.replace(rental=rentals.filter(in_months), payment=payments)
         versions["fact_revenue"] = _replace_months(wh, live["fact_revenue"], months, changed, dims)
@@ -127,12 +135,14 @@ def refresh_fact(wh: Warehouse, src: Sources, new_rentals: DataFrame, new_paymen
     return wh.star()
 
 
-def _new_members(wh: Warehouse, src: Sources, live: dict[str, TableVersion],
-                 new_rentals: DataFrame) -> dict[str, TableVersion]:
-    """Dimensions with the members that new rows can name, and the copy bridge over them."""
-    versions = {name: append_dimension_members(wh, name, rows(src), natural_key, D.KEY_COLUMNS[name])[0]
-                for name, (natural_key, rows) in APPENDABLE.items()}
-    versions["dim_time"], _ = append_calendar_dates(wh, new_rentals, "rental_date")
+def new_members(wh: Warehouse, src: Sources, live: dict[str, TableVersion]) -> dict[str, TableVersion]:
+    """Dimensions with the members that the reference tables have now, and the copy bridge over them."""
+    def appended(name: str) -> TableVersion:
+        natural_key, rows = APPENDABLE[name]
+        return append_dimension_members(wh, name, rows(src), natural_key, D.KEY_COLUMNS[name])[0]
+
+    with ThreadPoolExecutor(max_workers=len(APPENDABLE)) as pool:
+        versions = dict(zip(APPENDABLE, pool.map(appended, APPENDABLE)))
     versions["copy_bridge"] = write_bridge(wh, src, {**live, **versions})
     return versions
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.sources.operational import Sources
-from starforge.warehouse.incremental import refresh_fact
+from starforge.warehouse.incremental import new_members, refresh_fact
 from starforge.warehouse.load import full_load
 from starforge.warehouse.store import Warehouse
 
@@ -64,14 +64,15 @@ def load_quarters(wh: Warehouse, src: Sources) -> DataFrame:
     The tables besides rentals and payments are taken as they are now.
     """
     # One row per quarter of history.
-    noted = {r["quarter_start"]: (r["new_rental_rows"], r["new_payment_rows"]) for r in load_log(wh).collect()}
-    for quarter in arrivals(src).orderBy("quarter_start").collect():
-        start, *n_rows = quarter
-        if noted.get(start) == tuple(n_rows):
-            continue
+    noted = {r["quarter_start"]: tuple(r)[:3] for r in load_log(wh).collect()}
+    due = [tuple(r) for r in arrivals(src).orderBy("quarter_start").collect() if noted.get(r[0]) != tuple(r)]
+    _, live = wh.live_versions()
+    if due and live:
+        wh.commit(new_members(wh, src, live))
+    for start, *n_rows in due:
         rentals, payments = _arrived_in(src, start)
-        if "fact_revenue" in wh.live_versions()[1]:
-            star = refresh_fact(wh, src, rentals, payments)
+        if wh.live_versions()[1]:
+            star = refresh_fact(wh, src, rentals, payments, reference_changed=False)
         else:
             star, _ = full_load(wh.spark, src.replace(rental=rentals, payment=payments), wh.root,
                                 partition_by_date=True)

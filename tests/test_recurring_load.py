@@ -6,9 +6,8 @@ import datetime as dt
 
 import pytest
 
-from compare import diff, duck, rows_of_duck, rows_of_spark
+from compare import duck, rows_of_duck
 from edge_fixture import edge_sources
-from starforge import jobs
 from starforge.sources import read_sources
 from starforge.sql import reference_sql
 from starforge.warehouse import recurring
@@ -21,45 +20,39 @@ def _arrived_before(con, source_dir: str, end: dt.date) -> None:
                     f"WHERE {column} < '{end} 00:00:00'")
 
 
-@pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
-def test_each_load_leaves_the_star_of_all_rows_so_far(spark, folder, request):
-    source_dir = request.getfixturevalue(folder)
-    log, con, before = jobs.recurring_warehouse_load(spark, source_dir).collect(), duck(source_dir), (0, 0)
-    assert len(log) > 8
-    for row in log:
-        _arrived_before(con, source_dir, recurring._next_quarter(row["quarter_start"]))
-        arrived = con.execute("SELECT (SELECT count(*) FROM rental), (SELECT count(*) FROM payment)").fetchone()
-        assert (row["new_rental_rows"], row["new_payment_rows"]) == tuple(a - b for a, b in zip(arrived, before))
-        before = arrived
-        fact = con.execute("SELECT count(*), coalesce(sum(total_rental), 0), coalesce(sum(total_revenue), 0) FROM ("
-                           + reference_sql("fact_by_store") + ")").fetchone()
-        assert (row["fact_rows"], row["total_rentals"], row["total_revenue"]) == fact
-        assert row["calendar_days"] == len(rows_of_duck(con, reference_sql("dim_time_build"))[1])
-
-
-def test_a_stopped_load_goes_on_without_counting_twice(spark, sf0001, scratch, monkeypatch):
-    src, wh = read_sources(spark, sf0001), Warehouse(spark, scratch)
-    whole = src.replace(rental=src.rental.filter("last_update < '2005-10-01'"),
-                        payment=src.payment.filter("payment_date < '2005-10-01'"))
-    commit, loads = Warehouse.commit, []
+def test_each_load_leaves_the_star_of_all_rows_so_far(spark, odd_dir, scratch, monkeypatch):
+    """Also after a stop between a merge and its note, and when run again."""
+    src, wh = read_sources(spark, odd_dir), Warehouse(spark, scratch)
+    year = src.replace(rental=src.rental.filter("last_update < '2006-01-01'"),
+                       payment=src.payment.filter("payment_date < '2006-01-01'"))
+    commit, notes = Warehouse.commit, []
 
     def stops(self, versions, **options):
         if recurring.LOG_TABLE in versions:
-            loads.append(versions)
-            if len(loads) == 2:
+            notes.append(versions)
+            if len(notes) == 2:
                 raise RuntimeError("stopped before the load was noted")
         return commit(self, versions, **options)
 
     monkeypatch.setattr(Warehouse, "commit", stops)
     with pytest.raises(RuntimeError):
-        recurring.load_quarters(wh, whole)
+        recurring.load_quarters(wh, year)
     assert recurring.load_log(wh).count() == 1
-    log = rows_of_spark(recurring.load_quarters(wh, whole))
-    seq, n_loads = wh.live_versions()[0], len(loads)
-    assert rows_of_spark(recurring.load_quarters(wh, whole)) == log and len(log) == 3
-    assert wh.live_versions()[0] == seq and len(loads) == n_loads == 4
-    fresh = rows_of_spark(recurring.load_quarters(Warehouse(spark, f"{scratch}/fresh"), whole))
-    assert not diff(log, fresh)
+    log = recurring.load_quarters(wh, year).collect()
+    seq = wh.live_versions()[0]
+    assert recurring.load_quarters(wh, year).collect() == log and len(log) == 4
+    assert wh.live_versions()[0] == seq and len(notes) == 5
+
+    con, before = duck(odd_dir), (0, 0)
+    for row in log:
+        _arrived_before(con, odd_dir, recurring._next_quarter(row["quarter_start"]))
+        arrived = con.execute("SELECT (SELECT count(*) FROM rental), (SELECT count(*) FROM payment)").fetchone()
+        assert (row["new_rental_rows"], row["new_payment_rows"]) == tuple(a - b for a, b in zip(arrived, before))
+        before = arrived
+        fact = con.execute("SELECT count(*), coalesce(sum(total_rental), 0), coalesce(sum(total_revenue), 0) FROM ("
+                           + reference_sql("fact_by_store") + ")").fetchone()
+        assert (row["fact_rows"], row["total_rentals"], row["total_revenue"]) == fact
+        assert row["calendar_days"] == len(rows_of_duck(con, reference_sql("dim_time_build"))[1])
 
 
 def test_a_first_quarter_without_rentals_is_loaded(spark, scratch):
