@@ -36,9 +36,20 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
-#: Well-known key formats and private key headers.
+_KEY_NAME = r"(?:RSA |EC |DSA |OPENSSH )?PRIVATE KEY-----"
+_KEY_BREAK = r"(?:[ \t\r\n]|\\[nr])"
+
+#: A private key from its header to its end mark.  Where the end mark is cut off, the key goes on
+#: as long as its lines do: encryption headers, runs of base64, and a last short run that ends in
+#: padding or with the text.  The repeats are possessive, so that long keys need no deep stack.
+PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_NAME}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_NAME}"
+    rf"|(?:{_KEY_BREAK}*+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/]{{20,}}+=*+))++"
+    rf"(?:{_KEY_BREAK}++[A-Za-z0-9+/]++(?:=++|(?![^ \t\r\n])(?![ \t\r\n]++[^ \t\r\n])))?+)?+")
+
+#: Well-known key formats and private keys.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN (?:RSA |EC |DSA |OPENSSH )?PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[opsu]_[A-Za-z0-9]{36}"),
     Rule("slack", r"xox[abps]-[A-Za-z0-9-]{10,}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
@@ -165,7 +176,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
 def remove_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``REMOVED``; other columns stay as they are."""
     marked = _with_candidates(docs, rules)
-    for rule in rules:
+    # Private keys go first: "secret: -----BEGIN ..." is also an assignment, which would take the header and leave the key.
+    for rule in sorted(rules, key=lambda r: r.pattern != PRIVATE_KEY):
         marked = marked.withColumn("text", F.when(_verify(rule), _redacted(F.col("text"), rule))
                                    .otherwise(F.col("text")))
     return marked.drop(_KINDS)
