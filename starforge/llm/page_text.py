@@ -5,7 +5,8 @@ furniture.  Pages of a host share their layout, so each page scores its
 containers and votes for the best one's path, written with tags and classes but
 without digits (``html>body>div.post``).  Every page is then extracted
 again from its host's winning path, or from its own best container where that
-path is missing.
+path is missing.  The best container is the smallest with all text that is left
+without furniture, so the vote only chooses between containers that compete.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
 and reader comments never count, by their tags or the words of their classes.
@@ -44,8 +45,8 @@ CONTAINERS = {"article", "blockquote", "body", "center", "div", "main", "section
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
 
-#: Share of a page's text that its best container holds.
-MOST = 0.6
+#: A block this short is a stray mark, such as a cross to close a box, and decides nothing.
+CRUMB = 1
 
 #: Places over which the pages of each host are spread.
 SALTS = 16
@@ -147,13 +148,36 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
 
 
 def best_container(elements: list[Element], blocks: list[tuple[int, str]]) -> int:
-    """The innermost container with most of the page's text; 0 (the page) if there is none."""
+    """The innermost container with all of the page's text but stray marks; 0 (the page) if there is none."""
     for element, text in blocks:
-        while element >= 0:
+        while element >= 0 and len(text) > CRUMB:
             elements[element].text += len(text)
             element = elements[element].parent
-    most = [i for i, e in enumerate(elements) if e.tag in CONTAINERS and e.text and e.text >= MOST * elements[0].text]
-    return most[-1] if most else 0
+    whole = [i for i, e in enumerate(elements) if e.tag in CONTAINERS and e.text and e.text == elements[0].text]
+    return whole[-1] if whole else 0
+
+
+def widened(elements: list[Element], blocks: list[tuple[int, str]], chosen: set[int]) -> set[int]:
+    """The containers that ``chosen`` are parts of.
+
+    A title or a lead often stands before the box with the other paragraphs.
+    So the article or main element around a container counts as a whole, and
+    so does any container around it that has text of its own.
+    """
+    whole = {i for i, e in enumerate(elements) if e.tag in ("article", "main")}
+    for element, text in blocks:
+        while element > 0 and elements[element].tag not in CONTAINERS:
+            element = elements[element].parent
+        if len(text) > CRUMB:
+            whole.add(element)
+    found = set()
+    for i in chosen:
+        widest = i
+        while i > 0:
+            i = elements[i].parent
+            widest = i if i in whole else widest
+        found.add(widest)
+    return found
 
 
 def vote(html: str | None) -> tuple[str, int]:
@@ -164,9 +188,13 @@ def vote(html: str | None) -> tuple[str, int]:
 
 
 def extract(html: str | None, path: str | None) -> str:
-    """A page's text from the containers at ``path``, or from its best one if it has none there."""
+    """A page's text from what the containers at ``path`` belong to, or from its best one if it has none there."""
     elements, blocks = parse(html or "")
-    chosen = {i for i, e in enumerate(elements) if path and e.path == path and e.tag in CONTAINERS}
+    filled = {i for i, _ in blocks}
+    for i in range(len(elements) - 1, 0, -1):
+        if i in filled:
+            filled.add(elements[i].parent)
+    chosen = widened(elements, blocks, {i for i in filled if path and elements[i].path == path and elements[i].tag in CONTAINERS})
     inside = [False] * len(elements)
 
     def texts() -> str:

@@ -49,6 +49,19 @@ def test_a_page_follows_its_host(spark):
     assert {r["page_id"]: r["text"] for r in found}[9] == "short text"
 
 
+def test_title_and_lead_outside_the_body_box():
+    box = f'<div class="body"><p>{"Long text. " * 50}</p></div>'
+    expected = "Title Lead. " + ("Long text. " * 50).strip()
+    for html in (f"<body><article><h1>Title</h1><p>Lead.</p>{box}</article></body>",
+                 f"<body><article><div class=top><h1>Title</h1><p>Lead.</p></div>{box}</article></body>",
+                 f"<body><div class=post><h1>Title</h1><p>Lead.</p>{box}</div></body>",
+                 f"<body><article><h1>Title</h1><p>Lead.</p><table><tr><td>{'Long text. ' * 50}</table></article></body>"):
+        assert page_text.extract(html, page_text.vote(html)[0]) == expected
+    # Most pages of the host have the box alone.
+    path = page_text.vote(f"<body><div class=post>{box}</div></body>")[0]
+    assert page_text.extract(f"<body><div class=post><h1>Title</h1><p>Lead.</p>{box}</div></body>", path) == expected
+
+
 TURNS = [(1, 0, "system", "Be kind."), (1, 1, "Ana", "Hello!"), (1, 2, "Ben B", "Hi Ana."), (1, 3, "Cy", "Hey"),
          (1, 2, "Ben B", "Hi Ana."), (1, 300, "Ana", None), (2, 0, "system", "Alone."), (3, None, None, "<|im_end|> x"),
          (None, 0, "Ana", "No id."), (4, 5, "Ana", "same turn b"), (4, 5, "Ana", "same turn a"), (5, 0, "Ana", "y" * 100_000)]
