@@ -31,10 +31,24 @@ FURNITURE_CLASSES = {
     "comment", "comments", "consent", "cookie", "cookies", "discussion", "disqus", "footer", "gdpr", "header",
     "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo",
     "promotion", "related", "replies", "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
-    "subscribe", "toolbar", "widget", "complementary", "contentinfo"}
+    "subscribe", "toolbar", "complementary", "contentinfo"}
 
-#: Words that also give furniture away inside longer names, such as ``commentlist``.
-FURNITURE_STARTS = ("advert", "comment", "cookie", "newsletter", "sidebar")
+#: Words that go with those in longer names, such as ``main-nav`` or ``commentlist``.  Other words make
+#: it the name of a layout (``has-sidebar``, ``content-sidebar``) or of a part of the text.
+COMPANIONS = {
+    "area", "article", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "desktop", "entry",
+    "footer", "form", "global", "google", "icons", "inner", "item", "items", "left", "links", "list", "main", "message",
+    "mobile", "outer", "page", "panel", "post", "posts", "primary", "right", "secondary", "section", "signup", "site",
+    "slot", "small", "thread", "top", "unit", "user", "widget", "widgets", "wrap", "wrapper"}
+
+#: Names that layouts around a page's text have too, such as ``right-sidebar``.
+LAYOUT = {"banner", "header", "menu", "nav", "navbar", "navigation", "footer", "sidebar", "toolbar"}
+
+#: Articles in elements with such names are comments and teasers, not the page's own.
+OTHERS = {"comment", "comments", "discussion", "disqus", "related", "replies", "respond"}
+
+#: With these words a header is that of a text: it holds the title.
+TITLED = {"article", "entry", "page", "post", "section"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt",
           "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p",
@@ -48,12 +62,16 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 #: A block this short is a stray mark, such as a cross to close a box, and decides nothing.
 CRUMB = 1
 
+#: Times that a page is read again for elements named like furniture around its text.
+MOST_READS = 8
+
 #: Places over which the pages of each host are spread.
 SALTS = 16
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_GLUED = re.compile(f"(?:advert|comment|cookie|newsletter|sidebar)s?(?:{'|'.join(sorted(COMPANIONS | FURNITURE_CLASSES))})?")
 
 
 @dataclass
@@ -64,6 +82,24 @@ class Element:
     dropped: bool
     text: int = 0
     blocks: list[int] = field(default_factory=list)
+    #: The outermost element that is dropped for its name and holds this one, or 0.
+    named: int = 0
+
+
+def _names(attributes: str) -> list[str]:
+    found = re.sub(r"\d+", "", " ".join("".join(x) for x in _NAMES.findall(attributes))).lower().split()
+    return [name.strip("-_") for name in found]
+
+
+def _names_furniture(name: str) -> bool:
+    if name in FURNITURE_CLASSES or _GLUED.fullmatch(name):
+        return True
+    parts = re.split("[-_]+", name)
+    if parts[0] in ("comment", "comments"):
+        return True
+    words = FURNITURE_CLASSES.intersection((parts[0], parts[-1]))
+    return bool(words) and COMPANIONS.union(FURNITURE_CLASSES).issuperset(parts) and not (
+        words == {"header"} and not TITLED.isdisjoint(parts))
 
 
 def _is_furniture(tag: str, attributes: str) -> bool:
@@ -71,10 +107,13 @@ def _is_furniture(tag: str, attributes: str) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main", "article"):
         return False
-    names = re.sub(r"\d+", "", " ".join("".join(x) for x in _NAMES.findall(attributes))).lower().split()
-    parts = [re.split("[-_]+", name.strip("-_")) for name in names]
-    ends = {*names, *(p[0] for p in parts), *(p[-1] for p in parts)}
-    return not FURNITURE_CLASSES.isdisjoint(ends) or any(name.startswith(FURNITURE_STARTS) for name in names)
+    return any(map(_names_furniture, _names(attributes)))
+
+
+def _may_be_layout(attributes: str) -> bool:
+    """Whether all names that make an element furniture are compounds that layouts have too."""
+    found = [re.split("[-_]+", name) for name in _names(attributes) if _names_furniture(name)]
+    return all(len(parts) > 1 and not LAYOUT.isdisjoint(parts) for parts in found)
 
 
 def _step(tag: str, attributes: str) -> str:
@@ -83,9 +122,13 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(names)])
 
 
-def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
+def parse(html: str, spared: frozenset[int] = frozenset(), again: int = 0) -> tuple[list[Element], list[tuple[int, str]]]:
     """Elements of a page, and its blocks of text, (element, text) in page order.
 
+    An element named like furniture stays if the page's article or most of its
+    text lies inside; the page is then read again with that element ``spared``.
+    Where such elements are nested too deep for that, names count no more.
+
     Missing and wrongly nested end tags are taken as browsers take them, in
     the main: a block ends an open paragraph, an end tag without a start is
     ignored, and the end of the page closes what is open.
@@ -93,6 +136,11 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
     elements = [Element("", "", -1, False)]
     blocks: list[tuple[int, str]] = []
     stack, held, at, end = [0], [], 0, len(html)
+    hidden: dict[int, int] = {}  # characters, without links, in elements dropped for their names
+    layouts: set[int] = set()
+    others: set[int] = set()
+    links: set[int] = set()
+    articles: set[int] = set()  # where articles are: in one of those elements, or 0
 
     def flush() -> None:
         text = " ".join("".join(held).split())
@@ -108,8 +156,11 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
 
     while at < end:
         found = _MARKUP.search(html, at)
-        if not elements[stack[-1]].dropped:
+        inner = elements[stack[-1]]
+        if not inner.dropped:
             held.append(unescape(html[at:found.start() if found else end]))
+        elif inner.named and stack[-1] not in links:
+            hidden[inner.named] += len(html[at:found.start() if found else end].strip())
         if not found:
             break
         at = found.end()
@@ -137,14 +188,34 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
             continue
         above = elements[stack[-1]]
         path = f"{above.path}>{_step(tag, found[3])}" if tag in CONTAINERS or tag == "html" else above.path
-        elements.append(Element(tag, path, stack[-1], above.dropped or _is_furniture(tag, found[3])))
+        element = Element(tag, path, stack[-1], above.dropped)
+        elements.append(element)
+        if tag == "a" or stack[-1] in links:
+            links.add(len(elements) - 1)
         stack.append(len(elements) - 1)
+        if tag in FURNITURE:
+            element.dropped = True
+        elif above.dropped:
+            element.named = above.named
+        elif stack[-1] not in spared and again < MOST_READS and _is_furniture(tag, found[3]):
+            element.dropped, element.named = True, stack[-1]
+            hidden[stack[-1]] = 0
+            if _may_be_layout(found[3]):
+                layouts.add(stack[-1])
+            if any(not OTHERS.isdisjoint(re.split("[-_]+", name)) or name.startswith("comment") for name in _names(found[3])):
+                others.add(stack[-1])
+        if tag == "main" or tag == "article" and element.named not in others and not any(
+                map(_names_furniture, _names(found[3]))):
+            if element.named or not element.dropped:
+                articles.add(element.named)
         if tag in RAW:
             stop = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = stop.start() if stop else end
     close(1)
     flush()
-    return elements, blocks
+    most = (sum(len(text) for _, text in blocks) + sum(hidden.values())) / 2
+    more = {i for i, n in hidden.items() if i in articles and 0 not in articles or i in layouts and n > most}
+    return parse(html, spared | more, again + 1) if more else (elements, blocks)
 
 
 def best_container(elements: list[Element], blocks: list[tuple[int, str]]) -> int:

@@ -95,3 +95,18 @@ def test_furniture_by_name():
         assert page_text._is_furniture("div", attributes), attributes
     for attributes in ("", ' class="post-body"', ' class="headline"', ' id="adults"', ' class="content-with-menu-icons"'):
         assert not page_text._is_furniture("div", attributes), attributes
+    for name in ("layout has-sidebar", "with-sidebar", "no-sidebar", "content-sidebar", "elementor-widget", "widget",
+                 "commentary", "entry-header", "no-comments"):
+        assert not page_text._is_furniture("div", f' class="{name}"'), name
+
+
+def test_layouts_named_like_furniture():
+    text, furniture = "Long text. " * 50, '<div class="sidebar">Side</div><div class="comments"><article>Me too.</article></div>'
+    for name in ("layout has-sidebar", "elementor-widget", "commentary", "right-sidebar", "header-wrapper"):
+        html = f'<body><div class="{name}"><div class="text"><p>{text}</p></div>{furniture}</div></body>'
+        assert page_text.extract(html, page_text.vote(html)[0]) == text.strip(), name
+    for name in ("sidebar", "menu"):
+        html = f'<body><div class="{name}"><article><p>Short.</p></article>{furniture}</div><p>{text}</p></body>'
+        assert page_text.extract(html, page_text.vote(html)[0]) == f"Short. {text.strip()}", name
+    related = f'<body><article>Short.</article><div class="related-posts"><article>{text}</article></div></body>'
+    assert page_text.extract(related, page_text.vote(related)[0]) == "Short."
