@@ -4,8 +4,11 @@ Each line with a word is held against three rules, without Python code:
 
 * punctuation: as many marks (``# * $ % & < > !``) as half its words;
 * navigation: short items between separators (``| > » › • ·``);
-* boilerplate: a short line with a phrase of licences, cookie notices and
-  page furniture.
+* boilerplate: a short line that is, for the most part, a phrase of licences,
+  cookie notices and page furniture.  Prose may hold such a phrase.
+
+In scripts without spaces each letter counts as a word, or a quarter of one between
+separators.
 
 A document is rejected if it is too short, repeats itself too much, says too
 many words twice in a row, or keeps less than ``min_kept`` of its characters once the failing lines are gone.
@@ -24,6 +27,20 @@ BOILERPLATE = ("all rights reserved", "accept cookies", "cookie policy", "privac
                "enable javascript", "click here", "skip to content", "back to top", "share this",
                "licensed under", "powered by")
 
+#: The phrases with the words that usually stand around them.
+_IN_FULL = "(?i)" + "|".join((
+    r"(?:(?:copyright|©|\(c\))[^.!?]{0,60}[.,]? *)?all rights reserved",
+    r"(?:this [\w-]+ is )?licensed under(?: (?:the|an?))?(?: [\w.-]+){0,6}? (?:licen[cs]e|cc by[\w-]*)(?:,? version [\d.]+)?",
+    r"(?:please )?enable javascript(?: to \w+ (?:this|the|our) \w+)?", r"(?:proudly )?powered by",
+    r"click here(?: (?:to|for) \w+ \w+)?", r"share this(?: (?:article|page|post|story))?(?: (?:on|via|with) \w+)?",
+    r"sign up for(?: (?:our|the|free|weekly|daily))*(?: (?:newsletters?|updates|alerts))?", *BOILERPLATE))
+
+#: Letters of scripts without spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+#: Two lines of which the second goes on with a sentence of the first: text wrapped at a width.
+_WRAPPED_CHARS, _OPEN_END, _GOES_ON = 40, r"[\p{L}\p{N},;-]\s*$", r"^\s*\p{Ll}"
+
 #: A longer line is prose, whatever phrase it holds.
 BOILERPLATE_CHARS = 200
 
@@ -34,14 +51,24 @@ def _count(text: Column, characters: str) -> Column:
     return F.regexp_count(text, F.lit(f"[{characters}]")).cast("long")
 
 
-def line_fails(line: Column) -> Column:
-    """Whether a line with a word fails one of the three rules."""
-    n_words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+def line_fails(line: Column, before: Column | None = None) -> Column:
+    """Whether a line with a word fails one of the three rules; ``before`` is the line above it."""
+    spaced = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     marks = _count(line, "#*$%&<>!|»›•·")
-    separators = _count(line, "|>»›•·")
-    phrases = "(?i)" + "|".join(BOILERPLATE)
-    return let(marks, lambda n: F.when(n >= 3, (2 * n >= n_words) | ((4 * n >= n_words) & (separators >= 3)))
-               .otherwise(F.lit(False))) | ((F.length(line) <= BOILERPLATE_CHARS) & line.rlike(phrases))
+
+    def too_many(n: Column) -> Column:
+        # A dot between letters belongs to a word: "col·lecció", "约翰·史密斯".
+        dots = F.regexp_count(line, F.lit(r"(?<=\p{L})·(?=\p{L})"))
+        letters = F.regexp_count(line, F.lit(_UNSPACED))
+        separators = _count(line, "|>»›•·") - dots
+        return (n - dots >= 3) & ((2 * (n - dots) >= spaced + letters) | (
+            (4 * (n - dots) >= spaced + letters / 4) & (separators >= 3)))
+
+    boilerplate = (F.length(line) <= BOILERPLATE_CHARS) & line.rlike("(?i)" + "|".join(BOILERPLATE)) & (
+        2 * F.length(F.trim(F.regexp_replace(line, _IN_FULL, ""))) <= F.length(F.trim(line)))
+    if before is not None:
+        boilerplate &= ~F.coalesce((F.length(before) >= _WRAPPED_CHARS) & before.rlike(_OPEN_END) & line.rlike(_GOES_ON), F.lit(False))
+    return let(marks, lambda n: F.when(n >= 3, too_many(n)).otherwise(F.lit(False))) | boilerplate
 
 
 def _repeat_words(found: Column) -> Column:
@@ -92,7 +119,7 @@ def judge(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30, mi
     of_lines = let(lines, lambda x: F.struct(
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         F.length(F.array_join(x, "")).alias("line_chars"),
-        F.filter(x, lambda line: ~line_fails(line)).alias("passed")))
+        F.filter(x, lambda line, i: ~line_fails(line, F.get(x, i - 1))).alias("passed")))
     measured = docs.select("doc_id", "text", *extra, of_words.alias("w"), of_lines.alias("l"),
                            _count(text, "#*$%&|<>").alias("n_symbols"))
     base_failed = (F.col("n_words") < min_words) | (
