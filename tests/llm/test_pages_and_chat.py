@@ -90,6 +90,22 @@ def test_perspectives(spark):
     assert chat.perspectives(turns.limit(0)).count() == 0
 
 
+def test_large_segments_come_in_parts(spark):
+    # Invented turns: without a number, without a dialogue, and both.
+    said = [(7, None, "Ana", "ok")] * 2 + [(7, None, "Ben", f"line {i:04}") for i in range(700)] + [
+        (None, 0, "Ana", f"line {i:04}") for i in range(600)] + [(None, None, "Ana", "ok")] * 1000 + [(8, 1, "Ana", "ok")] * 2
+    found = chat.perspectives(spark.createDataFrame(said, "conv_id long, turn long, role string, text string")).collect()
+    assert max(r["n_turns"] for r in found) == chat.SEGMENT_TURNS
+    last, texts = (1 << 63) - 1, defaultdict(str)
+    for r in sorted(found, key=lambda r: r["part"]):
+        texts[r["conv_id"], r["assistant"], r["segment"]] += r["text"]
+    own = lambda lines: "".join(f"<|im_start|>assistant\n{x}<|im_end|>\n" for x in lines)
+    lines = [f"line {i:04}" for i in range(700)]
+    assert texts[7, "Ben", last] == own(["ok"] * 2).replace("assistant", "user name=Ana") + own(lines)
+    assert texts[None, "Ana", 0] == own(lines[:600]) and texts[None, "Ana", last] == own(["ok"] * 1000)
+    assert texts[8, "Ana", 0] == own(["ok"])
+
+
 def test_furniture_by_name():
     for attributes in (' class="ad-12"', ' id=commentlist', ' role="complementary"', ' class="x main-nav"', " class='cookies'"):
         assert page_text._is_furniture("div", attributes), attributes
