@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import (chat, line_quality, merge_dropout, packing, page_text, secret_scan, simhash, spot_signatures,
-                           token_counts, token_files)
+from starforge.llm import (chat, line_quality, merge_dropout, packing, page_text, secret_scan, simhash, source_divergence,
+                           spelling_variants, spot_signatures, token_counts, token_files, vector_search)
 from starforge.llm.encoding import tokenizer_file
 from starforge.session import scratch_folder
 
@@ -84,3 +84,19 @@ def document_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Segment all documents with merge-dropout: size and checksum, and whether they decode to the text."""
     found = merge_dropout.segment(documents(spark, source_dir), tokenizer_file("piece_bpe_32k.model"))
     return found.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), "lossless")
+
+
+def document_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The words of all documents with the spelling that each is a variant of."""
+    return spelling_variants.spelling_variants(documents(spark, source_dir))
+
+
+def document_source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return source_divergence.source_divergence(documents(spark, source_dir))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    embeddings = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    return vector_search.nearest(embeddings, F.col("vec_id") % 20 == 0)
