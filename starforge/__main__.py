@@ -6,11 +6,20 @@ Examples::
     python -m starforge run revenue_by_category_month --source /data/rental --show 20
     python -m starforge run top_customers --source /data/rental --output /out/top_customers
     python -m starforge publish --source /data/rental --warehouse /warehouse/rental_star
+    python -m starforge refresh --source /data/rental --warehouse /warehouse/rental_star
+    python -m starforge load-quarters --source /data/rental --warehouse /warehouse/rental_star
+    python -m starforge mark-holidays 2005-12-24:2005-12-26 --warehouse /warehouse/rental_star
+    python -m starforge erase-customers 17 204 --warehouse /warehouse/rental_star
     python -m starforge report top_customers --warehouse /warehouse/rental_star --year 2005 -n 5
 
 ``run`` prints the first rows (``--show``) or writes the whole result as
 Parquet (``--output``); ``publish`` stages, checks and swaps in a star and
-prints the per-table summary; ``report`` reads a published star.  The Spark master and settings come from the
+prints the per-table summary.  The commands after it work on a star that is
+there, each in a run of its own: ``refresh`` brings in what the sources have
+gained or changed, ``load-quarters`` does so quarter by quarter with a log,
+``reload`` empties the fact and fills it again, ``mark-holidays`` marks dates for
+all later reports, ``erase-customers`` removes personal data for good, and
+``report`` reads the stored tables.  The Spark master and settings come from the
 usual ``spark-submit`` options or ``--master``.
 """
 
@@ -25,7 +34,13 @@ from pyspark.sql import DataFrame
 from starforge import jobs
 from starforge.plans import reports
 from starforge.plans.dimensions import mark_holidays
-from starforge.warehouse.store import Warehouse
+from starforge.sources.operational import read_sources
+from starforge.warehouse.erasure import erase_customers
+from starforge.warehouse.evolve import mark_stored_holidays
+from starforge.warehouse.incremental import refresh_all
+from starforge.warehouse.load import reload_fact, staged_publish
+from starforge.warehouse.recurring import load_quarters
+from starforge.warehouse.store import STAR_TABLES, Warehouse
 
 
 def job_names() -> list[str]:
@@ -53,7 +68,7 @@ def stored_report(spark, args) -> DataFrame:
     takes = inspect.signature(fn).parameters
     given = {"year": args.year, "customer_name": args.name, "n": args.n}
     if args.holidays is not None:
-        given["calendar"] = mark_holidays(star.tables["dim_time"], [tuple(r.split(":")) for r in args.holidays])
+        given["calendar"] = mark_holidays(star.tables["dim_time"], holiday_ranges(args.holidays))
     if args.year and "year" not in takes:
         star = reports.in_year(star, given.pop("year"))
     given = {k: v for k, v in given.items() if v is not None}
@@ -62,6 +77,30 @@ def stored_report(spark, args) -> DataFrame:
     return fn(star, **given)
 
 
+def holiday_ranges(texts: list[str]) -> list[tuple[str, ...]]:
+    """Date ranges given as START:END, or as one date."""
+    return [(text, text) if ":" not in text else tuple(text.split(":")) for text in texts]
+
+
+def maintain(spark, args) -> DataFrame:
+    """Change a stored star; the rows of its tables, or the load log, afterwards."""
+    wh = Warehouse(spark, args.warehouse)
+    if args.command != "load-quarters" and not wh.live_versions():
+        raise SystemExit(f"no star is published in {args.warehouse}")
+    if args.command == "load-quarters":
+        return load_quarters(wh, read_sources(spark, args.source))
+    if args.command == "refresh":
+        refresh_all(wh, read_sources(spark, args.source))
+    elif args.command == "reload":
+        reload_fact(wh, read_sources(spark, args.source))
+    elif args.command == "mark-holidays":
+        mark_stored_holidays(wh, holiday_ranges(args.ranges))
+    else:
+        erase_customers(wh, spark.createDataFrame([(i,) for i in args.customer_ids], "customer_id long"))
+    counts = sorted((name, n) for name, n in wh.star().counts.items() if name in STAR_TABLES)
+    return spark.createDataFrame(counts, "table_name string, n_rows long")
+
+
 def deliver(result: DataFrame, args) -> int:
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
@@ -93,6 +132,21 @@ def main(argv: list[str] | None = None) -> int:
     publish.add_argument("--source", required=True)
     publish.add_argument("--warehouse", required=True)
     publish.add_argument("--partition-by-date", action="store_true")
+    for command, text, needs_source in (
+            ("refresh", "bring new rows and changed members into a published star", True),
+            ("load-quarters", "load quarter by quarter as rows arrived, and keep a log", True),
+            ("reload", "empty the fact of a published star and fill it again", True),
+            ("mark-holidays", "mark stored calendar dates as holidays", False),
+            ("erase-customers", "erase customers' personal data from a published star", False)):
+        change = sub.add_parser(command, help=text)
+        change.add_argument("--warehouse", required=True)
+        if needs_source:
+            change.add_argument("--source", required=True)
+        change.set_defaults(show=100, output=None)
+        if command == "mark-holidays":
+            change.add_argument("ranges", nargs="+", metavar="START:END")
+        if command == "erase-customers":
+            change.add_argument("customer_ids", nargs="+", type=int, metavar="CUSTOMER_ID")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -111,10 +165,8 @@ def main(argv: list[str] | None = None) -> int:
         return deliver(getattr(jobs, args.job)(spark, args.source), args)
     if args.command == "report":
         return deliver(stored_report(spark, args), args)
-
-    from starforge.sources.operational import read_sources
-    from starforge.warehouse.load import staged_publish
-
+    if args.command != "publish":
+        return deliver(maintain(spark, args), args)
     result, summary = staged_publish(spark, read_sources(spark, args.source), args.warehouse,
                                      partition_by_date=args.partition_by_date)
     summary.show(truncate=False)

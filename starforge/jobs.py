@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans import approx as A
-from starforge.plans import audit, forecast
+from starforge.plans import audit, customers, forecast, stockouts
 from starforge.plans import dimensions as D
 from starforge.plans import reports as R
 from starforge.plans import source_queries as Q
@@ -34,7 +34,9 @@ from starforge.sources.schemas import SOURCE_SCHEMAS
 from starforge.sources.validation import validate_sources
 from starforge.streaming.daily import run_daily_stream
 from starforge.warehouse import evolve, fs, incremental
-from starforge.warehouse.load import full_load, recover, stage_star, staged_publish, write_dimensions, write_fact
+from starforge.warehouse.erasure import ERASED, erase_customers
+from starforge.warehouse.load import (full_load, recover, reload_fact, stage_star, staged_publish, write_dimensions,
+                                      write_fact)
 from starforge.warehouse.model import append_rows, create_star, full_refresh
 from starforge.warehouse.recurring import load_quarters
 from starforge.warehouse.store import STAR_TABLES, Star, TableVersion, Warehouse
@@ -67,6 +69,12 @@ APPEND_FROM = "2006-01-01 00:00:00"
 REFRESH_FROM_INSTANT = _dt.datetime(2006, 7, 1, tzinfo=_dt.timezone.utc)
 REFRESH_FROM_WALL = "2006-07-01 00:00:00"
 
+#: Rental changes from this instant on reach the published warehouse by a refresh.
+UPKEEP_FROM = _dt.datetime(2006, 1, 1, tzinfo=_dt.timezone.utc)
+
+#: The quarter whose lost customers are foretold, and the quarters that this is learnt from.
+CHURN_QUARTER, CHURN_LEARNT_FROM = _dt.date(2006, 10, 1), [_dt.date(2005, 10, 1), _dt.date(2006, 7, 1)]
+
 
 def _wall_clock(text: str):
     """A ``timestamp_ntz`` literal: compared with wall-clock columns, no time zone applies."""
@@ -472,21 +480,21 @@ def source_extract_validation(spark: SparkSession, source_dir: str) -> DataFrame
 
 def star_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full reload of the star into a warehouse of its own; row counts per table."""
-    _, counts = full_load(spark, read_sources(spark, source_dir), scratch_folder(spark, "full-load"))
+    _, counts = full_load(spark, read_sources(spark, source_dir), scratch_folder(spark, "full-load"), keep_state=False)
     return counts
 
 
 def star_staged_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the star, check it and publish it only when clean."""
-    _, rows = staged_publish(spark, read_sources(spark, source_dir), scratch_folder(spark, "staged"))
+    _, rows = staged_publish(spark, read_sources(spark, source_dir), scratch_folder(spark, "staged"), keep_state=False)
     return rows
 
 
 def star_swap_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish a star, stop a second publication before its commit, then recover.
 
-    The recovered live star is wholly the first one; the interrupted
-    publication's tables are listed as unpublished.
+    The recovered live star is wholly the first one; the tables of the
+    publication that stopped are listed as unpublished.
     """
     src = read_sources(spark, source_dir)
     wh = _own_warehouse(spark, "recovery")
@@ -528,14 +536,11 @@ def dimension_incremental_append(spark: SparkSession, source_dir: str) -> DataFr
     wh = _own_warehouse(spark, "append")
     early = src.replace(renter=src.renter.filter(F.col("create_date") < _wall_clock(APPEND_FROM)))
     wh.commit(write_dimensions(wh, early, ("dim_customer",)))
-    _, before = wh.live_versions()
-    old_ids = wh.read(before["dim_customer"]).select("customer_id").withColumn("_old", F.lit(True))
-    version, _ = incremental.append_dimension_members(
-        wh, "dim_customer", D.customer_rows(src), ["customer_id"], "customer_key")
+    known = wh.star().tables["dim_customer"].agg(F.max("customer_key")).first()[0] or 0
+    version, _ = incremental.append_dimension_members(wh, "dim_customer", D.customer_rows(src))
     wh.commit({"dim_customer": version})
-    final = wh.star().tables["dim_customer"]
-    return (final.join(old_ids, "customer_id", "left")
-            .select("customer_id", "customer_key", F.col("_old").isNull().alias("is_new")))
+    return wh.star().tables["dim_customer"].select("customer_id", "customer_key",
+                                                   (F.col("customer_key") > known).alias("is_new"))
 
 
 def fact_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -547,9 +552,8 @@ def fact_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     new_rentals = src.rental.filter(F.col("last_update") >= F.lit(REFRESH_FROM_INSTANT))
     new_payments = src.payment.filter(F.col("payment_date") >= _wall_clock(REFRESH_FROM_WALL))
     wh = _own_warehouse(spark, "refresh")
-    # One folder per month: the refresh then writes only the touched months.
-    full_load(spark, first, wh.root, partition_by_date=True)
-    star = incremental.refresh_fact(wh, src, new_rentals, new_payments)
+    full_load(spark, first, wh.root)
+    star = incremental.refresh_star(wh, src, new_rentals, new_payments)
     return resolve_fact(star.tables["fact_revenue"], star.dims())
 
 
@@ -558,6 +562,45 @@ def recurring_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_quarters(_own_warehouse(spark, "recurring"), read_sources(spark, source_dir))
 
 
+def published_warehouse_upkeep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish a warehouse, then refresh it, mark holidays and reload its fact, each in a run of its own.
+
+    Shows what the stored tables hold after each run.
+    """
+    src, root, rows = read_sources(spark, source_dir), scratch_folder(spark, "upkeep"), []
+    first = src.replace(rental=src.rental.filter(F.col("last_update") < F.lit(UPKEEP_FROM)),
+                        payment=src.payment.filter(F.col("payment_date") < _wall_clock(APPEND_FROM)))
+    runs = {
+        "publish": lambda wh: staged_publish(spark, first, wh.root),
+        "mark 2005": lambda wh: evolve.mark_stored_holidays(wh, DEFAULT_HOLIDAYS[:1]),
+        "refresh": lambda wh: incremental.refresh_all(wh, src),
+        "mark 2006": lambda wh: evolve.mark_stored_holidays(wh, DEFAULT_HOLIDAYS[1:]),
+        "reload": lambda wh: reload_fact(wh, src),
+    }
+    for name, run in runs.items():
+        run(Warehouse(spark, root))
+        star = Warehouse(spark, root).star()
+        days, holidays = star.tables["dim_time"].agg(F.count("*"), F.count_if("is_holiday")).first()
+        rentals, revenue = star.tables["fact_revenue"].agg(
+            F.coalesce(F.sum("total_rental"), F.lit(0)),
+            F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(18,2)")).first()
+        rows.append((name, days, holidays, rentals, revenue, R.holiday_revenue_total(star).first()[0]))
+    return spark.createDataFrame(rows, "run string, calendar_days long, holidays long, total_rentals long, "
+                                       "total_revenue decimal(18,2), holiday_revenue decimal(18,2)")
+
+
+def customer_data_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase the personal data of inactive renters, load the star again, and show its customers."""
+    src, root = read_sources(spark, source_dir), scratch_folder(spark, "erasure")
+    full_load(spark, src, root, keep_state=False)
+    wh = Warehouse(spark, root)
+    erase_customers(wh, src.renter.filter(~F.col("active")).select("customer_id"))
+    star, _ = full_load(spark, src, root, keep_state=False)
+    erased = star.tables[ERASED].withColumn("erased", F.lit(True))
+    return (star.tables["dim_customer"].drop("customer_key").join(erased, "customer_id", "left")
+            .withColumn("erased", F.coalesce("erased", F.lit(False))))
+
+
 def star_create_append_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the star's tables empty, append to them twice, then empty and reload them.
 
@@ -682,3 +725,19 @@ def film_titles_rented_together(spark: SparkSession, source_dir: str) -> DataFra
 def store_rental_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store's expected and true rentals per day of the last quarter of 2006."""
     return forecast.store_rental_forecast(loaded_star(spark, source_dir), *FORECAST_DATES)
+
+
+def customer_identity_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Renters registered under several ids, with each person's rentals and revenue as a whole."""
+    ls = loaded(spark, source_dir)
+    return customers.identity_merge(ls.src, ls.star)
+
+
+def customer_churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The risk that each customer rents nothing in the last quarter of 2006, and whether they did."""
+    return customers.churn_risk(loaded_star(spark, source_dir), CHURN_QUARTER, CHURN_LEARNT_FROM)
+
+
+def film_stockouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often and how long each store had every copy of a film out."""
+    return stockouts.film_stockouts(read_sources(spark, source_dir))

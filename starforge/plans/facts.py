@@ -57,6 +57,7 @@ class Dimensions:
     dim_store: DataFrame | None = None
     dim_staff: DataFrame | None = None
     copy_bridge: DataFrame | None = None
+    staff_stores: DataFrame | None = None
     counts: dict | None = None
 
     def rows(self, name: str) -> int | None:
@@ -108,6 +109,12 @@ def copy_bridge(src: Sources, dims: Dimensions) -> DataFrame:
             .select("inventory_id", "category_key", "film_key"))
 
 
+def staff_stores(src: Sources, dims: Dimensions) -> DataFrame:
+    """staff_id -> store_key: the store that each staff member's rentals count for."""
+    return lookup_keys(src.staff.select("staff_id", "store_id"), dims.dim_store, {"store_id": "store_id"}, ["store_key"],
+                       known_rows=dims.rows("dim_store")).select("staff_id", "store_key")
+
+
 def fact_combinations(src: Sources, dims: Dimensions, grain: str = "store") -> DataFrame:
     """The per-rental rows of a fact before its final aggregation.
 
@@ -120,9 +127,9 @@ def fact_combinations(src: Sources, dims: Dimensions, grain: str = "store") -> D
         rows = lookup_keys(rows, dims.dim_customer, {"customer_id": "customer_id"}, ["customer_key"],
                            known_rows=dims.rows("dim_customer"))
     if "store_key" in keys:
-        staff_store = lookup_keys(src.staff.select("staff_id", "store_id"), dims.dim_store,
-                                  {"store_id": "store_id"}, ["store_key"], known_rows=dims.rows("dim_store"))
-        rows = lookup_keys(rows, staff_store, {"staff_id": "staff_id"}, ["store_key"], count=True)
+        of_staff = dims.staff_stores if dims.staff_stores is not None else staff_stores(src, dims)
+        rows = lookup_keys(rows, of_staff, {"staff_id": "staff_id"}, ["store_key"], known_rows=dims.rows("staff_stores"),
+                           count=True)
     if "staff_key" in keys:
         rows = lookup_keys(rows, dims.dim_staff, {"staff_id": "staff_id"}, ["staff_key"],
                            known_rows=dims.rows("dim_staff"))

@@ -3,9 +3,9 @@
 Each report reads the final fact and the dimensions it names.  Two plan
 shapes recur:
 
-* calendar, category and store are bounded dimensions: they are broadcast
-  (after a check of their stored row counts) and the fact is aggregated once
-  by the report's final keys, combining map-side before the single shuffle;
+* calendar, category and store are bounded dimensions: reports on these alone
+  read the summary stored with the fact, broadcast the dimensions (after a check
+  of their stored row counts) and aggregate once by the report's final keys;
 * customer and film grow with the business: the fact is first reduced to
   one row per surrogate key (a partial aggregate that collapses even a bulk
   customer to one row per task), and only then joined to the dimension.
@@ -38,6 +38,11 @@ def _fact(star, *columns: str) -> DataFrame:
     return star.tables["fact_revenue"].select(*columns)
 
 
+def _sales(star, *columns: str) -> DataFrame:
+    """The fact's sums by date, category and store: from the stored summary, if the star has one."""
+    return star.tables.get("fact_summary", star.tables["fact_revenue"]).select(*columns)
+
+
 def _revenue_sum(column: str = "total_revenue", alias: str = "total_revenue"):
     return F.sum(column).cast(REVENUE).alias(alias)
 
@@ -49,7 +54,7 @@ def _rental_sum(alias: str = "total_rentals"):
 # -- calendar and category ---------------------------------------------------
 
 def _by_category_month(star) -> DataFrame:
-    fact = _fact(star, "date_key", "category_key", "total_revenue")
+    fact = _sales(star, "date_key", "category_key", "total_revenue")
     return (fact.join(_dim(star, "dim_time", "date_key", "year", "month", "month_number"), "date_key")
             .join(_dim(star, "dim_category", "category_key", "category_name"), "category_key")
             .groupBy("category_name", "year", "month", "month_number")
@@ -83,7 +88,7 @@ def film_rentals_by_year(star) -> DataFrame:
 
 def revenue_by_quarter(star) -> DataFrame:
     """Revenue per year and quarter, ordered by quarter only."""
-    return (_fact(star, "date_key", "total_revenue")
+    return (_sales(star, "date_key", "total_revenue")
             .join(_dim(star, "dim_time", "date_key", "year", "quarter"), "date_key")
             .groupBy("year", "quarter").agg(_revenue_sum("total_revenue", "revenue_per_quarter"))
             .orderBy("quarter"))
@@ -96,7 +101,7 @@ def revenue_by_quarter_in_year(star, year: int) -> DataFrame:
     statistics skip the row groups of other years.
     """
     low, high = year * 10000 + 101, year * 10000 + 1231
-    fact = _fact(star, "date_key", "total_revenue").filter(F.col("date_key").between(low, high))
+    fact = _sales(star, "date_key", "total_revenue").filter(F.col("date_key").between(low, high))
     calendar = star.tables["dim_time"].filter(F.col("year") == year).select("date_key", "year", "quarter")
     return (fact.join(bounded_broadcast(calendar, known_rows=star.counts.get("dim_time")), "date_key")
             .groupBy("year", "quarter").agg(_revenue_sum("total_revenue", "revenue_per_quarter"))
@@ -105,7 +110,7 @@ def revenue_by_quarter_in_year(star, year: int) -> DataFrame:
 
 def revenue_by_day_type(star) -> DataFrame:
     """Revenue on weekend days against weekdays (at most two rows)."""
-    return (_fact(star, "date_key", "total_revenue")
+    return (_sales(star, "date_key", "total_revenue")
             .join(_dim(star, "dim_time", "date_key", "is_weekend"), "date_key")
             .groupBy(day_type(F.col("is_weekend")).alias("day_type"))
             .agg(_revenue_sum()))
@@ -120,7 +125,7 @@ def _holidays(star, calendar: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     calendar = calendar if calendar is not None else star.tables["dim_time"]
     holidays = calendar.filter(F.col("is_holiday")).select("date_key", "full_date")
     keys = [r["date_key"] for r in holidays.select("date_key").collect()]
-    return _fact(star, "date_key", "total_revenue").filter(F.col("date_key").isin(keys)), holidays
+    return _sales(star, "date_key", "total_revenue").filter(F.col("date_key").isin(keys)), holidays
 
 
 def holiday_revenue_total(star, calendar: DataFrame | None = None) -> DataFrame:
@@ -138,7 +143,7 @@ def holiday_revenue_by_date(star, calendar: DataFrame | None = None) -> DataFram
 
 def monthly_rental_trend(star, chronological: bool = False) -> DataFrame:
     """Rentals per calendar month; month-name order unless ``chronological``."""
-    grouped = (_fact(star, "date_key", "total_rental")
+    grouped = (_sales(star, "date_key", "total_rental")
                .join(_dim(star, "dim_time", "date_key", "year", "month", "month_number"), "date_key")
                .groupBy("year", "month", "month_number").agg(_rental_sum()))
     if chronological:
@@ -148,7 +153,7 @@ def monthly_rental_trend(star, chronological: bool = False) -> DataFrame:
 
 def rentals_by_weekday(star) -> DataFrame:
     """Rentals per day of the week, Monday to Sunday."""
-    return (_fact(star, "date_key", "total_rental")
+    return (_sales(star, "date_key", "total_rental")
             .join(_dim(star, "dim_time", "date_key", "day_of_week"), "date_key")
             .groupBy("day_of_week").agg(_rental_sum())
             .orderBy(weekday_position(F.col("day_of_week"))))
@@ -156,7 +161,7 @@ def rentals_by_weekday(star) -> DataFrame:
 
 def category_performance(star) -> DataFrame:
     """Rentals and revenue per category name, most rented first."""
-    return (_fact(star, "category_key", "total_rental", "total_revenue")
+    return (_sales(star, "category_key", "total_rental", "total_revenue")
             .join(_dim(star, "dim_category", "category_key", "category_name"), "category_key")
             .groupBy("category_name").agg(_rental_sum(), _revenue_sum())
             .orderBy(F.col("total_rentals").desc()))
@@ -168,7 +173,7 @@ def category_performance_folded(star) -> DataFrame:
     Grouping uses a case- and accent-insensitive collation inside the JVM;
     one spelling of each group is reported.
     """
-    per_category = (_fact(star, "category_key", "total_rental", "total_revenue")
+    per_category = (_sales(star, "category_key", "total_rental", "total_revenue")
                     .groupBy("category_key")
                     .agg(F.sum("total_rental").alias("total_rental"), F.sum("total_revenue").alias("total_revenue")))
     named = per_category.join(_dim(star, "dim_category", "category_key", "category_name"), "category_key")
@@ -179,7 +184,7 @@ def category_performance_folded(star) -> DataFrame:
 
 def revenue_by_category_day(star) -> DataFrame:
     """Revenue per category per day, by date then category."""
-    return (_fact(star, "date_key", "category_key", "total_revenue")
+    return (_sales(star, "date_key", "category_key", "total_revenue")
             .join(_dim(star, "dim_time", "date_key", "full_date"), "date_key")
             .join(_dim(star, "dim_category", "category_key", "category_name"), "category_key")
             .groupBy("full_date", "category_name").agg(_revenue_sum())
@@ -190,13 +195,13 @@ def revenue_by_category_day(star) -> DataFrame:
 
 def revenue_by_store(star) -> DataFrame:
     """Revenue per store with its manager's name."""
-    return (_fact(star, "store_key", "total_revenue")
+    return (_sales(star, "store_key", "total_revenue")
             .join(_dim(star, "dim_store", "store_key", "store_id", "manager_name"), "store_key")
             .groupBy("store_key", "store_id", "manager_name").agg(_revenue_sum()))
 
 
 def _store_months(star) -> DataFrame:
-    return (_fact(star, "date_key", "store_key", "total_revenue")
+    return (_sales(star, "date_key", "store_key", "total_revenue")
             .join(_dim(star, "dim_time", "date_key", "year", "month", "month_number"), "date_key")
             .join(_dim(star, "dim_store", "store_key", "store_id", "manager_name"), "store_key"))
 
@@ -230,7 +235,7 @@ def store_monthly_revenue_change(star) -> DataFrame:
 
 def store_category_monthly_revenue(star) -> DataFrame:
     """Revenue per store, category and month, ordered by the four keys."""
-    return (_fact(star, "date_key", "category_key", "store_key", "total_revenue")
+    return (_sales(star, "date_key", "category_key", "store_key", "total_revenue")
             .join(_dim(star, "dim_time", "date_key", "year", "month_number"), "date_key")
             .join(_dim(star, "dim_category", "category_key", "category_name"), "category_key")
             .join(_dim(star, "dim_store", "store_key", "store_id"), "store_key")
@@ -389,7 +394,8 @@ def customer_churn_by_month(star, days: int = 90) -> DataFrame:
 def in_year(star, year: int):
     """The star with only the fact rows of one year; dimensions stay whole."""
     dated = F.col("date_key").between(year * 10000 + 101, year * 10000 + 1231)
-    return replace(star, tables={**star.tables, "fact_revenue": star.tables["fact_revenue"].filter(dated)})
+    return replace(star, tables={name: table.filter(dated) if name.startswith("fact_") else table
+                                 for name, table in star.tables.items()})
 
 
 #: Parts over which each customer's titles are spread while they are paired.

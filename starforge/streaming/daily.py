@@ -94,7 +94,7 @@ def run_daily_stream(spark: SparkSession, kind: str, stream_path: str, staff: Da
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    _, live = wh.live_versions()
+    live = wh.live_versions()
     if table not in live:
         return build(spark.createDataFrame([], _KINDS[kind][0]), staff)
     return wh.read(live[table])

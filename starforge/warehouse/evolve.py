@@ -1,85 +1,40 @@
-"""Changing stored tables in place: new key columns and holiday marks.
-
-Parquet tables cannot put a new column at a chosen position, and a table
-cannot be overwritten by a query that reads it.  Both changes therefore
-write a rewritten version and publish it through the manifest swap; the old
-version stays live until the new one has been checked.
-"""
+"""Changing stored tables in place: new key columns and holiday marks."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from starforge.operators.integrity import check_not_null, check_unique
 from starforge.plans.dimensions import mark_holidays
-from starforge.warehouse.load import FACT_MONTH, month_of
 from starforge.warehouse.store import TableVersion, Warehouse
 
 
-def add_key_columns(fact: DataFrame, columns: list[str], after: str) -> DataFrame:
-    """Insert nullable ``bigint`` key columns right after ``after``; existing values unchanged.
-
-    Columns already present keep their values and take their place in the
-    given order, so keys can be added one by one or together.
-    """
-    if after not in fact.columns or after in columns:
-        raise ValueError(f"no column {after!r} to place {columns} after")
-    added = [(F.col(c) if c in fact.columns else F.lit(None).cast("long")).alias(c) for c in columns]
-    ordered = []
-    for name in fact.columns:
-        if name not in columns:
-            ordered.append(F.col(name))
-        if name == after:
-            ordered += added
-    return fact.select(*ordered)
-
-
-def _fact_checks_pass(wh: Warehouse, version: TableVersion, before_rows: int) -> bool:
-    df = wh.read(version)
-    dup = check_unique(df, ["fact_id"]).limit(1).count()
-    nulls = sum(r["n_rows"] for r in check_not_null(df, ["fact_id"]).collect())
-    return dup == 0 and nulls == 0 and version.n_rows == before_rows
-
-
 def evolve_fact_grain(wh: Warehouse, columns: list[str], after: str = "film_key",
                       table: str = "fact_revenue") -> TableVersion:
-    """Grow the live fact by nullable key columns placed after ``after``.
+    """Grow the live fact by nullable ``bigint`` key columns placed after ``after``.
 
-    The rewritten fact is staged, checked (same row count, ids unique and
-    present) and swapped in; on a failed check the live fact stays.
+    The columns are declared over the files that are there, whose rows have no
+    value for them, so no fact row is written.  Columns already present keep
+    their values and take their place in the given order, so keys can be added
+    one by one or together.
     """
-    _, live = wh.live_versions()
-    current = live[table]
-    df = wh.read(current)
-    grown = add_key_columns(df, columns, after)
-    if grown.columns == df.columns:
-        return current
-    if wh.partition_folders(current, FACT_MONTH):
-        staged = wh.write_table(table, grown.withColumn(FACT_MONTH, month_of(F.col("date_key"))), FACT_MONTH,
-                                tuple(grown.columns))
-    else:
-        staged = wh.write_table(table, grown)
-    wh.record_staging({table: staged})
-    if not _fact_checks_pass(wh, staged, current.n_rows):
-        raise RuntimeError(f"rewritten {table} failed its checks; the live table is unchanged")
-    wh.commit({table: staged})
-    return staged
+    current = wh.live_versions()[table]
+    if after not in current.column_names or after in columns:
+        raise ValueError(f"no column {after!r} to place {columns} after")
+    grown = wh.add_columns(current, [f"{c} bigint" for c in columns], after)
+    if grown != current:
+        wh.commit({table: grown})
+    return grown
 
 
 def mark_stored_holidays(wh: Warehouse, ranges: Iterable[tuple], table: str = "dim_time") -> TableVersion:
-    """Mark holiday ranges in the stored calendar and publish the marked version.
+    """Mark holiday ranges in the stored calendar, for all later reports.
 
-    The marked calendar must keep every row and key of the old one; it is
-    written as a new version and swapped in only then.
+    The marked calendar must keep every row of the old one; it is written as a
+    new version and published only then.
     """
-    _, live = wh.live_versions()
-    current = live[table]
-    marked = mark_holidays(wh.read(current), list(ranges))
-    staged = wh.write_table(table, marked)
-    if staged.n_rows != current.n_rows:
+    current = wh.live_versions()[table]
+    marked = wh.write_table(table, mark_holidays(wh.read(current), list(ranges)))
+    if marked.n_rows != current.n_rows:
         raise RuntimeError("marked calendar changed its row count; the live calendar is unchanged")
-    wh.commit({table: staged})
-    return staged
+    wh.commit({table: marked})
+    return marked

@@ -1,52 +1,17 @@
-"""File-system helpers through the cluster's Hadoop file system.
+"""Small control files through the cluster's Hadoop file system.
 
-Paths may be local, HDFS or an object store; the helpers go through the
-Hadoop ``FileSystem`` the session is configured with, as PySpark code does.
-
-Deletion is deliberately narrow: only folders this process created during
-the current run (registered with :func:`remember_created`) may be removed.
-Folders from earlier runs, or named by arguments or settings, are never
-deleted; callers report them instead.
+Paths may be local, HDFS or an object store.  Tables are never touched here:
+Spark's own writers and table commands do that.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-_CREATED: set[str] = set()
-
-
-def _norm(path: str) -> str:
-    return path.rstrip("/")
-
-
-def remember_created(path: str) -> None:
-    """Record that this run created ``path`` (so it may later drop it)."""
-    _CREATED.add(_norm(path))
-
-
-def created_in_this_run(path: str) -> bool:
-    return _norm(path) in _CREATED
-
 
 def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hadoop_path
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty if it is missing)."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(p))
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def state_of(spark: SparkSession, path: str) -> tuple:
@@ -56,49 +21,29 @@ def state_of(spark: SparkSession, path: str) -> tuple:
                         for f in fs.listStatus(p))) if fs.exists(p) else ()
 
 
-def drop_created(spark: SparkSession, path: str) -> bool:
-    """Delete ``path`` recursively if this run created it; return whether it did."""
-    if not created_in_this_run(path):
-        return False
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-    _CREATED.discard(_norm(path))
-    return True
-
-
-def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small control file so that readers see all of it or none of it.
-
-    The text goes to a hidden temporary name first and is then renamed into
-    place; a file that already exists is never overwritten.
-    """
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, or put a new one in its place, so that readers see all of the old or the new one."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     fs, target = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    parent = target.getParent()
-    temp = jvm.org.apache.hadoop.fs.Path(parent, f"_tmp-{target.getName()}")
-    stream = fs.create(temp, True)
+    new = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_new-{target.getName()}")
+    stream = fs.create(new, True)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-    if not fs.rename(temp, target):
-        fs.delete(temp, False)
-        raise FileExistsError(path)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(new, target, options)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small control file written by :func:`write_text_atomically`."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None if there is no such file."""
     fs, p = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
+    if not fs.exists(p):
+        return None
     stream = fs.open(p)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
+        return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()

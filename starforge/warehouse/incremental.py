@@ -1,160 +1,214 @@
-"""Incremental maintenance: appending dimension members and refreshing the fact.
-
-A full reload rebuilds everything; these jobs touch only what new rows
-change.
-
-*Dimension append* writes only the new members, as an extra folder of the
-stored dimension, with keys continuing above the highest existing key.
-
-*Fact refresh* merges new rows into state stored with the star by a full
-load: the latest version of every rental (``rental_state``) and every distinct
-payment of a rental (``payment_state``).  Both lie in folders by a hash of the
-rental, and the fact can lie in folders by month, so a refresh writes only the
-folders that its rows touch.  Everything (state, new dimension members, fact)
-is published in one manifest commit, so a refresh that stops midway leaves
-the previous star live, and re-running it with the same rows cannot count
-anything twice: rental versions merge by ``last_update`` and payments by
-``payment_id``.
+"""Refreshing a stored star so that it equals a full rebuild, at the cost of what changed.
+
+*Dimensions* take the members that the sources have now: changed ones are
+replaced under their old keys, new ones get keys above the highest, outdated ones
+go.  A dimension without a difference is left alone.
+
+*The fact* is corrected rather than rebuilt.  A load keeps two logs: the rental
+rows and the payments behind the fact, in blocks of neighbouring rentals.  A
+refresh looks up the rentals that new rows name, or whose copy, customer or
+staff member now leads to other keys.  What these rentals added to the fact
+before is taken out and what they add now is put in; only dates with a
+difference are written.  Other fact rows keep their values and ids.
+
+*Restarts.*  All this is worked out and written beside the live tables first,
+then published in one step together with a note of the changes still to be
+brought into the fact and the logs.  A refresh that stops before that step has
+changed nothing; one that stops after it is finished by whatever works on the
+warehouse next, and doing so twice does no harm.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.calendar import calendar_columns, date_key
+from starforge.functions.calendar import calendar_columns
 from starforge.operators.joins import bounded_broadcast
-from starforge.operators.keys import append_surrogate_keys, next_key
+from starforge.operators.keys import append_surrogate_keys
 from starforge.plans import dimensions as D
-from starforge.plans.facts import GRAINS, MEASURES, aggregate_fact, fact_combinations
-from starforge.sources.operational import Sources, latest_rentals, unique_payments
-from starforge.warehouse.load import FACT_MONTH, STATE_BUCKET, month_of, state_bucket, write_bridge
+from starforge.plans.audit import column_counts
+from starforge.plans.facts import GRAINS, MEASURES, fact_combinations
+from starforge.session import scratch_folder
+from starforge.sources.operational import Sources
+from starforge.warehouse import load
 from starforge.warehouse.model import declared
-from starforge.warehouse.store import STATE_TABLES, Star, TableVersion, Warehouse
+from starforge.warehouse.store import Star, TableVersion, Warehouse, added_counts
 
-#: Dimension -> (natural key, build of its unkeyed rows) for member appends.
-APPENDABLE = {
-    "dim_category": (["category_name"], lambda src: D.category_names(src.category)),
-    "dim_film": (["film_title", "release_year", "rental_rate", "length"], lambda src: D.film_entries(src.film)),
-    "dim_customer": (["customer_id"], D.customer_rows),
-    "dim_store": (["store_id"], D.store_rows),
-}
+LOGS = ("rental_log", "payment_log")
+
+#: Lookup table -> the column of a rental that it resolves.
+LOOKUPS = {"copy_bridge": "inventory_id", "dim_customer": "customer_id", "staff_stores": "staff_id"}
 
 
 # -- dimensions ----------------------------------------------------------------
 
-def append_dimension_members(wh: Warehouse, name: str, candidates: DataFrame,
-                             natural_key: list[str], key: str) -> tuple[TableVersion, int]:
-    """Append the candidate rows not yet in stored dimension ``name``.
+def append_dimension_members(wh: Warehouse, name: str, candidates: DataFrame) -> tuple[TableVersion, int]:
+    """Append the candidate rows not yet in live dimension ``name`` to its table.
 
-    Only new members are written (as a new folder of the table); existing
-    rows and keys are untouched.  Returns the new table version (not yet
-    published) and the number of appended rows.
+    Existing rows are not rewritten and keep their keys.  Returns the table as
+    it is now (to be published) and the number of appended rows.
     """
-    _, live = wh.live_versions()
-    current = live[name]
-    existing = wh.read(current)
-    fresh = append_surrogate_keys(existing, candidates, key, natural_key)
-    fresh = fresh.select(*existing.columns)
-    added = fresh.count()
-    if added == 0:
-        return current, 0
-    return wh.append_table(current, declared(name, fresh)), added
-
-
-def append_calendar_dates(wh: Warehouse, events: DataFrame, ts_column: str) -> tuple[TableVersion, int]:
-    """Append calendar rows for dates of ``events`` the stored calendar lacks."""
-    _, live = wh.live_versions()
-    current = live["dim_time"]
+    current = wh.live_versions()[name]
+    fresh = append_surrogate_keys(wh.read(current), candidates, D.KEY_COLUMNS[name], D.NATURAL_KEYS[name])
+    appended = wh.append(current, declared(name, fresh.select(*current.column_names)))
+    return appended, appended.n_rows - current.n_rows
+
+
+def append_calendar_dates(wh: Warehouse, current: TableVersion, events: DataFrame, ts_column: str) -> TableVersion:
+    """The calendar with rows for the dates of ``events`` it lacks; holiday marks stay."""
     existing = wh.read(current)
-    dates = D.calendar_dates(events, ts_column)
     known = bounded_broadcast(existing.select("full_date"), known_rows=current.n_rows)
-    fresh = dates.join(known, "full_date", "left_anti").select(*calendar_columns(F.col("full_date")))
-    added = fresh.count()
-    if added == 0:
-        return current, 0
-    return wh.append_table(current, fresh.select(*existing.columns)), added
+    fresh = D.calendar_dates(events, ts_column).join(known, "full_date", "left_anti")
+    if fresh.isEmpty():
+        return current
+    return wh.write_table("dim_time", existing.unionByName(fresh.select(*calendar_columns(F.col("full_date")))))
 
 
-# -- fact refresh ----------------------------------------------------------------
+def _digest(rows: DataFrame) -> tuple:
+    """Equal for equal rows in any order."""
+    cells = [c for name in rows.columns for c in (F.col(name), F.col(name).isNull())]
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(38,0)"))).first())
 
-def _merge_state(wh: Warehouse, current: TableVersion, new: DataFrame, merge) -> TableVersion:
-    """Merge new rows into a state table; only the folders of their rentals are written."""
-    new = new.select(*current.columns).filter(F.col("rental_id").isNotNull()).withColumn(STATE_BUCKET, state_bucket())
-    buckets = {r[0] for r in new.select(STATE_BUCKET).distinct().collect()}
-    if not buckets:
-        return current
-    stored = wh.read_partitions(current, STATE_BUCKET, buckets)
-    merged = merge(stored.unionByName(new).select(*current.columns)).withColumn(STATE_BUCKET, state_bucket())
-    return wh.replace_partitions(current, STATE_BUCKET, buckets, merged)
 
+def refreshed_dimension(wh: Warehouse, src: Sources, name: str, current: TableVersion) -> TableVersion:
+    """Dimension ``name`` with the members of ``src``: known ones under their old keys, new ones above them."""
+    key, natural = D.KEY_COLUMNS[name], D.NATURAL_KEYS[name]
+    existing, members = wh.read(current), load.member_rows(wh, src, name)
+    if _digest(members.select(*existing.drop(key).columns)) == _digest(existing.drop(key)):
+        return current
+    known = existing.select(key, *[F.col(c).alias(f"known_{c}") for c in natural])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in natural])
+    kept = members.join(known, same).select(*existing.columns)
+    fresh = append_surrogate_keys(existing, members, key, natural).select(*existing.columns)
+    return wh.write_table(name, declared(name, kept.unionByName(fresh)))
+
+
+def refreshed_dimensions(wh: Warehouse, src: Sources, live: dict[str, TableVersion]) -> dict[str, TableVersion]:
+    """The dimensions and lookups that differ from the live ones."""
+    with ThreadPoolExecutor(max_workers=len(load.MEMBERS)) as pool:
+        found = dict(zip(load.MEMBERS, pool.map(lambda n: refreshed_dimension(wh, src, n, live[n]), load.MEMBERS)))
+    lookups = load.write_lookups(wh, src, {**live, **found})
+    for name, version in lookups.items():
+        if _digest(wh.read(version)) == _digest(wh.read(live[name])):
+            wh.drop([version])
+        else:
+            found[name] = version
+    return {name: v for name, v in found.items() if v != live[name]}
 
-def _months(rentals: list[DataFrame], affected: DataFrame) -> set[int]:
-    before, after = (r.select("rental_id", "rental_date") for r in rentals)
-    dates = before.union(after).join(affected, "rental_id", "left_semi")
-    month = month_of(date_key(F.to_date("rental_date")))
-    return {r[0] for r in dates.select(month).distinct().collect() if r[0] is not None}
 
+# -- fact refresh ----------------------------------------------------------------
 
-def refresh_fact(wh: Warehouse, src: Sources, new_rentals: DataFrame, new_payments: DataFrame,
+def _kept(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the scratch space: it is used several times."""
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def _differing(old: DataFrame, new: DataFrame, column: str) -> DataFrame:
+    """Values of ``column`` whose rows are not the same in both tables."""
+    signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+    return signed.groupBy(*old.columns).agg(F.sum("sign").alias("sign")).filter("sign != 0").select(column).distinct()
+
+
+def _rentals_led_elsewhere(wh: Warehouse, live: dict[str, TableVersion], changed: dict[str, TableVersion]) -> list[DataFrame]:
+    """Ids of logged rentals whose copy, customer or staff member leads to other keys than before."""
+    found = []
+    for name in LOOKUPS.keys() & changed.keys():
+        column = LOOKUPS[name]
+        columns = [column, "customer_key"] if name == "dim_customer" else changed[name].column_names
+        values = _differing(*(wh.read(v[name]).select(*columns) for v in (live, changed)), column)
+        if not values.isEmpty():
+            found.append(wh.read(live["rental_log"]).join(values, column, "left_semi").select("rental_id"))
+    return found
+
+
+def _fact_difference(wh: Warehouse, src: Sources, live: dict[str, TableVersion], changed: dict[str, TableVersion],
+                     batch: dict[str, DataFrame]) -> DataFrame:
+    """What the touched rentals add to the fact now, less what they added before, per fact key."""
+    named = batch["rental_log"].select("rental_id", "block").union(batch["payment_log"].select("rental_id", "block"))
+    elsewhere = _rentals_led_elsewhere(wh, live, changed)
+    touched = _kept(reduce(DataFrame.union, elsewhere, named.select("rental_id")).distinct(), "touched-rentals")
+    logged = {name: wh.read(live[name]) for name in LOGS}
+    if not elsewhere:  # the new rows' blocks hold all that is needed
+        blocks = [r["block"] for r in named.select("block").distinct().collect()]
+        logged = {name: rows.filter(F.col("block").isin(blocks)) for name, rows in logged.items()}
+    before = {name: rows.join(touched, "rental_id", "left_semi") for name, rows in logged.items()}
+    after = {name: rows.unionByName(batch[name]) for name, rows in before.items()}
+    keys, sides = GRAINS["store"], []
+    for rows, versions, sign in ((before, live, -1), (after, {**live, **changed}, 1)):
+        dims = wh.star_of({n: v for n, v in versions.items() if n.startswith("dim_") or n in LOOKUPS}).dims()
+        of_side = src.replace(rental=rows["rental_log"], payment=rows["payment_log"])
+        sides.append(fact_combinations(of_side, dims).select(
+            *keys, (F.col("n_payments") * sign).alias("total_rental"), (F.col("amount") * sign).alias("total_revenue")))
+    return _kept(_summed(sides[0].union(sides[1]), keys).filter("total_rental != 0 OR total_revenue != 0"), "fact-difference")
+
+
+def _summed(rows: DataFrame, keys: list[str], *more) -> DataFrame:
+    return rows.groupBy(*keys).agg(*more, F.sum("total_rental").alias("total_rental"),
+                                   F.sum("total_revenue").cast("decimal(18,2)").alias("total_revenue"))
+
+
+def refresh_star(wh: Warehouse, src: Sources, new_rentals: DataFrame, new_payments: DataFrame,
                  reference_changed: bool = True) -> Star:
-    """Merge new rental and payment rows into the stored star.
+    """Bring new rental and payment rows, and changes of the other tables, into the stored star.
 
     ``src`` supplies the other (reference) tables as they are now.  Payments
-    whose rental has not arrived wait in the state and count once it does.
-    Fact rows are recomputed for the months of the rentals that the new rows
-    name; dimension members they need are appended.  The star must have been
-    loaded with its state (``keep_state``).  ``reference_changed=False`` spares
-    the search for new members other than dates, where all are known to be stored.
+    whose rental has not arrived wait in the log and count once it does.  Rows
+    that came before change nothing.  The star must have been loaded with
+    ``keep_state``.  ``reference_changed=False`` spares the comparison of the
+    reference tables, where they are known to be as at the last load.
     """
-    seq, live = wh.live_versions()
-    if not all(name in live for name in STATE_TABLES):
+    wh.finish()
+    live = wh.live_versions()
+    if not all(name in live for name in LOGS):
         raise ValueError(f"{wh.root} holds no refresh state for its fact; load the star with keep_state")
-    with ThreadPoolExecutor(max_workers=len(STATE_TABLES)) as pool:
-        merged = pool.map(lambda name, new, merge: _merge_state(wh, live[name], new, merge),
-                          STATE_TABLES, (new_rentals, new_payments), (latest_rentals, unique_payments))
-        versions = dict(zip(STATE_TABLES, merged))
-    if all(versions[name] == live[name] for name in STATE_TABLES):
+    changed = refreshed_dimensions(wh, src, live) if reference_changed else {}
+    arrived = load.log_rows(src.replace(rental=new_rentals, payment=new_payments))
+    with ThreadPoolExecutor(max_workers=len(arrived)) as pool:
+        adding = dict(zip(arrived, pool.map(lambda item: wh.write_table(*item), arrived.items())))
+    batch = {name: wh.read(v) for name, v in adding.items()}
+    calendar = append_calendar_dates(wh, live["dim_time"], new_rentals, "rental_date")
+    if calendar != live["dim_time"]:
+        changed["dim_time"] = calendar
+    if not changed and not any(v.n_rows for v in adding.values()):
+        wh.drop(adding.values())
         return wh.star()
-    affected = new_rentals.select("rental_id").union(new_payments.select("rental_id")).distinct()
-    rentals, payments = (wh.read(versions[name]) for name in STATE_TABLES)
-    # A rental can have moved from one month to another.
-    months = _months([wh.read(live["rental_state"]), rentals], affected)
-    if months:
-        versions["dim_time"], _ = append_calendar_dates(wh, new_rentals, "rental_date")
-        if reference_changed:
-            versions |= new_members(wh, src, live)
-        dims = wh.star_of({name: v for name, v in {**live, **versions}.items()
-                           if name.startswith("dim_") or name == "copy_bridge"}).dims()
-        in_months = month_of(date_key(F.to_date("rental_date"))).isin(sorted(months))
-        changed = src.replace(rental=rentals.filter(in_months), payment=payments)
-        versions["fact_revenue"] = _replace_months(wh, live["fact_revenue"], months, changed, dims)
-    wh.commit(versions)
+    difference = _fact_difference(wh, src, live, changed, batch)
+    dates = [r["date_key"] for r in difference.select("date_key").distinct().collect()]
+    replacing, emptied = {}, []
+    if dates:
+        keys, fact = GRAINS["store"], live["fact_revenue"]
+        stored = wh.read(fact).filter(F.col("date_key").isin(dates))
+        merged = _summed(stored.unionByName(difference, allowMissingColumns=True), keys, F.max("fact_id").alias("fact_id"))
+        new_id = F.monotonically_increasing_id() + F.lit((fact.counts["top_id"] or 0) + 1)
+        replacing["fact_revenue"] = wh.write_table("fact_revenue", merged.filter("total_rental != 0").select(
+            F.coalesce("fact_id", new_id).alias("fact_id"), *keys, *MEASURES))
+        left = {r["date_key"] for r in wh.read(replacing["fact_revenue"]).select("date_key").distinct().collect()}
+        emptied = [date for date in dates if date not in left]
+        gone = stored.agg(*column_counts("fact_revenue", stored.columns)).first().asDict()
+        counts = added_counts(added_counts(fact.counts, gone, -1), replacing["fact_revenue"].counts)
+        changed["fact_revenue"] = replace(fact, counts=counts)
+        changed["fact_summary"] = wh.write_table("fact_summary", _summed(
+            wh.read(live["fact_summary"]).unionByName(load.summary_of(difference)),
+            ["date_key", "category_key", "store_key"]).filter("total_rental != 0"))
+    wh.commit(changed, replacing=replacing, adding={n: v for n, v in adding.items() if v.n_rows}, emptied=emptied)
     return wh.star()
 
 
-def new_members(wh: Warehouse, src: Sources, live: dict[str, TableVersion]) -> dict[str, TableVersion]:
-    """Dimensions with the members that the reference tables have now, and the copy bridge over them."""
-    def appended(name: str) -> TableVersion:
-        natural_key, rows = APPENDABLE[name]
-        return append_dimension_members(wh, name, rows(src), natural_key, D.KEY_COLUMNS[name])[0]
-
-    with ThreadPoolExecutor(max_workers=len(APPENDABLE)) as pool:
-        versions = dict(zip(APPENDABLE, pool.map(appended, APPENDABLE)))
-    versions["copy_bridge"] = write_bridge(wh, src, {**live, **versions})
-    return versions
-
-
-def _replace_months(wh: Warehouse, current: TableVersion, months: set[int], src: Sources, dims) -> TableVersion:
-    """The fact with the rows of ``months`` built anew from the rentals and payments of ``src``."""
-    keys, stored = GRAINS["store"], wh.read(current)
-    start = next_key(stored, "fact_id")
-    rebuilt = (aggregate_fact(fact_combinations(src, dims, "store"), keys).sortWithinPartitions(*keys)
-               .select((F.monotonically_increasing_id() + F.lit(start)).alias("fact_id"), *keys, *MEASURES))
-    month = month_of(F.col("date_key"))
-    # An empty fact has no folders yet.
-    if not current.n_rows or wh.partition_folders(current, FACT_MONTH):
-        return wh.replace_partitions(current, FACT_MONTH, months, rebuilt.withColumn(FACT_MONTH, month))
-    return wh.write_table(current.name, stored.filter(~month.isin(sorted(months))).unionByName(rebuilt))
+def refresh_all(wh: Warehouse, src: Sources) -> Star:
+    """Refresh from whole extracts: rows that the logs hold already are left out first."""
+    wh.finish()
+    live = wh.live_versions()
+    if not all(name in live for name in LOGS):
+        return refresh_star(wh, src, src.rental, src.payment)
+    latest = wh.read(live["rental_log"]).groupBy("rental_id").agg(F.max("last_update").alias("logged"))
+    rentals = (src.rental.join(latest, "rental_id", "left").filter("logged IS NULL OR last_update > logged")
+               .select(*src.rental.columns))
+    logged = wh.read(live["payment_log"]).select("payment_id").distinct()
+    return refresh_star(wh, src, rentals, src.payment.join(logged, "payment_id", "left_anti").select(*src.payment.columns))

@@ -12,109 +12,125 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.keys import assign_surrogate_keys
 from starforge.plans import dimensions as D
 from starforge.plans.audit import blocking_findings
-from starforge.plans.facts import build_fact, copy_bridge
+from starforge.plans.facts import build_fact, copy_bridge, staff_stores
 from starforge.sources.operational import Sources, latest_rentals, unique_payments
-from starforge.warehouse import fs
+from starforge.warehouse.erasure import without_erased
 from starforge.warehouse.model import declared
-from starforge.warehouse.store import STAR_TABLES, STATE_TABLES, Star, TableVersion, Warehouse, in_use
+from starforge.warehouse.store import FACT_COMPANIONS, STAR_TABLES, Star, TableVersion, Warehouse
 
-#: Partition columns of the stored fact and of the refresh state; neither is a column of its table.
-FACT_MONTH, STATE_BUCKET = "fact_month", "state_bucket"
+#: The fact's partition column where it is stored by date.
+FACT_DATE = "date_key"
 
-STATE_BUCKETS = 32
+#: Rentals whose rows lie together in the logs.
+LOG_BLOCK = 1 << 20
 
-DIMENSION_BUILDS = {
-    "dim_time": lambda src: D.dim_time(src.rental, "rental_date"),
-    "dim_category": D.dim_category,
-    "dim_film": D.dim_film,
-    "dim_customer": D.dim_customer,
-    "dim_store": D.dim_store,
+RENTAL_COLUMNS = ["rental_id", "rental_date", "inventory_id", "customer_id", "staff_id", "last_update"]
+PAYMENT_COLUMNS = ["rental_id", "payment_id", "amount"]
+
+#: Unkeyed rows of each dimension whose keys are generated.
+MEMBERS = {
+    "dim_category": lambda src: D.category_names(src.category),
+    "dim_film": lambda src: D.film_entries(src.film),
+    "dim_customer": D.customer_rows,
+    "dim_store": D.store_rows,
 }
 
+DIMENSIONS = ("dim_time", *MEMBERS)
+
+
+def member_rows(wh: Warehouse, src: Sources, name: str) -> DataFrame:
+    """The members that dimension ``name`` has by the sources, erased personal data left out."""
+    rows = MEMBERS[name](src)
+    return without_erased(wh, rows) if name == "dim_customer" else rows
+
+
+def _write_dimension(wh: Warehouse, src: Sources, name: str) -> TableVersion:
+    rows = (D.dim_time(src.rental, "rental_date") if name == "dim_time" else
+            assign_surrogate_keys(member_rows(wh, src, name), D.KEY_COLUMNS[name], D.NATURAL_KEYS[name]))
+    return wh.write_table(name, declared(name, rows))
 
-def write_dimensions(wh: Warehouse, src: Sources, names=tuple(DIMENSION_BUILDS)) -> dict[str, TableVersion]:
+
+def write_dimensions(wh: Warehouse, src: Sources, names=DIMENSIONS) -> dict[str, TableVersion]:
     """Build and write the named dimensions as new (unpublished) versions.
 
     The builds are independent, so their Spark jobs are submitted from a
     few driver threads at once; the scheduler runs them side by side, which
     keeps the cluster busy while small dimensions wait on job overheads.
     """
-    names = list(names)
-    if len(names) <= 1:
-        return {name: wh.write_table(name, declared(name, DIMENSION_BUILDS[name](src))) for name in names}
-    with ThreadPoolExecutor(max_workers=min(len(names), 5)) as pool:
-        futures = {name: pool.submit(lambda n: wh.write_table(n, declared(n, DIMENSION_BUILDS[n](src))), name)
-                   for name in names}
-        return {name: futures[name].result() for name in names}
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return dict(zip(names, pool.map(lambda name: _write_dimension(wh, src, name), names)))
 
 
-def write_bridge(wh: Warehouse, src: Sources, dims: dict[str, TableVersion]) -> TableVersion:
-    """Store the copy bridge (inventory_id -> category_key, film_key) built from stored dimensions.
+def write_lookups(wh: Warehouse, src: Sources, dims: dict[str, TableVersion]) -> dict[str, TableVersion]:
+    """Store what leads from a rental to its fact keys: ``copy_bridge`` and ``staff_stores``.
 
-    The bridge is sized by the catalogue; storing it records its row count,
-    which lets the fact load broadcast it with a proven bound, and otherwise
-    resolve copy, film, categories and title entries in one join.
+    The bridge (inventory_id -> category_key, film_key) is sized by the
+    catalogue; its stored row count lets the fact load broadcast it with a
+    proven bound, and otherwise resolve copy, film, categories and title
+    entries in one join.  A refresh compares both with those of the last load.
     """
-    return wh.write_table("copy_bridge", copy_bridge(src, wh.star_of(dims).dims()))
+    star = wh.star_of(dims).dims()
+    lookups = {"copy_bridge": wh.write_table("copy_bridge", copy_bridge(src, star))}
+    if "dim_store" in dims:
+        lookups["staff_stores"] = wh.write_table("staff_stores", staff_stores(src, star))
+    return lookups
 
 
 def write_fact(wh: Warehouse, src: Sources, dims: dict[str, TableVersion], grain: str = "store",
                name: str = "fact_revenue", partition_by_date: bool = False) -> TableVersion:
     """Build the fact against stored dimension versions and write it as a new version.
 
-    A stored ``copy_bridge`` is written first when ``dims`` lacks one (and
-    added to ``dims``).  With ``partition_by_date`` the fact is stored in one
-    folder per month of its dates, so a refresh replaces only the months it
-    touches; this costs one more shuffle of the fact at load time.
+    The lookups are stored first when ``dims`` lacks them (and added to
+    ``dims``).  With ``partition_by_date`` each date gets a folder, so that date
+    filters skip the others and a refresh replaces only the dates it touches;
+    this costs one more shuffle of the fact at load time.
     """
     if "copy_bridge" not in dims:
-        dims["copy_bridge"] = write_bridge(wh, src, dims)
-    star = wh.star_of(dims)
-    fact = build_fact(src, star.dims(), grain)
+        dims |= write_lookups(wh, src, dims)
+    fact = build_fact(src, wh.star_of(dims).dims(), grain)
     if grain == "store":
         fact = declared("fact_revenue", fact)
-    if partition_by_date:
-        return wh.write_table(name, fact.withColumn(FACT_MONTH, month_of(F.col("date_key"))), FACT_MONTH,
-                              tuple(fact.columns))
-    return wh.write_table(name, fact)
-
+    return wh.write_table(name, fact, FACT_DATE if partition_by_date else None)
 
-def month_of(date_key: Column) -> Column:
-    """yyyymm of a yyyymmdd key."""
-    return F.floor(date_key / 100).cast("int")
 
+def summary_of(fact: DataFrame) -> DataFrame:
+    """The fact per date, category and store: all that most reports need."""
+    return fact.groupBy("date_key", "category_key", "store_key").agg(
+        F.sum("total_rental").alias("total_rental"), F.sum("total_revenue").cast("decimal(18,2)").alias("total_revenue"))
 
-def write_state(wh: Warehouse, src: Sources) -> dict[str, TableVersion]:
-    """Store what a later refresh merges into: each rental's latest version and its payments.
 
-    Both are spread over folders by a hash of the rental, so a refresh
-    replaces only the folders of the rentals it brings.
-    """
-    payments = unique_payments(src.payment.filter(F.col("rental_id").isNotNull()))
-    rows = dict(zip(STATE_TABLES, (latest_rentals(src.rental), payments)))
-    return {name: wh.write_table(name, df.withColumn(STATE_BUCKET, state_bucket()), STATE_BUCKET, tuple(df.columns))
-            for name, df in rows.items()}
+def log_rows(src: Sources) -> dict[str, DataFrame]:
+    """The rental and payment rows of ``src`` as the logs hold them, by blocks of rentals."""
+    block = F.expr(f"rental_id DIV {LOG_BLOCK}").alias("block")
+    rentals = latest_rentals(src.rental, RENTAL_COLUMNS).select(*RENTAL_COLUMNS, block)
+    payments = unique_payments(src.payment.select(*PAYMENT_COLUMNS)).select(*PAYMENT_COLUMNS, block)
+    return {"rental_log": rentals.filter("rental_id IS NOT NULL"), "payment_log": payments.filter("rental_id IS NOT NULL")}
 
 
-def state_bucket() -> Column:
-    return F.pmod(F.xxhash64("rental_id"), F.lit(STATE_BUCKETS)).cast("int")
+def write_fact_tables(wh: Warehouse, src: Sources, dims: dict[str, TableVersion], partition_by_date: bool = False,
+                      keep_state: bool = False) -> dict[str, TableVersion]:
+    """The final fact, its summary and, with ``keep_state``, the logs that its refreshes need."""
+    versions = {"fact_revenue": write_fact(wh, src, dims, partition_by_date=partition_by_date or keep_state)}
+    versions["fact_summary"] = wh.write_table("fact_summary", summary_of(wh.read(versions["fact_revenue"])))
+    if keep_state:
+        versions |= {name: wh.write_table(name, rows, "block") for name, rows in log_rows(src).items()}
+    return versions
 
 
-def stage_star(wh: Warehouse, src: Sources, grain: str = "store", record: bool = True,
-               partition_by_date: bool = False, keep_state: bool = False) -> dict[str, TableVersion]:
-    """Write all six star tables as new versions (recorded as staged unless ``record`` is false).
+def stage_star(wh: Warehouse, src: Sources, record: bool = True, partition_by_date: bool = False,
+               keep_state: bool = False) -> dict[str, TableVersion]:
+    """Write the star's tables as new versions (recorded as staged unless ``record`` is false).
 
-    With ``keep_state`` the rows that refreshes merge into are stored with them.
+    With ``keep_state`` the star can be refreshed later; its fact is then stored by date.
     """
     versions = write_dimensions(wh, src)
-    versions["fact_revenue"] = write_fact(wh, src, versions, grain, partition_by_date=partition_by_date)
-    if keep_state:
-        versions |= write_state(wh, src)
+    versions |= write_fact_tables(wh, src, versions, partition_by_date, keep_state)
     if record:
         wh.record_staging(versions)
     return versions
@@ -129,18 +145,24 @@ def full_load(spark: SparkSession, src: Sources, root: str,
     ``keep_state`` the star can't be refreshed incrementally.
     """
     wh = Warehouse(spark, root)
-    versions = stage_star(wh, src, record=False, partition_by_date=partition_by_date, keep_state=keep_state)
-    wh.commit(versions, without=STATE_TABLES)
+    wh.commit(stage_star(wh, src, False, partition_by_date, keep_state), without=FACT_COMPANIONS)
     star = wh.star()
     counts = spark.createDataFrame([(name, int(star.counts[name])) for name in STAR_TABLES],
                                    "table_name string, n_rows bigint")
     return star, counts
 
 
+def reload_fact(wh: Warehouse, src: Sources) -> Star:
+    """Empty the live fact and fill it again; the dimensions, holiday marks included, stay as they are."""
+    wh.finish()
+    dims = {name: v for name, v in wh.live_versions().items() if name in DIMENSIONS}
+    wh.commit(write_fact_tables(wh, src, dims, keep_state=True) | dims, without=FACT_COMPANIONS)
+    return wh.star()
+
+
 @dataclass
 class PublishResult:
     published: bool
-    seq: int | None
     staged: dict[str, TableVersion]
     findings: dict[str, int]
 
@@ -149,37 +171,35 @@ class PublishResult:
                 for name in STAR_TABLES]
 
 
+def reads_back(wh: Warehouse, versions: dict[str, TableVersion]) -> bool:
+    """Whether each of the star's tables has as many rows as were written."""
+    return all(name in versions and wh.read(versions[name]).count() == versions[name].n_rows for name in STAR_TABLES)
+
+
 def publish_staged(wh: Warehouse, staged: dict[str, TableVersion]) -> PublishResult:
-    """Check a staged star and commit it only when it has no blocking finding.
+    """Check a staged star and publish it only if it reads back and has no blocking finding.
 
-    On failure nothing live changes and the staged versions stay for
-    inspection (their manifest is under ``_staging``).  On success the
-    previous live versions are dropped after the new manifest is committed
-    (the staged versions have already been read back when written).
+    Otherwise every view stays as it was, and the staged tables stay for inspection.
     """
-    star = wh.star_of(staged)
-    findings = {r["table_name"]: int(r["n_findings"]) for r in blocking_findings(star).collect()}
-    clean = all(v == 0 for v in findings.values())
-    seq = wh.commit(staged, without=STATE_TABLES) if clean else None
-    return PublishResult(clean, seq, staged, findings)
+    findings = {r["table_name"]: int(r["n_findings"]) for r in blocking_findings(wh.star_of(staged)).collect()}
+    clean = all(v == 0 for v in findings.values()) and reads_back(wh, staged)
+    if clean:
+        wh.commit(staged, without=FACT_COMPANIONS)
+    return PublishResult(clean, staged, findings)
 
 
 def staged_publish(spark: SparkSession, src: Sources, root: str,
-                   tamper=None, partition_by_date: bool = False) -> tuple[PublishResult, DataFrame]:
+                   tamper=None, partition_by_date: bool = False, keep_state: bool = True) -> tuple[PublishResult, DataFrame]:
     """Stage the star, check it and swap it in only when clean.
 
     ``tamper`` (optional) maps a table name to a function applied to its
     staged DataFrame before writing; tests use it to plant faults.
     """
     wh = Warehouse(spark, root)
+    versions = stage_star(wh, src, not tamper, partition_by_date, keep_state)
     if tamper:
-        versions = write_dimensions(wh, src)
-        versions["fact_revenue"] = write_fact(wh, src, versions)
-        for name, change in tamper.items():
-            versions[name] = wh.write_table(name, change(wh.read(versions[name])))
+        versions |= {name: wh.write_table(name, change(wh.read(versions[name]))) for name, change in tamper.items()}
         wh.record_staging(versions)
-    else:
-        versions = stage_star(wh, src, partition_by_date=partition_by_date, keep_state=True)
     result = publish_staged(wh, versions)
     rows = spark.createDataFrame(result.as_rows(),
                                  "table_name string, staged_rows bigint, n_findings bigint, published boolean")
@@ -187,46 +207,27 @@ def staged_publish(spark: SparkSession, src: Sources, root: str,
 
 
 def recover(spark: SparkSession, root: str, roll_forward: bool = False) -> DataFrame:
-    """Bring a warehouse back to a consistent live star after an interrupted publication.
-
-    The live star is always the newest committed manifest, so a publication
-    that stopped before its commit left the old star wholly live, and one
-    that stopped after it left the new star wholly live.  Recovery verifies
-    that every table of the live manifest reads back with its recorded row
-    count.  With ``roll_forward`` an unpublished staged star that is newer,
-    reads back completely and has no blocking finding is published, so the
-    interrupted publication finishes (wholly new); otherwise it is listed
-    and the old star stays (wholly old).  Table folders that no manifest
-    names (left by earlier runs) are listed as ``superseded``.
-
-    Returns ``table_name, live_seq, path, n_rows, readable, state``.
+    """Bring a warehouse back to a consistent live star after an interrupted run.
+
+    A publication that stopped before it was done left the old star wholly
+    live; its tables are listed as ``unpublished``.  With ``roll_forward`` they
+    are checked and published after all, if they read back completely.  A refresh
+    that stopped while it changed the fact is finished.
+
+    Returns ``table_name, stored_as, n_rows, readable, state``.
     """
     wh = Warehouse(spark, root)
-    staged_seq, staged = wh.staged_versions()
-    if roll_forward and staged and all(t in staged for t in STAR_TABLES):
-        _, live_now = wh.live_versions()
-        pending = any(staged[t].paths != live_now.get(t, staged[t]).paths or t not in live_now
-                      for t in STAR_TABLES)
-        complete = all(wh.read(staged[t]).count() == staged[t].n_rows for t in STAR_TABLES)
-        if pending and complete:
-            publish_staged(wh, staged)
-    seq, live = wh.live_versions()
-    rows = []
-    named = {p for v in list(live.values()) + list(staged.values()) for p in v.paths}
+    wh.finish()
+    if roll_forward and reads_back(wh, wh.staged_versions()):
+        publish_staged(wh, wh.staged_versions())
+    live, staged, rows = wh.live_versions(), wh.staged_versions(), []
     for name in STAR_TABLES:
-        version = live.get(name)
-        if version is None:
-            rows.append((name, seq, None, None, False, "missing"))
-        else:
-            n = wh.read(version).count()
-            rows.append((name, seq, ",".join(version.paths), n, n == version.n_rows, "live"))
-        pending = staged.get(name)
-        if pending is not None and (version is None or pending.paths != version.paths):
-            rows.append((name, staged_seq, ",".join(pending.paths), pending.n_rows, True, "unpublished"))
-        for child in fs.list_children(spark, wh.table_folder(name)):
-            path = f"{wh.table_folder(name)}/{child}"
-            if not in_use(path, named) and not child.startswith(("_", ".")):
-                rows.append((name, None, path, None, False, "superseded"))
-    return spark.createDataFrame(
-        rows, "table_name string, live_seq bigint, path string, n_rows bigint, readable boolean, state string")
+        if name not in live:
+            rows.append((name, None, None, False, "missing"))
+        for state, version in (("live", live.get(name)), ("unpublished", staged.get(name))):
+            if version:
+                n = wh.read(version).count()
+                rows.append((name, version.table, n, n == version.n_rows, state))
+    return spark.createDataFrame(rows, "table_name string, stored_as string, n_rows bigint, readable boolean, state string")
+
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from starforge.warehouse.store import STATE_TABLES, TableVersion, Warehouse
+from starforge.warehouse.store import FACT_COMPANIONS, TableVersion, Warehouse
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -93,34 +93,28 @@ def create_star(wh: Warehouse, tables: dict[str, StructType] | None = None) -> d
 
 
 def _live_table(wh: Warehouse, table: str) -> TableVersion:
-    _, live = wh.live_versions()
+    live = wh.live_versions()
     if table not in live:
         raise KeyError(f"table {table!r} is not published in {wh.root}")
     return live[table]
 
 
-def _stale(table: str) -> tuple[str, ...]:
-    """Refresh state describes the fact as loaded, so it leaves with that fact."""
-    return STATE_TABLES if table == "fact_revenue" else ()
+def _publish(wh: Warehouse, version: TableVersion) -> TableVersion:
+    """Publish one table; what was derived from the fact as it was leaves with it."""
+    wh.commit({version.name: version}, without=FACT_COMPANIONS if version.name == "fact_revenue" else ())
+    return version
 
 
 def append_rows(wh: Warehouse, table: str, rows: DataFrame) -> TableVersion:
     """Insert ``rows`` into ``table``: cast to its stored types, missing columns null.
 
-    The rows are written as a new folder of the table and published; the
-    table's existing folders are not rewritten.
+    The table's existing files are not rewritten.
     """
     current = _live_table(wh, table)
-    schema = wh.read(current).schema
-    version = wh.append_table(current, conform_to(rows, schema))
-    wh.commit({table: version}, without=_stale(table))
-    return version
+    return _publish(wh, wh.append(current, conform_to(rows, wh.read(current).schema)))
 
 
 def full_refresh(wh: Warehouse, table: str, rows: DataFrame) -> TableVersion:
     """Replace all rows of ``table`` by ``rows``, keeping its schema and column order."""
     current = _live_table(wh, table)
-    schema = wh.read(current).schema
-    version = wh.write_table(table, conform_to(rows, schema))
-    wh.commit({table: version}, without=_stale(table))
-    return version
+    return _publish(wh, wh.write_table(table, conform_to(rows, wh.read(current).schema), current.partition_by))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.sources.operational import Sources
-from starforge.warehouse.incremental import new_members, refresh_fact
+from starforge.warehouse.incremental import refresh_star
 from starforge.warehouse.load import full_load
 from starforge.warehouse.store import Warehouse
 
@@ -54,7 +54,7 @@ def _arrived_in(src: Sources, start: _dt.date) -> tuple[DataFrame, DataFrame]:
 
 def load_log(wh: Warehouse) -> DataFrame:
     """What the star held after each load; empty before the first."""
-    _, live = wh.live_versions()
+    live = wh.live_versions()
     return wh.read(live[LOG_TABLE]) if LOG_TABLE in live else wh.spark.createDataFrame([], LOG_SCHEMA)
 
 
@@ -66,20 +66,18 @@ def load_quarters(wh: Warehouse, src: Sources) -> DataFrame:
     # One row per quarter of history.
     noted = {r["quarter_start"]: tuple(r)[:3] for r in load_log(wh).collect()}
     due = [tuple(r) for r in arrivals(src).orderBy("quarter_start").collect() if noted.get(r[0]) != tuple(r)]
-    _, live = wh.live_versions()
-    if due and live:
-        wh.commit(new_members(wh, src, live))
+    compared = False
     for start, *n_rows in due:
         rentals, payments = _arrived_in(src, start)
-        if wh.live_versions()[1]:
-            star = refresh_fact(wh, src, rentals, payments, reference_changed=False)
+        if wh.live_versions():
+            star, compared = refresh_star(wh, src, rentals, payments, reference_changed=not compared), True
         else:
-            star, _ = full_load(wh.spark, src.replace(rental=rentals, payment=payments), wh.root,
-                                partition_by_date=True)
-        held = star.tables["fact_revenue"].agg(
+            star, _ = full_load(wh.spark, src.replace(rental=rentals, payment=payments), wh.root)
+            compared = True
+        held = star.tables["fact_summary"].agg(
             F.lit(start).alias("quarter_start"), F.lit(n_rows[0]).alias("new_rental_rows"),
             F.lit(n_rows[1]).alias("new_payment_rows"), F.lit(star.counts["dim_time"]).alias("calendar_days"),
-            F.count("*").alias("fact_rows"), F.coalesce(F.sum("total_rental"), F.lit(0)).alias("total_rentals"),
+            F.lit(star.counts["fact_revenue"]).alias("fact_rows"), F.coalesce(F.sum("total_rental"), F.lit(0)).alias("total_rentals"),
             F.coalesce(F.sum("total_revenue"), F.lit(0)).alias("total_revenue"))
         row = held.select(*(F.col(c).cast(kind).alias(c) for c, kind in
                             (column.strip().split(" ") for column in LOG_SCHEMA.split(", "))))

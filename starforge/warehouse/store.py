@@ -1,288 +1,260 @@
-"""Stored star tables with versioned folders and an atomic manifest commit.
-
-Layout under a warehouse root::
-
-    {root}/tables/{table}/{version-token}/   Parquet files of one table version
-    {root}/_manifests/v{seq:012d}.json       the live table versions (JSON lines)
-    {root}/_staging/v{seq:012d}.json         a staged, unpublished set of versions
-
-Manifests are a few lines of control data, read and written by the Spark
-driver through the cluster's file system (like a job's commit markers);
-every table is read and written by Spark tasks.
-
-A new table version is always written into a fresh folder; readers only
-follow the newest committed manifest.  Publishing a star is therefore one
-small write that names all new versions at once: a reader sees either the
-whole old star or the whole new one, never a mix, and a run that stops
-before the commit leaves the live star untouched.  This replaces the
-rename-based swap of a single-server database, whose two renames are not
-atomic on distributed file systems.
+"""The stored star: Spark tables that are published together.
+
+A warehouse is a folder and the catalog schema over it.  Each table is written
+by ``saveAsTable`` under a name of its own, and the live star is a set of views,
+``{schema}.dim_film`` and so on, that point at the tables last published.  A
+catalog need not outlive a session, so one small file in the folder
+(``live.json``) names the live tables and their columns; it is replaced in one
+step, and a later session finds the star through it.
+
+A load that stops before that step leaves the old star live.  Tables that a
+publication supersedes are dropped.  Spark then deletes the files of those that
+this session (or a lasting catalog) created; others are only forgotten.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.plans.audit import column_counts
 from starforge.plans.facts import Dimensions
+from starforge.session import settings
 from starforge.warehouse import fs
 
-#: Rows kept beside the fact for incremental refreshes (see ``incremental``).
-STATE_TABLES = ("rental_state", "payment_state")
+STAR_TABLES = ("dim_time", "dim_category", "dim_film", "dim_customer", "dim_store", "fact_revenue")
 
-#: Writes that may make up a partitioned table before it is written afresh.
-COMPACT_AFTER = 8
+#: Tables derived from the fact's rows or kept for its refreshes; they leave with the fact that they describe.
+FACT_COMPANIONS = ("fact_summary", "rental_log", "payment_log")
+
+#: Writing to many folders takes time of its own, so even little data is spread over tasks.
+_SPREAD = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
 
-STAR_TABLES = ("dim_time", "dim_category", "dim_film", "dim_customer", "dim_store", "fact_revenue")
 
 @dataclass(frozen=True)
 class TableVersion:
-    """One table as stored: the folders holding its rows (appends add folders)."""
+    """A stored table: its name in the star, its catalog name, and its columns in order.
+
+    ``counts`` holds what was counted while the rows were written: ``n_rows``,
+    ``top_id`` (the highest ``fact_id``) and the findings of the audit's column checks.
+    """
 
     name: str
-    paths: tuple[str, ...]
-    part_rows: tuple[int, ...]
-    columns: tuple[str, ...] = ()
+    table: str
+    columns: tuple[str, ...]
+    counts: dict
+    partition_by: str | None = None
 
     @property
     def n_rows(self) -> int:
-        return int(sum(self.part_rows))
+        return self.counts["n_rows"]
 
     @property
-    def path(self) -> str:
-        return self.paths[0]
+    def column_names(self) -> list[str]:
+        return [c.split(" ")[0] for c in self.columns]
 
 
 @dataclass
 class Star:
-    """The star's tables as DataFrames over stored versions, with row counts."""
+    """The star's tables as DataFrames, with their row counts and what else was counted."""
 
     tables: dict[str, DataFrame]
     counts: dict[str, int]
-    seq: int | None = None
-    versions: dict = field(default_factory=dict)
-
-    def __getattr__(self, name: str) -> DataFrame:
-        tables = self.__dict__.get("tables", {})
-        if name in tables:
-            return tables[name]
-        raise AttributeError(name)
+    versions: dict[str, TableVersion] = field(default_factory=dict)
 
     def dims(self) -> Dimensions:
-        t = self.tables
-        return Dimensions(dim_time=t.get("dim_time"), dim_category=t.get("dim_category"),
-                          dim_film=t.get("dim_film"), dim_customer=t.get("dim_customer"),
-                          dim_store=t.get("dim_store"), dim_staff=t.get("dim_staff"),
-                          copy_bridge=t.get("copy_bridge"), counts=dict(self.counts))
-
-
-def in_use(path: str, live_paths) -> bool:
-    """Whether ``path`` is a live path, holds one (a kept partition folder), or lies in one."""
-    path = path.rstrip("/")
-    for live in live_paths:
-        live = live.rstrip("/")
-        if live == path or live.startswith(path + "/") or path.startswith(live + "/"):
-            return True
-    return False
+        names = ("dim_time", "dim_category", "dim_film", "dim_customer", "dim_store", "dim_staff", "copy_bridge",
+                 "staff_stores")
+        return Dimensions(**{name: self.tables.get(name) for name in names}, counts=dict(self.counts))
 
 
-def _is_partition_folder(path: str) -> bool:
-    return "=" in path.rstrip("/").rsplit("/", 1)[-1]
-
-
-def _token() -> str:
-    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:10]
+def _version(saved: dict) -> TableVersion:
+    return TableVersion(**{**saved, "columns": tuple(saved["columns"])})
 
 
 class Warehouse:
-    """A folder of versioned star tables and the manifests that publish them."""
+    """The tables in one folder.  One session at a time may change them."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    # -- table versions ----------------------------------------------------
-
-    def table_folder(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
-
-    def write_table(self, name: str, df: DataFrame, partition_by: str | None = None,
-                    columns: tuple[str, ...] | None = None) -> TableVersion:
-        """Write ``df`` as a new version of table ``name`` and count it back.
-
-        With ``partition_by`` each value of that column gets a folder, which the
-        version lists with its own row count, so later versions can keep or
-        replace single folders.  Rows are rebalanced on the column first
-        (adaptive execution splits a hot value over several tasks and packs
-        small ones together), so a folder gets a few large files.  ``columns``
-        names the table's columns where the partition column is none of them.
-        """
-        columns = tuple(columns or df.columns)
-        path = f"{self.table_folder(name)}/{_token()}"
-        if partition_by is None:
-            df.select(*columns).write.mode("errorifexists").parquet(path)
-            fs.remember_created(path)
-            return TableVersion(name, (path,), (self.spark.read.parquet(path).count(),), columns)
-        df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
-        fs.remember_created(path)
-        folders = {c for c in fs.list_children(self.spark, path) if c.startswith(f"{partition_by}=")}
-        if not folders:  # no rows: only a plain file keeps the schema
-            return self.write_table(name, df, columns=columns)
-        counted = self.spark.read.parquet(path).groupBy(partition_by).count().collect()
-        rows = {f"{partition_by}={r[0]}": int(r["count"]) for r in counted}
-        listed = sorted(folders)
-        for folder in listed:
-            fs.remember_created(f"{path}/{folder}")
-        return TableVersion(name, tuple(f"{path}/{f}" for f in listed), tuple(rows.get(f, 0) for f in listed), columns)
-
-    def replace_partitions(self, current: TableVersion, column: str, values: set, df: DataFrame) -> TableVersion:
-        """A version of ``current`` with the folders of ``values`` replaced by the rows of ``df``.
-
-        ``df`` holds the table's columns and the partition column.  Other
-        folders are kept as they are, until they stem from more than
-        ``COMPACT_AFTER`` writes; then the whole table is written afresh.
+        self.spark, self.root = spark, root.rstrip("/")
+        self.schema = f"star_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {self._quoted(self.root)}")
+
+    @staticmethod
+    def _quoted(text: str) -> str:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    def _named(self, version: TableVersion) -> str:
+        """The table's full name; a session that doesn't know the table yet learns of it from its files."""
+        name = f"{self.schema}.{version.table}"
+        if not self.spark.catalog.tableExists(name):
+            parts = f"PARTITIONED BY ({version.partition_by})" if version.partition_by else ""
+            self.spark.sql(f"CREATE TABLE {name} ({', '.join(version.columns)}) USING parquet {parts} "
+                           f"LOCATION {self._quoted(f'{self.root}/{version.table}')}")
+            if version.partition_by:
+                self.spark.sql(f"MSCK REPAIR TABLE {name}")
+        return name
+
+    # -- tables ------------------------------------------------------------
+
+    def write_table(self, name: str, df: DataFrame, partition_by: str | None = None) -> TableVersion:
+        """Write ``df`` as a new, unpublished version of table ``name``, counting it on the way.
+
+        With ``partition_by`` each value of that column gets a folder.  Rows are
+        rebalanced on it first: adaptive execution splits a hot value over tasks.
         """
-        gone = {f"{column}={v}" for v in values}
-        kept = [(p, n) for p, n in zip(current.paths, current.part_rows)
-                if n and p.rsplit("/", 1)[-1] not in gone]
-        if any(not _is_partition_folder(p) for p, _ in kept):
-            raise ValueError(f"{current.name} is not stored by {column}")
-        written = self.write_table(current.name, df, column, current.columns)
-        parts = kept + [(p, n) for p, n in zip(written.paths, written.part_rows) if n or not kept]
-        version = TableVersion(current.name, tuple(p for p, _ in parts), tuple(n for _, n in parts), current.columns)
-        if len({p.rsplit("/", 1)[0] for p in version.paths}) <= COMPACT_AFTER:
-            return version
-        whole = self.write_table(current.name, self._read_folders(version), column, current.columns)
-        self.drop_unreferenced({current.name: written}, {current.name: whole})
-        return whole
-
-    def append_table(self, base: TableVersion, df: DataFrame) -> TableVersion:
-        """Write ``df`` as a new folder of ``base``'s table, keeping its existing folders."""
-        added = self.write_table(base.name, df)
-        return TableVersion(base.name, base.paths + added.paths, base.part_rows + added.part_rows,
-                            base.columns or added.columns)
+        moment = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dt%H%M%S")
+        table = f"{name}_{moment}_{uuid.uuid4().hex[:8]}"
+        counted = Observation()
+        rows = df.hint("rebalance", partition_by) if partition_by else df
+        writer = rows.observe(counted, *column_counts(name, df.columns)).write.format("parquet")
+        if partition_by:
+            with settings(self.spark, _SPREAD):
+                writer.partitionBy(partition_by).saveAsTable(f"{self.schema}.{table}")
+        else:
+            writer.saveAsTable(f"{self.schema}.{table}")
+        columns = tuple(f"{c} {kind}" for c, kind in df.dtypes)
+        return TableVersion(name, table, columns, dict(counted.get), partition_by)
 
     def read(self, version: TableVersion) -> DataFrame:
-        """The table's rows, columns in their written order."""
-        df = self._read_folders(version)
-        if version.columns and list(df.columns) != list(version.columns):
-            df = df.select(*version.columns)
-        return df
-
-    def read_partitions(self, version: TableVersion, column: str, values: set) -> DataFrame:
-        """The rows in the folders of ``values`` only, partition column included."""
-        wanted = {f"{column}={v}" for v in values}
-        parts = [(p, n) for p, n in zip(version.paths, version.part_rows) if p.rsplit("/", 1)[-1] in wanted]
-        if not parts:
-            return self.read(version).limit(0).withColumn(column, F.lit(None).cast("int"))
-        return self._read_folders(TableVersion(version.name, tuple(p for p, _ in parts), tuple(n for _, n in parts)))
-
-    def _read_folders(self, version: TableVersion) -> DataFrame:
-        """All stored columns; single partition folders are read with their table's folder as base."""
-        groups: dict[str, list[str]] = {}
-        for path in version.paths:
-            groups.setdefault(path.rsplit("/", 1)[0] if _is_partition_folder(path) else "", []).append(path)
-        parts = [self.spark.read.option("basePath", root).parquet(*paths) if root else self.spark.read.parquet(*paths)
-                 for root, paths in groups.items()]
-        df = parts[0]
-        for part in parts[1:]:
-            df = df.unionByName(part, allowMissingColumns=True)
-        return df
-
-    def partition_folders(self, version: TableVersion, column: str) -> dict[str, str]:
-        """Partition value -> folder, for a table written partitioned by ``column``."""
-        named = ((p.rsplit("/", 1)[-1], p) for p in version.paths)
-        return {name.removeprefix(f"{column}="): p for name, p in named if name.startswith(f"{column}=")}
-
-    # -- manifests ---------------------------------------------------------
-
-    def _manifest_dir(self, kind: str) -> str:
-        return f"{self.root}/_{kind}"
-
-    def _read_manifests(self, kind: str) -> list[dict]:
-        folder = self._manifest_dir(kind)
-        names = [c for c in fs.list_children(self.spark, folder) if c.startswith("v") and c.endswith(".json")]
-        if not names:
-            return []
-        latest = max(names)
-        text = fs.read_text(self.spark, f"{folder}/{latest}")
-        return [json.loads(line) for line in text.splitlines() if line.strip()]
-
-    def _latest(self, kind: str) -> tuple[int | None, dict[str, TableVersion]]:
-        rows = self._read_manifests(kind)
-        if not rows:
-            return None, {}
-        seq = max(r["seq"] for r in rows)
-        parts: dict[str, list] = {}
-        columns: dict[str, tuple] = {}
-        for r in sorted((r for r in rows if r["seq"] == seq), key=lambda r: r["path"]):
-            parts.setdefault(r["table_name"], []).append((r["path"], int(r["part_rows"])))
-            columns[r["table_name"]] = tuple(r.get("columns") or ())
-        return seq, {name: TableVersion(name, tuple(p for p, _ in ps), tuple(n for _, n in ps), columns[name])
-                     for name, ps in parts.items()}
-
-    def _write_manifest(self, kind: str, versions: dict[str, TableVersion]) -> int:
-        seq, _ = self._latest(kind)
-        seq = (seq or 0) + 1
-        now = _dt.datetime.now(_dt.timezone.utc).isoformat()
-        lines = [json.dumps({"seq": seq, "table_name": v.name, "path": path, "part_rows": int(n),
-                             "columns": list(v.columns), "written_at": now})
-                 for v in versions.values() for path, n in zip(v.paths, v.part_rows)]
-        fs.write_text_atomically(self.spark, f"{self._manifest_dir(kind)}/v{seq:012d}.json",
-                                 "\n".join(lines) + "\n")
-        return seq
-
-    def live_versions(self) -> tuple[int | None, dict[str, TableVersion]]:
-        """The newest committed manifest: its sequence number and table versions."""
-        return self._latest("manifests")
-
-    def staged_versions(self) -> tuple[int | None, dict[str, TableVersion]]:
-        return self._latest("staging")
-
-    def record_staging(self, versions: dict[str, TableVersion]) -> int:
-        """Record a staged (unpublished) set of table versions for inspection."""
-        return self._write_manifest("staging", versions)
-
-    def commit(self, versions: dict[str, TableVersion], drop_superseded: bool = True,
-               without: tuple[str, ...] = ()) -> int:
-        """Publish ``versions`` atomically; tables not named keep their live version.
-
-        Tables named in ``without`` leave the star unless ``versions`` holds them.
-
-        After the commit, superseded versions that this run wrote are
-        dropped; versions written by earlier runs are left in place.
+        """The table's rows, columns in their declared order; columns that older files lack are null."""
+        return self.spark.table(self._named(version)).select(*version.column_names)
+
+    def append(self, version: TableVersion, rows: DataFrame) -> TableVersion:
+        """Insert ``rows`` into the table; its files stay as they are."""
+        counted, name = Observation(), self._named(version)
+        rows = rows.select(*self.spark.table(name).columns)
+        if version.partition_by:
+            rows = rows.hint("rebalance", version.partition_by)
+        with settings(self.spark, _SPREAD):
+            rows.observe(counted, *column_counts(version.name, rows.columns)).write.insertInto(name)
+        return replace(version, counts=added_counts(version.counts, counted.get))
+
+    def replace_partitions(self, version: TableVersion, rows: DataFrame, emptied: list[int]) -> None:
+        """Put ``rows`` in the place of the partitions that they belong to, and empty those in ``emptied``."""
+        name = self._named(version)
+        rows = rows.select(*self.spark.table(name).columns)
+        with settings(self.spark, {**_SPREAD, "spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            rows.hint("rebalance", version.partition_by).write.insertInto(name, overwrite=True)
+        nothing = ", ".join(f"CAST(NULL AS {kind})" for c, kind in rows.dtypes if c != version.partition_by)
+        for value in emptied:
+            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({version.partition_by} = {value}) SELECT {nothing} WHERE false")
+
+    def refresh_views(self) -> None:
+        """Let this session's catalog know the live star, for queries in SQL."""
+        self._show({}, self.live_versions())
+
+    def add_columns(self, version: TableVersion, columns: list[str], after: str) -> TableVersion:
+        """Declare further columns, after the one named; they are null in the rows that are there."""
+        new = [c for c in columns if c.split(" ")[0] not in version.column_names]
+        if new:
+            self.spark.sql(f"ALTER TABLE {self._named(version)} ADD COLUMNS ({', '.join(new)})")
+        kept = [c for c in version.columns if c not in columns]
+        place = [c.split(" ")[0] for c in kept].index(after) + 1
+        return replace(version, columns=(*kept[:place], *columns, *kept[place:]))
+
+    def drop(self, versions) -> None:
+        for version in versions:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.schema}.{version.table}")
+
+    # -- what is live --------------------------------------------------------
+
+    def _pointer(self) -> dict:
+        return json.loads(fs.read_text(self.spark, f"{self.root}/live.json") or "{}")
+
+    def _point(self, **parts) -> None:
+        fs.replace_text(self.spark, f"{self.root}/live.json", json.dumps(
+            {**self._pointer(), **parts}, default=asdict, indent=1))
+
+    def live_versions(self) -> dict[str, TableVersion]:
+        """The published tables; empty before the first publication."""
+        return {name: _version(v) for name, v in self._pointer().get("live", {}).items()}
+
+    def staged_versions(self) -> dict[str, TableVersion]:
+        """Tables written for a publication that did not take place."""
+        return {name: _version(v) for name, v in self._pointer().get("staged", {}).items()}
+
+    def _unfinished(self) -> dict:
+        return self._pointer().get("unfinished") or {}
+
+    def record_staging(self, versions: dict[str, TableVersion]) -> None:
+        """Note tables that are about to be checked and published; earlier ones of that kind are dropped."""
+        earlier, live = self.staged_versions(), self.live_versions()
+        self._point(staged=versions)
+        used = {v.table for v in (*versions.values(), *live.values())}
+        self.drop(v for v in earlier.values() if v.table not in used)
+
+    def commit(self, versions: dict[str, TableVersion], without: tuple[str, ...] = (),
+               replacing: dict[str, TableVersion] | None = None, adding: dict[str, TableVersion] | None = None,
+               emptied: tuple | list = (), erase: bool = False) -> None:
+        """Publish ``versions`` together; other tables stay live, but for those named in ``without``.
+
+        Tables that are no longer live are dropped once the new ones are.  With
+        ``erase`` their files go too, whichever session wrote them, and staged
+        tables with them.
+
+        Large live tables are changed in place: the rows in ``replacing`` take the
+        place of the partitions they belong to, with those in ``emptied`` left
+        empty, and the rows in ``adding`` are appended.  This is noted in the same
+        step and done afterwards, or by the next run if this one stops (see :meth:`finish`).
         """
-        _, live = self.live_versions()
+        self.finish()
+        live, staged = self.live_versions(), self.staged_versions()
         merged = {name: v for name, v in live.items() if name not in without} | versions
-        seq = self._write_manifest("manifests", merged)
-        if drop_superseded:
-            self.drop_unreferenced(live, merged)
-        return seq
-
-    def drop_unreferenced(self, old: dict[str, TableVersion], new: dict[str, TableVersion]) -> list[str]:
-        keep = {p for v in new.values() for p in v.paths}
-        dropped = []
-        for version in old.values():
-            for path in version.paths:
-                if in_use(path, keep):
-                    continue
-                if fs.drop_created(self.spark, path):
-                    dropped.append(path)
-        return dropped
-
-    # -- reading the live star ---------------------------------------------
+        waiting = {} if erase or any(v in merged.values() for v in staged.values()) else staged
+        used = {v.table for v in (*merged.values(), *waiting.values())}
+        old = [v for v in (*live.values(), *staged.values()) if v.table not in used]
+        due = {"replacing": replacing or {}, "adding": adding or {}, "emptied": list(emptied), "erased": old if erase else []}
+        self._point(live=merged, staged=waiting, unfinished=due if any(due.values()) else None)
+        self._show(live, merged)
+        self.drop(old)
+        self.finish()
+
+    def _show(self, before: dict[str, TableVersion], live: dict[str, TableVersion]) -> None:
+        """Point the star's views at its live tables."""
+        for name, version in live.items():
+            if before.get(name) != version or not self.spark.catalog.tableExists(f"{self.schema}.{name}"):
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema}.{name} AS "
+                               f"SELECT {', '.join(version.column_names)} FROM {self._named(version)}")
+        for name in before.keys() - live.keys():
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.schema}.{name}")
+
+    def finish(self) -> None:
+        """Do what a publication has left to do in the live tables; again, if it stopped on the way."""
+        due = self._unfinished()
+        if not due:
+            return
+        live = self.live_versions()
+        replacing, adding = ({name: _version(v) for name, v in due[part].items()} for part in ("replacing", "adding"))
+        for name, rows in replacing.items():
+            self.replace_partitions(live[name], self.read(rows), due["emptied"])
+        for name, rows in adding.items():
+            live[name] = self.append(live[name], self.read(rows))
+        for version in map(_version, due["erased"]):
+            nothing = ", ".join(f"CAST(NULL AS {c.split(' ')[1]})" for c in version.columns)
+            self.spark.sql(f"INSERT OVERWRITE {self._named(version)} SELECT {nothing} WHERE false")
+            self.drop([version])
+        self._point(live=live, unfinished=None)
+        self.drop([*replacing.values(), *adding.values()])
 
     def star(self) -> Star:
-        """The live star as lazily read DataFrames (empty if nothing is published)."""
-        seq, live = self.live_versions()
-        return self.star_of(live, seq)
-
-    def star_of(self, versions: dict[str, TableVersion], seq: int | None = None) -> Star:
-        tables = {name: self.read(v) for name, v in versions.items()}
-        return Star(tables=tables, counts={name: v.n_rows for name, v in versions.items()}, seq=seq,
-                    versions=dict(versions))
+        """The live star (without tables if nothing is published)."""
+        return self.star_of(self.live_versions())
+
+    def star_of(self, versions: dict[str, TableVersion]) -> Star:
+        return Star({name: self.read(v) for name, v in versions.items()},
+                    {name: v.n_rows for name, v in versions.items()}, dict(versions))
+
+
+def added_counts(counts: dict, more: dict, sign: int = 1) -> dict:
+    """Counts after rows counted as ``more`` came (or, with ``sign`` -1, went)."""
+    total = {name: (counts.get(name) or 0) + sign * (more.get(name) or 0) for name in counts.keys() | more.keys()}
+    if "top_id" in total:
+        total["top_id"] = max(counts.get("top_id") or 0, more.get("top_id") or 0)
+    return total

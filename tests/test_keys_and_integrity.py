@@ -12,7 +12,7 @@ from starforge.operators.integrity import check_domains, check_foreign_key, chec
 from starforge.operators.keys import append_surrogate_keys, assign_surrogate_keys
 from starforge.plans import audit
 from starforge.warehouse.load import full_load, staged_publish
-from starforge.warehouse.store import STATE_TABLES, Warehouse
+from starforge.warehouse.store import FACT_COMPANIONS, Warehouse
 
 
 def test_dense_keys_follow_natural_order_and_ignore_partitioning(spark):
@@ -88,9 +88,9 @@ def test_clean_star_publishes_and_reports_no_findings(spark, edge_src, scratch):
     result, rows = staged_publish(spark, edge_src, scratch)
     assert result.published
     assert all(r["published"] and r["n_findings"] == 0 for r in rows.collect())
-    seq, live = _live(spark, scratch)
-    # The copy bridge is published with the star as the fact load's lookup table.
-    assert seq == 1 and set(live) == {r["table_name"] for r in rows.collect()} | {"copy_bridge", *STATE_TABLES}
+    # The lookups of the fact load are published with the star, and so is what belongs to the fact.
+    lookups = {"copy_bridge", "staff_stores"}
+    assert set(_live(spark, scratch)) == {r["table_name"] for r in rows.collect()} | lookups | {*FACT_COMPANIONS}
     star = Warehouse(spark, scratch).star()
     findings = audit.integrity_audit(star).filter(F.col("n_rows") > 0).collect()
     # Shared titles are reported but never block publication.
@@ -114,13 +114,14 @@ def test_clean_star_publishes_and_reports_no_findings(spark, edge_src, scratch):
 def test_planted_fault_blocks_publication_and_keeps_live_star(spark, edge_src, scratch, table, change,
                                                                expect_table):
     staged_publish(spark, edge_src, scratch)
-    seq_before, live_before = _live(spark, scratch)
+    live_before = _live(spark, scratch)
     result, rows = staged_publish(spark, edge_src, scratch, tamper={table: change})
     assert not result.published
     by_table = {r["table_name"]: r["n_findings"] for r in rows.collect()}
     assert by_table[expect_table] >= 1
-    seq_after, live_after = _live(spark, scratch)
-    assert seq_after == seq_before and live_after == live_before
+    assert _live(spark, scratch) == live_before
+    wh = Warehouse(spark, scratch)
+    assert all(spark.table(f"{wh.schema}.{name}").count() == version.n_rows for name, version in live_before.items())
 
 
 def test_tolerated_values_do_not_block(spark, edge_src, scratch):

@@ -111,7 +111,7 @@ def test_command_line_reports_on_a_published_star(spark, sf0001, tmp_path):
 
     wh, out = str(tmp_path / "star"), str(tmp_path / "out")
     assert main(["publish", "--source", sf0001, "--warehouse", wh, "--partition-by-date"]) == 0
-    assert any(p.name.startswith("fact_month=") for p in (tmp_path / "star").glob("tables/fact_revenue/*/*"))
+    assert any(p.name.startswith("date_key=") for p in (tmp_path / "star").glob("fact_revenue_*/*"))
     assert main(["report", "top_customers", "--warehouse", wh, "--year", "2005", "-n", "3", "--output", f"{out}1"]) == 0
     assert spark.read.parquet(f"{out}1").count() == 3
     assert main(["report", "holiday_revenue_by_date", "--warehouse", wh, "--holidays", "2005-07-01:2005-07-31",
@@ -121,6 +121,32 @@ def test_command_line_reports_on_a_published_star(spark, sf0001, tmp_path):
         main(["report", "revenue_by_store", "--warehouse", wh, "-n", "3"])
 
 
+def test_command_line_keeps_a_published_star_up_to_date(spark, sf0001, tmp_path):
+    """Each command is a run of its own: nothing but the folder is handed on."""
+    from starforge.__main__ import main
+    from starforge.warehouse.store import Warehouse
+
+    for table in ("country", "city", "category", "address", "store", "staff", "renter", "film", "film_category", "inventory"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sf0001}/{table}.parquet")
+    for table, column in (("rental", "last_update"), ("payment", "payment_date")):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").filter(f"{column} < '2006-01-01'").write.parquet(
+            str(tmp_path / f"{table}.parquet"))
+    wh = str(tmp_path / "star")
+    assert main(["publish", "--source", str(tmp_path), "--warehouse", wh]) == 0
+    assert main(["mark-holidays", "2005-06-14:2005-06-20", "2005-07-01", "--warehouse", wh]) == 0
+    assert main(["refresh", "--source", sf0001, "--warehouse", wh]) == 0
+    assert main(["erase-customers", "2", "--warehouse", wh]) == 0
+    whole, star = jobs.loaded_star(spark, sf0001), Warehouse(spark, wh).star()
+    assert star.counts["fact_revenue"] == whole.counts["fact_revenue"] == star.tables["fact_revenue"].count()
+    assert {r["full_date"].month for r in star.tables["dim_time"].filter("is_holiday").collect()} == {6, 7}
+    assert star.tables["dim_customer"].filter("customer_name IS NULL AND email IS NULL").count() >= 1
+    assert main(["reload", "--source", sf0001, "--warehouse", wh]) == 0
+    assert main(["report", "holiday_revenue_by_date", "--warehouse", wh, "--output", str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+    with pytest.raises(SystemExit):
+        main(["refresh", "--source", sf0001, "--warehouse", str(tmp_path / "nothing")])
+
+
 def test_command_line_runs_a_job_to_parquet(spark, sf0001, tmp_path):
     from starforge.__main__ import main
 

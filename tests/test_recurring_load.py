@@ -39,9 +39,9 @@ def test_each_load_leaves_the_star_of_all_rows_so_far(spark, odd_dir, scratch, m
         recurring.load_quarters(wh, year)
     assert recurring.load_log(wh).count() == 1
     log = recurring.load_quarters(wh, year).collect()
-    seq = wh.live_versions()[0]
+    live = wh.live_versions()
     assert recurring.load_quarters(wh, year).collect() == log and len(log) == 4
-    assert wh.live_versions()[0] == seq and len(notes) == 5
+    assert wh.live_versions() == live and len(notes) == 5
 
     con, before = duck(odd_dir), (0, 0)
     for row in log:

@@ -23,33 +23,33 @@ def test_interrupted_publication_leaves_old_star_live(spark, scratch):
     wh = Warehouse(spark, scratch)
     first = stage_star(wh, src)
     wh.commit(first)
-    stage_star(wh, src)  # stops before its commit
+    stage_star(wh, src)  # stops before it is published
     rows = recover(spark, scratch).collect()
     live = {r["table_name"]: r for r in rows if r["state"] == "live"}
-    assert set(live) == set(STAR_TABLES)
-    assert all(r["readable"] and r["live_seq"] == 1 for r in live.values())
-    assert {r["path"] for r in live.values()} == {",".join(first[n].paths) for n in STAR_TABLES}
+    assert set(live) == set(STAR_TABLES) and all(r["readable"] for r in live.values())
+    assert {r["stored_as"] for r in live.values()} == {first[n].table for n in STAR_TABLES}
     assert {r["table_name"] for r in rows if r["state"] == "unpublished"} == set(STAR_TABLES)
 
 
-def test_grain_evolution_adds_null_keys_in_position(spark, scratch):
+def test_grain_evolution_adds_null_keys_in_position_and_writes_no_row(spark, scratch):
     src = edge_sources(spark)
     wh = Warehouse(spark, scratch)
     dims = write_dimensions(wh, src, ("dim_time", "dim_category", "dim_film"))
     dims["fact_revenue"] = write_fact(wh, src, dims, "film")
     wh.commit(dims)
-    before = {r["fact_id"]: tuple(r) for r in wh.star().tables["fact_revenue"].collect()}
+    stored = wh.star().tables["fact_revenue"]
+    before, files = {r["fact_id"]: tuple(r) for r in stored.collect()}, set(stored.inputFiles())
     evolve.evolve_fact_grain(wh, ["customer_key", "store_key"], after="film_key")
     fact = wh.star().tables["fact_revenue"]
     assert fact.columns == ["fact_id", "date_key", "category_key", "film_key", "customer_key", "store_key",
-                            "total_rental", "total_revenue"]
+                            "total_rental", "total_revenue"] == spark.table(f"{wh.schema}.fact_revenue").columns
     after = fact.collect()
-    assert len(after) == len(before) == 6
+    assert len(after) == len(before) == 6 and set(fact.inputFiles()) == files
     assert all(r["customer_key"] is None and r["store_key"] is None for r in after)
     assert {r["fact_id"]: (r[0], r[1], r[2], r[3], r[6], r[7]) for r in after} == before
-    seq = wh.live_versions()[0]
+    live = wh.live_versions()
     evolve.evolve_fact_grain(wh, ["customer_key", "store_key"], after="film_key")
-    assert wh.live_versions()[0] == seq
+    assert wh.live_versions() == live
 
 
 def test_holiday_marking_replaces_stored_calendar(spark, scratch):
@@ -71,13 +71,11 @@ def test_dimension_append_keeps_old_keys(spark, scratch):
     old = {r["customer_id"]: r["customer_key"] for r in wh.star().tables["dim_customer"].collect()}
     from starforge.plans.dimensions import customer_rows
 
-    version, added = incremental.append_dimension_members(wh, "dim_customer", customer_rows(src),
-                                                          ["customer_id"], "customer_key")
+    version, added = incremental.append_dimension_members(wh, "dim_customer", customer_rows(src))
     wh.commit({"dim_customer": version})
     final = {r["customer_id"]: r["customer_key"] for r in wh.star().tables["dim_customer"].collect()}
     assert added == 1 and {k: final[k] for k in old} == old and final[2] > max(old.values())
-    again, added_again = incremental.append_dimension_members(wh, "dim_customer", customer_rows(src),
-                                                              ["customer_id"], "customer_key")
+    again, added_again = incremental.append_dimension_members(wh, "dim_customer", customer_rows(src))
     assert added_again == 0 and again == version
 
 
@@ -97,15 +95,15 @@ def test_incremental_refresh_equals_full_rebuild(spark, scratch):
     wh = Warehouse(spark, scratch)
     full_load(spark, first, scratch)
     untouched_before = wh.star().tables["fact_revenue"].count()
-    refreshed = incremental.refresh_fact(wh, src, new_rentals, new_payments)
+    refreshed = incremental.refresh_star(wh, src, new_rentals, new_payments)
     full_star, _ = full_load(spark, src, scratch + "-full")
     assert _fact_rows(refreshed) == _fact_rows(full_star)
     assert untouched_before == 1
-    seq = wh.live_versions()[0]
-    again = incremental.refresh_fact(wh, src, new_rentals.limit(0), new_payments.limit(0))
-    assert wh.live_versions()[0] == seq and _fact_rows(again) == _fact_rows(full_star)
+    live = wh.live_versions()
+    again = incremental.refresh_star(wh, src, new_rentals.limit(0), new_payments.limit(0))
+    assert wh.live_versions() == live and _fact_rows(again) == _fact_rows(full_star)
     # Re-sending the same rows cannot count them twice.
-    resent = incremental.refresh_fact(wh, src, new_rentals, new_payments)
+    resent = incremental.refresh_star(wh, src, new_rentals, new_payments)
     assert _fact_rows(resent) == _fact_rows(full_star)
 
 
@@ -189,39 +187,11 @@ def test_recovery_can_finish_an_interrupted_publication(spark, scratch):
     second = stage_star(wh, src)  # stops before its commit
     rows = recover(spark, scratch, roll_forward=True).collect()
     live = {r["table_name"]: r for r in rows if r["state"] == "live"}
-    assert all(r["live_seq"] == 2 and r["readable"] for r in live.values())
-    assert {r["path"] for r in live.values()} == {",".join(second[n].paths) for n in STAR_TABLES}
+    assert all(r["readable"] for r in live.values())
+    assert {r["stored_as"] for r in live.values()} == {second[n].table for n in STAR_TABLES}
     assert not [r for r in rows if r["state"] == "unpublished"]
 
 
-def test_refresh_rewrites_only_touched_months(spark, scratch):
-    src = edge_sources(spark)
-    cutoff = F.lit("2005-06-01 00:00:00").cast("timestamp_ntz")
-    # Rentals from June 2005 on arrive later, with their payments.
-    first = src.replace(rental=src.rental.filter(F.col("rental_date") < cutoff),
-                        payment=src.payment.filter(F.col("rental_id") <= 3))
-    new_rentals = src.rental.filter(F.col("rental_date") >= cutoff)
-    new_payments = src.payment.filter((F.col("rental_id") > 3) | F.col("rental_id").isNull())
-    wh = Warehouse(spark, scratch)
-    full_load(spark, first, scratch, partition_by_date=True)
-    before = wh.partition_folders(wh.live_versions()[1]["fact_revenue"], "fact_month")
-    refreshed = incremental.refresh_fact(wh, src, new_rentals, new_payments)
-    after = wh.partition_folders(wh.live_versions()[1]["fact_revenue"], "fact_month")
-    full_star, _ = full_load(spark, src, scratch + "-full")
-    assert _fact_rows(refreshed) == _fact_rows(full_star)
-    # Untouched months keep their folders; the touched month is written anew.
-    assert before["200501"] == after["200501"] and before["200504"] == after["200504"]
-    assert "200506" in after and "200506" not in before
-    assert all(fs_exists(spark, path) for path in after.values())
-    assert refreshed.tables["fact_revenue"].count() == refreshed.counts["fact_revenue"]
-
-
-def fs_exists(spark, path):
-    from starforge.warehouse import fs
-
-    return fs.exists(spark, path)
-
-
 def _payment(spark, rows):
     paid = [(i, r, 1, 11, Decimal(a)) for i, r, a in rows]
     frame = spark.createDataFrame(paid, "payment_id long, rental_id long, customer_id long, staff_id long, amount decimal(5,2)")
@@ -234,8 +204,8 @@ def test_payments_can_arrive_before_their_rental(spark, scratch):
     full_load(spark, src.replace(rental=early), scratch)
     wh, paid = Warehouse(spark, scratch), _payment(spark, [(90, 5, "10.00")])
     none = src.rental.limit(0)
-    incremental.refresh_fact(wh, src, none, paid)
-    refreshed = incremental.refresh_fact(wh, src, src.rental.filter(F.col("rental_id") >= 5), paid.limit(0))
+    incremental.refresh_star(wh, src, none, paid)
+    refreshed = incremental.refresh_star(wh, src, src.rental.filter(F.col("rental_id") >= 5), paid.limit(0))
     rebuilt, _ = full_load(spark, src.replace(payment=src.payment.unionByName(paid)), scratch + "-full")
     assert _fact_rows(refreshed) == _fact_rows(rebuilt)
 
@@ -245,52 +215,30 @@ def test_refresh_follows_any_load_of_the_same_warehouse(spark, scratch):
     more, last = _payment(spark, [(91, 1, "4.00")]), _payment(spark, [(92, 2, "1.00")])
     wh = Warehouse(spark, scratch)
     staged_publish(spark, src, scratch)
-    incremental.refresh_fact(wh, src, src.rental.limit(0), more)
+    incremental.refresh_star(wh, src, src.rental.limit(0), more)
     # A later full load knows nothing of that payment, and neither may the state.
     full_load(spark, src, scratch)
-    refreshed = incremental.refresh_fact(wh, src, src.rental.limit(0), last)
+    refreshed = incremental.refresh_star(wh, src, src.rental.limit(0), last)
     rebuilt, _ = full_load(spark, src.replace(payment=src.payment.unionByName(last)), scratch + "-full")
     assert _fact_rows(refreshed) == _fact_rows(rebuilt)
     full_load(spark, src, scratch, keep_state=False)
     with pytest.raises(ValueError, match="no refresh state"):
-        incremental.refresh_fact(wh, src, src.rental.limit(0), last)
+        incremental.refresh_star(wh, src, src.rental.limit(0), last)
 
 
-def test_refresh_writes_only_touched_state_and_compacts(spark, scratch, monkeypatch):
-    from starforge.warehouse import store
-
-    src = edge_sources(spark)
-    full_load(spark, src, scratch, partition_by_date=True)
+def test_keys_can_be_added_one_by_one_or_together(spark, scratch):
     wh = Warehouse(spark, scratch)
-    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
-    seen = []
-    for i, rental in enumerate((1, 1, 3)):
-        before = wh.live_versions()[1]
-        incremental.refresh_fact(wh, src, src.rental.limit(0), _payment(spark, [(95 + i, rental, "1.00")]))
-        after = wh.live_versions()[1]
-        changed = {name: len(set(after[name].paths) - set(before[name].paths)) for name in ("payment_state", "fact_revenue")}
-        seen.append(changed)
-        assert after["rental_state"] == before["rental_state"]
-        assert all(len({p.rsplit("/", 1)[0] for p in v.paths}) <= 2 for v in after.values())
-    assert seen[0] == seen[1] == {"payment_state": 1, "fact_revenue": 1}
-    assert seen[2]["payment_state"] > 1  # a third write: the table is written afresh
-    paid = _payment(spark, [(95, 1, "1.00"), (96, 1, "1.00"), (97, 3, "1.00")])
-    rebuilt, _ = full_load(spark, src.replace(payment=src.payment.unionByName(paid)), scratch + "-full")
-    assert _fact_rows(wh.star()) == _fact_rows(rebuilt)
-
-
-def test_keys_can_be_added_one_by_one_or_together(spark):
-    from starforge.warehouse.evolve import add_key_columns
-
     fact = spark.createDataFrame([(1, 2, 3)], "fact_id long, film_key long, total long")
-    declared_order = ["fact_id", "film_key", "customer_key", "store_key", "total"]
-    both = ["customer_key", "store_key"]
-    one = add_key_columns(fact, ["customer_key"], "film_key")
-    assert add_key_columns(fact, both, "film_key").columns == declared_order
-    assert add_key_columns(one, both, "film_key").columns == declared_order
-    assert add_key_columns(one, ["store_key"], "customer_key").columns == declared_order
+    both, in_order = ["customer_key", "store_key"], ["fact_id", "film_key", "customer_key", "store_key", "total"]
+    for steps in ([(both, "film_key")], [(["customer_key"], "film_key"), (both, "film_key")],
+                  [(["customer_key"], "film_key"), (["store_key"], "customer_key")]):
+        wh.commit({"fact_revenue": wh.write_table("fact_revenue", fact)})
+        for columns, after in steps:
+            evolve.evolve_fact_grain(wh, columns, after)
+        grown = wh.star().tables["fact_revenue"]
+        assert grown.columns == in_order and [tuple(r) for r in grown.collect()] == [(1, 2, None, None, 3)]
     with pytest.raises(ValueError):
-        add_key_columns(fact, both, "no_such_column")
+        evolve.evolve_fact_grain(wh, both, "no_such_column")
 
 
 def test_loads_refuse_rows_of_another_type(spark):
