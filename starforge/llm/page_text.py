@@ -2,26 +2,34 @@
 
 One page alone can mislead: a short article beside long furniture looks like
 furniture.  Pages of a host share their layout, so each page scores its
-containers and votes for the best one's path, written with tags and classes but
-without digits (``html>body>div.post``).  Every page is then extracted
-again from its host's winning path, or from its own best container where that
-path is missing.  The best container is the smallest with all text that is left
-without furniture, so the vote only chooses between containers that compete.
+containers by their text and by how much of it is links, and votes for the best
+one's path, written with tags and classes but without digits
+(``html>body>div.post``).  It also names its smaller boxes; those with the same
+text on most pages of a host are furniture, whatever they are called.  Every
+page is then extracted again from its host's winning path, or from its own best
+container where that path is missing.  The best container is the smallest with
+all text that is left without furniture, so the vote only chooses between
+containers that compete.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
 and reader comments never count, by their tags or the words of their classes.
+A form around the page's text is none of these.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
+
+from starforge.llm.components import stored
 
 #: Elements whose content is not text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select", "object"}
@@ -65,10 +73,20 @@ CRUMB = 1
 #: Times that a page is read again for elements named like furniture around its text.
 MOST_READS = 8
 
-#: Places over which the pages of each host are spread.
-SALTS = 16
+#: Pages of one host that are extracted in one place.
+PLACE_PAGES = 10_000
+
+#: Boxes with more links than this, and with this share of their text in links, are menus.
+MENU_LINKS, MENU_SHARE = 2, 0.6
+
+#: Pages, and share of a host's pages, on which a box has the same text if it is furniture.
+SAME_PAGES, SAME_SHARE = 3, 0.5
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Parts of a page that can be menus or the same everywhere.
+BOXES = CONTAINERS | {"ul", "ol", "dl", "p"}
+
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+_STOP = re.compile(r">|=\s*([\"'])")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _GLUED = re.compile(f"(?:advert|comment|cookie|newsletter|sidebar)s?(?:{'|'.join(sorted(COMPANIONS | FURNITURE_CLASSES))})?")
@@ -77,11 +95,14 @@ _GLUED = re.compile(f"(?:advert|comment|cookie|newsletter|sidebar)s?(?:{'|'.join
 @dataclass
 class Element:
     tag: str
-    path: str
+    step: str
     parent: int
     dropped: bool
+    #: Characters of text, and those of them in links; their number; and a sum that tells texts apart.
     text: int = 0
-    blocks: list[int] = field(default_factory=list)
+    linked: int = 0
+    links: int = 0
+    digest: int = 0
     #: The outermost element that is dropped for its name and holds this one, or 0.
     named: int = 0
 
@@ -116,6 +137,27 @@ def _may_be_layout(attributes: str) -> bool:
     return all(len(parts) > 1 and not LAYOUT.isdisjoint(parts) for parts in found)
 
 
+class _Tags:
+    """Finds where tags end.  Quotes matter after an equals sign only, and only if they are closed."""
+
+    def __init__(self, html: str):
+        self.html, self.unclosed, self.last = html, set(), html.rfind(">")
+
+    def end(self, at: int) -> int:
+        """The place of the ``>`` of the tag that ``at`` is in; the end of the page if there is none."""
+        while at <= self.last and (found := _STOP.search(self.html, at)):
+            if not found[1]:
+                return found.start()
+            at = found.end()
+            if found[1] not in self.unclosed:
+                closing = self.html.find(found[1], at)
+                if closing < 0:
+                    self.unclosed.add(found[1])
+                else:
+                    at = closing + 1
+        return len(self.html)
+
+
 def _step(tag: str, attributes: str) -> str:
     found = _CLASS.search(attributes) if attributes else None
     names = re.sub(r"\d+", "", "".join(x or "" for x in found.groups())).lower().split() if found else []
@@ -136,22 +178,32 @@ def parse(html: str, spared: frozenset[int] = frozenset(), again: int = 0) -> tu
     elements = [Element("", "", -1, False)]
     blocks: list[tuple[int, str]] = []
     stack, held, at, end = [0], [], 0, len(html)
+    tags, opened, in_links = _Tags(html), Counter(), 0
     hidden: dict[int, int] = {}  # characters, without links, in elements dropped for their names
     layouts: set[int] = set()
     others: set[int] = set()
     links: set[int] = set()
     articles: set[int] = set()  # where articles are: in one of those elements, or 0
 
+    prose: set[int] = set()  # forms with paragraphs, titles or articles inside
+
     def flush() -> None:
+        nonlocal in_links
         text = " ".join("".join(held).split())
         held.clear()
         inside = next(i for i in reversed(stack) if elements[i].tag in BLOCKS or i == 0)
         if text and not elements[inside].dropped:
             blocks.append((inside, text))
+            if len(text) > CRUMB:
+                elements[inside].text += len(text)
+                elements[inside].linked += min(in_links, len(text))
+                elements[inside].digest += xxh64_intdigest(text)
+        in_links = 0
 
     def close(depth: int) -> None:
         if any(elements[i].tag in BLOCKS for i in stack[depth:]):
             flush()
+        opened.subtract(elements[i].tag for i in stack[depth:])
         del stack[depth:]
 
     while at < end:
@@ -159,6 +211,8 @@ def parse(html: str, spared: frozenset[int] = frozenset(), again: int = 0) -> tu
         inner = elements[stack[-1]]
         if not inner.dropped:
             held.append(unescape(html[at:found.start() if found else end]))
+            if stack[-1] in links:
+                in_links += len(held[-1].strip())
         elif inner.named and stack[-1] not in links:
             hidden[inner.named] += len(html[at:found.start() if found else end].strip())
         if not found:
@@ -167,10 +221,15 @@ def parse(html: str, spared: frozenset[int] = frozenset(), again: int = 0) -> tu
         tag = (found[2] or "").lower()
         if not tag:
             continue
+        stop = tags.end(at)
+        if stop == end:  # no tag, but a sign in the text
+            if not inner.dropped:
+                held.append(html[found.start():at])
+            continue
+        attributes, at = html[at:stop], stop + 1
         if found[1]:
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if elements[stack[d]].tag == tag), 0)
-            if depth:
-                close(depth)
+            if opened[tag] > 0:
+                close(next(d for d in range(len(stack) - 1, 0, -1) if elements[stack[d]].tag == tag))
             continue
         if tag == "br":
             held.append(" ")
@@ -184,28 +243,31 @@ def parse(html: str, spared: frozenset[int] = frozenset(), again: int = 0) -> tu
                 break
         if tag in BLOCKS:
             flush()
-        if tag in VOID or found[3].endswith("/") and tag in ("svg", "path"):
+        if tag in VOID or attributes.endswith("/") and tag in ("svg", "path"):
             continue
         above = elements[stack[-1]]
-        path = f"{above.path}>{_step(tag, found[3])}" if tag in CONTAINERS or tag == "html" else above.path
-        element = Element(tag, path, stack[-1], above.dropped)
+        element = Element(tag, _step(tag, attributes) if tag in CONTAINERS or tag == "html" else "", stack[-1], above.dropped)
         elements.append(element)
+        opened[tag] += 1
         if tag == "a" or stack[-1] in links:
             links.add(len(elements) - 1)
+            element.links += tag == "a"
         stack.append(len(elements) - 1)
-        if tag in FURNITURE:
+        if tag in FURNITURE and tag != "form":
             element.dropped = True
         elif above.dropped:
             element.named = above.named
-        elif stack[-1] not in spared and again < MOST_READS and _is_furniture(tag, found[3]):
+            if tag in ("p", "h1", "h2", "article", "main"):
+                prose.add(above.named)
+        elif stack[-1] not in spared and (again < MOST_READS or tag == "form") and _is_furniture(tag, attributes):
             element.dropped, element.named = True, stack[-1]
             hidden[stack[-1]] = 0
-            if _may_be_layout(found[3]):
+            if tag == "form" or _may_be_layout(attributes):
                 layouts.add(stack[-1])
-            if any(not OTHERS.isdisjoint(re.split("[-_]+", name)) or name.startswith("comment") for name in _names(found[3])):
+            if any(not OTHERS.isdisjoint(re.split("[-_]+", name)) or name.startswith("comment") for name in _names(attributes)):
                 others.add(stack[-1])
         if tag == "main" or tag == "article" and element.named not in others and not any(
-                map(_names_furniture, _names(found[3]))):
+                map(_names_furniture, _names(attributes))):
             if element.named or not element.dropped:
                 articles.add(element.named)
         if tag in RAW:
@@ -214,16 +276,69 @@ def parse(html: str, spared: frozenset[int] = frozenset(), again: int = 0) -> tu
     close(1)
     flush()
     most = (sum(len(text) for _, text in blocks) + sum(hidden.values())) / 2
-    more = {i for i, n in hidden.items() if i in articles and 0 not in articles or i in layouts and n > most}
+    more = {i for i, n in hidden.items() if i in articles and 0 not in articles or i in layouts and n > most
+            and (elements[i].tag != "form" or i in prose)}
     return parse(html, spared | more, again + 1) if more else (elements, blocks)
 
 
-def best_container(elements: list[Element], blocks: list[tuple[int, str]]) -> int:
+def without_menus(elements: list[Element], blocks: list[tuple[int, str]], same: frozenset[int] = frozenset(),
+                  ) -> list[tuple[int, str]]:
+    """Add up the text of all elements, and leave out the blocks of menus and of boxes with a key in ``same``.
+
+    A menu is a box with several links and little text besides.  What stands in
+    an article stays, and so does everything on a page of nothing else.
+    """
+    for i in range(len(elements) - 1, 0, -1):
+        e, above = elements[i], elements[elements[i].parent]
+        above.text, above.linked, above.links = above.text + e.text, above.linked + e.linked, above.links + e.links
+        above.digest += e.digest
+    own, gone = [False] * len(elements), [False] * len(elements)
+    keys = box_keys(elements) if same else {}
+    for i, e in enumerate(elements[1:], 1):
+        own[i] = own[e.parent] or e.tag in ("article", "main")
+        menu = e.tag in BOXES and e.links > MENU_LINKS and e.linked >= MENU_SHARE * e.text > 0
+        gone[i] = gone[e.parent] or not own[i] and (menu or keys.get(i) in same)
+    kept = [block for block in blocks if not gone[block[0]]]
+    if len(kept) in (0, len(blocks)):
+        return blocks
+    for i, e in enumerate(elements):
+        if gone[i] and not gone[e.parent]:
+            lost, above = e.text, e.parent
+            while above >= 0:
+                elements[above].text -= lost
+                above = elements[above].parent
+    for i, e in enumerate(elements):
+        e.text = 0 if gone[i] else e.text
+    return kept
+
+
+def box_keys(elements: list[Element]) -> dict[int, int]:
+    """A key for the place and text of each box with less than half of the page's text."""
+    return {i: xxh64_intdigest(f"{e.tag} {elements[e.parent].step} {e.digest}") >> 1 for i, e in enumerate(elements)
+            if i and e.tag in BOXES and 0 < 2 * e.text < elements[0].text}
+
+
+def path_of(elements: list[Element], i: int) -> str:
+    steps = []
+    while i > 0:
+        steps.append(elements[i].step)
+        i = elements[i].parent
+    return ">".join(step for step in reversed(steps) if step)
+
+
+def at_path(elements: list[Element], path: str | None) -> set[int]:
+    """The containers at a path."""
+    steps, depth, found = (path or "").split(">"), [0] * len(elements), set()
+    for i, e in enumerate(elements[1:], 1):
+        above = depth[e.parent]
+        depth[i] = above if not e.step or above < 0 else above + 1 if steps[above:above + 1] == [e.step] else -1
+        if e.step and depth[i] == len(steps):
+            found.add(i)
+    return found
+
+
+def best_container(elements: list[Element]) -> int:
     """The innermost container with all of the page's text but stray marks; 0 (the page) if there is none."""
-    for element, text in blocks:
-        while element >= 0 and len(text) > CRUMB:
-            elements[element].text += len(text)
-            element = elements[element].parent
     whole = [i for i, e in enumerate(elements) if e.tag in CONTAINERS and e.text and e.text == elements[0].text]
     return whole[-1] if whole else 0
 
@@ -251,21 +366,26 @@ def widened(elements: list[Element], blocks: list[tuple[int, str]], chosen: set[
     return found
 
 
-def vote(html: str | None) -> tuple[str, int]:
-    """The path of a page's best container and the length of its text."""
+def vote(html: str | None) -> tuple[str, int, list[int], int]:
+    """The path of a page's best container and the length of its text; the keys of its boxes, and one of its whole text."""
     elements, blocks = parse(html or "")
-    best = elements[best_container(elements, blocks)]
-    return best.path, best.text
+    without_menus(elements, blocks)
+    best = best_container(elements)
+    return path_of(elements, best), elements[best].text, list(set(box_keys(elements).values())), elements[0].digest % (1 << 63)
+
 
+def extract(html: str | None, path: str | None, same: frozenset[int] = frozenset()) -> str:
+    """A page's text from what the containers at ``path`` belong to, or from its best one if it has none there.
 
-def extract(html: str | None, path: str | None) -> str:
-    """A page's text from what the containers at ``path`` belong to, or from its best one if it has none there."""
+    Boxes with a key in ``same`` are left out.
+    """
     elements, blocks = parse(html or "")
+    blocks = without_menus(elements, blocks, same)
     filled = {i for i, _ in blocks}
     for i in range(len(elements) - 1, 0, -1):
         if i in filled:
             filled.add(elements[i].parent)
-    chosen = widened(elements, blocks, {i for i in filled if path and elements[i].path == path and elements[i].tag in CONTAINERS})
+    chosen = widened(elements, blocks, filled & at_path(elements, path))
     inside = [False] * len(elements)
 
     def texts() -> str:
@@ -275,23 +395,37 @@ def extract(html: str | None, path: str | None) -> str:
 
     found = texts()
     if not found:
-        chosen = {best_container(elements, blocks)}
+        chosen = {best_container(elements)}
         found = texts()
     return found
 
 
-def host_paths(pages: DataFrame) -> DataFrame:
-    """The winning path of each host: most pages, then most text, then first by name."""
+def host_layouts(pages: DataFrame) -> DataFrame:
+    """Each host's winning ``path`` (most pages, then most text, then first by name), its boxes that are the ``same``
+    on most of its pages, and its number of pages, ``n``.
+
+    Pages with the same text count as one where boxes are compared, so copies of a page don't make furniture of it.
+    """
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [vote(x.as_py()) for x in batch.column("html")]
+            path, score, boxes, page = zip(*found) if found else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), pa.array([p for p, _ in found], pa.string()),
-                 pa.array([n for _, n in found], pa.int64())], names=["host", "path", "score"])
-
-    counted = (pages.select("host", "html").mapInArrow(votes, "host string, path string, score long")
-               .filter("score > 0").groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("score").alias("score")))
-    return counted.groupBy("host").agg(F.min_by("path", F.struct(-F.col("n"), -F.col("score"), "path")).alias("path"))
+                [batch.column("host"), pa.array(path, pa.string()), pa.array(score, pa.int64()),
+                 pa.array(boxes, pa.list_(pa.int64())), pa.array(page, pa.int64())],
+                names=["host", "path", "score", "boxes", "page"])
+
+    voted = stored(pages.select("host", "html").mapInArrow(
+        votes, "host string, path string, score long, boxes array<long>, page long").filter("score > 0"), "page-votes")
+    counted = voted.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("score").alias("score"))
+    paths = counted.groupBy("host").agg(F.min_by("path", F.struct(-F.col("n"), -F.col("score"), "path")).alias("path"),
+                                        F.sum("n").alias("n"))
+    texts = voted.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("texts"))
+    boxes = (voted.select("host", "page", F.explode("boxes").alias("box")).distinct()
+             .groupBy("host", "box").agg(F.count("*").alias("on")).filter(F.col("on") >= SAME_PAGES)
+             .join(texts, "host").filter(F.col("on") > SAME_SHARE * F.col("texts"))
+             .groupBy("host").agg(F.collect_list("box").alias("same")))
+    return paths.join(boxes, "host", "left")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -308,13 +442,19 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [extract(x.as_py(), p.as_py()) for x, p in zip(batch.column("html"), batch.column("path"))]
+            found = [extract(x.as_py(), p.as_py(), frozenset(same.as_py() or ()))
+                     for x, p, same in zip(batch.column("html"), batch.column("path"), batch.column("same"))]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"),
                                               pa.array(found, pa.string())], names=["page_id", "url", "text"])
 
-    # One host can have a large share of the pages: its pages meet a copy of its path in several places.
-    salt = F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int").alias("salt")
-    paths = host_paths(rows).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return (rows.select("*", salt).join(paths, ["host", "salt"], "left").select("page_id", "url", "html", "path")
+    # One host can have a large share of the pages: these meet a copy of its layout in as many places as they need.
+    # There is at most one such host for every PLACE_PAGES pages.
+    places = F.ceil(F.col("n") / PLACE_PAGES).cast("int")
+    layouts = stored(host_layouts(rows).withColumn("places", places), "host-layouts")
+    large = layouts.filter("places > 1").select("host", "places")
+    place = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("places", F.lit(1))).cast("int").alias("place")
+    dealt = rows.join(F.broadcast(large), "host", "left").select("page_id", "url", "host", "html", place)
+    copies = layouts.select("host", "path", "same", F.explode(F.sequence(F.lit(0), F.col("places") - 1)).alias("place"))
+    return (dealt.join(copies, ["host", "place"], "left").select("page_id", "url", "html", "path", "same")
             .mapInArrow(texts, f"page_id {key_type}, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -158,7 +158,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         if last:
             yield table([waiting(last[0])], kind, part, [("last", last[1])])
 
-    ordered = (rows.repartitionByRange(F.col("doc_id").desc_nulls_last(), F.col("text"))
+    # Range bounds are sampled on the driver, so they are of keys alone.
+    ordered = (rows.repartitionByRange(F.col("doc_id").desc_nulls_last())
                .sortWithinPartitions(F.col("doc_id").desc_nulls_last(), "text"))
     walked = stored(ordered.mapInArrow(walk, f"{result}, part int, edge string, edge_text string"), "spot-signatures")
     edges = walked.filter("edge is not null").select("part", "edge", "doc_id", "edge_text")

@@ -126,3 +126,47 @@ def test_layouts_named_like_furniture():
         assert page_text.extract(html, page_text.vote(html)[0]) == f"Short. {text.strip()}", name
     related = f'<body><article>Short.</article><div class="related-posts"><article>{text}</article></div></body>'
     assert page_text.extract(related, page_text.vote(related)[0]) == "Short."
+
+
+STORY = "The bridge was closed on Monday after the flood had torn away two of its piers. "
+
+
+def test_a_form_around_the_page_keeps_the_article():
+    story = f"<h1>Title</h1><p>{STORY * 5}</p>"
+    for html in (f"<body><form id=aspnet><input name=q>{story}<button>Send</button></form></body>",
+                 f"<body><form><nav>Menu</nav><article>{story}</article></form></body>"):
+        assert page_text.extract(html, page_text.vote(html)[0]) == f"Title {STORY * 5}".strip()
+    assert page_text.extract("<body><form><label>Search</label><input></form></body>", None) == ""
+
+
+def test_quotes_open_values_only_and_broken_pages_stay_cheap():
+    import time
+
+    assert page_text.extract("<p data-x=it's>One</p><p>Two</p><p data-y='a>b'>Three</p>", None) == "One Two Three"
+    assert page_text.extract("<p>One</p> if a <b then c", None) == "One if a <b then c"
+    start = time.process_time()
+    broken = "".join(f'<div class="a{i} title=x><p>word {i}' for i in range(12_000)).replace('"', "", 1)
+    for html in (broken, "<div>" * 200_000 + "end", "<p x='>" * 100_000 + "end", "</b>" * 200_000 + "<b " * 100_000 + "end"):
+        assert page_text.extract(html, page_text.vote(html)[0]).endswith(("end", "11999"))
+    assert time.process_time() - start < 60
+
+
+def test_boxes_of_any_name_go_if_they_are_links_or_the_same_everywhere(spark):
+    links = lambda words: "".join(f"<a href=/{w}>{w} and more</a> " for w in words)
+    page = lambda i: (f"<body><div class=top>{links(['news', 'sport', 'town'])}</div>"
+                      f"<div class=text><h1>Story {i}</h1><p>{STORY * 3}It was day {i}, as <a href=/x>others</a> say.</p></div>"
+                      f"<div class=latest><ul>{links([f'story{i + j}' for j in range(4)])}</ul></div>"
+                      f"<div class=legal>Published by the Valley Press, 3 Mill Lane.</div></body>")
+    # Copies of one page do not make furniture of its text.
+    rows = [(i, f"https://n.example/{i}", page(min(i, 20))) for i in range(60)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {
+        i: f"Story {min(i, 20)} {STORY * 3}It was day {min(i, 20)}, as others say." for i in range(60)}
+
+
+def test_pages_of_a_large_host_meet_its_layout_in_several_places(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "PLACE_PAGES", 7)
+    rows = [(i, f"https://{'big' if i % 3 else 'small'}.example/{i}", f"<body><div><p>Page {i}. {STORY}</p></div></body>")
+            for i in range(90)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Page {i}. {STORY}".strip() for i in range(90)}
