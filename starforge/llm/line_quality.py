@@ -2,8 +2,9 @@
 
 Each line with a word is held against three rules, without Python code:
 
-* punctuation: as many marks (``# * $ % & < > !``) as half its words;
-* navigation: short items between separators (``| > » › • ·``);
+* punctuation: as many marks (``# * $ % & < > !``) as half its words, those of
+  Markdown, formulas and code aside;
+* navigation: short items between separators (``| > » › • ·``), or one menu item alone;
 * boilerplate: a short line that is, for the most part, a phrase of licences,
   cookie notices and page furniture.  Prose may hold such a phrase.
 
@@ -27,13 +28,35 @@ BOILERPLATE = ("all rights reserved", "accept cookies", "cookie policy", "privac
                "enable javascript", "click here", "skip to content", "back to top", "share this",
                "licensed under", "powered by")
 
+#: Lines that are a link of a page's menu and no more, in English, German, French and Spanish.
+MENU_ITEMS = (
+    "home", "about", "about us", "contact", "contact us", "log in", "login", "sign up", "menu", "read more",
+    "related articles", "related posts", "site map", "sitemap", "startseite", "über uns", "kontakt", "impressum",
+    "datenschutz", "anmelden", "mehr lesen", "ähnliche artikel", "accueil", "à propos", "nous contacter",
+    "mentions légales", "se connecter", "lire la suite", "articles similaires", "inicio", "sobre nosotros", "contacto",
+    "aviso legal", "iniciar sesión", "leer más", "artículos relacionados")
+
+#: Notices about cookies and rights in those languages.
+_NOTICES = (
+    r"(?:(?:by )?click(?:ing)? (?:below|here|accept) to )?accept (?:all |our )?cookies",
+    r"(?:(?:diese|unsere) (?:web)?s(?:ei|i)te|wir) (?:verwendet|verwenden|nutzt|nutzen) cookies", "alle rechte vorbehalten",
+    r"(?:ce site|nous) utilis(?:e|ons) des cookies", "tous droits réservés",
+    r"(?:este sitio(?: web)? utiliza|utilizamos) cookies", "todos los derechos reservados")
+
+#: Marks that belong to Markdown, formulas or code: headings, emphasis, items, operators, quoted lines.
+_NOTATION = (r"^\s*#{1,6}(?=\s)|^\s*[*>](?=\s)|\*\*?(?=[^*\s][^*]*\*)|(?<=[^*\s])\*\*?|<<|>>|&&|\|\||[-=]>|!=|(?<=[(\s])!(?=\w)"
+             r"|\$(?=[^$\s][^$]*\$)|(?<=[^$\s])\$(?=[\s.,;:)]|$)")
+
+#: A row of a Markdown table.
+_TABLE_ROW = r"^\s*\|.*\|\s*$"
+
 #: The phrases with the words that usually stand around them.
 _IN_FULL = "(?i)" + "|".join((
     r"(?:(?:copyright|©|\(c\))[^.!?]{0,60}[.,]? *)?all rights reserved",
     r"(?:this [\w-]+ is )?licensed under(?: (?:the|an?))?(?: [\w.-]+){0,6}? (?:licen[cs]e|cc by[\w-]*)(?:,? version [\d.]+)?",
     r"(?:please )?enable javascript(?: to \w+ (?:this|the|our) \w+)?", r"(?:proudly )?powered by",
     r"click here(?: (?:to|for) \w+ \w+)?", r"share this(?: (?:article|page|post|story))?(?: (?:on|via|with) \w+)?",
-    r"sign up for(?: (?:our|the|free|weekly|daily))*(?: (?:newsletters?|updates|alerts))?", *BOILERPLATE))
+    r"sign up for(?: (?:our|the|free|weekly|daily))*(?: (?:newsletters?|updates|alerts))?", *_NOTICES, *BOILERPLATE))
 
 #: Letters of scripts without spaces between words.
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
@@ -64,11 +87,15 @@ def line_fails(line: Column, before: Column | None = None) -> Column:
         return (n - dots >= 3) & ((2 * (n - dots) >= spaced + letters) | (
             (4 * (n - dots) >= spaced + letters / 4) & (separators >= 3)))
 
-    boilerplate = (F.length(line) <= BOILERPLATE_CHARS) & line.rlike("(?i)" + "|".join(BOILERPLATE)) & (
+    short = F.length(line) <= BOILERPLATE_CHARS
+    boilerplate = short & line.rlike("(?iu)" + "|".join((*BOILERPLATE, *_NOTICES))) & (
         2 * F.length(F.trim(F.regexp_replace(line, _IN_FULL, ""))) <= F.length(F.trim(line)))
     if before is not None:
         boilerplate &= ~F.coalesce((F.length(before) >= _WRAPPED_CHARS) & before.rlike(_OPEN_END) & line.rlike(_GOES_ON), F.lit(False))
-    return let(marks, lambda n: F.when(n >= 3, too_many(n)).otherwise(F.lit(False))) | boilerplate
+    menu_item = (F.length(line) <= 40) & F.lower(F.regexp_replace(line, r"^[^\p{L}]+|[^\p{L}]+$", "")).isin(*MENU_ITEMS)
+    plain = _count(F.regexp_replace(line, _NOTATION, ""), "#*$%&<>!|»›•·")
+    noisy = F.when(marks >= 3, ~line.rlike(_TABLE_ROW) & let(plain, lambda n: (n >= 3) & too_many(n)))
+    return F.coalesce(noisy, F.lit(False)) | boilerplate | menu_item
 
 
 def _repeat_words(found: Column) -> Column:

@@ -36,15 +36,17 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
-_KEY_NAME = r"(?:RSA |EC |DSA |OPENSSH )?PRIVATE KEY-----"
+_KEY_NAME = r"(?:RSA |EC |DSA |OPENSSH |ENCRYPTED |PGP )?PRIVATE KEY(?: BLOCK)?-----"
 _KEY_BREAK = r"(?:[ \t\r\n]|\\[nr])"
+_KEY_HEADER = r"(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\r\n\\]*+"
 
 #: A private key from its header to its end mark.  Where the end mark is cut off, the key goes on
 #: as long as its lines do: encryption headers, runs of base64, and a last short run that ends in
-#: padding or with the text.  The repeats are possessive, so that long keys need no deep stack.
+#: padding or with the text.  Marks quoted in prose have no such body and go alone.  The repeats are
+#: possessive, so that long keys need no deep stack.
 PRIVATE_KEY = (
-    rf"-----BEGIN {_KEY_NAME}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_NAME}"
-    rf"|(?:{_KEY_BREAK}*+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/]{{20,}}+=*+))++"
+    rf"-----BEGIN {_KEY_NAME}(?:(?:{_KEY_HEADER}|{_KEY_BREAK}|[A-Za-z0-9+/=>|*#\",']++)*+-----END {_KEY_NAME}"
+    rf"|(?:{_KEY_BREAK}*+(?:{_KEY_HEADER}|[A-Za-z0-9+/]{{20,}}+=*+))++"
     rf"(?:{_KEY_BREAK}++[A-Za-z0-9+/]++(?:=++|(?![^ \t\r\n])(?![ \t\r\n]++[^ \t\r\n])))?+)?+")
 
 #: Well-known key formats and private keys.
@@ -102,10 +104,21 @@ def spans(text: Column, rule: Rule) -> Column:
                   let(matches, lambda m: let(checked, lambda g: place(m, g)))).otherwise(none)
 
 
+#: Values of letters alone are words, unless they are quoted or stand right after the sign, as in settings.
+#: Names with a dot are code.
+_RANDOM, _SETTING, _CODE_NAME = r"[0-9+/]|=$", r"""[:=]\S|["'][A-Za-z_.=-]+$""", r"^[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)+\.?$"
+
+
 def _redacted(text: Column, rule: Rule) -> Column:
-    """The text with each match of a rule replaced by ``REMOVED``."""
+    """The text with each match of a rule replaced by ``REMOVED``.
+
+    An assignment stays if its value is a word or a name: "secret: patience".
+    """
+    secret = lambda m, g: (F.length(g) >= rule.least) & (
+        (g.rlike(_RANDOM) | m.rlike(_SETTING)) & ~g.rlike(_CODE_NAME) if rule.kind == "assign" else F.lit(True))
+
     def fill(found: Column, groups: Column) -> Column:
-        instead = F.zip_with(found, groups, lambda m, g: F.when(F.length(g) >= rule.least, REMOVED).otherwise(m))
+        instead = F.zip_with(found, groups, lambda m, g: F.when(secret(m, g), REMOVED).otherwise(m))
         return F.array_join(F.zip_with(F.split(text, rule.pattern, -1), instead,
                                        lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
 
