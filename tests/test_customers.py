@@ -46,10 +46,8 @@ def test_later_rentals_change_no_risk(spark, sf0001):
 def test_forecast_beats_the_day_a_year_earlier(spark, request, scale):
     source = request.getfixturevalue(scale)
     forecast = jobs.store_rental_forecast(spark, source)
-    columns = forecast.columns
-    expected, actual = (next(c for c in columns if word in c) for word in ("expected", "actual"))
     sold = (jobs.fact_by_store(spark, source).groupBy("store_id", F.date_add("full_date", 364).alias("full_date"))
             .agg(F.sum("total_rental").alias("year_before")))
     ours, theirs = forecast.join(sold, ["store_id", "full_date"], "left").agg(
-        F.sum(F.abs(F.col(expected) - F.col(actual))), F.sum(F.abs(F.coalesce("year_before", F.lit(0)) - F.col(actual)))).first()
+        F.sum(F.abs(F.col("forecast_rentals") - F.col("actual_rentals"))), F.sum(F.abs(F.coalesce("year_before", F.lit(0)) - F.col("actual_rentals")))).first()
     assert ours <= theirs
