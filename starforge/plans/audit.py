@@ -72,7 +72,7 @@ def column_counts(table: str, columns: list[str]) -> list[Column]:
     for column, rule, bound in DOMAINS.get(table, []):
         if column in columns:
             found = too_long(column, bound) if rule == "too_long" else out_of_range(
-                column, *(F.expr(f"decimal('{b}')") if isinstance(b, str) else b for b in bound))
+                column, *(F.lit(b).cast("decimal(20,2)") if isinstance(b, str) else b for b in bound))
             counts.append(found.alias(f"{rule}:{column}"))
     return counts + ([F.max("fact_id").alias("top_id")] if "fact_id" in columns else [])
 
