@@ -8,7 +8,7 @@ found and decoded without expanding what lies before it.
 Replacing one pair at a time reads the whole array once per rule.  A round
 here takes many frequent pairs at once, chosen so that no id ends one pair and
 begins another: their places then cannot overlap, and the order of replacement
-does not matter.
+does not matter.  In a run of one id, every other place is replaced.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import numpy as np
 MAX_SYMBOLS = 1 << 16
 
 _SLOTS = 20
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_SPREAD = np.uint32(0x9E3779B1)
 
 
 @dataclass
@@ -34,18 +34,13 @@ class Grammar:
     symbols: np.ndarray
 
 
-def _keys(symbols: np.ndarray) -> np.ndarray:
-    return (symbols[:-1].astype(np.uint64) << np.uint64(16)) | symbols[1:].astype(np.uint64)
-
-
 def _slots(keys: np.ndarray) -> np.ndarray:
-    return ((keys * _SPREAD) >> np.uint64(64 - _SLOTS)).astype(np.int64)
+    return ((keys * _SPREAD) >> np.uint32(32 - _SLOTS)).astype(np.int64)
 
 
-def _frequent_pairs(keys: np.ndarray, slots: np.ndarray, least: int, most: int) -> np.ndarray:
-    """Pairs met about ``least`` times or more, most frequent first, that can't overlap."""
-    counts = np.bincount(slots, minlength=1 << _SLOTS)
-    owner = np.zeros(1 << _SLOTS, np.uint64)
+def _chosen_pairs(keys: np.ndarray, slots: np.ndarray, counts: np.ndarray, least: int, most: int) -> np.ndarray:
+    """Pairs met about ``least`` times or more, most frequent first, that can't overlap each other."""
+    owner = np.zeros(1 << _SLOTS, np.uint32)
     owner[slots] = keys
     full = np.flatnonzero(counts >= least)
     full = full[np.argsort(-counts[full], kind="stable")][:4 * most]
@@ -54,45 +49,59 @@ def _frequent_pairs(keys: np.ndarray, slots: np.ndarray, least: int, most: int)
     chosen = []
     for key in owner[full].tolist():
         a, b = key >> 16, key & 0xFFFF
-        if a != b and a not in ends and b not in begins:
+        if a not in ends and b not in begins and (a != b or a not in begins and a not in ends):
             begins.add(a)
             ends.add(b)
             chosen.append(key)
             if len(chosen) == most:
                 break
-    return np.array(chosen, np.uint64)
+    return np.array(chosen, np.uint32)
+
 
+def _every_other(places: np.ndarray) -> np.ndarray:
+    """``places`` without the second, fourth, ... of neighbours: a run of one id holds half as many pairs."""
+    number = np.arange(len(places))
+    begins = np.r_[True, places[1:] != places[:-1] + 1]
+    return (number - np.maximum.accumulate(np.where(begins, number, 0))) % 2 == 0
 
-def compress(ids: np.ndarray, first_rule: int, rounds: int = 6, per_round: int = 4000,
-             least: int = 16) -> Grammar:
+
+def compress(ids: np.ndarray, first_rule: int, per_round: int = 4000, least: int = 16) -> Grammar:
     """Build the grammar of ``ids``, all below ``first_rule`` (at most 65,536).
 
-    Stops after ``rounds``, when no pair is met ``least`` times, or when
-    the 16-bit symbols run out.  Whatever is chosen, expansion gives ``ids``.
+    Goes on until no pair is met ``least`` times or the 16-bit symbols run out.
+    Whatever is chosen, expansion gives ``ids``.
     """
     symbols = ids.astype(np.uint16)
     rules = np.empty((0, 2), np.uint16)
     lengths = np.ones(first_rule, np.int64)
-    for _ in range(rounds):
-        free = MAX_SYMBOLS - first_rule - len(rules)
-        if free <= 0 or len(symbols) < 2 * least:
-            break
-        keys = _keys(symbols)
+    # A pair that is rare stays so unless a new symbol is in it; only the other places are counted again.
+    open_ = np.arange(max(0, len(symbols) - 1))
+    while len(open_) >= least and first_rule + len(rules) < MAX_SYMBOLS:
+        keys = ((symbols[:-1].astype(np.uint32) << np.uint32(16)) | symbols[1:])[open_]
         slots = _slots(keys)
-        pairs = _frequent_pairs(keys, slots, least, min(per_round, free))
+        counts = np.bincount(slots, minlength=1 << _SLOTS)
+        frequent = np.flatnonzero((counts >= least)[slots])
+        open_, keys, slots = open_[frequent], keys[frequent], slots[frequent]
+        pairs = _chosen_pairs(keys, slots, counts, least, min(per_round, MAX_SYMBOLS - first_rule - len(rules)))
         if not len(pairs):
             break
-        at = _slots(pairs)
         rule_of = np.full(1 << _SLOTS, -1, np.int32)
-        rule_of[at] = np.arange(len(pairs))
+        rule_of[_slots(pairs)] = np.arange(len(pairs))
         rule = rule_of[slots]
-        places = np.flatnonzero(rule >= 0)
-        places = places[pairs[rule[places]] == keys[places]]
-        new = np.stack([pairs >> np.uint64(16), pairs & np.uint64(0xFFFF)], 1).astype(np.uint16)
-        symbols[places] = first_rule + len(rules) + rule[places]
+        found = np.flatnonzero(rule >= 0)
+        found = found[pairs[rule[found]] == keys[found]]
+        found = found[_every_other(open_[found])]
+        places = open_[found]
+        new = np.stack([pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)], 1).astype(np.uint16)
+        symbols[places] = first_rule + len(rules) + rule[found]
+        again = np.zeros(len(symbols), bool)
+        again[open_] = True
+        again[places] = True
+        again[np.maximum(places - 1, 0)] = True
         keep = np.ones(len(symbols), bool)
         keep[places + 1] = False
         symbols = symbols[keep]
+        open_ = np.flatnonzero(again[keep][:-1])
         rules = np.concatenate([rules, new])
         lengths = np.concatenate([lengths, lengths[new].sum(1)])
     return Grammar(first_rule, rules, lengths[first_rule:], symbols)
