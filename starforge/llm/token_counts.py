@@ -2,9 +2,10 @@
 
 Texts travel to Python in Arrow batches.  There they are dealt into calls of
 about equal bytes, so that neither many short texts nor one long text makes a
-call large, and a long text is cut where no token can span the cut: before a
-space that stands between two ASCII letters or digits.  The counts of its
-pieces add up to the count of the whole text.
+call large, and a long text is cut where no token can span the cut: before the
+white space after a word, whatever its script, or before the punctuation after
+a Chinese or Japanese character.  The counts of its pieces add up to the count
+of the whole text.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from starforge.llm.encoding import load_encoder
 #: Bytes (about) of one call, and the size above which a text is cut.
 CALL_BYTES = 1 << 18
 
-_SAFE = re.compile(r"(?<=[A-Za-z0-9])(?= [A-Za-z0-9])")
+_SAFE = re.compile(r"(?<=\w)(?=[ \t\n\u3000])|(?<=[\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5])(?=[、。，！？；：])")
 
 
 def safe_pieces(text: str, size: int = CALL_BYTES) -> list[str]:

@@ -49,10 +49,22 @@ def test_long_texts_are_cut_where_no_token_spans():
     text = "one two  three, four\nfive six " * 50
     pieces = token_counts.safe_pieces(text, 40)
     assert "".join(pieces) == text and len(pieces) > 10
-    assert all(p[0] == " " and p[1].isalnum() for p in pieces[1:])
+    assert all(p[0].isspace() and before[-1].isalnum() for before, p in zip(pieces, pieces[1:]))
     assert token_counts.safe_pieces("x" * 100, 40) == ["x" * 100]
 
 
+@pytest.mark.parametrize("name", FILES)
+@pytest.mark.parametrize("text", [
+    "Мост закрыли, и никто не знал почему. ", "η γέφυρα έκλεισε\n\n  χθες ", "पुल बंद था और कोई नहीं ", "橋は閉鎖された。誰も、知らない！",
+    "it's  <|endoftext|> a_b _ 1 2\t\t3 ½ x\u3000y ", "café ́x e\u0301 o \u0301 "])
+def test_pieces_in_any_script_have_the_tokens_of_the_whole(tokenizers_dir, name, text):
+    library = load_encoder(f"{tokenizers_dir}/{name}").library
+    pieces = token_counts.safe_pieces(text * 30, 7)
+    assert len(pieces) > 20 and "".join(pieces) == text * 30
+    found = library.encode_batch([*pieces, text * 30], add_special_tokens=False)
+    assert sum((e.ids for e in found[:-1]), []) == found[-1].ids
+
+
 def test_packing_cuts_one_stream(odd_docs, no_docs, tokenizers_dir):
     path = f"{tokenizers_dir}/{FILES[0]}"
     pieces = packing.pack(odd_docs, path, sequence_tokens=64, end_id=0).cache()
@@ -110,6 +122,16 @@ def test_grammar_round_trip(ids):
         assert len(grammar.symbols) < len(ids) and (grammar.lengths >= 2).all()
 
 
+def test_grammar_goes_on_until_no_pair_is_frequent():
+    passage = np.random.default_rng(2).integers(0, 900, 700)
+    for ids, longest in ((np.full(100_000, 7), 4096), (np.tile(passage, 300), 700)):
+        grammar = repair.compress(ids, first_rule=1000)
+        assert len(grammar.symbols) < 40 and grammar.lengths.max() >= longest
+        assert (repair.Decoder(grammar).read(0, len(ids)) == ids).all()
+        pairs = Counter(zip(grammar.symbols.tolist(), grammar.symbols[1:].tolist()))
+        assert max(pairs.values()) <= 16
+
+
 def test_merge_dropout(odd_docs, no_docs, tokenizers_dir):
     import sentencepiece
 
