@@ -8,6 +8,9 @@ assistant whose words are learnt, and the others are users with names::
     <|im_start|>assistant
     Hi Ana.<|im_end|>
 
+In names, ``%``, ``|`` and line ends are written as ``%25``, ``%7C``, ``%0D`` and
+``%0A``, so that no name can end its line or forge a turn.
+
 A mask goes with each text: runs of characters, in order, that are learnt or
 not.  What is learnt is what the assistant must write: its words and the end
 mark, but not the line that hands it the turn.
@@ -32,7 +35,9 @@ START, END = "<|im_start|>", "<|im_end|>"
 
 def _render(turn: Column, speaker: Column) -> Column:
     """One turn as (head, body, learnt)."""
-    name = F.regexp_replace(turn["speaker"], r"\s+", "_")
+    name = turn["speaker"]
+    for char in "%|\r\n":  # a name stays on its line, makes no marks and is no other's
+        name = F.replace(name, F.lit(char), F.lit(f"%{ord(char):02X}"))
     own = turn["speaker"] == speaker
     head = F.when(turn["system"], F.lit("system")).when(own, F.lit("assistant")).otherwise(
         F.concat(F.lit("user name="), name))
