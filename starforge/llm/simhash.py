@@ -6,8 +6,9 @@
 2. Two fingerprints within k bits agree on one of k + 1 blocks of bits.  Each is
    dealt once per block, to the others with the same bits there.  A block's
    group that is still large is dealt again by its other bits.
-3. Each partition searches its groups with a hierarchical Gray-order index
-   (``hamming_index``) and keeps only links that connect something new.
+3. A task takes its groups in order, some at a time, searches them with a
+   hierarchical Gray-order index (``hamming_index``) and keeps only links that
+   connect something new.
 4. The links' components are the groups of near copies.
 """
 
@@ -33,6 +34,9 @@ DEALS = 3
 
 _HASHED_AT_ONCE = 1 << 18
 
+#: Fingerprints (about) that a task searches at once: whole groups, so one larger group is searched alone.
+SEARCHED_AT_ONCE = 1 << 18
+
 
 def fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -> int:
     """The SimHash of a text's word shingles, ASCII letters lower-cased; 0 without words."""
@@ -106,19 +110,42 @@ def _groups(distinct: DataFrame, max_bits: int) -> DataFrame:
     return dealt if done is None else done.unionByName(dealt)
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Fingerprints and group numbers from batches in group order, about ``size`` rows at a time, no group cut."""
+    held: list[list[np.ndarray]] = []
+
+    def begins(columns: list[np.ndarray]) -> np.ndarray:
+        _, masks, bits = columns
+        return np.r_[False, (masks[1:] != masks[:-1]) | (bits[1:] != bits[:-1])]
+
+    n, wanted = 0, size
+    for batch in batches:
+        held.append([column.to_numpy() for column in batch.columns])
+        n += batch.num_rows
+        if n >= wanted:
+            columns = [np.concatenate(c) for c in zip(*held)]
+            new = begins(columns)
+            last = int(np.flatnonzero(new)[-1]) if new.any() else 0
+            if last:
+                yield columns[0][:last].view(np.uint64), np.cumsum(new[:last])
+            held, n = [[c[last:] for c in columns]], n - last
+            wanted = n + size
+    if n:
+        columns = [np.concatenate(c) for c in zip(*held)]
+        yield columns[0].view(np.uint64), np.cumsum(begins(columns))
+
+
 def links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints within ``max_bits``, directly or in steps."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [[column.to_numpy() for column in batch.columns] for batch in batches]
-        if held:
-            values, masks, bits = map(np.concatenate, zip(*held))
-            _, groups = np.unique(np.stack([masks, bits], 1), axis=0, return_inverse=True)
-            a, b = spanning_links(values.view(np.uint64), groups.reshape(-1), max_bits)
+        for values, groups in _whole_groups(batches, SEARCHED_AT_ONCE):
+            a, b = spanning_links(values, groups, max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))],
                                              names=["a", "b"])
 
     dealt = _groups(distinct, max_bits).select("fingerprint", "mask", "bits")
-    return dealt.repartition("mask", "bits").mapInArrow(search, "a long, b long")
+    return (dealt.repartition("mask", "bits").sortWithinPartitions("mask", "bits")
+            .mapInArrow(search, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
