@@ -398,26 +398,35 @@ def in_year(star, year: int):
                                  for name, table in star.tables.items()})
 
 
-#: Parts over which each customer's titles are spread while they are paired.
-PAIR_PARTS = 16
+#: Titles (about) of one customer that are paired with as many others in one go.
+TITLES_PER_BLOCK = 500
 
 
 def film_titles_rented_together(star, n: int = 10) -> DataFrame:
     """For each film title, the ``n`` other titles that most of its customers also rented.
 
-    Each customer counts once per title.  A customer who rented a great many
-    titles makes a great many pairs, so these are formed in several tasks and
-    counted there before they are shuffled.
+    Each customer counts once per title.  A customer's titles are dealt into
+    blocks, more of them the more titles there are, and each two blocks meet on
+    their own: a customer who rented a great many titles is spread over many
+    tasks.  Each pair is formed and counted once and turned round only then.
     """
     titles = _dim(star, "dim_film", "film_key", "film_title")
     rented = (_fact(star, "film_key", "customer_key").distinct().join(titles, "film_key")
               .select("film_title", "customer_key").distinct())
     customers = rented.groupBy("film_title").agg(F.count("*").alias("title_customers"))
-    one = rented.withColumn("part", F.pmod(F.xxhash64("film_title"), F.lit(PAIR_PARTS)).cast("int"))
-    other = rented.select("customer_key", F.col("film_title").alias("other_title"),
-                          F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1))).alias("part"))
-    shared = (one.join(other, ["customer_key", "part"]).filter(F.col("film_title") != F.col("other_title"))
-              .groupBy("film_title", "other_title").agg(F.count("*").alias("shared_customers")))
+    blocks = rented.groupBy("customer_key").agg(F.ceil(F.count("*") / TITLES_PER_BLOCK).alias("blocks"))
+    dealt = rented.join(blocks, "customer_key").withColumn("block", F.pmod(F.xxhash64("film_title"), "blocks"))
+    low = dealt.select("customer_key", F.col("film_title").alias("one"), F.col("block").alias("low"),
+                       F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"))
+    high = dealt.select("customer_key", F.col("film_title").alias("two"), F.col("block").alias("high"),
+                        F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("low"))
+    pairs = (low.join(high, ["customer_key", "low", "high"])
+             .filter((F.col("low") < F.col("high")) | (F.col("one") < F.col("two")))
+             .groupBy(F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two"))
+             .agg(F.count("*").alias("shared_customers")))
+    both_ways = F.array(F.struct(F.col("one").alias("film_title"), F.col("two").alias("other_title")),
+                        F.struct(F.col("two").alias("film_title"), F.col("one").alias("other_title")))
+    shared = pairs.select(F.inline(both_ways), "shared_customers")
     best = Window.partitionBy("film_title").orderBy(F.col("shared_customers").desc(), "other_title")
     return (shared.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= n)
             .join(customers, "film_title")
