@@ -19,7 +19,7 @@ A form around the page's text is none of these.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -65,7 +65,7 @@ CONTAINERS = {"article", "blockquote", "body", "center", "div", "main", "section
 
 #: Elements that an opening tag of the same group closes.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-           "th": {"td", "th"}, "option": {"option"}}
+           "th": {"td", "th"}, "option": {"option"}, **{tag: {"p"} for tag in BLOCKS - {"li", "dt", "dd", "tr", "td", "th"}}}
 
 #: A block this short is a stray mark, such as a cross to close a box, and decides nothing.
 CRUMB = 1
@@ -85,14 +85,17 @@ SAME_PAGES, SAME_SHARE = 3, 0.5
 #: Parts of a page that can be menus or the same everywhere.
 BOXES = CONTAINERS | {"ul", "ol", "dl", "p"}
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+#: A comment or declaration, or a tag's start.  The third group holds the attributes of a tag that is plain enough
+#: to be taken whole: no bare or single-quoted values, and no angle brackets inside.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?
+                         |<(/?)([a-zA-Z][^\s/>]*)(?:([^<>=]*+(?:=\s*"[^"<>]*+"[^<>=]*+)*+)>)?""", re.S | re.X)
 _STOP = re.compile(r">|=\s*([\"'])")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _GLUED = re.compile(f"(?:advert|comment|cookie|newsletter|sidebar)s?(?:{'|'.join(sorted(COMPANIONS | FURNITURE_CLASSES))})?")
 
 
-@dataclass
+@dataclass(slots=True)
 class Element:
     tag: str
     step: str
@@ -178,7 +181,7 @@ def parse(html: str, spared: frozenset[int] = frozenset(), again: int = 0) -> tu
     elements = [Element("", "", -1, False)]
     blocks: list[tuple[int, str]] = []
     stack, held, at, end = [0], [], 0, len(html)
-    tags, opened, in_links = _Tags(html), Counter(), 0
+    tags, opened, in_links = _Tags(html), defaultdict(int), 0
     hidden: dict[int, int] = {}  # characters, without links, in elements dropped for their names
     layouts: set[int] = set()
     others: set[int] = set()
@@ -191,57 +194,67 @@ def parse(html: str, spared: frozenset[int] = frozenset(), again: int = 0) -> tu
         nonlocal in_links
         text = " ".join("".join(held).split())
         held.clear()
-        inside = next(i for i in reversed(stack) if elements[i].tag in BLOCKS or i == 0)
-        if text and not elements[inside].dropped:
-            blocks.append((inside, text))
-            if len(text) > CRUMB:
-                elements[inside].text += len(text)
-                elements[inside].linked += min(in_links, len(text))
-                elements[inside].digest += xxh64_intdigest(text)
+        if text:
+            inside = next(i for i in reversed(stack) if elements[i].tag in BLOCKS or i == 0)
+            block = elements[inside]
+            if not block.dropped:
+                blocks.append((inside, text))
+                if len(text) > CRUMB:
+                    block.text += len(text)
+                    block.linked += min(in_links, len(text))
+                    block.digest += xxh64_intdigest(text)
         in_links = 0
 
     def close(depth: int) -> None:
-        if any(elements[i].tag in BLOCKS for i in stack[depth:]):
+        closed = [elements[i].tag for i in stack[depth:]]
+        if held and not BLOCKS.isdisjoint(closed):
             flush()
-        opened.subtract(elements[i].tag for i in stack[depth:])
+        for tag in closed:
+            opened[tag] -= 1
         del stack[depth:]
 
     while at < end:
         found = _MARKUP.search(html, at)
         inner = elements[stack[-1]]
-        if not inner.dropped:
-            held.append(unescape(html[at:found.start() if found else end]))
-            if stack[-1] in links:
-                in_links += len(held[-1].strip())
-        elif inner.named and stack[-1] not in links:
-            hidden[inner.named] += len(html[at:found.start() if found else end].strip())
+        if text := html[at:found.start() if found else end]:
+            if not inner.dropped:
+                held.append(unescape(text))
+                if stack[-1] in links:
+                    in_links += len(held[-1].strip())
+            elif inner.named and stack[-1] not in links:
+                hidden[inner.named] += len(text.strip())
         if not found:
             break
         at = found.end()
         tag = (found[2] or "").lower()
         if not tag:
             continue
-        stop = tags.end(at)
-        if stop == end:  # no tag, but a sign in the text
-            if not inner.dropped:
-                held.append(html[found.start():at])
-            continue
-        attributes, at = html[at:stop], stop + 1
+        attributes = found[3]
+        if attributes is None:
+            stop = tags.end(at)
+            if stop == end:  # no tag, but a sign in the text
+                if not inner.dropped:
+                    held.append(html[found.start():at])
+                continue
+            attributes, at = html[at:stop], stop + 1
         if found[1]:
-            if opened[tag] > 0:
+            if inner.tag == tag:
+                close(len(stack) - 1)
+            elif opened[tag] > 0:
                 close(next(d for d in range(len(stack) - 1, 0, -1) if elements[stack[d]].tag == tag))
             continue
         if tag == "br":
             held.append(" ")
             continue
-        ends = _CLOSES.get(tag, {"p"} if tag in BLOCKS else ())
-        for depth in range(len(stack) - 1, 0, -1):
-            if elements[stack[depth]].tag in ends:
-                close(depth)
-                break
-            if elements[stack[depth]].tag in CONTAINERS or elements[stack[depth]].tag in ("ul", "ol", "dl"):
-                break
-        if tag in BLOCKS:
+        ends = _CLOSES.get(tag, ())
+        if any([opened[name] for name in ends]):
+            for depth in range(len(stack) - 1, 0, -1):
+                if elements[stack[depth]].tag in ends:
+                    close(depth)
+                    break
+                if elements[stack[depth]].tag in CONTAINERS or elements[stack[depth]].tag in ("ul", "ol", "dl"):
+                    break
+        if held and tag in BLOCKS:
             flush()
         if tag in VOID or attributes.endswith("/") and tag in ("svg", "path"):
             continue
