@@ -5,7 +5,7 @@ Each line with a word is held against three rules, without Python code:
 * punctuation: as many marks (``# * $ % & < > !``) as half its words, those of
   Markdown, formulas and code aside;
 * navigation: short items between separators (``| > » › • ·``), or one menu item alone;
-* boilerplate: a short line that is, for the most part, a phrase of licences,
+* boilerplate: a line that is, for the most part, phrases of licences,
   cookie notices and page furniture.  Prose may hold such a phrase.
 
 In scripts without spaces each letter counts as a word, or a quarter of one between
@@ -64,9 +64,6 @@ _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhme
 #: Two lines of which the second goes on with a sentence of the first: text wrapped at a width.
 _WRAPPED_CHARS, _OPEN_END, _GOES_ON = 40, r"[\p{L}\p{N},;-]\s*$", r"^\s*\p{Ll}"
 
-#: A longer line is prose, whatever phrase it holds.
-BOILERPLATE_CHARS = 200
-
 WINDOW = 8
 
 
@@ -87,8 +84,7 @@ def line_fails(line: Column, before: Column | None = None) -> Column:
         return (n - dots >= 3) & ((2 * (n - dots) >= spaced + letters) | (
             (4 * (n - dots) >= spaced + letters / 4) & (separators >= 3)))
 
-    short = F.length(line) <= BOILERPLATE_CHARS
-    boilerplate = short & line.rlike("(?iu)" + "|".join((*BOILERPLATE, *_NOTICES))) & (
+    boilerplate = line.rlike("(?iu)" + "|".join((*BOILERPLATE, *_NOTICES))) & (
         2 * F.length(F.trim(F.regexp_replace(line, _IN_FULL, ""))) <= F.length(F.trim(line)))
     if before is not None:
         boilerplate &= ~F.coalesce((F.length(before) >= _WRAPPED_CHARS) & before.rlike(_OPEN_END) & line.rlike(_GOES_ON), F.lit(False))
