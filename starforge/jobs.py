@@ -571,7 +571,7 @@ def published_warehouse_upkeep(spark: SparkSession, source_dir: str) -> DataFram
     first = src.replace(rental=src.rental.filter(F.col("last_update") < F.lit(UPKEEP_FROM)),
                         payment=src.payment.filter(F.col("payment_date") < _wall_clock(APPEND_FROM)))
     runs = {
-        "publish": lambda wh: staged_publish(spark, first, wh.root),
+        "publish": lambda wh: full_load(spark, first, wh.root),
         "mark 2005": lambda wh: evolve.mark_stored_holidays(wh, DEFAULT_HOLIDAYS[:1]),
         "refresh": lambda wh: incremental.refresh_all(wh, src),
         "mark 2006": lambda wh: evolve.mark_stored_holidays(wh, DEFAULT_HOLIDAYS[1:]),

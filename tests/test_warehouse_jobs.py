@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from edge_fixture import edge_sources
+from starforge import jobs
 from starforge.plans.facts import resolve_fact
 from starforge.sources.operational import Sources, conform
+from starforge.sources.schemas import SOURCE_SCHEMAS
 from starforge.sources.validation import validate_sources
 from starforge.streaming.daily import payment_daily_revenue, rental_daily_counts, run_daily_stream
 from starforge.warehouse import evolve, incremental
@@ -247,3 +249,16 @@ def test_loads_refuse_rows_of_another_type(spark):
     rows = spark.createDataFrame([("1", "Action")], "category_key string, category_name string")
     with pytest.raises(TypeError, match="category_key"):
         declared("dim_category", rows)
+
+
+def test_upkeep_keeps_a_warehouse_whose_customers_have_overlong_addresses(spark, scratch):
+    src = edge_sources(spark)
+    overlong = F.when(F.col("address_id") == 100, F.repeat(F.lit("Oak "), 100)).otherwise(F.col("address"))  # made up
+    src = src.replace(address=src.address.withColumn("address", overlong))
+    for name in SOURCE_SCHEMAS:
+        src.table(name).write.parquet(f"{scratch}/{name}.parquet")
+    d = Decimal
+    assert [tuple(r) for r in jobs.published_warehouse_upkeep(spark, scratch).collect()] == [
+        ("publish", 5, 0, 7, d("19.50"), None), ("mark 2005", 5, 2, 7, d("19.50"), d("10.00")),
+        ("refresh", 5, 2, 7, d("19.50"), d("10.00")), ("mark 2006", 5, 2, 7, d("19.50"), d("10.00")),
+        ("reload", 5, 2, 7, d("19.50"), d("10.00"))]
