@@ -19,6 +19,7 @@ from starforge.operators.keys import assign_surrogate_keys
 from starforge.plans import dimensions as D
 from starforge.plans.audit import blocking_findings
 from starforge.plans.facts import build_fact, copy_bridge, staff_stores
+from starforge.session import settings
 from starforge.sources.operational import Sources, latest_rentals, unique_payments
 from starforge.warehouse.erasure import without_erased
 from starforge.warehouse.model import declared
@@ -27,6 +28,10 @@ from starforge.warehouse.store import FACT_COMPANIONS, STAR_TABLES, Star, TableV
 #: The fact's partition column where it is stored by date.
 FACT_DATE = "date_key"
 
+#: Rentals and payments are a few numbers a row and shrink to a small part when shuffled, so that a task at
+#: Spark's usual 64 MB holds a gigabyte of them in memory.
+FACT_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "12MB"}
+
 #: Rentals whose rows lie together in the logs.
 LOG_BLOCK = 1 << 20
 
@@ -96,7 +101,8 @@ def write_fact(wh: Warehouse, src: Sources, dims: dict[str, TableVersion], grain
     fact = build_fact(src, wh.star_of(dims).dims(), grain)
     if grain == "store":
         fact = declared("fact_revenue", fact)
-    return wh.write_table(name, fact, FACT_DATE if partition_by_date else None)
+    with settings(wh.spark, FACT_TASKS):
+        return wh.write_table(name, fact, FACT_DATE if partition_by_date else None)
 
 
 def summary_of(fact: DataFrame) -> DataFrame:

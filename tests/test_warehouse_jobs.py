@@ -262,3 +262,16 @@ def test_upkeep_keeps_a_warehouse_whose_customers_have_overlong_addresses(spark,
         ("publish", 5, 0, 7, d("19.50"), None), ("mark 2005", 5, 2, 7, d("19.50"), d("10.00")),
         ("refresh", 5, 2, 7, d("19.50"), d("10.00")), ("mark 2006", 5, 2, 7, d("19.50"), d("10.00")),
         ("reload", 5, 2, 7, d("19.50"), d("10.00"))]
+
+
+def test_fact_is_built_in_small_tasks(spark, scratch, monkeypatch):
+    size, seen = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+    before, write = spark.conf.get(size), Warehouse.write_table
+
+    def noted(self, name, *args):
+        seen.extend([spark.conf.get(size)] if name == "fact_revenue" else [])
+        return write(self, name, *args)
+
+    monkeypatch.setattr(Warehouse, "write_table", noted)
+    full_load(spark, edge_sources(spark), scratch, keep_state=False)
+    assert seen == ["12MB"] and spark.conf.get(size) == before
