@@ -119,23 +119,24 @@ def orphan_payments(src: Sources) -> DataFrame:
 def payment_fact_reconciliation(src: Sources, fact: DataFrame) -> DataFrame:
     """One row comparing money taken with money in the final fact.
 
-    Payments are counted once per ``payment_id`` and marked linked when a
-    rental row holds their ``rental_id``; one aggregate over the payments
-    and one over the fact are merged into one row.
+    Payments are counted once per ``payment_id``.  They and the rental rows are
+    summed up per ``rental_id`` together, so no join has to hold or sort both:
+    an id that a rental row bears is linked.
     """
-    known = src.rental.select("rental_id").distinct().withColumn("_linked", F.lit(True))
-    payments = unique_payments(src.payment).select("payment_id", "rental_id", "amount")
-    # Payments without a rental would all meet in one task of the join.
-    named = payments.filter(F.col("rental_id").isNotNull()).join(known, "rental_id", "left")
-    marked = named.unionByName(payments.filter(F.col("rental_id").isNull()).withColumn("_linked", F.lit(False)))
-    marked = marked.withColumn("_linked", F.coalesce(F.col("_linked"), F.lit(False)))
-    money = marked.agg(
+    payments = unique_payments(src.payment.select("payment_id", "rental_id", "amount"))
+    rows = (payments.select("rental_id", "amount", F.lit(1).alias("_payments"), F.lit(0).alias("_rentals"))
+            .unionByName(src.rental.select("rental_id", F.lit(None).cast("decimal(5,2)").alias("amount"),
+                                           F.lit(0).alias("_payments"), F.lit(1).alias("_rentals"))))
+    per_rental = rows.groupBy("rental_id").agg(
+        F.sum("amount").alias("amount"), F.sum("_payments").alias("_payments"), F.max("_rentals").alias("_rentals"))
+    linked = F.col("rental_id").isNotNull() & (F.col("_rentals") == 1)
+    money = per_rental.agg(
         F.sum("amount").cast(REVENUE).alias("payments_total"),
-        F.sum(F.when(F.col("_linked"), F.col("amount"))).cast(REVENUE).alias("linked_total"),
+        F.sum(F.when(linked, F.col("amount"))).cast(REVENUE).alias("linked_total"),
         F.lit(None).cast(REVENUE).alias("fact_total"),
         F.lit(None).cast("long").alias("fact_rentals"),
-        F.count_distinct(F.when(F.col("_linked"), F.col("rental_id"))).cast("long").alias("paid_rentals"),
-        F.count_if(~F.col("_linked")).cast("long").alias("unlinked_payments"),
+        F.count_if(linked & (F.col("_payments") > 0)).cast("long").alias("paid_rentals"),
+        F.coalesce(F.sum(F.when(~linked, F.col("_payments"))), F.lit(0)).cast("long").alias("unlinked_payments"),
     )
     in_fact = fact.agg(
         F.lit(None).cast(REVENUE).alias("payments_total"),

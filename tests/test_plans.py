@@ -155,3 +155,8 @@ def test_command_line_runs_a_job_to_parquet(spark, sf0001, tmp_path):
     written = spark.read.parquet(out)
     assert written.columns == ["country", "total_customers"] and written.count() > 0
     assert main(["run", "no_such_job", "--source", sf0001]) == 2
+
+
+def test_reconciliation_sums_up_per_rental_without_a_join(spark, sf001):
+    text = plan_text(jobs.payment_fact_reconciliation(spark, sf001))
+    assert "Join" not in text and "Sort" not in text
