@@ -20,10 +20,10 @@ from starforge.plans import dimensions as D
 from starforge.plans.audit import blocking_findings
 from starforge.plans.facts import build_fact, copy_bridge, staff_stores
 from starforge.session import settings
-from starforge.sources.operational import Sources, latest_rentals, unique_payments
+from starforge.sources.operational import Sources
 from starforge.warehouse.erasure import without_erased
 from starforge.warehouse.model import declared
-from starforge.warehouse.store import FACT_COMPANIONS, STAR_TABLES, Star, TableVersion, Warehouse
+from starforge.warehouse.store import FACT_COMPANIONS, SPREAD, STAR_TABLES, Star, TableVersion, Warehouse
 
 #: The fact's partition column where it is stored by date.
 FACT_DATE = "date_key"
@@ -112,21 +112,28 @@ def summary_of(fact: DataFrame) -> DataFrame:
 
 
 def log_rows(src: Sources) -> dict[str, DataFrame]:
-    """The rental and payment rows of ``src`` as the logs hold them, by blocks of rentals."""
+    """The rental and payment rows of ``src`` as the logs hold them, by blocks of rentals.
+
+    Repeats and older versions stay: whatever reads the logs reduces them, and doing so here takes a shuffle more.
+    """
     block = F.expr(f"rental_id DIV {LOG_BLOCK}").alias("block")
-    rentals = latest_rentals(src.rental, RENTAL_COLUMNS).select(*RENTAL_COLUMNS, block)
-    payments = unique_payments(src.payment.select(*PAYMENT_COLUMNS)).select(*PAYMENT_COLUMNS, block)
-    return {"rental_log": rentals.filter("rental_id IS NOT NULL"), "payment_log": payments.filter("rental_id IS NOT NULL")}
+    return {name: rows.filter("rental_id IS NOT NULL").select(*columns, block) for name, rows, columns in (
+        ("rental_log", src.rental, RENTAL_COLUMNS), ("payment_log", src.payment, PAYMENT_COLUMNS))}
 
 
 def write_fact_tables(wh: Warehouse, src: Sources, dims: dict[str, TableVersion], partition_by_date: bool = False,
                       keep_state: bool = False) -> dict[str, TableVersion]:
     """The final fact, its summary and, with ``keep_state``, the logs that its refreshes need."""
-    versions = {"fact_revenue": write_fact(wh, src, dims, partition_by_date=partition_by_date or keep_state)}
-    versions["fact_summary"] = wh.write_table("fact_summary", summary_of(wh.read(versions["fact_revenue"])))
-    if keep_state:
-        versions |= {name: wh.write_table(name, rows, "block") for name, rows in log_rows(src).items()}
-    return versions
+    def of_fact() -> dict[str, TableVersion]:
+        fact = write_fact(wh, src, dims, partition_by_date=partition_by_date or keep_state)
+        return {"fact_revenue": fact, "fact_summary": wh.write_table("fact_summary", summary_of(wh.read(fact)))}
+
+    if not keep_state:
+        return of_fact()
+    # The logs don't wait for the fact.  All writes share the settings made here, whichever ends first.
+    with settings(wh.spark, {**FACT_TASKS, **SPREAD}), ThreadPoolExecutor(max_workers=2) as pool:
+        logs = {name: pool.submit(wh.write_table, name, rows, "block") for name, rows in log_rows(src).items()}
+        return of_fact() | {name: log.result() for name, log in logs.items()}
 
 
 def stage_star(wh: Warehouse, src: Sources, record: bool = True, partition_by_date: bool = False,

@@ -34,7 +34,7 @@ STAR_TABLES = ("dim_time", "dim_category", "dim_film", "dim_customer", "dim_stor
 FACT_COMPANIONS = ("fact_summary", "rental_log", "payment_log")
 
 #: Writing to many folders takes time of its own, so even little data is spread over tasks.
-_SPREAD = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+SPREAD = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ class Warehouse:
         rows = df.hint("rebalance", partition_by) if partition_by else df
         writer = rows.observe(counted, *column_counts(name, df.columns)).write.format("parquet")
         if partition_by:
-            with settings(self.spark, _SPREAD):
+            with settings(self.spark, SPREAD):
                 writer.partitionBy(partition_by).saveAsTable(f"{self.schema}.{table}")
         else:
             writer.saveAsTable(f"{self.schema}.{table}")
@@ -132,7 +132,7 @@ class Warehouse:
         rows = rows.select(*self.spark.table(name).columns)
         if version.partition_by:
             rows = rows.hint("rebalance", version.partition_by)
-        with settings(self.spark, _SPREAD):
+        with settings(self.spark, SPREAD):
             rows.observe(counted, *column_counts(version.name, rows.columns)).write.insertInto(name)
         return replace(version, counts=added_counts(version.counts, counted.get))
 
@@ -140,7 +140,7 @@ class Warehouse:
         """Put ``rows`` in the place of the partitions that they belong to, and empty those in ``emptied``."""
         name = self._named(version)
         rows = rows.select(*self.spark.table(name).columns)
-        with settings(self.spark, {**_SPREAD, "spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        with settings(self.spark, {**SPREAD, "spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             rows.hint("rebalance", version.partition_by).write.insertInto(name, overwrite=True)
         nothing = ", ".join(f"CAST(NULL AS {kind})" for c, kind in rows.dtypes if c != version.partition_by)
         for value in emptied:

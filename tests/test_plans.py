@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from edge_fixture import edge_sources
 from starforge import jobs
+from starforge.warehouse.load import log_rows
 
 REPORT_JOBS = [
     "revenue_by_category_month", "film_rentals_by_year", "revenue_by_quarter", "revenue_by_quarter_in_year",
@@ -160,3 +162,7 @@ def test_command_line_runs_a_job_to_parquet(spark, sf0001, tmp_path):
 def test_reconciliation_sums_up_per_rental_without_a_join(spark, sf001):
     text = plan_text(jobs.payment_fact_reconciliation(spark, sf001))
     assert "Join" not in text and "Sort" not in text
+
+
+def test_logs_take_rows_as_they_come_without_a_shuffle(spark):
+    assert all("Exchange" not in plan_text(rows) for rows in log_rows(edge_sources(spark)).values())
