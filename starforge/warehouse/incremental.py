@@ -155,14 +155,15 @@ def _summed(rows: DataFrame, keys: list[str], *more) -> DataFrame:
 
 
 def refresh_star(wh: Warehouse, src: Sources, new_rentals: DataFrame, new_payments: DataFrame,
-                 reference_changed: bool = True) -> Star:
+                 reference_changed: bool = True, dated: DataFrame | None = None) -> Star:
     """Bring new rental and payment rows, and changes of the other tables, into the stored star.
 
     ``src`` supplies the other (reference) tables as they are now.  Payments
     whose rental has not arrived wait in the log and count once it does.  Rows
     that came before change nothing.  The star must have been loaded with
     ``keep_state``.  ``reference_changed=False`` spares the comparison of the
-    reference tables, where they are known to be as at the last load.
+    reference tables, where they are known to be as at the last load.  The
+    calendar gets the rental dates of ``dated``, by default the new rentals.
     """
     wh.finish()
     live = wh.live_versions()
@@ -173,7 +174,7 @@ def refresh_star(wh: Warehouse, src: Sources, new_rentals: DataFrame, new_paymen
     with ThreadPoolExecutor(max_workers=len(arrived)) as pool:
         adding = dict(zip(arrived, pool.map(lambda item: wh.write_table(*item), arrived.items())))
     batch = {name: wh.read(v) for name, v in adding.items()}
-    calendar = append_calendar_dates(wh, live["dim_time"], new_rentals, "rental_date")
+    calendar = append_calendar_dates(wh, live["dim_time"], new_rentals if dated is None else dated, "rental_date")
     if calendar != live["dim_time"]:
         changed["dim_time"] = calendar
     if not changed and not any(v.n_rows for v in adding.values()):
@@ -210,5 +211,6 @@ def refresh_all(wh: Warehouse, src: Sources) -> Star:
     latest = wh.read(live["rental_log"]).groupBy("rental_id").agg(F.max("last_update").alias("logged"))
     rentals = (src.rental.join(latest, "rental_id", "left").filter("logged IS NULL OR last_update > logged")
                .select(*src.rental.columns))
-    logged = wh.read(live["payment_log"]).select("payment_id").distinct()
-    return refresh_star(wh, src, rentals, src.payment.join(logged, "payment_id", "left_anti").select(*src.payment.columns))
+    payments = src.payment.join(wh.read(live["payment_log"]).select("payment_id"), "payment_id", "left_anti")
+    # All rentals have their dates in the calendar, so there is no need to find the new ones again for it.
+    return refresh_star(wh, src, rentals, payments.select(*src.payment.columns), dated=src.rental)

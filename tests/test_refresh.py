@@ -110,6 +110,18 @@ def test_only_touched_dates_and_blocks_are_read_and_written(spark, scratch, monk
     assert {k for k in after if after[k] != stored.get(k)} == {k for k, r in stored.items() if r[1] == 20050101}
 
 
+def test_an_older_version_that_comes_late_brings_its_date(spark, scratch):
+    src = edge_sources(spark)
+    full_load(spark, src, scratch)
+    old = (src.rental.filter("rental_id = 1").limit(1).withColumn("last_update", F.expr("last_update - INTERVAL 900 DAYS"))
+           .withColumn("rental_date", F.lit("2003-02-03 10:00:00").cast("timestamp_ntz")))
+    later = src.replace(rental=src.rental.union(old.select(*src.rental.columns)))
+    star = refresh_all(Warehouse(spark, scratch), later)
+    rebuilt, _ = full_load(spark, later, f"{scratch}-full", keep_state=False)
+    assert contents(star) == contents(rebuilt)
+    assert star.tables["dim_time"].filter("date_key = 20030203").count() == 1
+
+
 def test_a_stop_at_any_point_counts_nothing_twice(spark, scratch, monkeypatch):
     src = edge_sources(spark)
     more = payments(spark, [(90, 1, "4.00"), (91, 5, "2.00")])
