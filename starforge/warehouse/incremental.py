@@ -41,6 +41,9 @@ from starforge.warehouse.store import Star, TableVersion, Warehouse, added_count
 
 LOGS = ("rental_log", "payment_log")
 
+#: Rentals in whose neighbourhood a refresh looks for logged rows.
+NEIGHBOURS = 1 << 10
+
 #: Lookup table -> the column of a rental that it resolves.
 LOOKUPS = {"copy_bridge": "inventory_id", "dim_customer": "customer_id", "staff_stores": "staff_id"}
 
@@ -128,6 +131,17 @@ def _rentals_led_elsewhere(wh: Warehouse, live: dict[str, TableVersion], changed
     return found
 
 
+def _near(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """``rows`` whose rental has a touched one among its neighbours.
+
+    These are few numbers, which every task can hold, so that most logged rows
+    are left out before the join with single rentals shuffles them.
+    """
+    place = F.expr(f"rental_id DIV {NEIGHBOURS}").alias("place")
+    places = bounded_broadcast(touched.select(place).distinct(), count=True)
+    return rows.withColumn("place", place).join(places, "place", "left_semi").drop("place")
+
+
 def _fact_difference(wh: Warehouse, src: Sources, live: dict[str, TableVersion], changed: dict[str, TableVersion],
                      batch: dict[str, DataFrame]) -> DataFrame:
     """What the touched rentals add to the fact now, less what they added before, per fact key."""
@@ -137,7 +151,7 @@ def _fact_difference(wh: Warehouse, src: Sources, live: dict[str, TableVersion],
     logged = {name: wh.read(live[name]) for name in LOGS}
     if not elsewhere:  # the new rows' blocks hold all that is needed
         blocks = [r["block"] for r in named.select("block").distinct().collect()]
-        logged = {name: rows.filter(F.col("block").isin(blocks)) for name, rows in logged.items()}
+        logged = {name: _near(rows.filter(F.col("block").isin(blocks)), touched) for name, rows in logged.items()}
     before = {name: rows.join(touched, "rental_id", "left_semi") for name, rows in logged.items()}
     after = {name: rows.unionByName(batch[name]) for name, rows in before.items()}
     keys, sides = GRAINS["store"], []
@@ -186,7 +200,10 @@ def refresh_star(wh: Warehouse, src: Sources, new_rentals: DataFrame, new_paymen
     if dates:
         keys, fact = GRAINS["store"], live["fact_revenue"]
         stored = wh.read(fact).filter(F.col("date_key").isin(dates))
-        merged = _summed(stored.unionByName(difference, allowMissingColumns=True), keys, F.max("fact_id").alias("fact_id"))
+        # Most dates are new to the fact: their rows are whole already.
+        held = F.col("date_key").isin([r["date_key"] for r in stored.select("date_key").distinct().collect()])
+        merged = _summed(stored.unionByName(difference.filter(held), allowMissingColumns=True), keys,
+                         F.max("fact_id").alias("fact_id")).unionByName(difference.filter(~held), allowMissingColumns=True)
         new_id = F.monotonically_increasing_id() + F.lit((fact.counts["top_id"] or 0) + 1)
         replacing["fact_revenue"] = wh.write_table("fact_revenue", merged.filter("total_rental != 0").select(
             F.coalesce("fact_id", new_id).alias("fact_id"), *keys, *MEASURES))
@@ -195,8 +212,9 @@ def refresh_star(wh: Warehouse, src: Sources, new_rentals: DataFrame, new_paymen
         gone = stored.agg(*column_counts("fact_revenue", stored.columns)).first().asDict()
         counts = added_counts(added_counts(fact.counts, gone, -1), replacing["fact_revenue"].counts)
         changed["fact_revenue"] = replace(fact, counts=counts)
+        summary = wh.read(live["fact_summary"])
         changed["fact_summary"] = wh.write_table("fact_summary", _summed(
-            wh.read(live["fact_summary"]).unionByName(load.summary_of(difference)),
+            summary.unionByName(difference.select(*summary.columns)),
             ["date_key", "category_key", "store_key"]).filter("total_rental != 0"))
     wh.commit(changed, replacing=replacing, adding={n: v for n, v in adding.items() if v.n_rows}, emptied=emptied)
     return wh.star()

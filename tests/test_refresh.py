@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from edge_fixture import edge_sources
 from starforge.plans.facts import resolve_fact
 from starforge.sources.operational import conform
-from starforge.warehouse import load
+from starforge.warehouse import incremental, load
 from starforge.warehouse.erasure import erase_customers
 from starforge.warehouse.incremental import refresh_all, refresh_star
 from starforge.warehouse.load import full_load
@@ -110,6 +110,14 @@ def test_only_touched_dates_and_blocks_are_read_and_written(spark, scratch, monk
     assert {k for k in after if after[k] != stored.get(k)} == {k for k, r in stored.items() if r[1] == 20050101}
 
 
+def test_logged_rows_far_from_touched_rentals_are_left_out(spark):
+    ids = lambda *numbers: spark.createDataFrame([(n,) for n in numbers], "rental_id long")
+    far = 5 * incremental.NEIGHBOURS
+    found = incremental._near(ids(1, 2, far, far + 1, far + 1), ids(far, far + 3))
+    assert found.columns == ["rental_id"]
+    assert sorted(r[0] for r in found.collect()) == [far, far + 1, far + 1]
+
+
 def test_an_older_version_that_comes_late_brings_its_date(spark, scratch):
     src = edge_sources(spark)
     full_load(spark, src, scratch)
