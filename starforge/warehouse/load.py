@@ -32,6 +32,10 @@ FACT_DATE = "date_key"
 #: Spark's usual 64 MB holds a gigabyte of them in memory.
 FACT_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "12MB"}
 
+#: Spark joins small parts of a shuffle to tasks of that size but doesn't split large ones, so a session with few
+#: shuffle partitions gets this many parts all the same.
+FACT_PARTS = 200
+
 #: Rentals whose rows lie together in the logs.
 LOG_BLOCK = 1 << 20
 
@@ -49,6 +53,13 @@ MEMBERS = {
 DIMENSIONS = ("dim_time", *MEMBERS)
 
 
+def fact_tasks(spark: SparkSession) -> dict[str, str]:
+    """Session settings for building the fact in small tasks, also where the session asks for few partitions."""
+    parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    asked = [spark.conf.get(name, "1") for name in (parts, "spark.sql.shuffle.partitions")]
+    return {**FACT_TASKS, parts: str(max(FACT_PARTS, *map(int, asked)))}
+
+
 def member_rows(wh: Warehouse, src: Sources, name: str) -> DataFrame:
     """The members that dimension ``name`` has by the sources, erased personal data left out."""
     rows = MEMBERS[name](src)
@@ -101,7 +112,7 @@ def write_fact(wh: Warehouse, src: Sources, dims: dict[str, TableVersion], grain
     fact = build_fact(src, wh.star_of(dims).dims(), grain)
     if grain == "store":
         fact = declared("fact_revenue", fact)
-    with settings(wh.spark, FACT_TASKS):
+    with settings(wh.spark, fact_tasks(wh.spark)):
         return wh.write_table(name, fact, FACT_DATE if partition_by_date else None)
 
 
@@ -131,7 +142,7 @@ def write_fact_tables(wh: Warehouse, src: Sources, dims: dict[str, TableVersion]
     if not keep_state:
         return of_fact()
     # The logs don't wait for the fact.  All writes share the settings made here, whichever ends first.
-    with settings(wh.spark, {**FACT_TASKS, **SPREAD}), ThreadPoolExecutor(max_workers=2) as pool:
+    with settings(wh.spark, {**fact_tasks(wh.spark), **SPREAD}), ThreadPoolExecutor(max_workers=2) as pool:
         logs = {name: pool.submit(wh.write_table, name, rows, "block") for name, rows in log_rows(src).items()}
         return of_fact() | {name: log.result() for name, log in logs.items()}
 

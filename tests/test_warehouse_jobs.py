@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from edge_fixture import edge_sources
 from starforge import jobs
 from starforge.plans.facts import resolve_fact
+from starforge.session import settings
 from starforge.sources.operational import Sources, conform
 from starforge.sources.schemas import SOURCE_SCHEMAS
 from starforge.sources.validation import validate_sources
 from starforge.streaming.daily import payment_daily_revenue, rental_daily_counts, run_daily_stream
-from starforge.warehouse import evolve, incremental
+from starforge.warehouse import evolve, incremental, load
 from starforge.warehouse.load import full_load, recover, stage_star, staged_publish, write_dimensions, write_fact
 from starforge.warehouse.store import STAR_TABLES, Warehouse
 
@@ -275,3 +276,21 @@ def test_fact_is_built_in_small_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(Warehouse, "write_table", noted)
     full_load(spark, edge_sources(spark), scratch, keep_state=False)
     assert seen == ["12MB"] and spark.conf.get(size) == before
+
+
+def test_tasks_of_the_fact_stay_small_with_few_shuffle_partitions(spark, scratch, monkeypatch):
+    src, n = edge_sources(spark), 4000
+    ids = spark.range(1, n + 1).withColumn("day", F.expr("timestamp_ntz'2005-01-01 10:00:00' + make_dt_interval(id % 700)"))
+    rentals = ids.selectExpr("id AS rental_id", "day AS rental_date", "1L AS inventory_id", "id % 3 + 1 AS customer_id",
+                             "id % 2 + 11 AS staff_id", "timestamp'2007-01-01' AS last_update")
+    payments = ids.selectExpr("id AS payment_id", "id AS rental_id", "1L AS customer_id", "11L AS staff_id",
+                              "1.00BD AS amount", "day AS payment_date")
+    src = src.replace(rental=rentals, payment=payments)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    monkeypatch.setitem(load.FACT_TASKS, size, "1KB")  # few rows stand for many
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}):
+        star, _ = full_load(spark, src, scratch, keep_state=False)
+    fact = star.tables["fact_revenue"]
+    assert fact.agg(F.sum("total_rental")).first()[0] == n
+    tasks = fact.select(F.shiftright(F.col("fact_id") - 1, 33)).distinct().count()
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
